@@ -53,13 +53,15 @@ def errored_actions(actions: DataFrame, players: DataFrame, episodes: DataFrame)
 
 def action_identity_mismatches(actions: DataFrame, players: DataFrame) -> DataFrame:
     """The actions whose actor is not on the roster, or is on it in another seat."""
-    seated = with_player(actions, players, "actor_id", "seat_index AS player_seat_index")
-    problem = "IF(player_seat_index IS NULL, 'no_player', 'wrong_seat') AS problem"
-    mismatched = seated.where("seat_index IS DISTINCT FROM player_seat_index")
-    return once(mismatched, ACTION_KEY, "actor_id", "player_seat_index", problem)
+    moves = once(actions, ACTION_KEY, "actor_id")
+    seated = with_player(moves, players, "actor_id", "seat_index AS player_seat_index")
+    return seated.where("seat_index IS DISTINCT FROM player_seat_index").selectExpr(
+        *moves.columns, "player_seat_index", "IF(player_seat_index IS NULL, 'no_player', 'wrong_seat') AS problem"
+    )
 
 
 def unresolved_targets(actions: DataFrame, players: DataFrame) -> DataFrame:
     """The actions that name a target who is no player of their game."""
-    aimed = with_player(actions.where(NAMES_TARGET), players, "target_id", "seat_index AS target_seat")
-    return once(aimed.where("target_seat IS NULL"), ACTION_KEY, "actor_id", "action_type", "target_id")
+    moves = once(actions.where(NAMES_TARGET), ACTION_KEY, "actor_id", "action_type", "target_id")
+    aimed = with_player(moves, players, "target_id", "seat_index AS target_seat")
+    return aimed.where("target_seat IS NULL").select(*moves.columns)

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from moonledger.audits import actions, events, tables, timeline
+from moonledger.operators.sequences import session_span
 from moonledger.sources.tables import DataFolder
 from moonledger.timeline.assembly import game_timeline, log_span
 
@@ -60,7 +61,7 @@ def final_result_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 
 def event_clock_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's duration, and how far its timestamps disagree with the order of its log."""
-    return events.event_clock_audit(DataFolder(spark, data_dir).events)
+    return events.event_clock_audit(DataFolder(spark, data_dir).events, session_span(spark))
 
 
 def timeline_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:

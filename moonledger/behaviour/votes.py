@@ -10,10 +10,9 @@ from moonledger.operators.rows import aggregate, once
 from moonledger.operators.sequences import SPAN
 from moonledger.schemas import ACTION_KEY
 from moonledger.silver.roster import with_player
-from moonledger.timeline.matching import matched_actions
 from moonledger.timeline.outcomes import outcomes
-from moonledger.timeline.sessions import in_sessions
-from moonledger.timeline.turn_orders import SCOPE, recorded_orders
+from moonledger.timeline.sessions import in_sessions, placed_actions
+from moonledger.timeline.turn_orders import SCOPE
 
 
 def vote_session_tallies(actions: DataFrame, events: DataFrame, span: int | None = SPAN) -> DataFrame:
@@ -21,7 +20,7 @@ def vote_session_tallies(actions: DataFrame, events: DataFrame, span: int | None
     votes = actions.where(f"{IS_DAY_VOTE} OR {IS_WOLF_VOTE}")
     log = events.where("event_name IN ('vote_action', 'eliminate_proposal_action', 'vote_order')")
     session = [*SCOPE, "session_key"]
-    cast = in_sessions(matched_actions(votes, log), recorded_orders(log), span)
+    cast = in_sessions(placed_actions(votes, log), log, span)
     tallies = aggregate(cast, [*session, "target_id"], votes="count(*)")
     ballot = f"PARTITION BY {', '.join(session)}"
     with_leaders = tallies.selectExpr(

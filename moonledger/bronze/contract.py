@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from moonledger.bronze.documents import IDENTITY_SHAPE, parse_documents
 from moonledger.functions.expressions import let, literal
-from moonledger.functions.json_values import as_integer, as_number, as_text, field, is_object
+from moonledger.functions.json_values import as_integer, as_number, as_text, field, is_object, parsed_value
 from moonledger.operators.rows import with_costly_columns
 
 IS_ACCEPTED = "verdict = 'accepted'"
@@ -72,7 +72,7 @@ _ENVELOPE = (
 )
 
 _NOTHING_OBSERVED = f"""IF({is_object("turn.observation")},
-    {field("turn.observation", "raw_observation", "string")}, {as_text("turn.observation")}) IS NULL"""
+    CAST(turn.observation AS struct<raw_observation: string>).raw_observation, {as_text("turn.observation")}) IS NULL"""
 
 _SEATS = (
     Check("seats", "the step is not as wide as the roster", "size(step) = size(roster)", _STEP),
@@ -136,7 +136,7 @@ _ACTIONS = (
 
 _ROLE_CARD_MATCHES = let(
     "card",
-    f"try_cast(wrapper.event.data AS {IDENTITY_SHAPE})",
+    parsed_value("wrapper.event", IDENTITY_SHAPE, ".data"),
     f"""{_has("card", "player_id role team")} AND exists(seats, seat -> seat.player_id = {as_text("card.player_id")}
         AND seat.role <=> {as_text("card.role")} AND seat.team <=> {as_text("card.team")})""",
 )
@@ -145,11 +145,16 @@ _EVENTS = (
     Check("event", "there are not as many moderator batches as steps", f"size({_BATCH.items}) = size(doc.steps)"),
     Check("event", "the batch is no list", "batch IS NOT NULL", _BATCH),
     Check("event", "the wrapper has no data_type", _has("wrapper", "data_type"), _WRAPPER),
-    Check("event", "json_str is no strict object with an event_name", _has("wrapper.event", "event_name"), _WRAPPER),
+    Check(
+        "event",
+        "json_str is no strict object with an event_name",
+        f"{parsed_value('wrapper.event', 'variant', '.event_name')} IS NOT NULL",
+        _WRAPPER,
+    ),
     Check(
         "event",
         "game_start contradicts the observations",
-        f"{as_text('wrapper.event.event_name')} IS DISTINCT FROM 'game_start' OR {_ROLE_CARD_MATCHES}",
+        f"IF({parsed_value('wrapper.event', 'string', '.event_name')} = 'game_start', {_ROLE_CARD_MATCHES}, true)",
         _WRAPPER,
     ),
 )

@@ -8,9 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from moonledger.bronze.events import EVENT_SHAPE
 from moonledger.functions.expressions import let, record
-from moonledger.functions.json_values import as_text, field, is_text, parse_strictly, parsed_value
+from moonledger.functions.json_values import as_text, field, is_empty_object, parse_strictly, parsed_value
 
 # Leaves are VARIANT wherever the contract cares about their presence or their JSON type.
 DOCUMENT_SHAPE = """struct<
@@ -20,7 +19,7 @@ DOCUMENT_SHAPE = """struct<
     steps: array<array<struct<action: variant, observation: variant>>>,
     info: struct<
         EpisodeId: variant,
-        MODERATOR_OBSERVATION: array<array<struct<data_type: variant, json_str: variant>>>,
+        MODERATOR_OBSERVATION: array<array<struct<data_type: variant, json_str: string>>>,
         GAME_END: struct<
             all_players: array<struct<
                 id: variant, alive: variant, eliminated_during_day: variant, eliminated_during_phase: variant,
@@ -44,7 +43,7 @@ def parse_documents(files: DataFrame) -> DataFrame:
 
     * ``is_utf8``, the whole ``parsed`` JSON, its typed view ``doc``, and the ``ending`` within that;
     * ``turns``: one element per step and seat, with its ``action`` (null when idle) and its observation;
-    * ``wrappers``: one element per entry of the moderator's log, with the decoded ``event``;
+    * ``wrappers``: one element per entry of the moderator's log, with its strictly parsed ``event``;
     * ``seats``: the distinct (seat, player, role, team) that the observations show;
     * ``roster``: the final roster, each entry with its observed ``seat`` and its ``score``.
 
@@ -72,7 +71,7 @@ def _cells(grid: str, row_name: str, column_name: str, fields: dict[str, str]) -
 
 
 def _turns() -> str:
-    is_idle = f"{field('cell.action', 'action_type')} IS NULL AND to_json(cell.action) IN ('null', '{{}}')"
+    is_idle = f"is_variant_null(cell.action) OR {is_empty_object('cell.action')}"
     fields = {
         "is_object": "cell IS NOT NULL",
         "action": f"IF({is_idle}, NULL, cell.action)",
@@ -83,12 +82,11 @@ def _turns() -> str:
 
 
 def _wrappers() -> str:
-    text = f"IF({is_text('cell.json_str')}, {as_text('cell.json_str')}, NULL)"
-    fields = {
-        "data_type": "cell.data_type",
-        "event": let("event_text", text, parsed_value(parse_strictly("event_text"), EVENT_SHAPE)),
-    }
-    return _cells("doc.info.MODERATOR_OBSERVATION", "batch_index", "entry_index", fields)
+    # Read as text, an object in place of json_str would pass for the event's JSON.
+    unquoted = parsed_value("parsed", "array<array<struct<json_str: struct<>>>>", ".info.MODERATOR_OBSERVATION")
+    event = f"IF(unquoted[i][j].json_str IS NULL, {parse_strictly('cell.json_str')}, NULL)"
+    fields = {"data_type": "cell.data_type", "event": event}
+    return let("unquoted", unquoted, _cells("doc.info.MODERATOR_OBSERVATION", "batch_index", "entry_index", fields))
 
 
 def _seats() -> str:

@@ -6,8 +6,8 @@ from collections.abc import Iterable
 
 from moonledger.functions.compaction import trimmed_payload
 from moonledger.functions.expressions import one_of
-from moonledger.functions.json_values import as_flag, as_integer, as_text, field
-from moonledger.game import EVENT_OF_ACTION
+from moonledger.functions.json_values import as_flag, as_integer, as_text, has_any_key
+from moonledger.game import ARCHIVED_KWARGS, EVENT_OF_ACTION
 
 EVENT_SHAPE = """struct<
     event_name: variant, source: string, created_at: string, day: variant, phase: string, detailed_phase: string,
@@ -23,7 +23,7 @@ def event_fields(event: str, data_type: str, audit_keys: Iterable[str]) -> dict[
     """
     name, data = as_text(f"{event}.event_name"), f"{event}.data"
     is_telemetry = f"""({data_type} = 'dict' AND {one_of(name, EVENT_OF_ACTION.values())})
-        OR {field(data, "raw_completion")} IS NOT NULL OR {field(data, "raw_prompt")} IS NOT NULL"""
+        OR {has_any_key(data, ARCHIVED_KWARGS)}"""
     return {
         "data_type": data_type,
         "event_name": name,

@@ -21,20 +21,24 @@ HELD_OUT = "episode_id % 5 = 0"
 
 # Tokens are hashed, so an unseen word, model or rule needs no vocabulary and the model's size is fixed.
 _TOKEN_BUCKETS = 4096
+_WORD_BUCKETS = 65_536
+
+_WORD = r"\p{L}+"
 
 
 def wolf_detection_model(actions: DataFrame, players: DataFrame) -> DataFrame:
     """Each player's probability of being a wolf, judged only from chat and day votes, which everybody saw."""
     sided = players.where("team IN ('Villagers', 'Werewolves')")
     suspects = once(sided, PLAYER_KEY, "model_name", "team = 'Werewolves' AS is_wolf", f"{HELD_OUT} AS held_out")
-    conduct = suspects.join(_public_conduct(actions), list(PLAYER_KEY), "left").fillna(0)
+    key = list(PLAYER_KEY)
+    conduct = suspects.join(_vocabularies(actions), key, "left").join(_vote_counts(actions), key, "left").fillna(0)
     measures = {
-        "talk": "log1p(words)",
+        "talk": "log1p(coalesce(array_size(vocabulary), 0))",
         "voting": "log1p(votes_cast)",
         "abstaining": "abstentions / (votes_cast + 1)",
         "accused": "log1p(votes_received)",
         "accused_per_ballot": "log1p(votes_received / (votes_cast + 1))",
-        "silent": "words + votes_cast = 0",
+        "silent": "vocabulary IS NULL AND votes_cast = 0",
     }
     scored = _classify(conduct, suspects.columns, "is_wolf", measures, "coalesce(vocabulary, array())", penalty=1.0)
     return scored.withColumnRenamed("probability", "wolf_probability")
@@ -71,23 +75,24 @@ def game_winner_model(games: DataFrame) -> DataFrame:
     return scored.withColumnRenamed("probability", "village_probability")
 
 
-def _public_conduct(actions: DataFrame) -> DataFrame:
-    """Per game and player: counts of words and votes, and a ``vocabulary`` that repeats words by their log count."""
-    messages = once(actions.where("action_type = 'ChatAction'"), ACTION_KEY, "actor_id AS player_id", "message")
-    words = messages.selectExpr("*", rf"explode(regexp_extract_all(lower(message), {literal(r'\p{L}+')}, 0)) AS word")
-    hashed = words.selectExpr(*PLAYER_KEY, f"pmod(xxhash64(word), {16 * _TOKEN_BUCKETS}) AS bucket")
-    spoken = aggregate(hashed, hashed.columns, words="count(*)")
+def _vocabularies(actions: DataFrame) -> DataFrame:
+    """The set of hashed words that each player said in each game. It is bounded however long the player talks."""
+    words = f"regexp_extract_all(lower(message), {literal(_WORD)}, 0)"
+    said = actions.where("action_type = 'ChatAction'").selectExpr("*", f"explode(array_distinct({words})) AS word")
+    hashed = said.selectExpr("episode_id", "actor_id AS player_id", f"pmod(hash(word), {_WORD_BUCKETS}) AS bucket")
+    return aggregate(hashed, PLAYER_KEY, vocabulary="collect_set(bucket)")
+
 
+def _vote_counts(actions: DataFrame) -> DataFrame:
+    """The day votes that each player cast, withheld and received in each game."""
     votes = once(actions.where("action_type = 'VoteAction' AND phase = 'Day'"), ACTION_KEY, "actor_id", "target_id")
-    ballots = votes.selectExpr(
+    both_ends = votes.selectExpr(
         "episode_id",
         "stack(2, actor_id, true, target_id = '-1', target_id, false, false) AS (player_id, is_voter, abstains)",
     )
     return aggregate(
-        stack([spoken, ballots]),
+        both_ends,
         PLAYER_KEY,
-        vocabulary="flatten(collect_list(array_repeat(string(bucket), 1 + int(log2(words)))))",
-        words="sum(words)",
         votes_cast="count_if(is_voter)",
         votes_received="count_if(NOT is_voter)",
         abstentions="count_if(abstains)",
@@ -115,7 +120,7 @@ def _classify(
         ]
     )
     encoded = encoder.transform(examples)
-    learner = LogisticRegression(regParam=penalty / size, standardization=False, maxIter=60, tol=1e-4)
+    learner = LogisticRegression(regParam=penalty / size, standardization=False, maxIter=20, tol=1e-4)
     model = learner.fit(encoded.where("NOT held_out"))
     return encoded.select(*kept, F.unwrap_udt("features").alias("vector")).selectExpr(*kept, _probability(model))
 

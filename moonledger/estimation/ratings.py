@@ -19,6 +19,7 @@ from moonledger.sources.storage import cut_lineage
 
 GAMES_PER_SHARD = 50_000
 
+_SHARD = ["cohort_id", "shard"]
 _TOLERANCE = 1e-9
 _MAX_STEPS = 200
 
@@ -41,7 +42,8 @@ def model_strength_ratings(games: DataFrame, games_per_shard: int = GAMES_PER_SH
         "won",
         *[f"transform({side}, name -> array_position(models.model_name, name)) AS {side}" for side in teams],
     )
-    fits = sharded.groupBy("cohort_id", "shard").applyInArrow(_fit_shard, _FIT)
+    # Left to itself, Spark would keep the join's partitioning and fit all shards of a cohort in one task.
+    fits = sharded.repartition(*_SHARD).groupBy(*_SHARD).applyInArrow(_fit_shard, _FIT)
     if not cohorts.where("shards > 1").isEmpty():
         fits = _converge(fits.groupBy("cohort_id").applyInArrow(_mean_fit, _FIT), sharded.where("shards > 1"))
 
@@ -65,7 +67,6 @@ def _cohorts(contests: DataFrame, games_per_shard: int) -> DataFrame:
 
 def _converge(start: DataFrame, sharded: DataFrame) -> DataFrame:
     """Take distributed Newton steps for all unconverged cohorts at once, until none is left."""
-    shard = ["cohort_id", "shard"]
     sharded, fits, finished = cut_lineage(sharded), cut_lineage(start), []
     for _ in range(_MAX_STEPS):
         finished.append(fits.where("converged"))
@@ -76,7 +77,7 @@ def _converge(start: DataFrame, sharded: DataFrame) -> DataFrame:
         current = unfinished.select(
             F.col("cohort_id").alias("cohort_id"), F.expr("explode(sequence(0, shards - 1)) AS shard"), "parameters"
         )
-        both = sharded.join(unfinished, "cohort_id", "left_semi").groupBy(*shard).cogroup(current.groupBy(*shard))
+        both = sharded.join(current, _SHARD, "left_semi").groupBy(*_SHARD).cogroup(current.groupBy(*_SHARD))
         derivatives = both.applyInArrow(_shard_derivatives, _DERIVATIVES)
         fits = cut_lineage(derivatives.groupBy("cohort_id").applyInArrow(_combined_step, _FIT))
     raise RuntimeError(f"Ratings did not converge in {_MAX_STEPS} steps")

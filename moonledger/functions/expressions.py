@@ -6,13 +6,16 @@ from collections.abc import Iterable, Mapping
 
 
 def literal(value: str) -> str:
-    """Quote text as a string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """Quote text as a string literal. Spark expands ``${...}`` even between quotes, so that is escaped too."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
 def identifier(*parts: str) -> str:
     """Quote a possibly qualified name, so that none of its characters is read as SQL."""
-    return ".".join("`{}`".format(part.replace("`", "``")) for part in parts)
+    quoted = ".".join("`{}`".format(part.replace("`", "``")) for part in parts)
+    if "${" in quoted:
+        raise ValueError(f"Spark would expand a variable in the name {quoted}")
+    return quoted
 
 
 def one_of(subject: str, values: Iterable[str]) -> str:

@@ -6,10 +6,13 @@ All functions take and return Spark SQL expressions, so they also work inside la
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import secrets
+from collections.abc import Iterable, Sequence
 
 from moonledger.functions.expressions import let, literal, lookup, one_of
 
+_SEAL = f"seal_{secrets.token_hex(8)}"
+
 # Spark prints a number as it was spelled. These are the spellings that may not be the shortest one.
 _LONG_NUMBER = r"\.(?:\d+E|0(?!\d)|0000|\d{16})"
 _STRING_NUMBER_OR_REST = r'"(?:[^"\\]++|\\.)*+"|[-\d][-\d.E]*+|[^-"\d]++'
@@ -19,14 +22,13 @@ def parse_strictly(text: str) -> str:
     """Parse text that is exactly one JSON value, without NaN, Infinity or repeated keys; anything else gives null.
 
     Spark's parser stops after the first value and ignores the rest. The text is therefore parsed as the first
-    element of a list whose second element is the text's own hash: the hash arrives in that place only if the text
-    was a single value. Read the result with :func:`parsed_value`.
+    element of a list whose second element is a seal that no text can guess: the seal arrives in that place only if
+    the text was a single value. Read the result with :func:`parsed_value`.
     """
-    seal = f"xxhash64({text})"
     return let(
         "sealed",
-        f"try_parse_json(concat('[', {text}, ',', CAST({seal} AS string), ']'))",
-        f"IF(try_variant_get(sealed, '$[1]', 'bigint') = {seal}, sealed, NULL)",
+        f"""try_parse_json(concat('[', {text}, ',{{"{_SEAL}":{{}}}}]'))""",
+        f"IF(try_variant_get(sealed, '$[1].{_SEAL}', 'struct<>') IS NULL, NULL, sealed)",
     )
 
 
@@ -45,6 +47,16 @@ def is_object(value: str) -> str:
     return f"(try_cast({value} AS struct<>) IS NOT NULL)"
 
 
+def has_any_key(value: str, keys: Sequence[str]) -> str:
+    """Test for an object with one of these keys. Where they are mostly absent this is faster than :func:`field`."""
+    return f"arrays_overlap(map_keys({_keys_only(value)}), array({', '.join(map(literal, keys))}))"
+
+
+def is_empty_object(value: str) -> str:
+    """Test for ``{}``."""
+    return f"size({_keys_only(value)}) = 0"
+
+
 def is_text(value: str) -> str:
     """Test for a JSON string."""
     return f"(schema_of_variant({value}) <=> 'STRING')"
@@ -97,6 +109,15 @@ def canonical(value: str) -> str:
     )
 
 
+def payload(fields: str) -> str:
+    """Read top-level fields of a stored event's ``data_json`` in one pass; unreadable ones are null."""
+    return f"from_json(data_json, {literal(fields)})"
+
+
+def _keys_only(value: str) -> str:
+    return f"try_cast({value} AS map<string, struct<>>)"
+
+
 def _shortest(number: str) -> str:
     """Spell a double in plain digits between 1e-4 and 1e16, and like ``5e-05`` or ``1e+20`` beyond."""
     plain = f"to_json(CAST(CAST({number} AS decimal(38, 21)) AS variant))"
@@ -104,8 +125,3 @@ def _shortest(number: str) -> str:
     exponent = f"int(substring_index(string({number}), 'E', -1))"
     return f"""IF({number} = 0 OR (abs({number}) >= 1e-4 AND abs({number}) < 1e16),
                   {plain}, format_string('%se%+03d', {digits}, {exponent}))"""
-
-
-def payload(fields: str) -> str:
-    """Read top-level fields of a stored event's ``data_json`` in one pass; unreadable ones are null."""
-    return f"from_json(data_json, {literal(fields)})"

@@ -30,6 +30,9 @@ AUDIT_KEYS = (
     "night_voting_protocol_rule",
 )
 
+# The fields of a submitted action that stay in the archive.
+ARCHIVED_KWARGS = ("raw_prompt", "raw_completion")
+
 # The event name under which the moderator logs each known type of action.
 EVENT_OF_ACTION = {
     "ChatAction": "discussion",

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from moonledger.functions.expressions import aliased, record
 
+_SALTS = 1024
+
 
 def once(frame: DataFrame, key: Sequence[str], *expressions: str) -> DataFrame:
     """Select the key and some expressions, keeping one row of each group of copies.
@@ -24,6 +26,16 @@ def aggregate(frame: DataFrame, keys: Sequence[str], /, **measures: str) -> Data
     return frame.groupBy(*keys).agg(*map(F.expr, aliased(measures)))
 
 
+def with_group_totals(frame: DataFrame, key: str, row_id: str, /, **measures: str) -> DataFrame:
+    """Put aggregates of each group on all its rows, like a window by a non-null ``key``, but for groups of any size.
+
+    Rows are salted by their id. A group's totals are copied to just the salts that it has, and joined back there.
+    """
+    salted = frame.selectExpr("*", f"pmod(hash({row_id}), {_SALTS}) AS _salt")
+    totals = aggregate(salted, [key], **measures, _salts="collect_set(_salt)")
+    return salted.join(totals.selectExpr(key, *measures, "explode(_salts) AS _salt"), [key, "_salt"]).drop("_salt")
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Append frames by column name, with nulls for the columns that one of them lacks."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

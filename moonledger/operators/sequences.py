@@ -1,8 +1,8 @@
 """Ordered computations over keys of any length.
 
 A window partitioned by a key sorts the whole key in one task. Here each key is cut into chunks of ``span``
-consecutive values of its leading order column. Windows run per chunk, and what a chunk needs from the chunks before
-it is worked out from one summary row per chunk. The results equal those of the plain window.
+consecutive values of its leading order column. Windows run per chunk, and what a chunk needs from the other chunks
+is worked out from one summary row per chunk. The results equal those of the plain window.
 """
 
 from __future__ import annotations
@@ -10,23 +10,28 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from moonledger.operators.rows import stack
 from moonledger.sources.storage import cut_lineage
 
-SPAN = 8192
+SPAN = 65_536
 SPAN_SETTING = "spark.moonledger.sequence_span"
 
 
+def session_span(spark: SparkSession) -> int:
+    """The chunk length that a session asks for."""
+    return int(spark.conf.get(SPAN_SETTING, str(SPAN)))
+
+
 def needed_span(*indexes: DataFrame) -> int | None:
     """The span to use for these one-column frames of indexes, or None if they all fit into a single chunk.
 
     On Parquet the check is answered from row-group statistics, and it saves every cross-chunk step for data without
     a long key.
     """
-    span = int(indexes[0].sparkSession.conf.get(SPAN_SETTING, str(SPAN)))
+    span = session_span(indexes[0].sparkSession)
     beyond = stack(frame.toDF("position") for frame in indexes).where(f"position >= {span}")
     return None if beyond.isEmpty() else span
 
@@ -47,30 +52,30 @@ class Ordering:
 
     def number_rows(self, frame: DataFrame, name: str) -> DataFrame:
         """Number each sequence from 1, without gaps."""
-        frame = self._chunked(frame)
-        numbered = frame.withColumn(name, F.row_number().over(self._within_chunk()).cast("bigint"))
         if self.span is None:
-            return numbered
+            return frame.withColumn(name, F.row_number().over(self._within_chunk()).cast("bigint"))
+        frame = self._chunked(frame)
+        # The earlier chunks enter a chunk as one row that weighs as much as all of them. Nulls sort it first.
         sizes = frame.groupBy(*self._chunk_keys).count()
-        carried = sizes.withColumn("_carry", F.sum("count").over(self._earlier_chunks()))
-        return self._apply_carry(numbered, carried, name, f"{name} + coalesce(_carry, 0)")
+        earlier = sizes.select(*self._chunk_keys, F.sum("count").over(self._earlier_chunks()).alias("_carry"))
+        return _beside(frame, earlier, name, F.expr("sum(coalesce(_carry, 1))").over(_so_far(self._within_chunk())))
 
     def with_next(self, frame: DataFrame, name: str) -> DataFrame:
         """Add the order columns of the following row as a struct, null on the last row of a sequence."""
-        frame = self._chunked(frame)
         position = F.struct(*self.order)
-        linked = frame.withColumn(name, F.lead(position).over(self._within_chunk()))
+        following = F.lead(position).over(self._within_chunk())
         if self.span is None:
-            return linked
+            return frame.withColumn(name, following)
+        frame = self._chunked(frame)
+        # Each chunk is closed by a stand-in for the first row of the next chunk.
         openings = frame.groupBy(*self._chunk_keys).agg(F.min(position).alias("opening"))
-        carried = openings.withColumn("_carry", F.lead("opening").over(self._across_chunks()))
-        return self._apply_carry(linked, carried, name, f"coalesce({name}, _carry)")
+        closers = openings.select(*self._chunk_keys, F.lead("opening").over(self._across_chunks()).alias("_carry"))
+        return _beside(frame, closers.select("*", "_carry.*"), name, following)
 
     def count_wraps(self, frame: DataFrame, slot: str, name: str) -> DataFrame:
         """Count, up to and including each row, how often ``slot`` failed to rise. A null slot never wraps."""
         window = self._within_chunk()
-        wraps = F.col(slot) <= F.lag(slot).over(window)
-        counted = self._chunked(frame).withColumn("_wraps", wraps)
+        counted = self._chunked(frame).withColumn("_wraps", F.col(slot) <= F.lag(slot).over(window))
         counted = counted.withColumn(name, F.count_if("_wraps").over(_so_far(window))).drop("_wraps")
         if self.span is None:
             return counted
@@ -83,8 +88,13 @@ class Ordering:
         )
         chunks = chunks.withColumn("opens_with_wrap", F.col("opening") <= F.lag("closing").over(self._across_chunks()))
         total = F.expr("sum(inner_wraps + IF(opens_with_wrap, 1, 0))").over(_so_far(self._across_chunks()))
-        carried = chunks.withColumn("_carry", F.nullifzero(total - F.col("inner_wraps")))
-        return self._apply_carry(counted, carried, name, f"{name} + coalesce(_carry, 0)")
+        chunk_id = F.struct(*self._chunk_keys).alias("_chunk_id")
+        carries = chunks.select(chunk_id, (total - F.col("inner_wraps")).alias("_carry")).where("_carry > 0")
+
+        # Short keys lie wholly in the first chunk and skip the join.
+        later = counted.where(f"{self._chunk} > 0").select("*", chunk_id).join(carries, "_chunk_id", "left")
+        corrected = later.withColumn(name, F.expr(f"{name} + coalesce(_carry, 0)")).drop("_chunk_id", "_carry")
+        return counted.where(f"{self._chunk} = 0").unionByName(corrected)
 
     def look_back(
         self, probes: DataFrame, records: DataFrame, latest: Sequence[str] = (), totals: Sequence[str] = ()
@@ -114,10 +124,6 @@ class Ordering:
         folded = stack(parts).withColumns({c: fold(c).over(_so_far(stream)) for c, fold in folds.items()})
         return folded.where("_probe").drop("_probe")
 
-    def chunk_number(self) -> str:
-        """The expression that gives a row's chunk."""
-        return "0L" if self.span is None else f"greatest({self.order[0]} DIV {self.span}, 0)"
-
     @property
     def _chunk(self) -> str:
         return f"_{self.order[0]}_chunk"
@@ -130,7 +136,7 @@ class Ordering:
         """Add the chunk column. It stays in results, so that a following operator can reuse the partitioning."""
         if self.span is None or self._chunk in frame.columns:
             return frame
-        return frame.selectExpr("*", f"{self.chunk_number()} AS {self._chunk}")
+        return frame.selectExpr("*", f"greatest({self.order[0]} DIV {self.span:d}, 0) AS {self._chunk}")
 
     def _within_chunk(self) -> WindowSpec:
         return Window.partitionBy(*self._chunk_keys).orderBy(*self.order)
@@ -141,13 +147,12 @@ class Ordering:
     def _earlier_chunks(self) -> WindowSpec:
         return self._across_chunks().rowsBetween(Window.unboundedPreceding, -1)
 
-    def _apply_carry(self, frame: DataFrame, chunks: DataFrame, name: str, corrected: str) -> DataFrame:
-        """Correct a column by each chunk's ``_carry``. Only chunks of long keys have one, so that side is small."""
-        chunk_id = f"struct({', '.join(self._chunk_keys)}) AS _chunk_id"
-        carries = chunks.where("_carry IS NOT NULL").selectExpr(chunk_id, "_carry")
-        joined = frame.selectExpr("*", chunk_id).join(carries, "_chunk_id", "left")
-        return joined.withColumn(name, F.expr(corrected)).drop("_chunk_id", "_carry")
-
 
 def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _beside(frame: DataFrame, carried: DataFrame, name: str, windowed: Column) -> DataFrame:
+    """Compute a window column with the rows that have a ``_carry`` among the frame's own, and drop them again."""
+    together = stack([frame, carried.where("_carry IS NOT NULL")])
+    return together.withColumn(name, windowed).where("_carry IS NULL").drop("_carry")

@@ -28,7 +28,7 @@ def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     lakehouse = Lakehouse.temporary(spark)
     for name, table in data.silver._asdict().items():
-        lakehouse.register("silver", name, data.location(f"game_{name}"), table.schema.toDDL(), SILVER_TABLES[name])
+        lakehouse.register("silver", name, data.location(f"game_{name}"), table.schema, SILVER_TABLES[name])
     refresh_gold(lakehouse.schema("silver"), lakehouse)
     gold = refresh_gold(lakehouse.schema("silver"), lakehouse, Settings(min_games=5))
     return inventory(lakehouse, {"gold": gold}).drop("layer")

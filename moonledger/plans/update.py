@@ -31,17 +31,17 @@ def run_update(
     """
     journal = _journal(lakehouse)
     number = f"{len(journal.glob('*.started')) + 1:08d}"
-    journal.touch(f"{number}.started")
+    journal.note(f"{number}.started")
     try:
         bronze = BronzeTable(lakehouse)
         bronze.update(source, settings, full_refresh)
         bundles = bronze.bundles()
         silver = refresh_silver(bundles, lakehouse, settings)
         gold = refresh_gold(lakehouse.schema("silver"), lakehouse, settings)
-    except Exception:
-        journal.touch(f"{number}.failed")
+    except Exception as failure:
+        journal.note(f"{number}.failed", str(failure))
         raise
-    journal.touch(f"{number}.succeeded")
+    journal.note(f"{number}.succeeded")
     return {"bronze": Published({"bundles": bundles}), "silver": silver, "gold": gold}
 
 

@@ -9,33 +9,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from moonledger.operators.expectations import Expectation, enforce
-from moonledger.operators.rows import aggregate
+from moonledger.operators.rows import with_group_totals
 
-ONE_SOURCE = Expectation("one_source_per_episode", "episode_sources = 1", applies="source_path = kept_path")
+_IS_SOURCE = "source_path = kept_path"
 
-
-def sources(bundles: DataFrame) -> DataFrame:
-    """One row per distinct file content, with its ``kept_path``, that bundle's game, and its number of ``copies``."""
-    merged = aggregate(bundles, ["source_sha256"], kept="min(struct(source_path, episode_id))", copies="count(*)")
-    return merged.selectExpr("source_sha256", "kept.source_path AS kept_path", "kept.episode_id", "copies")
+ONE_SOURCE = Expectation("one_source_per_episode", "episode_sources = 1", applies=_IS_SOURCE)
 
 
 def source_selection(bundles: DataFrame, strict: bool = False) -> DataFrame:
     """Mark every bundle as ``kept``, ``copy`` or ``conflict``. Strict mode raises on a conflict.
 
-    Only three narrow columns are read. Aggregates joined back take the place of windows, so that a file uploaded a
-    million times, or a game claimed by a million files, never has to pass through one task.
+    Only three narrow columns are read, and neither a file uploaded a million times nor a game claimed by a million
+    files has to pass through one task.
     """
-    distinct_files = sources(bundles)
-    claims = aggregate(distinct_files, ["episode_id"], claims="count(*)")
     provenance = bundles.select("source_path", "episode_id", "source_sha256")
-    joined = provenance.join(distinct_files.drop("episode_id"), "source_sha256").join(claims, "episode_id", "left")
-    selection = joined.selectExpr(
+    by_content = with_group_totals(
+        provenance, "source_sha256", "source_path", kept_path="min(source_path)", copies="count(*)"
+    )
+    by_game = with_group_totals(by_content, "episode_id", "source_path", episode_sources=f"count_if({_IS_SOURCE})")
+    selection = by_game.selectExpr(
         *provenance.columns,
         "kept_path",
         "copies",
-        "coalesce(claims, 0) AS episode_sources",
-        "CASE WHEN source_path <> kept_path THEN 'copy' WHEN claims > 1 THEN 'conflict' ELSE 'kept' END AS status",
+        "episode_sources",
+        f"IF({_IS_SOURCE}, IF(episode_sources > 1, 'conflict', 'kept'), 'copy') AS status",
     )
     if strict:
         enforce(selection, [ONE_SOURCE])

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql.types import StructType
 
 from moonledger.functions.expressions import identifier, literal
 from moonledger.operators.expectations import Expectation, ExpectationError, failure_counts
@@ -53,7 +54,7 @@ class Lakehouse:
     def replace(self, layer: str, name: str, frame: DataFrame, comment: str) -> DataFrame:
         """Publish a frame as the new content of a table and return the table."""
         location = self._versions(layer, name).write(frame)
-        self.register(layer, name, location, frame.schema.toNullable().toDDL(), comment)
+        self.register(layer, name, location, frame.schema, comment)
         return self.spark.table(self.table_name(layer, name))
 
     def has(self, layer: str, name: str) -> bool:
@@ -67,15 +68,20 @@ class Lakehouse:
             raise LookupError(f"{layer}.{name} has not been published under {self.root}")
         return self.spark.read.parquet(versions[max(versions)])
 
-    def register(self, layer: str, name: str, location: str, columns: str, comment: str) -> None:
-        """Name stored Parquet files as a table of a layer. The table is external: the catalog never owns the files."""
-        table = self.table_name(layer, name)
-        self._create_schema(layer)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet LOCATION {literal(location)} "
-            f"{_description(layer, comment)}"
-        )
-        self.spark.sql(f"ALTER TABLE {table} SET LOCATION {literal(location)}")
+    def register(self, layer: str, name: str, location: str, columns: StructType, comment: str) -> None:
+        """Name stored Parquet files as a table of a layer. It is external: the catalog never owns the files."""
+        table, place = self.table_name(layer, name), f"LOCATION {literal(location)}"
+        if not self.spark.catalog.tableExists(table):
+            self._create_schema(layer)
+        elif self.spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"The name {table} is taken by a view or a managed table; choose another prefix")
+        elif self.spark.table(table).schema.simpleString() == columns.simpleString():
+            self.spark.sql(f"ALTER TABLE {table} SET {place}")
+            return
+        else:
+            self.spark.sql(f"DROP TABLE {table}")
+        definition = f"({columns.toNullable().toDDL()}) USING parquet {place} {_description(layer, comment)}"
+        self.spark.sql(f"CREATE TABLE {table} {definition}")
 
     def register_view(self, layer: str, name: str, query: str, comment: str) -> None:
         """Name a query over registered tables as a view of a layer."""

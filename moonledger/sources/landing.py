@@ -22,7 +22,7 @@ _EPISODE_FILES = {"pathGlobFilter": "*.json", "recursiveFileLookup": "true"}
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path`` (relative to the folder) and exact ``content`` of every ``*.json`` file in and below a folder."""
     root = Folder(spark, folder).path
-    return _relative(spark.read.format("binaryFile").options(**_EPISODE_FILES).load(root), root)
+    return _relative(spark.read.format("binaryFile").options(**_EPISODE_FILES).load(root), root, "content")
 
 
 def stream_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
@@ -37,15 +37,22 @@ def stream_files(spark: SparkSession, folder: str, files_per_batch: int) -> Data
         # A file may be withdrawn between an interrupted update and its rerun.
         ignoreMissingFiles="true",
     )
-    return _relative(reader.load(root), root)
+    return _relative(reader.load(root), root, "content")
 
 
-def empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``*.json`` files without any content, which Spark's readers pass over in silence. Executors list them."""
-    root = Folder(spark, folder)
-    # The folder itself is listed flat, and each of its subfolders recursively by a task of its own.
-    parts = spark.createDataFrame(pa.table({"part": ["", *_subfolders(root.path)]}))
-    return parts.mapInArrow(partial(_list_empty_files, root.path), "path string")
+def streamed_paths(spark: SparkSession, folder: str, progress: str) -> DataFrame:
+    """The relative ``path`` of every file that a stream over a folder has dealt with, from its saved progress.
+
+    It includes the empty files, for which Spark's readers silently deliver no row.
+    """
+    saved = Folder(spark, progress)
+    batches = [int(commit.partition("/")[2]) for commit in saved.glob("commits/*[0-9]")]
+    if not batches:
+        return spark.createDataFrame([], "path string")
+    entries = spark.read.schema("path string, batchId bigint").json(f"{saved.path}/sources/0")
+    decoded = "regexp_replace(url_decode(replace(path, '+', '%2B')), '^(\\\\w+):///', '$1:/')"
+    finished = entries.where(f"batchId <= {max(batches)}").selectExpr(f"{decoded} AS path")
+    return _relative(finished, Folder(spark, folder).path)
 
 
 def restore_files(archive: DataFrame, folder: str | None = None) -> str:
@@ -66,23 +73,8 @@ def open_folder(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(quote(folder.replace("s3a://", "s3://", 1), safe="/:@"))
 
 
-def _relative(files: DataFrame, root: str) -> DataFrame:
-    return files.selectExpr(f"substring(path, {len(root) + 2}) AS path", "content")
-
-
-def _subfolders(folder: str) -> list[str]:
-    files, root = open_folder(folder)
-    return [entry.base_name for entry in files.get_file_info(pyarrow.fs.FileSelector(root)) if not entry.is_file]
-
-
-def _list_empty_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, root = open_folder(folder)
-    for batch in batches:
-        for part in batch["part"].to_pylist():
-            selector = pyarrow.fs.FileSelector(posixpath.join(root, part), recursive=bool(part))
-            empty = [entry.path for entry in files.get_file_info(selector) if entry.is_file and entry.size == 0]
-            paths = [posixpath.relpath(path, root) for path in empty if path.endswith(".json")]
-            yield pa.record_batch({"path": pa.array(paths, pa.string())})
+def _relative(files: DataFrame, root: str, *kept: str) -> DataFrame:
+    return files.selectExpr(f"substring(path, {len(root) + 2}) AS path", *kept)
 
 
 def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,6 +6,7 @@ import math
 import re
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,9 +48,20 @@ class Folder:
         """Make the folder if it is not there yet."""
         self._files.mkdirs(self._path_class(self.path))
 
-    def touch(self, name: str) -> None:
-        """Make an empty file inside the folder."""
-        self._files.createNewFile(self._path_class(f"{self.path}/{name}"))
+    def holds(self, name: str) -> bool:
+        """Whether a relative path exists."""
+        return self._files.exists(self._path_class(f"{self.path}/{name}"))
+
+    def note(self, name: str, text: str = "") -> None:
+        """Make a small file inside the folder, unless it is there already."""
+        if not self.holds(name):
+            with closing(self._files.create(self._path_class(f"{self.path}/{name}"), False)) as stream:
+                stream.write(text.encode())
+
+    def read_note(self, name: str) -> str:
+        """The text of a small file."""
+        with closing(self._files.open(self._path_class(f"{self.path}/{name}"))) as stream:
+            return bytes(stream.readAllBytes()).decode()
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted relative paths that match a pattern."""

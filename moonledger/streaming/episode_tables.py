@@ -2,7 +2,7 @@
 
 A batch inserts the games it sees for the first time, replaces a game when a copy of its file arrives under a smaller
 path, and deletes a game when a different file claims it. Rewriting Parquet files for that would cost in proportion to
-the tables. Instead a batch appends its new rows and notes in a ledger which earlier rows they void, and readers leave
+the tables. Instead a batch appends its new rows and lists the games whose earlier rows are void, and readers leave
 those out. The writing then costs in proportion to the batch, and a replayed batch finds its work done.
 """
 
@@ -12,7 +12,6 @@ from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from moonledger import schemas
 from moonledger.operators.rows import aggregate, stack
@@ -24,8 +23,7 @@ from moonledger.streaming.runner import drain
 from moonledger.timeline.assembly import TIMELINE, game_timeline
 
 # One row whenever a batch brings a new file content, or a smaller path for a known one.
-_LEDGER = """episode_id bigint, source_sha256 string, source_path string, batch_id bigint,
-             publishes boolean, withdraws boolean"""
+_LEDGER = "episode_id bigint, source_sha256 string, source_path string, publishes boolean, withdraws boolean"
 
 
 class EpisodeTables:
@@ -50,6 +48,7 @@ class EpisodeTables:
         self._columns = columns
         self._derive = derive
         self._ledger = NumberedWrites(self._spark, f"{self._home}/ledger")
+        self._withdrawals = NumberedWrites(self._spark, f"{self._home}/withdrawals")
         self._tables = {name: NumberedWrites(self._spark, f"{self._home}/{name}") for name in columns}
 
     def update(self, bundles: DataFrame) -> None:
@@ -60,23 +59,26 @@ class EpisodeTables:
         """Merge one batch. Merging it again, even after a failure halfway, has the same result."""
         bundles.persist()
         try:
-            changes = self._ledger.write(self._changes(bundles, batch_id), batch_id)
-            chosen = self._spark.read.schema(_LEDGER).parquet(changes).where("publishes")
-            derived = self._derive(bundles.join(chosen, "source_path", "left_semi"))
-            jobs = [
-                partial(self._tables[name].write, rows.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id)
-                for name, rows in derived.items()
-            ]
+            location = self._ledger.write(self._changes(bundles, batch_id), batch_id)
+            changes = self._spark.read.schema(_LEDGER).parquet(location)
+            derived = self._derive(bundles.join(changes.where("publishes"), "source_path", "left_semi"))
+            appends = [(self._tables[name], rows) for name, rows in derived.items()]
+            appends.append((self._withdrawals, changes.where("withdraws").select("episode_id")))
+            stamp = f"{batch_id:d}L AS batch_id"
+            jobs = [partial(table.write, rows.selectExpr("*", stamp), batch_id) for table, rows in appends]
             run_together(self._spark, jobs)
         finally:
             bundles.unpersist()
 
     def read(self, name: str) -> DataFrame:
-        """A table as it stands after the last batch that was merged into it."""
+        """A table as it stands after the last batch that was merged into it.
+
+        Withdrawals are rare and stored apart, so that Spark can tell from their size whether to broadcast them.
+        """
         table, columns = self._tables[name], self._columns[name]
-        horizon = max(table.completed(), default=-1) + 1
+        horizon = min(max(writes.completed(), default=-1) for writes in (table, self._withdrawals)) + 1
         rows = table.read(schemas.ddl({**columns, "batch_id": "bigint"}), before=horizon)
-        withdrawals = self._ledger.read(_LEDGER, before=horizon).where("withdraws")
+        withdrawals = self._withdrawals.read("episode_id bigint, batch_id bigint", before=horizon)
         voided = aggregate(withdrawals, ["episode_id"], void_before="max(batch_id)")
         current = rows.join(voided, "episode_id", "left").where("batch_id >= coalesce(void_before, 0)")
         return current.selectExpr(*columns)
@@ -101,8 +103,7 @@ class EpisodeTables:
         touched = known.join(arrived.select("episode_id").distinct(), "episode_id", "left_semi")
         sources = aggregate(stack([arrived, touched]), content, source_path="min(source_path)", known="min(known_path)")
         games = aggregate(sources, ["episode_id"], publishes="count(*) = 1", withdraws="count(known) = 1")
-        changed = sources.where("known IS NULL OR source_path < known").drop("known")
-        return changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")).join(games, "episode_id")
+        return sources.where("known IS NULL OR source_path < known").drop("known").join(games, "episode_id")
 
 
 def live_silver(lakehouse: Lakehouse) -> EpisodeTables:

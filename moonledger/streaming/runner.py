@@ -11,10 +11,19 @@ from pyspark.sql.streaming import DataStreamWriter
 from moonledger.session import overridden_conf
 from moonledger.sources.storage import scratch_folder
 
+# On a mounted file system a plain rename is atomic, whereas Spark's default starts several processes for each one.
+_POSIX_PROGRESS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
 
-def drain(spark: SparkSession, writer: DataStreamWriter, progress: str, conf: Mapping[str, object] | None = None) -> None:
+
+def drain(
+    spark: SparkSession, writer: DataStreamWriter, progress: str, conf: Mapping[str, object] | None = None
+) -> None:
     """Process everything available, in batches, saving progress in the folder ``progress``."""
-    with overridden_conf(spark, conf or {}):
+    with overridden_conf(spark, {**(_POSIX_PROGRESS if progress.startswith("file:") else {}), **(conf or {})}):
         writer.option("checkpointLocation", progress).trigger(availableNow=True).start().awaitTermination()
 
 

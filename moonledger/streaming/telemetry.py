@@ -27,5 +27,5 @@ def update_action_telemetry(actions: DataFrame, events: DataFrame, lakehouse: La
     writer = pairs.writeStream.format("parquet").option("path", f"{home}/data")
     drain(spark, writer, f"{home}/progress", stateful_conf(spark))
     comment = "Each action with every event that logs it."
-    lakehouse.register("silver", "action_telemetry", f"{home}/data", pairs.schema.toDDL(), comment)
+    lakehouse.register("silver", "action_telemetry", f"{home}/data", pairs.schema, comment)
     return spark.table(lakehouse.table_name("silver", "action_telemetry"))

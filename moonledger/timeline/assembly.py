@@ -9,7 +9,7 @@ from moonledger.operators.rows import stack
 from moonledger.operators.sequences import SPAN, needed_span
 from moonledger.sources.storage import cut_lineage
 from moonledger.timeline.groups import marker_groups, roster, roster_anchors
-from moonledger.timeline.markers import GAME_ROW, visible_markers
+from moonledger.timeline.markers import ACTION_ID, GAME_ROW, as_markers, moves_and_outcomes
 from moonledger.timeline.outcomes import NO_TARGET
 
 ACTION_DETAILS = {
@@ -62,10 +62,13 @@ TIMELINE = {
 # Rows that belong to no player on the roster sort below all real seats.
 UNSEATED = 999
 
+_GROUPS_PER_SLICE = 4096
+
 
 def log_span(*tables: DataFrame) -> int | None:
     """The ``span`` that ordered work on these actions or events needs: None unless one of their games is very long."""
-    return needed_span(*(table.select("step_index" if "step_index" in table.columns else "batch_index") for table in tables))
+    steps = [table.select("step_index" if "step_index" in table.columns else "batch_index") for table in tables]
+    return needed_span(*steps)
 
 
 def on_player_rows(markers: DataFrame, players: DataFrame) -> DataFrame:
@@ -80,7 +83,7 @@ def on_player_rows(markers: DataFrame, players: DataFrame) -> DataFrame:
 
 def chart_rows(actions: DataFrame, events: DataFrame, players: DataFrame, span: int | None = SPAN) -> DataFrame:
     """The timeline without the texts and usage figures of its actions."""
-    markers = cut_lineage(visible_markers(actions, events, span))
+    markers = as_markers(cut_lineage(moves_and_outcomes(actions, events, span)))
     groups = marker_groups(markers, span)
     located = markers.join(groups.drop("markers", "day", "phase"), ["episode_id", "group_id"])
     is_action = "marker_kind = 'action'"
@@ -97,18 +100,17 @@ def game_timeline(actions: DataFrame, events: DataFrame, players: DataFrame, spa
 
     All ordering is done on narrow rows. The texts join last, on the marker's own id, in a single evenly spread shuffle.
     """
-    marker_id = "concat_ws(':', 'action', episode_id, step_index, seat_index) AS marker_id"
-    details = actions.selectExpr(marker_id, *ACTION_DETAILS).dropDuplicates(["marker_id"])
+    details = actions.selectExpr(f"{ACTION_ID} AS marker_id", *ACTION_DETAILS).dropDuplicates(["marker_id"])
     return chart_rows(actions, events, players, span).join(details, "marker_id", "left").selectExpr(*TIMELINE)
 
 
 def clustered_by_game(timeline: DataFrame) -> DataFrame:
-    """Lay a timeline out for storage: each file holds a range of games, and a very long game spans several files.
+    """Lay a timeline out for storage: a game is one run of rows in one file, and a very long game several.
 
-    A reader of one game then skips all other files by their statistics.
+    A reader of one game skips the other row groups and pages by Parquet's statistics and dictionaries.
     """
-    order = ["episode_id", "group_order"]
-    return timeline.repartitionByRange(*order).sortWithinPartitions(*order)
+    slices = timeline.repartition("episode_id", F.expr(f"group_order DIV {_GROUPS_PER_SLICE}"))
+    return slices.sortWithinPartitions("episode_id", "group_order")
 
 
 def timeline_view(timeline: DataFrame, episode_id: int, phase_label: str | None = None) -> DataFrame:

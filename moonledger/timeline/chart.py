@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from moonledger.operators.rows import aggregate
+from moonledger.operators.rows import aggregate, once, stack
 from moonledger.operators.sequences import SPAN, Ordering
-
-_VISIBLE_MARKERS = "count_if(marker_kind <> 'roster')"
+from moonledger.schemas import ACTION_KEY
+from moonledger.timeline.assembly import on_player_rows
+from moonledger.timeline.groups import ANCHOR_LABEL, roster
+from moonledger.timeline.markers import OUTCOME_ROW
+from moonledger.timeline.outcomes import outcomes
 
 
 def phase_bands(timeline: DataFrame, span: int | None = SPAN) -> DataFrame:
@@ -17,25 +20,37 @@ def phase_bands(timeline: DataFrame, span: int | None = SPAN) -> DataFrame:
         timeline,
         band,
         group_order="min(group_order)",
-        visible_markers=_VISIBLE_MARKERS,
+        visible_markers="count_if(marker_kind <> 'roster')",
         roster_markers="count_if(marker_kind = 'roster')",
     )
     numbered = Ordering(["episode_id"], ["group_order"], span).number_rows(bands, "number")
     return numbered.selectExpr(*band, "group_order", "int(number) AS axis_position", "visible_markers", "roster_markers")
 
 
-def player_axis(timeline: DataFrame) -> DataFrame:
-    """The vertical axis of every game: players by seat, then unknown players and the game's own row."""
+def player_axis(actions: DataFrame, events: DataFrame, players: DataFrame) -> DataFrame:
+    """The vertical axis of every game: players by seat, then unknown players and the game's own row.
+
+    Which row a marker is on does not depend on when it happens, so this needs none of the timeline's ordered work.
+    """
+    row = ["episode_id", "display_player_id"]
+    moves = once(actions, ACTION_KEY, "actor_id AS display_player_id").select(*row)
+    results = outcomes(events).selectExpr("episode_id", f"{OUTCOME_ROW} AS display_player_id")
+    drawn = on_player_rows(aggregate(moves.union(results), row, markers="count(*)"), players)
+    anchored = roster(players).selectExpr("*", f"{ANCHOR_LABEL} AS player_label", "0L AS markers")
     rows = aggregate(
-        timeline,
+        stack([drawn, anchored]),
         ["episode_id", "player_label"],
         display_seat_index="min(display_seat_index)",
-        visible_markers=_VISIBLE_MARKERS,
+        visible_markers="sum(markers)",
     )
     by_seat = "PARTITION BY episode_id ORDER BY display_seat_index, player_label NULLS LAST"
-    return rows.selectExpr(
-        "* EXCEPT (visible_markers)", f"row_number() OVER ({by_seat}) AS axis_position", "visible_markers"
+    numbered = rows.selectExpr(
+        "* EXCEPT (visible_markers)",
+        f"row_number() OVER ({by_seat}) AS axis_position",
+        "visible_markers",
+        "sum(visible_markers) OVER (PARTITION BY episode_id) > 0 AS has_chart",
     )
+    return numbered.where("has_chart").drop("has_chart")
 
 
 def vote_labels(timeline: DataFrame) -> DataFrame:

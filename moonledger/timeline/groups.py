@@ -8,6 +8,8 @@ from moonledger.operators.rows import aggregate, once
 from moonledger.operators.sequences import SPAN, Ordering
 from moonledger.schemas import PLAYER_KEY
 
+ANCHOR_LABEL = "display_player_id || ' · ' || model_name"
+
 # Markers of one event follow each other in this order.
 _KIND_RANK = "array_position(array('action', 'vote_result', 'save', 'elimination'), marker_kind)"
 
@@ -61,7 +63,7 @@ def roster_anchors(groups: DataFrame, players: DataFrame) -> DataFrame:
         "phase_label",
         "display_player_id",
         "display_seat_index",
-        "display_player_id || ' · ' || model_name AS player_label",
+        f"{ANCHOR_LABEL} AS player_label",
         "model_name",
         "role",
         "team",

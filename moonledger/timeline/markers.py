@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from moonledger.functions.expressions import lookup
+from moonledger.functions.expressions import aliased, lookup
 from moonledger.game import NAMES_TARGET
 from moonledger.operators.rows import stack
 from moonledger.operators.sequences import SPAN
-from moonledger.timeline.matching import matched_actions
 from moonledger.timeline.outcomes import outcomes
-from moonledger.timeline.sessions import in_rounds
-from moonledger.timeline.turn_orders import VOTE_CATEGORY, recorded_orders, with_order_in_force
+from moonledger.timeline.sessions import UNRECORDED, in_rounds, in_sessions, placed_actions
+from moonledger.timeline.turn_orders import VOTE_CATEGORY
+
+ACTION_ID = "concat_ws(':', 'action', episode_id, step_index, seat_index)"
 
 # The chart row for outcomes that affect no player.
 GAME_ROW = "__game__"
@@ -28,78 +29,73 @@ _ACTION_LABELS = {
 _OUTCOME_LABELS = {"vote_result": "Elected target", "save": "Saved", "elimination": "Eliminated"}
 
 
+def _unchanged(*columns: str) -> dict[str, str]:
+    return {column: column for column in columns}
+
+
+_ACTION_MARKER = {
+    "episode_id": "episode_id",
+    "marker_id": ACTION_ID,
+    "marker_kind": "'action'",
+    "group_id": """concat_ws(':', 'group', episode_id, nvl(string(day), '?'), nvl(phase, '?'), action_category,
+                             session_key, nvl(string(action_round), 'step-' || step_index))""",
+    "display_player_id": "actor_id",
+    **_unchanged("actor_id", "target_id", "action_type", "action_category"),
+    "action_label": lookup("action_category", _ACTION_LABELS, "action_type"),
+    "is_vote": "action_category IN ('village_vote', 'wolf_vote')",
+    **_unchanged("day", "phase", "detailed_phase", "action_round"),
+    **_unchanged("step_index", "batch_index", "entry_index", "created_at"),
+    "grouping_status": """IF(action_round IS NULL, 'No protocol order; individual step',
+                             'Recorded order; round inferred from order wrap')""",
+    "timestamp_status": "timestamp_status",
+}
+
+_OUTCOME_MARKER = {
+    "episode_id": "episode_id",
+    "marker_id": "concat_ws(':', 'event', episode_id, batch_index, entry_index, marker_kind)",
+    "marker_kind": "marker_kind",
+    "group_id": "concat_ws(':', 'result', episode_id, batch_index, entry_index, marker_kind)",
+    "display_player_id": OUTCOME_ROW,
+    "target_id": "target_id",
+    "action_type": "event_name",
+    "action_category": "action_category",
+    "action_label": lookup("marker_kind", _OUTCOME_LABELS),
+    "is_vote": "false",
+    **_unchanged("day", "phase", "detailed_phase"),
+    **_unchanged("step_index", "batch_index", "entry_index", "created_at", "outcome_type"),
+    "outcome_description": "description",
+    "grouping_status": f"""IF(session_key = '{UNRECORDED}', 'Outcome event; no matching vote order',
+                              'Outcome for vote order ' || session_key)""",
+    "timestamp_status": "'Recorded outcome event'",
+}
+
+
 def action_markers(actions: DataFrame, events: DataFrame, span: int | None = SPAN) -> DataFrame:
     """A marker for each action. Those of one round share a group; without a round, each step is its own group."""
-    return _action_markers(actions, events, recorded_orders(events), span)
+    return in_rounds(placed_actions(actions, events), events, span).selectExpr(*aliased(_ACTION_MARKER))
 
 
 def outcome_markers(events: DataFrame, span: int | None = SPAN) -> DataFrame:
     """A marker for each outcome, on its target's row and in a group of its own, naming the ballot behind it."""
-    return _outcome_markers(events, recorded_orders(events), span)
-
-
-def visible_markers(actions: DataFrame, events: DataFrame, span: int | None = SPAN) -> DataFrame:
-    """Action and outcome markers together."""
-    orders = recorded_orders(events)
-    return stack([_action_markers(actions, events, orders, span), _outcome_markers(events, orders, span)])
-
-
-def _action_markers(actions: DataFrame, events: DataFrame, orders: DataFrame, span: int | None) -> DataFrame:
-    return in_rounds(matched_actions(actions, events), orders, span).selectExpr(
-        "episode_id",
-        "concat_ws(':', 'action', episode_id, step_index, seat_index) AS marker_id",
-        "'action' AS marker_kind",
-        """concat_ws(':', 'group', episode_id, nvl(string(day), '?'), nvl(phase, '?'), action_category, session_key,
-                     nvl(string(action_round), 'step-' || step_index)) AS group_id""",
-        "actor_id AS display_player_id",
-        "actor_id",
-        "target_id",
-        "action_type",
-        "action_category",
-        f"{lookup('action_category', _ACTION_LABELS, 'action_type')} AS action_label",
-        "action_category IN ('village_vote', 'wolf_vote') AS is_vote",
-        "day",
-        "phase",
-        "detailed_phase",
-        "action_round",
-        "step_index",
-        "batch_index",
-        "entry_index",
-        "created_at",
-        """IF(action_round IS NULL, 'No protocol order; individual step',
-              'Recorded order; round inferred from order wrap') AS grouping_status""",
-        "timestamp_status",
-    )
+    return in_sessions(_placed_outcomes(events), events, span).selectExpr(*aliased(_OUTCOME_MARKER))
 
 
-def _outcome_markers(events: DataFrame, orders: DataFrame, span: int | None) -> DataFrame:
-    placed = outcomes(events).selectExpr(
-        "*",
-        "batch_index AS step_index",
-        "entry_index AS log_entry",
-        f"{VOTE_CATEGORY} AS action_category",
-    )
-    identity = "episode_id, batch_index, entry_index, marker_kind"
-    return with_order_in_force(placed, orders, span).selectExpr(
-        "episode_id",
-        f"concat_ws(':', 'event', {identity}) AS marker_id",
-        "marker_kind",
-        f"concat_ws(':', 'result', {identity}) AS group_id",
-        f"{OUTCOME_ROW} AS display_player_id",
-        "target_id",
-        "event_name AS action_type",
-        "action_category",
-        f"{lookup('marker_kind', _OUTCOME_LABELS)} AS action_label",
-        "false AS is_vote",
-        "day",
-        "phase",
-        "detailed_phase",
-        "step_index",
-        "batch_index",
-        "entry_index",
-        "created_at",
-        "outcome_type",
-        "description AS outcome_description",
-        "nvl('Outcome for vote order ' || order_id, 'Outcome event; no matching vote order') AS grouping_status",
-        "'Recorded outcome event' AS timestamp_status",
+def moves_and_outcomes(actions: DataFrame, events: DataFrame, span: int | None = SPAN) -> DataFrame:
+    """Actions and outcomes in their sessions, found in one pass. They are still far narrower than their markers."""
+    placed = stack([placed_actions(actions, events), _placed_outcomes(events)])
+    return in_rounds(placed, events, span, apart=["marker_kind"])
+
+
+def as_markers(placed: DataFrame) -> DataFrame:
+    """Turn :func:`moves_and_outcomes` into action and outcome markers."""
+    either = {
+        name: f"IF(marker_kind IS NULL, {_ACTION_MARKER.get(name, 'NULL')}, {_OUTCOME_MARKER.get(name, 'NULL')})"
+        for name in _ACTION_MARKER | _OUTCOME_MARKER
+    }
+    return placed.selectExpr(*aliased(either))
+
+
+def _placed_outcomes(events: DataFrame) -> DataFrame:
+    return outcomes(events).selectExpr(
+        "*", "batch_index AS step_index", "entry_index AS log_entry", f"{VOTE_CATEGORY} AS action_category"
     )

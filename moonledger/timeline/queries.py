@@ -107,18 +107,17 @@ def timeline_phase_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def timeline_player_axis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vertical axis of every game's chart."""
-    return chart.player_axis(_chart_rows(DataFolder(spark, data_dir)))
+    data = DataFolder(spark, data_dir)
+    return chart.player_axis(data.actions, data.events, data.players)
 
 
 def timeline_vote_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The targets written above the vote markers of every game's chart."""
-    return chart.vote_labels(_chart_rows(DataFolder(spark, data_dir)))
+    data = DataFolder(spark, data_dir)
+    span = log_span(data.actions, data.events)
+    return chart.vote_labels(assembly.chart_rows(data.actions, data.events, data.players, span))
 
 
 def _groups(data: DataFolder) -> DataFrame:
     span = log_span(data.actions, data.events)
-    return groups.marker_groups(markers.visible_markers(data.actions, data.events, span), span)
-
-
-def _chart_rows(data: DataFolder) -> DataFrame:
-    return assembly.chart_rows(data.actions, data.events, data.players, log_span(data.actions, data.events))
+    return groups.marker_groups(markers.as_markers(markers.moves_and_outcomes(data.actions, data.events, span)), span)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from moonledger.functions.expressions import lookup
@@ -9,7 +11,9 @@ from moonledger.game import IS_WOLF_VOTE
 from moonledger.operators.sequences import SPAN, Ordering
 from moonledger.schemas import ACTION_KEY
 from moonledger.timeline.matching import matched_actions
-from moonledger.timeline.turn_orders import PLACE, SCOPE, recorded_orders, with_order_in_force
+from moonledger.timeline.turn_orders import PLACE, SCOPE, recorded_orders
+
+UNRECORDED = "unrecorded"
 
 # The kind of turn that each type of action is, night votes apart. An unknown type is a kind of its own.
 _CATEGORY_OF_ACTION = {
@@ -19,31 +23,41 @@ _CATEGORY_OF_ACTION = {
     "InspectAction": "inspect",
 }
 
-ACTION_CATEGORY = f"IF({IS_WOLF_VOTE}, 'wolf_vote', {lookup('action_type', _CATEGORY_OF_ACTION, 'action_type')})"
 
+def placed_actions(actions: DataFrame, events: DataFrame) -> DataFrame:
+    """Each action with its event, its scope and its place in the log."""
+    category = f"IF({IS_WOLF_VOTE}, 'wolf_vote', {lookup('action_type', _CATEGORY_OF_ACTION, 'action_type')})"
+    matched = matched_actions(actions, events)
+    return matched.selectExpr("*", f"{category} AS action_category", "coalesce(entry_index, -1) AS log_entry")
 
-def in_sessions(matched: DataFrame, orders: DataFrame, span: int | None = SPAN) -> DataFrame:
-    """Give matched actions their ``session_key`` and their actor's ``protocol_slot`` in that session's order."""
-    placed = matched.selectExpr("*", f"{ACTION_CATEGORY} AS action_category", "coalesce(entry_index, -1) AS log_entry")
-    return with_order_in_force(placed, orders, span).selectExpr(
-        "* EXCEPT (order_id, player_order)",
-        "coalesce(order_id, 'unrecorded') AS session_key",
-        "int(nullif(array_position(player_order, actor_id), 0)) - 1 AS protocol_slot",
+
+def in_sessions(placed: DataFrame, events: DataFrame, span: int | None = SPAN) -> DataFrame:
+    """Give rows with a scope and a place the ``session_key`` and ``player_order`` of the last order before them."""
+    orders = recorded_orders(events).selectExpr("*", "struct(step_index, log_entry, player_order) AS in_force")
+    found = Ordering(SCOPE, PLACE, span).look_back(placed, orders, latest=["in_force"])
+    return found.selectExpr(
+        "* EXCEPT (in_force)",
+        f"nvl(in_force.step_index || ':' || in_force.log_entry, '{UNRECORDED}') AS session_key",
+        "in_force.player_order",
     )
 
 
-def in_rounds(matched: DataFrame, orders: DataFrame, span: int | None = SPAN) -> DataFrame:
-    """Give matched actions their session and their ``action_round``, null for an actor without a slot.
+def in_rounds(placed: DataFrame, events: DataFrame, span: int | None = SPAN, apart: Sequence[str] = ()) -> DataFrame:
+    """Give placed actions their session, their actor's ``protocol_slot`` in its order and their ``action_round``.
 
     The log does not number rounds. A new one starts for everybody when the turn moves back in the order, which keeps
-    players aligned when one of them is skipped.
+    players aligned when one of them is skipped. An actor who is not in the order has neither slot nor round. Rows
+    that differ in the columns ``apart`` do not interrupt each other's turns.
     """
-    sessions = Ordering([*SCOPE, "session_key"], [*PLACE, "seat_index"], span)
-    counted = sessions.count_wraps(in_sessions(matched, orders, span), "protocol_slot", "wraps")
+    slotted = in_sessions(placed, events, span).selectExpr(
+        "* EXCEPT (player_order)", "int(nullif(array_position(player_order, actor_id), 0)) - 1 AS protocol_slot"
+    )
+    turns = Ordering([*SCOPE, "session_key", *apart], [*PLACE, "seat_index"], span)
+    counted = turns.count_wraps(slotted, "protocol_slot", "wraps")
     return counted.selectExpr("* EXCEPT (wraps)", "IF(protocol_slot IS NULL, NULL, wraps) AS action_round")
 
 
 def action_rounds(actions: DataFrame, events: DataFrame, span: int | None = SPAN) -> DataFrame:
     """Each action's kind of turn, session, slot and round."""
-    placed = in_rounds(matched_actions(actions, events), recorded_orders(events), span)
-    return placed.select(*ACTION_KEY, "action_category", "session_key", "protocol_slot", "action_round")
+    counted = in_rounds(placed_actions(actions, events), events, span)
+    return counted.select(*ACTION_KEY, "action_category", "session_key", "protocol_slot", "action_round")

@@ -46,12 +46,3 @@ def turn_order_intervals(events: DataFrame, span: int | None = SPAN) -> DataFram
         "successor.step_index AS next_batch_index",
         "successor.log_entry AS next_entry_index",
     )
-
-
-def with_order_in_force(rows: DataFrame, orders: DataFrame, span: int | None = SPAN) -> DataFrame:
-    """Give rows with a scope and a place the ``order_id`` and ``player_order`` of the last order before them."""
-    records = orders.selectExpr(*SCOPE, *PLACE, "struct(step_index, log_entry, player_order) AS in_force")
-    found = Ordering(SCOPE, PLACE, span).look_back(rows, records, latest=["in_force"])
-    return found.selectExpr(
-        "* EXCEPT (in_force)", "in_force.step_index || ':' || in_force.log_entry AS order_id", "in_force.player_order"
-    )
