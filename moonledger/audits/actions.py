@@ -25,7 +25,8 @@ def event_action_reconciliation(actions: DataFrame, events: DataFrame) -> DataFr
 
     Counting events by name alone doubles most of them, because private and public copies share a name.
     """
-    submitted = aggregate(once(actions, ACTION_KEY, "action_type"), ["episode_id", "action_type"], action_count="count(*)")
+    kind = ["episode_id", "action_type"]
+    submitted = aggregate(once(actions, ACTION_KEY, "action_type"), kind, action_count="count(*)")
     action_of_event = {event: action for action, event in EVENT_OF_ACTION.items()}
     logging_events = once(
         events.where(one_of("event_name", action_of_event)),
@@ -33,9 +34,9 @@ def event_action_reconciliation(actions: DataFrame, events: DataFrame) -> DataFr
         f"{lookup('event_name', action_of_event)} AS action_type",
         f"{IS_PUBLIC_CHAT} OR data_type = {lookup('event_name', _COUNTED_VARIANT)} AS is_counted",
     )
-    logged = aggregate(logging_events, ["episode_id", "action_type"], named="count(*)", counted="count_if(is_counted)")
+    logged = aggregate(logging_events, kind, named="count(*)", counted="count_if(is_counted)")
     is_known = one_of("action_type", EVENT_OF_ACTION)
-    compared = submitted.join(logged, ["episode_id", "action_type"], "left").selectExpr(
+    compared = submitted.join(logged, kind, "left").selectExpr(
         *submitted.columns,
         f"IF({is_known}, coalesce(named, 0), NULL) AS named_events",
         f"IF({is_known}, coalesce(counted, 0), NULL) AS variant_events",

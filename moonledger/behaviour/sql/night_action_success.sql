@@ -1,7 +1,8 @@
 -- uses: actions_with_model, game_outcomes
 WITH moves AS (
     SELECT *, ifnull(target_id, '-1') <> '-1' AS attempted,
-        CASE action_type WHEN 'HealAction' THEN 'heal' WHEN 'InspectAction' THEN 'inspect' ELSE 'attack' END AS night_move
+        CASE action_type WHEN 'HealAction' THEN 'heal' WHEN 'InspectAction' THEN 'inspect' ELSE 'attack' END
+            AS night_move
     FROM actions_with_model
     WHERE action_type IN ('HealAction', 'InspectAction', 'EliminateProposalAction')
         OR (action_type = 'VoteAction' AND phase = 'Night')

@@ -3,7 +3,8 @@ WITH RECURSIVE weights AS (
     SELECT episode_id, voter.player_id AS voter_id, target.player_id AS player_id,
         (SELECT count(*) FROM distinct_actions a
          WHERE a.episode_id = voter.episode_id AND a.actor_id = voter.player_id AND a.target_id = target.player_id
-             AND a.actor_id <> a.target_id AND a.action_type = 'VoteAction' AND a.phase IS DISTINCT FROM 'Night') AS votes
+             AND a.actor_id <> a.target_id
+             AND a.action_type = 'VoteAction' AND a.phase IS DISTINCT FROM 'Night') AS votes
     FROM distinct_players voter JOIN distinct_players target USING (episode_id)
 ), shares AS (
     SELECT *, count(*) OVER sender AS players,

@@ -5,7 +5,9 @@ WITH tallies AS (
     WHERE action_category IN ('village_vote', 'wolf_vote')
     GROUP BY ALL
 ), ballots AS (
-    SELECT *, (sum(votes) OVER ballot)::BIGINT AS session_votes, list(votes) FILTER (target_id <> '-1') OVER ballot AS field
+    SELECT *,
+        (sum(votes) OVER ballot)::BIGINT AS session_votes,
+        list(votes) FILTER (target_id <> '-1') OVER ballot AS field
     FROM tallies
     WINDOW ballot AS (PARTITION BY episode_id, day, phase, action_category, session_key)
 )

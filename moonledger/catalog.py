@@ -1,13 +1,14 @@
 """The ready-made queries by name, and the SQL that states what they return.
 
 Most queries have a plain restatement in DuckDB's SQL in the ``sql`` folder of their package. It documents the result
-and the tests compare the Spark job with it. A first line ``-- uses: a, b as c`` names the other statements it builds on.
+and the tests compare the Spark job with it. A line ``-- uses: a, b as c`` names the statements it builds on.
 """
 
 from __future__ import annotations
 
 import importlib
 import inspect
+import re
 from collections.abc import Callable
 from functools import cache
 from pathlib import Path
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 Query = Callable[[SparkSession, str], DataFrame]
 
 _PACKAGES = ("bronze", "silver", "gold", "timeline", "plans", "streaming", "audits", "behaviour", "estimation")
-_USES = "-- uses:"
+_USES = re.compile(r"^-- uses:(.*)", re.MULTILINE)
 
 
 def all_queries() -> dict[str, Query]:
@@ -52,9 +53,9 @@ def _statements() -> dict[str, str]:
 
 def _dependencies(name: str) -> dict[str, str]:
     """The statements that one builds on, by the name it knows them under, each after its own dependencies."""
-    header = _statements()[name].partition("\n")[0]
+    uses = [use for line in _USES.findall(_statements()[name]) for use in line.split(",")]
     found: dict[str, str] = {}
-    for use in header.removeprefix(_USES).split(",") if header.startswith(_USES) else ():
+    for use in uses:
         used, _, alias = use.strip().partition(" as ")
         found |= {**_dependencies(used), alias or used: used}
     return found

@@ -16,7 +16,8 @@ def win_rate_bootstrap(games: DataFrame, resamples: int = 4000, min_games: int =
     drawing multinomial counts over the histogram of shares, whose cost does not grow with the number of games.
     """
     held = "filter(seats, seat -> seat.model_name = model_name)"
-    shares = games.selectExpr("cohort_id", "seats", "explode(array_distinct(seats.model_name)) AS model_name").selectExpr(
+    entrants = games.selectExpr("cohort_id", "seats", "explode(array_distinct(seats.model_name)) AS model_name")
+    shares = entrants.selectExpr(
         "cohort_id", "model_name", f"size(array_remove({held}.is_winner, false)) / size({held}) AS share"
     )
     models = aggregate(

@@ -47,7 +47,7 @@ def model_strength_ratings(games: DataFrame, games_per_shard: int = GAMES_PER_SH
     if not cohorts.where("shards > 1").isEmpty():
         fits = _converge(fits.groupBy("cohort_id").applyInArrow(_mean_fit, _FIT), sharded.where("shards > 1"))
 
-    rated = cohorts.join(fits, "cohort_id").selectExpr("cohort_id", "parameters", "posexplode(models) AS (place, model)")
+    rated = cohorts.join(fits.drop("shards"), "cohort_id").selectExpr("*", "posexplode(models) AS (place, model)")
     return rated.selectExpr(
         "cohort_id", "model.*", "exp(parameters[place + 1]) AS strength", "exp(parameters[0]) AS village_advantage"
     )

@@ -7,7 +7,8 @@ WITH exits AS (
     GROUP BY ALL
 ), risks AS (
     SELECT cohort_id, model_name, role, day,
-        (sum(eliminated + censored) OVER (PARTITION BY cohort_id, model_name, role ORDER BY day DESC))::BIGINT AS at_risk,
+        (sum(eliminated + censored) OVER (PARTITION BY cohort_id, model_name, role ORDER BY day DESC))::BIGINT
+            AS at_risk,
         eliminated, censored
     FROM exits
 )

@@ -26,13 +26,14 @@ def play_traits(actions: DataFrame, players: DataFrame) -> DataFrame:
     """How talkative, abstaining, failing and alarmed each actor was in each game."""
     observed = once(actions, ACTION_KEY, "actor_id", *[f"{value} AS {name}" for name, value in _TRAITS.items()])
     traits = aggregate(observed, ["episode_id", "actor_id"], **{name: f"coalesce(avg({name}), 0)" for name in _TRAITS})
-    return with_player(traits, players, "actor_id", "model_name").select("episode_id", "actor_id", "model_name", *_TRAITS)
+    named = with_player(traits, players, "actor_id", "model_name")
+    return named.select("episode_id", "actor_id", "model_name", *_TRAITS)
 
 
 def play_style_clusters(actions: DataFrame, players: DataFrame, styles: int = 5, seed: int = 7) -> DataFrame:
     """Add a ``style`` to :func:`play_traits`: its k-means cluster, with every trait scaled to unit deviation."""
     traits = cut_lineage(play_traits(actions, players))
-    deviations = aggregate(traits, [], **{name: f"IF(min({name}) < max({name}), std({name}), NULL)" for name in _TRAITS})
+    deviations = traits.selectExpr(*[f"IF(min({name}) < max({name}), std({name}), 0) AS {name}" for name in _TRAITS])
     varying = [F.col(name) / deviation for name, deviation in deviations.first().asDict().items() if deviation]
     if not varying:
         return traits.withColumn("style", F.lit(0))

@@ -64,7 +64,8 @@ def _visits(games: DataFrame) -> DataFrame:
     departures = """transform(
         filter(seats, seat -> NOT seat.is_alive_final AND seat.team IN ('Werewolves', 'Villagers')
             AND seat.eliminated_during_day >= 0 AND seat.eliminated_during_phase IN ('Day', 'Night')),
-        seat -> struct(seat.team, 2 * seat.eliminated_during_day + int(seat.eliminated_during_phase = 'Night') AS moment)
+        seat -> struct(
+            seat.team, 2 * seat.eliminated_during_day + int(seat.eliminated_during_phase = 'Night') AS moment)
     )"""
 
     def alive(team: str) -> str:

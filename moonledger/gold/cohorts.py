@@ -65,7 +65,7 @@ def rankable_games(checked: DataFrame) -> DataFrame:
     rules = {
         **{version: f"episode.{version}" for version in ("game_version", "module_version", "schema_version")},
         "roster_rules_json": "roster_rules_json",
-        **{key: f"episode.rules.{identifier(key)}" for key in checked.schema["episode"].dataType["rules"].dataType.names},
+        **{key: f"episode.rules.{identifier(key)}" for key in checked.select("episode.rules.*").columns},
     }
     return (
         checked.where(f"completed AND {_IS_SOUND}")

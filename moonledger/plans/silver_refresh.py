@@ -38,5 +38,6 @@ def refresh_silver(
     if "events" in tables:
         unreadable = event_times(kept).where(VALID_TIMESTAMP.broken)
         failures |= lakehouse.quarantine("event_times", unreadable, [VALID_TIMESTAMP], settings.strict).failures
-    jobs = [partial(lakehouse.replace, "silver", name, silver_table(kept, name), SILVER_TABLES[name]) for name in tables]
+    publish = partial(lakehouse.replace, "silver")
+    jobs = [partial(publish, name, silver_table(kept, name), SILVER_TABLES[name]) for name in tables]
     return Published(dict(zip(tables, run_together(lakehouse.spark, jobs))), failures)

@@ -1,4 +1,5 @@
--- uses: model_overall_performance, model_team_performance, model_pair_performance, team_lineup_performance, game_timeline
+-- uses: model_overall_performance, model_team_performance, model_pair_performance, team_lineup_performance
+-- uses: model_role_performance, team_episode_results, game_timeline
 SELECT dataset, 'gold' AS quality, row_count, eligible_rows
 FROM (
     SELECT 'model_role_performance', count(*), count(*) FILTER (games_played >= 5) FROM model_role_performance

@@ -14,6 +14,8 @@ from moonledger.sources.lakehouse import Lakehouse
 from moonledger.sources.storage import Folder
 from moonledger.streaming.ingest import BronzeTable
 
+_ELIGIBLE = "eligible_for_ranking"
+
 
 def run_update(
     source: str, lakehouse: Lakehouse, settings: Settings = DEFAULTS, full_refresh: bool = False
@@ -64,7 +66,7 @@ def inventory(lakehouse: Lakehouse, layers: dict[str, Published]) -> DataFrame:
             dataset=literal(name),
             quality=literal(lakehouse.quality(layer, name)),
             row_count="count(*)",
-            eligible_rows="count_if(eligible_for_ranking)" if "eligible_for_ranking" in table.columns else "bigint(NULL)",
+            eligible_rows=f"count_if({_ELIGIBLE})" if _ELIGIBLE in table.columns else "bigint(NULL)",
         )
         for layer, published in layers.items()
         for name, table in published.tables.items()

@@ -24,7 +24,8 @@ def phase_bands(timeline: DataFrame, span: int | None = SPAN) -> DataFrame:
         roster_markers="count_if(marker_kind = 'roster')",
     )
     numbered = Ordering(["episode_id"], ["group_order"], span).number_rows(bands, "number")
-    return numbered.selectExpr(*band, "group_order", "int(number) AS axis_position", "visible_markers", "roster_markers")
+    position = "int(number) AS axis_position"
+    return numbered.selectExpr(*band, "group_order", position, "visible_markers", "roster_markers")
 
 
 def player_axis(actions: DataFrame, events: DataFrame, players: DataFrame) -> DataFrame:

@@ -152,7 +152,8 @@ class File:
 
     @property
     def observations(self):
-        found = [(i, j, (turn.get("observation") or {}).get("raw_observation")) for i, j, turn in cells(self.doc["steps"])]
+        shown = [(i, j, turn.get("observation") or {}) for i, j, turn in cells(self.doc["steps"])]
+        found = [(i, j, observation.get("raw_observation")) for i, j, observation in shown]
         return [sighting for sighting in found if sighting[2] is not None]
 
     @property
@@ -161,7 +162,8 @@ class File:
 
     @property
     def moves(self):
-        return [(i, j, turn["action"]) for i, j, turn in cells(self.doc["steps"]) if turn.get("action") not in (None, {})]
+        turns = cells(self.doc["steps"])
+        return [(i, j, turn["action"]) for i, j, turn in turns if turn.get("action") not in (None, {})]
 
     @property
     def events(self):
@@ -221,7 +223,8 @@ class File:
 
     def normalize_events(self):
         for batch, entry, wrapper, event in self.events:
-            yield {**self.origin, "batch_index": batch, "entry_index": entry, **event_columns(wrapper["data_type"], event)}
+            place = {"batch_index": batch, "entry_index": entry}
+            yield {**self.origin, **place, **event_columns(wrapper["data_type"], event)}
 
     def bronze_ingest_stream(self):
         counts = {"player_count": len(self.seating), "action_count": len(self.moves), "event_count": len(self.events)}
@@ -234,7 +237,8 @@ class File:
                 row = {**self.origin, "step_index": step, "seat_index": seat, "error": kwargs["error"]}
                 for kind in ("prompt", "completion"):
                     row[f"raw_{kind}"] = text = kwargs.get(f"raw_{kind}")
-                    row[f"{kind}_state"] = "absent" if f"raw_{kind}" not in kwargs else "null" if text is None else "text"
+                    state = "null" if text is None else "text"
+                    row[f"{kind}_state"] = state if f"raw_{kind}" in kwargs else "absent"
                 yield row
 
     def observation_dedup(self):
@@ -265,7 +269,8 @@ class File:
         agents = dict(enumerate(self.doc["configuration"].get("agents") or []))
         for found in self.normalize_players():
             row = {**self.origin, "seat_index": found["seat_index"]}
-            for name, key, column in [("id", "id", "player_id"), ("role",) * 3, ("model", "display_name", "model_name")]:
+            compared = [("id", "id", "player_id"), ("role", "role", "role"), ("model", "display_name", "model_name")]
+            for name, key, column in compared:
                 row[column] = found[column]
                 row[f"configured_{name}"] = planned = agents.get(found["seat_index"], {}).get(key)
                 row[f"{name}_changed"] = None if None in (planned, found[column]) else planned != found[column]
@@ -327,7 +332,11 @@ def expected_from_log(query, wrappers):
     if query in ("event_log_check", "event_compaction_migration"):
         return problems if query == "event_log_check" else events
     summarise = {"compaction_savings": _savings, "payload_field_census": _census}[query]
-    return [{"event_name": name, "data_type": variant, **row} for (name, variant), of in kinds.items() for row in summarise(of)]
+    return [
+        {"event_name": name, "data_type": variant, **row}
+        for (name, variant), members in kinds.items()
+        for row in summarise(members)
+    ]
 
 
 def _savings(events):

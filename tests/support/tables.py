@@ -133,6 +133,7 @@ def messy_tables(seed):
 
 
 _NAMES = ["Ada", "ada", "Bo", "Çem", "😀", "～"]
+_TEAMS = ["Villagers", "Werewolves"]
 _MODELS = ["m", "M", "m ", 'q"é', "😀", "～"]
 _LOGGED_AS = {
     "ChatAction": "discussion",
@@ -151,7 +152,7 @@ def _messy_game(rng, episode_id):
         return rng.choice(others or [None]) if rng.random() < chance else value
 
     names = rng.sample(_NAMES, seldom(4, 1, 3, 6, chance=0.2))
-    winner = seldom(rng.choice(["Villagers", "Werewolves"]), "Draw", None)
+    winner = seldom(rng.choice(_TEAMS), "Draw", None)
     rules = seldom('{"actTimeout":30,"seed":%d}' % episode_id, "{", "[]", '{"discussion_protocol":{"a":["é",null]}}')
     players = []
     for seat, name in enumerate(names):
@@ -191,15 +192,18 @@ def _messy_game(rng, episode_id):
                 "perceived_threat_level": rng.choice(["SAFE", "DANGER", None]),
             }
             actions.append(action(episode_id, step, seat, action_type=kind, **move, **usage, **when))
-            for variant in rng.choices(["dict", "ChatDataEntry", "DoctorHealActionDataEntry", None], k=rng.randrange(4)):
+            variants = ["dict", "ChatDataEntry", "DoctorHealActionDataEntry", None]
+            for variant in rng.choices(variants, k=rng.randrange(4)):
                 log.append((_LOGGED_AS[kind], variant, seldom(move, {**move, "message": "hi"}, [move], None)))
         for _ in range(rng.choice([0, 0, 1, 2])):
             order = seldom(rng.choices(names, k=5), [], "Ada", '["Ada"]', None, chance=0.2)
-            listed = {"chat_order_of_player_ids": seldom(None, order, [], 7, chance=0.5), "vote_order_of_player_ids": order}
+            speakers = seldom(None, order, [], 7, chance=0.5)
+            listed = {"chat_order_of_player_ids": speakers, "vote_order_of_player_ids": order}
             log += [(rng.choice(["discussion_order", "vote_order"]), "order", listed)] * rng.randint(1, 2)
         if rng.random() < 0.5:
             fields = ["elected_target_player_id", "elected_player_id", "eliminated_player_id", "saved_player_id"]
-            name, named = rng.choice(["vote_result", "elimination", "heal_result"]), {field: target() for field in fields}
+            name = rng.choice(["vote_result", "elimination", "heal_result"])
+            named = {field: target() for field in fields}
             variants = rng.choices(["DayExileElectedDataEntry", "other", None], k=rng.randint(1, 3))
             log += [(name, variant, seldom(named)) for variant in variants]
         card = {"player_id": target(), "role": seldom("Villager"), "team": "Villagers"}
@@ -207,7 +211,7 @@ def _messy_game(rng, episode_id):
             [
                 ("game_start", "card", card),
                 ("game_end", "end", {"winner_ids": seldom([names[0], None], None, "Ada", chance=0.3)}),
-                ("inspect_result", "result", {"target_id": target(), "team": rng.choice(["Villagers", "Werewolves", None])}),
+                ("inspect_result", "result", {"target_id": target(), "team": rng.choice([*_TEAMS, None])}),
                 (None, None, {"has_error": rng.choice([True, False, "true"])}),
             ],
             k=2,

@@ -52,7 +52,8 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
 
 
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
-    chat = exact("actions_with_model", data_dir).query("action_type == 'ChatAction'").dropna(subset=["message", "model_name"])
+    actions = exact("actions_with_model", data_dir)
+    chat = actions.query("action_type == 'ChatAction'").dropna(subset=["message", "model_name"])
     groups = {None: chat, **dict(list(chat.groupby("model_name")))}
     estimates = behaviour.distinct_message_estimates(spark, data_dir).collect()
     assert len(estimates) == len(groups)
@@ -69,7 +70,8 @@ def test_ratings_stand_where_the_penalised_likelihood_is_flat(spark, data_dir):
     seats = seats.merge(rated, on=["cohort_id", "model_name"], how="outer", validate="many_to_one")
     team_sizes = seats.groupby(["episode_id", "team"]).player_id.transform("size")
     seats["weight"] = np.where(seats.team == "Villagers", 1, -1) / team_sizes
-    log_odds = np.log(seats.village_advantage) + (seats.weight * np.log(seats.strength)).groupby(seats.episode_id).transform("sum")
+    balance = (seats.weight * np.log(seats.strength)).groupby(seats.episode_id).transform("sum")
+    log_odds = np.log(seats.village_advantage) + balance
     seats["surprise"] = (seats.winner_team == "Villagers") - 1 / (1 + np.exp(-log_odds))
     for _, model in seats.groupby(["cohort_id", "model_name"]):
         assert (model.weight * model.surprise).sum() == pytest.approx(np.log(model.strength.iloc[0]), abs=1e-8)
@@ -94,7 +96,8 @@ def test_bootstrap_bounds_are_close_to_the_normal_ones_and_repeatable(spark, dat
         games = shares[row.cohort_id, row.model_name].to_numpy()
         assert (row.games_played, row.episode_equal_win_rate) == (len(games), pytest.approx(games.mean()))
         error = games.std() / np.sqrt(len(games))
-        normal = pytest.approx((games.mean() - 1.96 * error, games.mean() + 1.96 * error), abs=error / 2 + 1 / len(games))
+        bounds = games.mean() - 1.96 * error, games.mean() + 1.96 * error
+        normal = pytest.approx(bounds, abs=error / 2 + 1 / len(games))
         assert (row.lower_bound, row.upper_bound) == (normal if len(games) >= 20 else (None, None))
     assert sorted(queries.win_rate_bootstrap(spark, data_dir).collect()) == sorted(intervals)
 
@@ -127,7 +130,8 @@ def test_wolves_are_spotted_in_held_out_games_from_public_evidence_alone(spark,
     assert len(held_out) >= 1000 and area_under_curve(held_out.is_wolf, held_out.wolf_probability) >= 0.68
 
     public = data.actions.where("action_type = 'ChatAction' OR (action_type = 'VoteAction' AND phase = 'Day')")
-    disguised = data.players.withColumn("team", F.expr("IF(episode_id % 5 = 0 AND team = 'Werewolves', 'Villagers', team)"))
+    innocent = F.expr("IF(episode_id % 5 = 0 AND team = 'Werewolves', 'Villagers', team)")
+    disguised = data.players.withColumn("team", innocent)
     blind = classifiers.wolf_detection_model(public.drop("reasoning", "perceived_threat_level"), disguised.drop("role"))
     again = blind.toPandas().set_index(key).sort_index()
     assert again.wolf_probability.to_numpy() == pytest.approx(scored.wolf_probability.to_numpy(), abs=1e-9)
@@ -140,7 +144,8 @@ def test_winners_of_held_out_games_are_predicted_without_hindsight(spark, sample
     assert len(held_out) >= 100 and area_under_curve(held_out.village_won, held_out.village_probability) >= 0.65
 
     def rewritten(table, **columns):
-        return table.withColumns({name: F.expr(f"IF(episode_id % 5 = 0, {value}, {name})") for name, value in columns.items()})
+        changes = {name: F.expr(f"IF(episode_id % 5 = 0, {value}, {name})") for name, value in columns.items()}
+        return table.withColumns(changes)
 
     late = "eliminated_during_day > 1 OR (eliminated_during_day = 1 AND eliminated_during_phase = 'Night')"
     players = rewritten(data.players, score="0", eliminated_during_day=f"IF({late}, -1, eliminated_during_day)")
@@ -151,7 +156,8 @@ def test_winners_of_held_out_games_are_predicted_without_hindsight(spark, sample
 
 @pytest.mark.parametrize("query", [queries.wolf_detection_model, queries.game_winner_model])
 def test_every_row_gets_a_probability_even_with_nothing_to_learn_from(spark, messy_dir, tmp_path, query):
-    one_sided = export(tmp_path, game_episodes=map(episode, (1, 5)), game_players=[player(game, "Ada", 0) for game in (1, 5)])
+    winners = [player(game, "Ada", 0) for game in (1, 5)]
+    one_sided = export(tmp_path, game_episodes=map(episode, (1, 5)), game_players=winners)
     for data_dir in (one_sided, messy_dir):
         probabilities = [row[-1] for row in query(spark, data_dir).collect()]
         assert probabilities and all(0 < probability < 1 for probability in probabilities)

@@ -78,7 +78,8 @@ def test_chunks_are_needed_only_once_an_index_reaches_the_span(spark):
 def test_an_undecided_expectation_is_broken(spark):
     values = spark.createDataFrame([(1, 5), (1, -1), (2, None), (3, 20)], "game int, value int")
     rules = [Expectation("small", "value < 10", applies="game > 2"), Expectation("positive", "value > 0")]
-    assert [row[0] for row in values.selectExpr(broken_rules(rules)).collect()] == [[], ["positive"], ["positive"], ["small"]]
+    broken = [row[0] for row in values.selectExpr(broken_rules(rules)).collect()]
+    assert broken == [[], ["positive"], ["positive"], ["small"]]
     assert sorted(map(tuple, summarise(values, rules, "game").collect())) == [("positive", 4, 2, 2), ("small", 1, 1, 1)]
     enforce(values.where("value = 5"), rules)
     with pytest.raises(ExpectationError) as raised:
@@ -89,7 +90,8 @@ def test_an_undecided_expectation_is_broken(spark):
 def test_graphs_with_a_long_chain_a_stranger_and_no_edges(spark):
     nodes = spark.createDataFrame([(1, name) for name in "aabcdef"] + [(2, "a"), (2, "b")], "game int, id string")
     chain = [(1, *ends, 1) for link in ["af", "fb", "be", "ec", "cz"] for ends in (link, link[::-1])]
-    graphs = gather_graphs(nodes, spark.createDataFrame(chain, "game int, source string, target string, weight long"), "game")
+    edges = spark.createDataFrame(chain, "game int, source string, target string, weight long")
+    graphs = gather_graphs(nodes, edges, "game")
     found = {row.game: row for row in pagerank(connected_components(graphs), 15, 0.85).collect()}
     assert found[1].components == [0, 0, 0, 3, 0, 0]
     assert sum(found[1].scores) == pytest.approx(1)

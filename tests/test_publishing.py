@@ -17,6 +17,7 @@ from moonledger.sources.tables import read_silver
 from tests.support.tables import bundle, episode, event, frame, player
 
 STRICT = Settings(strict=True)
+UNTIMELY = event(2, 0, 0, "day_start", created_at_raw="soon")
 
 
 def game(episode_id, village, wolves, village_won=True):
@@ -42,7 +43,8 @@ def test_figures_worked_out_by_hand(spark, lakehouse):
     a = gold["model_overall_performance"].where("model_name = 'a'").first()
     assert (a.player_appearances, a.games_played, a.wins, a.eligible_for_ranking) == (4, 2, 2, True)
     assert (a.win_rate, a.episode_equal_win_rate, a.role_balanced_win_rate) == pytest.approx((1 / 2, 1 / 3, 1 / 3))
-    pairs = {row.model_a + row.model_b: (row.games_played, row.wins) for row in gold["model_pair_performance"].collect()}
+    pair_rows = gold["model_pair_performance"].collect()
+    pairs = {row.model_a + row.model_b: (row.games_played, row.wins) for row in pair_rows}
     assert pairs == {"aa": (1, 1), "ab": (2, 1), "ac": (1, 0), "bc": (1, 0)}
 
     assert list(gold) == list(GOLD_TABLES)
@@ -54,9 +56,10 @@ def test_figures_worked_out_by_hand(spark, lakehouse):
 
 def test_only_rules_and_roles_make_a_cohort(spark):
     configurations = {1: '{"actTimeout":30}', 2: '{"actTimeout":30,"seed":4,"runTimeout":null}', 3: '{"actTimeout":31}'}
-    episodes = [episode(number, configuration_json=configurations.get(number, configurations[1])) for number in range(1, 5)]
+    episodes = [episode(4), *(episode(number, configuration_json=text) for number, text in configurations.items())]
     players = [player(number, f"p{number}", number, f"model {number}") for number in configurations]
-    tables = frame(spark, "game_episodes", episodes), frame(spark, "game_players", [*players, player(4, "p", 0, role="Seer")])
+    players.append(player(4, "p", 0, role="Seer"))
+    tables = frame(spark, "game_episodes", episodes), frame(spark, "game_players", players)
 
     def cohorts(**options):
         grouped = cohort_games(*tables, **options).groupBy("cohort_id").agg({"episode_id": "collect_list"})
@@ -70,7 +73,7 @@ def test_only_rules_and_roles_make_a_cohort(spark):
     ("extra", "rule", "quarantine"),
     [
         (bundle("other.json", 1, "edited"), "one_source_per_episode", "bundles"),
-        (bundle("2.json", 2, events=[event(2, 0, 0, "x", created_at_raw="soon")]), "valid_event_timestamp", "event_times"),
+        (bundle("2.json", 2, events=[UNTIMELY]), "valid_event_timestamp", "event_times"),
     ],
 )
 def test_strict_silver_fails_before_any_table_is_written(spark, lakehouse, extra, rule, quarantine):

@@ -47,7 +47,7 @@ JOBS = {
 
 @pytest.fixture(scope="module")
 def monologue(spark, tmp_path_factory):
-    """A made-up worst case: one player talks through one endless day, and the game's file was uploaded again and again."""
+    """A made-up worst case: one player talks through one endless day, in a file uploaded again and again."""
     said = {"actor_id": "Ada", "target_id": "Zed", "message": "hi"}
     order = {"chat_order_of_player_ids": ["Ada"]}
     tables = {

@@ -95,7 +95,8 @@ def test_activity_takes_late_rows_and_ignores_repeats_across_restarts(lakehouse,
         stored = update_event_activity(deliver("game_events", *events), lakehouse)
         return {row["hour_start"].year: (row["events"], row["error_events"]) for row in rows_of(stored)}
 
-    early, newest = event(1, 0, 0, None, {"has_error": True}), event(2, 0, 0, None, created_at=MONDAY.replace(year=2030))
+    early = event(1, 0, 0, None, {"has_error": True})
+    newest = event(2, 0, 0, None, created_at=MONDAY.replace(year=2030))
     assert activity(early, newest) == {2026: (1, 1), 2030: (1, 0)}
     assert activity(early, event(1, 1, 0, None)) == {2026: (2, 1), 2030: (1, 0)}
 

@@ -34,7 +34,8 @@ def tables(spark):
         event(1, 12, 0, "vote_result", {"elected_target_player_id": "Ada"}, phase="Night"),
         event(1, 12, 1, "heal_result", {"saved_player_id": "Ada"}, phase="Night"),
     ]
-    actions += [action(1, 100, 0, "Ada", "BidAction", day=10, reasoning=LONG_THOUGHT), action(2, 1, 0, "Zed", "ChatAction")]
+    actions.append(action(1, 100, 0, "Ada", "BidAction", day=10, reasoning=LONG_THOUGHT))
+    actions.append(action(2, 1, 0, "Zed", "ChatAction"))
     players = [player(1, name, seat, f"model {name}") for name, seat in SEAT.items()]
     return (
         frame(spark, "game_actions", actions * 2),
@@ -79,7 +80,8 @@ def test_skipped_speakers_do_not_shift_the_shared_round(timeline):
 
 
 def test_outcomes_appear_once_on_the_affected_row(timeline):
-    assert values(timeline, "outcome_type IS NOT NULL", "player_label", "outcome_type", "entry_index", "grouping_status") == [
+    columns = ["player_label", "outcome_type", "entry_index", "grouping_status"]
+    assert values(timeline, "outcome_type IS NOT NULL", *columns) == [
         ("Game outcome", "No target selected", 1, "Outcome for vote order 5:0"),
         ("Cy · model Cy", "Elected", 2, "Outcome for vote order 9:0"),
         ("Cy · model Cy", "Eliminated", 2, "Outcome for vote order 9:0"),
