@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from moonledger.behaviour.votes import vote_session_tallies
 from moonledger.functions.json_values import payload
 from moonledger.operators.rows import aggregate, once
 from moonledger.operators.sequences import SPAN
 from moonledger.schemas import EVENT_KEY, PLAYER_KEY
 from moonledger.timeline.outcomes import outcomes
+from moonledger.timeline.sessions import UNRECORDED, in_sessions, placed_outcomes
+from moonledger.timeline.turn_orders import SCOPE
 
 
 def final_result_reconciliation(players: DataFrame, events: DataFrame) -> DataFrame:
@@ -43,6 +46,39 @@ def final_result_reconciliation(players: DataFrame, events: DataFrame) -> DataFr
     )
 
 
+def election_reconciliation(actions: DataFrame, events: DataFrame, span: int | None = SPAN) -> DataFrame:
+    """Compare each announced election with the votes that were submitted in its ballot.
+
+    ``agrees`` is true if the elected player has the most votes, alone or jointly, or if nobody was elected and no one
+    led alone. It is null if the announcement names no target or follows no recorded order.
+    """
+    session = [*SCOPE, "session_key"]
+    tallies = vote_session_tallies(actions, events, span).where("standing IN ('leader', 'tied')")
+    ballots = aggregate(tallies, session, leading_votes="max(votes)", leaders="count(*)")
+    announced = in_sessions(placed_outcomes(events).where("marker_kind = 'vote_result'"), events, span)
+
+    # As one struct, a session equals itself also where its day or phase is null.
+    ballot = f"struct({', '.join(session)}) AS ballot"
+    leaders = tallies.selectExpr(ballot, "target_id", "true AS led")
+    compared = (
+        announced.selectExpr("*", ballot)
+        .join(ballots.selectExpr(ballot, "leading_votes", "leaders"), "ballot", "left")
+        .join(leaders, ["ballot", "target_id"], "left")
+        .fillna({"leading_votes": 0, "leaders": 0, "led": False})
+    )
+    return compared.selectExpr(
+        *EVENT_KEY,
+        "day",
+        "phase",
+        "session_key",
+        "target_id AS elected_id",
+        "leaders",
+        "leading_votes",
+        f"""CASE WHEN target_id IS NULL OR session_key = '{UNRECORDED}' THEN NULL
+                 WHEN target_id = '-1' THEN leaders <> 1 ELSE led END AS agrees""",
+    )
+
+
 def event_clock_audit(events: DataFrame, span: int = SPAN) -> DataFrame:
     """Per game, its duration and how often and how far the clock runs against the order of the log.
 

@@ -59,6 +59,12 @@ def final_result_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     return events.final_result_reconciliation(data.players, data.events)
 
 
+def election_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each announced election follows from the votes that were submitted."""
+    data = DataFolder(spark, data_dir)
+    return events.election_reconciliation(data.actions, data.events, log_span(data.actions, data.events))
+
+
 def event_clock_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's duration, and how far its timestamps disagree with the order of its log."""
     return events.event_clock_audit(DataFolder(spark, data_dir).events, session_span(spark))

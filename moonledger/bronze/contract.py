@@ -6,9 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from moonledger.bronze.documents import IDENTITY_SHAPE, parse_documents
-from moonledger.functions.expressions import let, literal
-from moonledger.functions.json_values import as_integer, as_number, as_text, field, is_object, parsed_value
+from moonledger.bronze.documents import outline_files
+from moonledger.functions.expressions import literal
+from moonledger.functions.json_values import as_integer, as_number, as_text, is_object
 from moonledger.operators.rows import with_costly_columns
 
 IS_ACCEPTED = "verdict = 'accepted'"
@@ -38,7 +38,8 @@ class Check:
         if each is None:
             return f"IF({self.holds}, NULL, {text})"
         located = f"IF({self.holds}, NULL, concat({text}, ' at ', format_string({each.coordinate})))"
-        return f"get(array_compact(transform({each.items}, ({each.name}, place) -> {located})), 0)"
+        first = f"get(array_compact(transform({each.items}, ({each.name}, place) -> {located})), 0)"
+        return f"IF(forall({each.items}, {each.name} -> {self.holds}), NULL, {first})"
 
 
 _STEP = Each("doc.steps", "step", "'step %s', place")
@@ -71,15 +72,12 @@ _ENVELOPE = (
     _required("an agent", "player.entry.agent", "id role display_name", _PLAYER),
 )
 
-_NOTHING_OBSERVED = f"""IF({is_object("turn.observation")},
-    CAST(turn.observation AS struct<raw_observation: string>).raw_observation, {as_text("turn.observation")}) IS NULL"""
-
 _SEATS = (
     Check("seats", "the step is not as wide as the roster", "size(step) = size(roster)", _STEP),
     Check(
         "seats",
         "the observation is incomplete",
-        f"{_has('turn.observer', 'player_id role team')} OR (turn.is_object AND {_NOTHING_OBSERVED})",
+        f"turn.is_well_formed AND (turn.observer IS NULL OR {_has('turn.observer', 'player_id role team')})",
         _TURN,
     ),
     Check(
@@ -121,40 +119,29 @@ _ACTIONS = (
     Check(
         "action",
         "the action has no action_type",
-        f"""turn.action IS NULL
-            OR to_json({field("turn.action", "action_type")}) NOT IN ('null', 'false', '0', '""', '[]', '{{}}')""",
+        """NOT turn.acts OR to_json(turn.action.action_type) NOT IN ('null', 'false', '0', '""', '[]', '{}')""",
         _TURN,
     ),
     Check(
         "action",
         "actor_id is not the seat's player",
-        f"""turn.action IS NULL OR exists(seats, seat -> seat.seat_index = turn.seat_index
-            AND seat.player_id = {field("turn.action", "kwargs.actor_id", "string")})""",
+        """NOT turn.acts OR exists(seats,
+            seat -> seat.seat_index = turn.seat_index AND seat.player_id = turn.action.kwargs.actor_id)""",
         _TURN,
     ),
 )
 
-_ROLE_CARD_MATCHES = let(
-    "card",
-    parsed_value("wrapper.event", IDENTITY_SHAPE, ".data"),
-    f"""{_has("card", "player_id role team")} AND exists(seats, seat -> seat.player_id = {as_text("card.player_id")}
-        AND seat.role <=> {as_text("card.role")} AND seat.team <=> {as_text("card.team")})""",
-)
-
 _EVENTS = (
     Check("event", "there are not as many moderator batches as steps", f"size({_BATCH.items}) = size(doc.steps)"),
     Check("event", "the batch is no list", "batch IS NOT NULL", _BATCH),
-    Check("event", "the wrapper has no data_type", _has("wrapper", "data_type"), _WRAPPER),
-    Check(
-        "event",
-        "json_str is no strict object with an event_name",
-        f"{parsed_value('wrapper.event', 'variant', '.event_name')} IS NOT NULL",
-        _WRAPPER,
-    ),
+    Check("event", "the wrapper has no data_type", "wrapper.is_typed", _WRAPPER),
+    Check("event", "json_str is no strict object with an event_name", "wrapper.event.is_named", _WRAPPER),
     Check(
         "event",
         "game_start contradicts the observations",
-        f"IF({parsed_value('wrapper.event', 'string', '.event_name')} = 'game_start', {_ROLE_CARD_MATCHES}, true)",
+        f"""forall(wrapper.event.role_cards, card -> {_has("card", "player_id role team")}
+            AND exists(seats, seat -> seat.player_id = {as_text("card.player_id")}
+                AND seat.role <=> {as_text("card.role")} AND seat.team <=> {as_text("card.team")}))""",
         _WRAPPER,
     ),
 )
@@ -162,7 +149,7 @@ _EVENTS = (
 # In order of precedence. A check is evaluated only if all before it passed, and may rely on them.
 CHECKS = (
     Check("encoding", "the file is not UTF-8", "is_utf8"),
-    Check("json", "the file is not exactly one strict JSON value", "parsed IS NOT NULL"),
+    Check("json", "the file is not exactly one strict JSON value", "is_strict"),
     *_ENVELOPE,
     *_SEATS,
     *_RESULT,
@@ -173,7 +160,7 @@ CHECKS = (
 
 def checked_documents(files: DataFrame) -> DataFrame:
     """Parse every ``*.json`` file and add its ``verdict``, the ``detail`` of a rejection, and its ``episode_id``."""
-    documents = parse_documents(files.where("endswith(path, '.json')"))
+    documents = outline_files(files.where("endswith(path, '.json')"))
     found = documents.selectExpr("*", f"coalesce({', '.join(check.finding() for check in CHECKS)}) AS finding")
     outcome = {
         "verdict": "coalesce(substring_index(finding, ':', 1), 'accepted')",

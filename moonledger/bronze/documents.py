@@ -2,24 +2,36 @@
 
 Everything about a game is in its one file, so parsing, checking and normalising need no shuffle and no state. They
 are plain projections that run in the JVM, the same way on a table of files and on a stream of them.
+
+Nearly all of a file is text that most jobs do not want. It stays inside the one column ``parsed``, from which a job
+takes what it needs through ``MOVES``, ``OBSERVATIONS`` or ``LOG``; all other columns are small.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from moonledger.functions.expressions import let, record
-from moonledger.functions.json_values import as_text, field, is_empty_object, parse_strictly, parsed_value
+from moonledger.functions.json_values import (
+    as_text,
+    is_empty_object,
+    is_object,
+    parse_strictly,
+    parsed_value,
+    rare_field,
+)
 
 # Leaves are VARIANT wherever the contract cares about their presence or their JSON type.
-DOCUMENT_SHAPE = """struct<
+_ENVELOPE = """struct<
     id: variant, schema_version: variant, name: string, title: string, version: string, module_version: string,
     configuration: variant,
     rewards: array<variant>,
-    steps: array<array<struct<action: variant, observation: variant>>>,
+    steps: array<array<struct<>>>,
     info: struct<
         EpisodeId: variant,
-        MODERATOR_OBSERVATION: array<array<struct<data_type: variant, json_str: string>>>,
+        MODERATOR_OBSERVATION: array<array<struct<>>>,
         GAME_END: struct<
             all_players: array<struct<
                 id: variant, alive: variant, eliminated_during_day: variant, eliminated_during_phase: variant,
@@ -31,62 +43,104 @@ DOCUMENT_SHAPE = """struct<
     >
 >"""
 
-IDENTITY_SHAPE = "struct<player_id: variant, role: variant, team: variant>"
+_IDENTITY = "struct<player_id: variant, role: variant, team: variant>"
 
 _WITHOUT_BYTE_ORDER_MARK = "IF(substring(content, 1, 3) = X'EFBBBF', substring(content, 4), content)"
 
 
-def parse_documents(files: DataFrame) -> DataFrame:
-    """Parse rows of ``path`` and ``content``. It never fails: what is unreadable or misshapen becomes null.
+def _grid(path: str, shape: str) -> str:
+    return parsed_value("parsed", f"array<array<struct<{shape}>>>", path)
 
-    Besides the file's ``source_path``, ``source_sha256`` and ``source_bytes``, a row holds:
 
-    * ``is_utf8``, the whole ``parsed`` JSON, its typed view ``doc``, and the ``ending`` within that;
-    * ``turns``: one element per step and seat, with its ``action`` (null when idle) and its observation;
-    * ``wrappers``: one element per entry of the moderator's log, with its strictly parsed ``event``;
-    * ``seats``: the distinct (seat, player, role, team) that the observations show;
-    * ``roster``: the final roster, each entry with its observed ``seat`` and its ``score``.
+def _cells(grid: str, row_name: str, column_name: str, fields: dict[str, str]) -> str:
+    """Flatten a list of lists into records that keep both indexes; ``fields`` see each element as ``cell``."""
+    element = record({row_name: "bigint(i)", column_name: "bigint(j)", **fields})
+    return f"flatten(transform({grid}, (cells, i) -> transform(cells, (cell, j) -> {element})))"
 
-    The configured agents are no guide to who sat where, because names and roles are shuffled after set-up.
-    """
+
+def _per_turn(shape: str, **fields: str) -> str:
+    return _cells(_grid(".steps", shape), "step_index", "seat_index", fields)
+
+
+def _per_wrapper(shape: str, **fields: str) -> str:
+    return _cells(_grid(".info.MODERATOR_OBSERVATION", shape), "batch_index", "entry_index", fields)
+
+
+def _is_move(action: str) -> str:
+    """Anything but an absent action, ``null`` and ``{}``."""
+    return f"({action} IS NOT NULL AND (is_variant_null({action}) OR {is_empty_object(action)}) IS NOT TRUE)"
+
+
+# Lists of (step_index, seat_index, action), of (step_index, seat_index, observation) and of
+# (batch_index, entry_index, data_type, json_str).
+MOVES = f"filter({_per_turn('action: variant', action='cell.action')}, turn -> {_is_move('turn.action')})"
+OBSERVATIONS = f"""filter(
+    {_per_turn("observation: struct<raw_observation: variant>", observation="cell.observation.raw_observation")},
+    turn -> {is_object("turn.observation")})"""
+LOG = _per_wrapper("data_type: string, json_str: string", data_type="cell.data_type", json_str="cell.json_str")
+
+
+def parse_files(files: DataFrame) -> DataFrame:
+    """Turn ``path`` and ``content`` into the file's provenance and its ``parsed`` JSON, null if that is not strict."""
     decoded = files.selectExpr(
         "path AS source_path",
         "sha2(content, 256) AS source_sha256",
         "bigint(octet_length(content)) AS source_bytes",
         f"try_validate_utf8(string({_WITHOUT_BYTE_ORDER_MARK})) AS text",
     )
-    return (
-        decoded.selectExpr("* EXCEPT (text)", "text IS NOT NULL AS is_utf8", f"{parse_strictly('text')} AS parsed")
-        .selectExpr("*", f"{parsed_value('parsed', DOCUMENT_SHAPE)} AS doc")
-        .selectExpr("*", "doc.info.GAME_END AS ending", f"{_turns()} AS turns", f"{_wrappers()} AS wrappers")
-        .selectExpr("*", f"{_seats()} AS seats")
-        .selectExpr("*", f"{_roster()} AS roster")
-    )
+    return decoded.selectExpr("* EXCEPT (text)", "text IS NOT NULL AS is_utf8", f"{parse_strictly('text')} AS parsed")
 
 
-def _cells(grid: str, row_name: str, column_name: str, fields: dict[str, str]) -> str:
-    """Flatten a list of lists into records that keep both indexes; ``fields`` see each element as ``cell``."""
-    element = record({row_name: "bigint(i)", column_name: "bigint(j)", **fields})
-    return f"flatten(transform({grid}, (cells, i) -> transform(cells, (cell, j) -> {element})))"
+def outline_files(files: DataFrame) -> DataFrame:
+    """Parse files and outline what the contract examines. It never fails: what is misshapen becomes null.
+
+    * ``doc``: the document without the contents of its steps and log, and ``ending``, its final result;
+    * ``turns``: per step and seat, whom the observation shows and who acts;
+    * ``wrappers``: per entry of the moderator's log, its type, its event's name and any role card;
+    * ``seats``: the distinct (seat, player, role, team) that the observations show;
+    * ``roster``: the final roster, each entry with its observed ``seat`` and its ``score``.
+
+    The configured agents are no guide to who sat where, because names and roles are shuffled after set-up.
+    """
+    outlined = parse_files(files).selectExpr(
+        "*",
+        "parsed IS NOT NULL AS is_strict",
+        f"{parsed_value('parsed', _ENVELOPE)} AS doc",
+        f"{_turns()} AS turns",
+        f"{_wrappers()} AS wrappers",
+    )
+    seated = outlined.selectExpr("*", "doc.info.GAME_END AS ending", f"{_seats()} AS seats")
+    return seated.selectExpr("*", f"{_roster()} AS roster")
 
 
 def _turns() -> str:
-    is_idle = f"is_variant_null(cell.action) OR {is_empty_object('cell.action')}"
-    fields = {
-        "is_object": "cell IS NOT NULL",
-        "action": f"IF({is_idle}, NULL, cell.action)",
-        "observation": "cell.observation",
-        "observer": field("cell.observation", "raw_observation", IDENTITY_SHAPE),
-    }
-    return _cells("doc.steps", "step_index", "seat_index", fields)
+    raw_observation = partial(rare_field, "cell.observation", "raw_observation")
+    # Whatever is there in place of an observation prints as text, unless it is null.
+    stray = f"IF({is_object('cell.observation')}, {raw_observation('string')}, {as_text('cell.observation')})"
+    return _per_turn(
+        "action: variant, observation: variant",
+        is_well_formed=f"cell IS NOT NULL AND ({raw_observation('struct<>')} IS NOT NULL OR {stray} IS NULL)",
+        observer=raw_observation(_IDENTITY),
+        acts=_is_move("cell.action"),
+        action="try_cast(cell.action AS struct<action_type: variant, kwargs: struct<actor_id: string>>)",
+    )
 
 
 def _wrappers() -> str:
+    name = parsed_value("strict", "variant", ".event_name")
+    is_card = f"{as_text(name)} <=> 'game_start'"
+    heading = {
+        "is_named": f"{name} IS NOT NULL",
+        "role_cards": f"IF({is_card}, array({parsed_value('strict', _IDENTITY, '.data')}), array())",
+    }
     # Read as text, an object in place of json_str would pass for the event's JSON.
-    unquoted = parsed_value("parsed", "array<array<struct<json_str: struct<>>>>", ".info.MODERATOR_OBSERVATION")
     event = f"IF(unquoted[i][j].json_str IS NULL, {parse_strictly('cell.json_str')}, NULL)"
-    fields = {"data_type": "cell.data_type", "event": event}
-    return let("unquoted", unquoted, _cells("doc.info.MODERATOR_OBSERVATION", "batch_index", "entry_index", fields))
+    wrappers = _per_wrapper(
+        "data_type: variant, json_str: string",
+        is_typed="cell.data_type IS NOT NULL",
+        event=let("strict", event, record(heading)),
+    )
+    return let("unquoted", _grid(".info.MODERATOR_OBSERVATION", "json_str: struct<>"), wrappers)
 
 
 def _seats() -> str:
@@ -96,12 +150,11 @@ def _seats() -> str:
 
 
 def _roster() -> str:
-    player_id = as_text("entry.id")
     player = {
-        "player_id": player_id,
+        "player_id": "entry_id",
         "entry": "entry",
-        "seat": f"get(filter(seats, seat -> seat.player_id <=> {player_id}), 0)",
-        "final_role": f"ending.all_players_and_role[{player_id}]",
-        "score": f"ending.scores[{player_id}]",
+        "seat": "get(filter(seats, seat -> seat.player_id <=> entry_id), 0)",
+        "final_role": "ending.all_players_and_role[entry_id]",
+        "score": "ending.scores[entry_id]",
     }
-    return f"transform(ending.all_players, entry -> {record(player)})"
+    return f"transform(ending.all_players, entry -> {let('entry_id', as_text('entry.id'), record(player))})"

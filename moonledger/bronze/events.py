@@ -6,35 +6,36 @@ from collections.abc import Iterable
 
 from moonledger.functions.compaction import trimmed_payload
 from moonledger.functions.expressions import one_of
-from moonledger.functions.json_values import as_flag, as_integer, as_text, has_any_key
+from moonledger.functions.json_values import rare_field
 from moonledger.game import ARCHIVED_KWARGS, EVENT_OF_ACTION
 
-EVENT_SHAPE = """struct<
-    event_name: variant, source: string, created_at: string, day: variant, phase: string, detailed_phase: string,
-    public: variant, visible_to: array<string>, visible_in_ui: variant, description: string, data: variant
->"""
+_EVENT = """
+    event_name string, source string, created_at string, day bigint, phase string, detailed_phase string,
+    public boolean, visible_to array<string>, visible_in_ui boolean, description string, data variant"""
 
 
-def event_fields(event: str, data_type: str, audit_keys: Iterable[str]) -> dict[str, str]:
-    """The stored columns of an event of ``EVENT_SHAPE``. Its ``data_json`` is trimmed, and still to be compacted.
+def decode_event(json_str: str) -> str:
+    """The expression for an event's fields. One that is absent or of another type is null."""
+    return f"from_json({json_str}, '{_EVENT}')"
+
+
+def event_columns(event: str, data_type: str, audit_keys: Iterable[str]) -> dict[str, str]:
+    """The stored columns of a decoded event. Its ``data_json`` is trimmed, and still to be compacted.
 
     The description of action telemetry only repeats the payload, prompt included, so it is cleared. All other
     descriptions are narrative, and for requests without a payload the only content there is.
     """
-    name, data = as_text(f"{event}.event_name"), f"{event}.data"
-    is_telemetry = f"""({data_type} = 'dict' AND {one_of(name, EVENT_OF_ACTION.values())})
-        OR {has_any_key(data, ARCHIVED_KWARGS)}"""
+    logs_action = f"{data_type} = 'dict' AND {one_of(f'{event}.event_name', EVENT_OF_ACTION.values())}"
+    holds_prompt = " OR ".join(f"{rare_field(f'{event}.data', key)} IS NOT NULL" for key in ARCHIVED_KWARGS)
+
+    def copied(*names: str) -> dict[str, str]:
+        return {name: f"{event}.{name}" for name in names}
+
     return {
         "data_type": data_type,
-        "event_name": name,
-        "source": f"{event}.source",
+        **copied("event_name", "source"),
         "created_at_raw": f"{event}.created_at",
-        "day": as_integer(f"{event}.day"),
-        "phase": f"{event}.phase",
-        "detailed_phase": f"{event}.detailed_phase",
-        "public": as_flag(f"{event}.public"),
-        "visible_to": f"{event}.visible_to",
-        "visible_in_ui": as_flag(f"{event}.visible_in_ui"),
-        "description": f"IF({is_telemetry}, NULL, {event}.description)",
-        "data_json": trimmed_payload(data, audit_keys),
+        **copied("day", "phase", "detailed_phase", "public", "visible_to", "visible_in_ui"),
+        "description": f"IF(({logs_action}) OR {holds_prompt}, NULL, {event}.description)",
+        "data_json": trimmed_payload(f"{event}.data", audit_keys),
     }

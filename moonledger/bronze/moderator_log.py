@@ -8,29 +8,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moonledger import schemas
-from moonledger.bronze.events import EVENT_SHAPE, event_fields
+from moonledger.bronze.events import decode_event, event_columns
 from moonledger.functions.compaction import compact_payload
 from moonledger.functions.expressions import aliased
-from moonledger.functions.json_values import as_fields, as_text, json_type, parse_strictly, parsed_value
+from moonledger.functions.json_values import as_fields, json_type, parse_strictly, parsed_value
 from moonledger.game import AUDIT_KEYS
 from moonledger.operators.expectations import Expectation
 from moonledger.operators.rows import aggregate, once, with_costly_columns
 
 DECODABLE = Expectation("decodable_event", "problem IS NULL")
 
-_PROBLEM = """CASE
+_PROBLEM = f"""CASE
     WHEN json_str IS NULL THEN 'missing'
     WHEN parsed IS NULL THEN 'not_strict'
-    WHEN event IS NULL THEN 'not_object'
-    WHEN event.event_name IS NULL THEN 'no_event_name'
+    WHEN {parsed_value("parsed", "struct<>")} IS NULL THEN 'not_object'
+    WHEN {parsed_value("parsed", "variant", ".event_name")} IS NULL THEN 'no_event_name'
 END"""
 
 
 def decode_wrappers(wrappers: DataFrame) -> DataFrame:
     """Add each wrapper's ``event`` and, where it cannot be decoded strictly, the ``problem``."""
     parsed = wrappers.selectExpr("*", f"{parse_strictly('json_str')} AS parsed")
-    events = parsed.selectExpr("*", f"{parsed_value('parsed', EVENT_SHAPE)} AS event")
-    return with_costly_columns(events, {"problem": _PROBLEM})
+    return with_costly_columns(parsed, {"problem": _PROBLEM}).selectExpr("*", f"{decode_event('json_str')} AS event")
 
 
 def undecodable(decoded: DataFrame) -> DataFrame:
@@ -45,7 +44,7 @@ def migrate_wrappers(wrappers: DataFrame, audit_keys: Sequence[str] = AUDIT_KEYS
     """
     trimmed = decode_wrappers(wrappers).selectExpr(
         *schemas.EVENT_KEY,
-        *aliased(event_fields("event", "data_type", audit_keys)),
+        *aliased(event_columns("event", "data_type", audit_keys)),
         "problem",
         "octet_length(json_str) AS stored_bytes",
         "event.description <> '' AS was_described",
@@ -87,8 +86,7 @@ def payload_field_census(wrappers: DataFrame) -> DataFrame:
     shapes = with_costly_columns(
         decoded, {"shape": f"transform(map_entries({as_fields('event.data')}), entry -> {described})"}
     )
-    name = f"{as_text('event.event_name')} AS event_name"
-    shapes = once(shapes.where("shape IS NOT NULL"), schemas.EVENT_KEY, name, "data_type", "shape")
+    shapes = once(shapes.where("shape IS NOT NULL"), schemas.EVENT_KEY, "event.event_name", "data_type", "shape")
 
     # Each event also counts under a null field, whose total is the denominator of its kind's shares.
     kind = ["event_name", "data_type"]

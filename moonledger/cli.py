@@ -58,6 +58,12 @@ def _rejects(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(BronzeTable(_lakehouse(spark, options)).rejects(), options)
 
 
+def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
+    lakehouse = _lakehouse(spark, options)
+    for folder in [*BronzeTable(lakehouse).superseded(), *lakehouse.superseded()]:
+        print(folder)
+
+
 def _timeline(spark: SparkSession, options: argparse.Namespace) -> None:
     timeline = _lakehouse(spark, options).read("gold", "game_timeline")
     _deliver(timeline_view(timeline, options.episode, options.phase).orderBy("group_order", "marker_id"), options)
@@ -114,6 +120,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_status, "tell whether the last update succeeded", stored)
     command(_rejects, "list the rejected files and why", stored, reading)
+    command(_superseded, "list the folders of replaced table versions", stored)
 
     timeline = command(_timeline, "show one game from the published timeline", stored, reading)
     timeline.add_argument("--episode", required=True, type=int)

@@ -7,7 +7,7 @@ All functions take and return Spark SQL expressions, so they also work inside la
 from __future__ import annotations
 
 import secrets
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from moonledger.functions.expressions import let, literal, lookup, one_of
 
@@ -42,19 +42,19 @@ def field(value: str, path: str, kind: str = "variant") -> str:
     return f"try_variant_get({value}, '$.{path}', {literal(kind)})"
 
 
+def rare_field(value: str, name: str, kind: str = "variant") -> str:
+    """Like :func:`field` for a top-level key, and much faster where that key is often absent."""
+    return f"try_cast({value} AS struct<{name}: {kind}>).{name}"
+
+
 def is_object(value: str) -> str:
     """Test for a JSON object."""
     return f"(try_cast({value} AS struct<>) IS NOT NULL)"
 
 
-def has_any_key(value: str, keys: Sequence[str]) -> str:
-    """Test for an object with one of these keys. Where they are mostly absent this is faster than :func:`field`."""
-    return f"arrays_overlap(map_keys({_keys_only(value)}), array({', '.join(map(literal, keys))}))"
-
-
 def is_empty_object(value: str) -> str:
     """Test for ``{}``."""
-    return f"size({_keys_only(value)}) = 0"
+    return f"size(try_cast({value} AS map<string, struct<>>)) = 0"
 
 
 def is_text(value: str) -> str:
@@ -114,10 +114,6 @@ def payload(fields: str) -> str:
     return f"from_json(data_json, {literal(fields)})"
 
 
-def _keys_only(value: str) -> str:
-    return f"try_cast({value} AS map<string, struct<>>)"
-
-
 def _shortest(number: str) -> str:
     """Spell a double in plain digits between 1e-4 and 1e16, and like ``5e-05`` or ``1e+20`` beyond."""
     plain = f"to_json(CAST(CAST({number} AS decimal(38, 21)) AS variant))"

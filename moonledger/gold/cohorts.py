@@ -11,49 +11,46 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from moonledger.functions.expressions import identifier, literal, record
+from moonledger.functions.expressions import identifier, record
 from moonledger.game import RULE_KEYS
-from moonledger.gold.validation import PLAYER_RULES, TEAM_RULE, players_in_games
+from moonledger.gold.validation import PLAYER_RULES, TEAM_RULE, episode_facts, seat_facts
 from moonledger.operators.expectations import Expectation, broken_rules
-from moonledger.operators.rows import aggregate
+from moonledger.operators.rows import aggregate, stack, with_costly_columns
 
 COHORT = ("cohort_id", "cohort_rules_json")
 
-_SEAT = """struct(
-    model_name, role, team, seat_index, role_params_json, score, is_winner, is_alive_final, is_alive_winner,
-    eliminated_during_day, eliminated_during_phase
-)"""
+_OUTCOMES_PER_TEAM = """transform(array_compact(array_distinct(seats.team)),
+    side -> filter(seats, seat -> seat.team = side).is_winner)"""
 
-_TEAMS_AGREE = """forall(array_compact(array_distinct(seats.team)), side ->
-    size(array_compact(array_distinct(filter(seats, seat -> seat.team = side).is_winner))) = 1)"""
-
-# The same rules again, judged on whole games.
-GAME_RULES = (
-    *(Expectation(rule.name, f"NOT array_contains(failed_rules, {literal(rule.name)})") for rule in PLAYER_RULES),
-    Expectation(TEAM_RULE.name, "teams_agree", applies="completed"),
-)
-
-# A team can only disagree about its outcome if one of its players breaks a rule.
-_IS_SOUND = "size(failed_rules) = 0"
+# The rules again, judged on whole games. A team can only disagree about its outcome if a player breaks a rule too.
+_SEAT_RULES = tuple(Expectation(rule.name, f"NOT exists(seats, seat -> {rule.broken})") for rule in PLAYER_RULES)
+_TEAMS_AGREE = Expectation(TEAM_RULE.name, f"forall({_OUTCOMES_PER_TEAM}, outcomes -> {TEAM_RULE.holds})", "completed")
+GAME_RULES = (*_SEAT_RULES, _TEAMS_AGREE)
 
 
 def checked_games(episodes: DataFrame, players: DataFrame, rule_keys: Sequence[str] = RULE_KEYS) -> DataFrame:
-    """One row per game that has players, with its ``seats`` (by model, then role) and their ``failed_rules``."""
-    seats = players_in_games(episodes, players, rule_keys).selectExpr("*", f"{broken_rules(PLAYER_RULES)} AS broken")
-    return aggregate(
-        seats,
+    """One row per game that has players, with its sorted ``seats`` and the ``failed_rules`` of any of them.
+
+    Both tables meet in a single shuffle by game, before which repeated rows are already merged.
+    """
+    games = aggregate(
+        stack([seat_facts(players), episode_facts(episodes, rule_keys)]),
         ["episode_id"],
-        completed="any_value(completed)",
-        episode="any_value(episode)",
-        seats=f"sort_array(collect_list({_SEAT}))",
-        failed_rules="sort_array(array_distinct(flatten(collect_list(broken))))",
+        completed="count_if(completed) > 0",
+        episode="any_value(episode) IGNORE NULLS",
+        episode_rows="count(episode)",
+        seats="sort_array(collect_set(seat))",
+        stored_seats="count(seat)",
     )
+    # The mean number of rows per player is 1 exactly if every player has one.
+    seated = games.where("stored_seats > 0").selectExpr("*", "try_divide(stored_seats, size(seats)) AS player_rows")
+    judged = with_costly_columns(seated, {"failed_rules": broken_rules(GAME_RULES)})
+    return judged.select("episode_id", "completed", "episode", "seats", "failed_rules")
 
 
 def broken_games(checked: DataFrame) -> DataFrame:
-    """Those of :func:`checked_games` that break an expectation, in the form that ``GAME_RULES`` examine."""
-    broken = checked.where(f"NOT {_IS_SOUND}")
-    return broken.selectExpr("episode_id", "completed", "failed_rules", f"{_TEAMS_AGREE} AS teams_agree")
+    """Those of :func:`checked_games` that break an expectation."""
+    return checked.where("size(failed_rules) > 0").select("episode_id", "completed", "failed_rules")
 
 
 def rankable_games(checked: DataFrame) -> DataFrame:
@@ -68,7 +65,7 @@ def rankable_games(checked: DataFrame) -> DataFrame:
         **{key: f"episode.rules.{identifier(key)}" for key in checked.select("episode.rules.*").columns},
     }
     return (
-        checked.where(f"completed AND {_IS_SOUND}")
+        checked.where("completed AND size(failed_rules) = 0")
         .selectExpr("*", f"to_json(sort_array({roles})) AS roster_rules_json")
         .selectExpr(
             "episode_id",

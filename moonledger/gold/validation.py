@@ -1,4 +1,8 @@
-"""The checks that silver players must pass before any performance figure is computed from them."""
+"""The checks that silver players must pass before any performance figure is computed from them.
+
+The rules speak of a player as ``seat`` and of its game as ``episode``. That way the same conditions apply to one row
+per player and to the list of seats inside one row per game.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +10,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from moonledger import schemas
 from moonledger.functions.expressions import identifier, literal
 from moonledger.game import IS_COMPLETED, RULE_KEYS
 from moonledger.operators.expectations import Expectation, broken_rules, enforce
@@ -21,29 +24,39 @@ PLAYER_RULES = (
     Expectation("unique_player", "player_rows = 1"),
     Expectation("unique_episode", "episode_rows = 1"),
     Expectation("episode_exists", _filled("episode.game_version")),
-    Expectation("identity_present", _filled("model_name", "role", "team")),
-    Expectation("outcome_present", _filled("is_winner", "is_alive_final")),
-    Expectation("alive_winner_consistent", "is_alive_winner = (is_alive_final AND is_winner)"),
-    Expectation("winner_matches_faction", "is_winner = (team = episode.winner_team)", applies="completed"),
+    Expectation("identity_present", _filled("seat.model_name", "seat.role", "seat.team")),
+    Expectation("outcome_present", _filled("seat.is_winner", "seat.is_alive_final")),
+    Expectation("alive_winner_consistent", "seat.is_alive_winner = (seat.is_alive_final AND seat.is_winner)"),
+    Expectation("winner_matches_faction", "seat.is_winner = (seat.team = episode.winner_team)", applies="completed"),
 )
 
-TEAM_RULE = Expectation("consistent_team_outcomes", "all_won = any_won")
+TEAM_RULE = Expectation("consistent_team_outcomes", "array_min(outcomes) = array_max(outcomes)")
+
 
+def seat_facts(players: DataFrame) -> DataFrame:
+    """Each stored player row as a ``seat``. Seats sort by model, then role, then team."""
+    return players.selectExpr(
+        "episode_id",
+        """struct(model_name, role, team, player_id, seat_index, role_params_json, score, is_winner, is_alive_final,
+                  is_alive_winner, eliminated_during_day, eliminated_during_phase) AS seat""",
+    )
 
-def players_in_games(episodes: DataFrame, players: DataFrame, rule_keys: Sequence[str] = RULE_KEYS) -> DataFrame:
-    """Each player once, with the facts of its game in the struct ``episode`` and the stored row counts of both.
 
-    The configuration is cut down to its rule values before the join, so its text is never copied to the players.
-    """
+def episode_facts(episodes: DataFrame, rule_keys: Sequence[str] = RULE_KEYS) -> DataFrame:
+    """Each stored episode row as ``completed`` and ``episode``, whose configuration is cut down to its ``rules``."""
     rule_shape = literal(", ".join(f"{identifier(key)} string" for key in rule_keys))
-    facts = episodes.selectExpr(
+    return episodes.selectExpr(
         "episode_id",
         f"{IS_COMPLETED} AS completed",
         f"""struct(winner_team, final_day, game_version, module_version, schema_version,
                    from_json(configuration_json, {rule_shape}) AS rules) AS episode""",
     )
-    games = aggregate(facts, facts.columns, episode_rows="count(*)")
-    seats = aggregate(players, list(schemas.SILVER["players"]), player_rows="count(*)")
+
+
+def players_in_games(episodes: DataFrame, players: DataFrame) -> DataFrame:
+    """The rows that ``PLAYER_RULES`` examine: each player once, with its game and the stored row counts of both."""
+    games = aggregate(episode_facts(episodes), ["episode_id", "completed", "episode"], episode_rows="count(*)")
+    seats = aggregate(seat_facts(players), ["episode_id", "seat"], player_rows="count(*)")
     return seats.join(games, "episode_id", "left").fillna({"episode_rows": 0, "completed": False})
 
 
@@ -52,12 +65,11 @@ def validated_players(episodes: DataFrame, players: DataFrame, strict: bool = Fa
     seats = players_in_games(episodes, players)
     if strict:
         enforce(seats, PLAYER_RULES)
-    return seats.selectExpr(
-        *schemas.PLAYER_KEY, "player_rows", "episode_rows", "completed", f"{broken_rules(PLAYER_RULES)} AS failed_rules"
-    )
+    failed = f"{broken_rules(PLAYER_RULES)} AS failed_rules"
+    return seats.selectExpr("episode_id", "seat.player_id", "player_rows", "episode_rows", "completed", failed)
 
 
 def team_outcomes(seats: DataFrame) -> DataFrame:
     """The rows that ``TEAM_RULE`` examines: one per team of each completed game of :func:`players_in_games`."""
-    members = seats.where("completed AND team IS NOT NULL")
-    return aggregate(members, ["episode_id", "team"], all_won="bool_and(is_winner)", any_won="bool_or(is_winner)")
+    members = seats.where("completed AND seat.team IS NOT NULL")
+    return aggregate(members, ["episode_id", "seat.team"], outcomes="collect_set(seat.is_winner)")

@@ -41,6 +41,11 @@ def broken_rules(expectations: Sequence[Expectation]) -> str:
     return f"array_remove(array({names}), '')"
 
 
+def as_listed_in(column: str, expectations: Sequence[Expectation]) -> list[Expectation]:
+    """The same rules for rows that only carry their list of :func:`broken_rules`."""
+    return [Expectation(rule.name, f"NOT array_contains({column}, {literal(rule.name)})") for rule in expectations]
+
+
 def failure_counts(expectations: Sequence[Expectation]) -> list[Column]:
     """One aggregate per rule, under the rule's name, that counts the rows breaking it."""
     return [F.expr(f"count_if({rule.broken}) AS {rule.name}") for rule in expectations]

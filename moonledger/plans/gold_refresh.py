@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from moonledger.gold import models, teams
 from moonledger.gold.cohorts import GAME_RULES, broken_games, checked_games, rankable_games
+from moonledger.operators.expectations import as_listed_in
 from moonledger.plans.results import Published
 from moonledger.session import run_together
 from moonledger.settings import DEFAULTS, Settings
@@ -58,7 +59,8 @@ def admit_games(
     Those games are listed in ``quarantine.games``. Games that merely are not completed are left out silently.
     """
     checked = cut_lineage(checked_games(episodes, players, settings.rule_keys))
-    gate = lakehouse.quarantine("games", broken_games(checked), GAME_RULES, settings.strict)
+    rules = as_listed_in("failed_rules", GAME_RULES)
+    gate = lakehouse.quarantine("games", broken_games(checked), rules, settings.strict)
     return rankable_games(checked), gate.failures
 
 

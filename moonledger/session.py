@@ -46,6 +46,15 @@ def overridden_conf(spark: SparkSession, conf: Mapping[str, object]) -> Iterator
                 spark.conf.set(key, value)
 
 
+def derived_session(spark: SparkSession, conf: Mapping[str, object]) -> SparkSession:
+    """A session with the same settings and catalog apart from ``conf``, which leaves the given one untouched."""
+    derived = spark.newSession()
+    inherited = spark.conf.getAll.items() - derived.conf.getAll.items()
+    for key, value in {**dict(inherited), **conf}.items():
+        derived.conf.set(key, str(value))
+    return derived
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Any]]) -> list[Any]:
     """Submit independent Spark jobs side by side and wait for all; return their results or raise the first failure."""
     with ThreadPoolExecutor() as pool:

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from moonledger.functions.expressions import identifier, literal
 from moonledger.operators.expectations import Expectation, ExpectationError, failure_counts
-from moonledger.sources.storage import Folder, NumberedWrites, scratch_folder
+from moonledger.sources.storage import Folder, NumberedWrites, scratch_folder, superseded_writes
 
 CATALOG = "spark_catalog"
 
@@ -30,7 +30,7 @@ class Lakehouse:
     """Tables stored under ``<root>/<layer>/<name>`` and known to SQL as ``<prefix><layer>.<name>``.
 
     Replacing a table writes a new version beside the old one and then points the catalog at it. Readers keep the
-    last good version while a refresh runs or after it fails. Superseded versions are left to the storage's retention.
+    last good version while a refresh runs or after it fails. Old versions are listed, but never removed.
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = "") -> None:
@@ -40,7 +40,7 @@ class Lakehouse:
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Lakehouse:
-        """A new, empty lakehouse in the cluster's shared folder."""
+        """A new, empty lakehouse in the cluster's shared folder, which lasts until the application ends."""
         return cls(spark, scratch_folder(spark, "lakehouse"), f"run_{uuid.uuid4().hex[:12]}_")
 
     def schema(self, layer: str) -> str:
@@ -53,21 +53,26 @@ class Lakehouse:
 
     def replace(self, layer: str, name: str, frame: DataFrame, comment: str) -> DataFrame:
         """Publish a frame as the new content of a table and return the table."""
-        location = self._versions(layer, name).write(frame)
+        location = self._versions(layer, name).replace(frame)
         self.register(layer, name, location, frame.schema, comment)
         return self.spark.table(self.table_name(layer, name))
 
     def has(self, layer: str, name: str) -> bool:
         """Whether a version of a table has been published."""
-        return bool(self._versions(layer, name).completed())
+        return bool(self._versions(layer, name).current())
 
     def read(self, layer: str, name: str) -> DataFrame:
         """The newest complete version of a table, also in a session whose catalog has never heard of it."""
-        versions = self._versions(layer, name).completed()
+        versions = self._versions(layer, name).current()
         if not versions:
             raise LookupError(f"{layer}.{name} has not been published under {self.root}")
         return self.spark.read.parquet(versions[max(versions)])
 
+    def superseded(self) -> list[str]:
+        """The folders of replaced table versions and abandoned writes, for the storage's retention job."""
+        tables = ("{bronze,silver,gold,quarantine}/*", "live/*/*")
+        return [folder for pattern in tables for folder in superseded_writes(self.spark, self.root, pattern)]
+
     def register(self, layer: str, name: str, location: str, columns: StructType, comment: str) -> None:
         """Name stored Parquet files as a table of a layer. It is external: the catalog never owns the files."""
         table, place = self.table_name(layer, name), f"LOCATION {literal(location)}"

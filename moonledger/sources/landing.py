@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
+from moonledger.session import derived_session
 from moonledger.sources.storage import Folder, scratch_folder
 
 BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -28,7 +29,12 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
 def stream_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """Like :func:`read_files`, as a stream that delivers each path once, starting with the files already there."""
     root = Folder(spark, folder).path
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE)
+    # Spark's defaults suit large files: it would start a task to list each file, and one per 30 to read them.
+    many_small_files = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        "spark.sql.files.openCostInBytes": 256 * 1024,
+    }
+    reader = derived_session(spark, many_small_files).readStream.format("binaryFile").schema(BINARY_FILE)
     reader = reader.options(
         **_EPISODE_FILES,
         maxFilesPerTrigger=files_per_batch,

@@ -1,4 +1,4 @@
-"""Folders on the cluster's shared file system. Nothing here overwrites or removes a file."""
+"""Folders on the cluster's shared file system. Nothing is overwritten, and only a run's own scratch is removed."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
+_ATTEMPT = "[0-9]*-*-*"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``; only a local session may do without one."""
@@ -25,8 +27,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """The name of a new folder inside the shared one."""
-    return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    """Make a new folder inside the shared one. It is removed when the application ends."""
+    folder = Folder(spark, f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}")
+    folder.create()
+    folder._files.deleteOnExit(folder._path_class(folder.path))
+    return folder.path
 
 
 def cut_lineage(frame: DataFrame) -> DataFrame:
@@ -71,7 +76,7 @@ class Folder:
 
 
 class NumberedWrites:
-    """Parquet writes numbered within one folder: the versions of a table, or the batches of a stream.
+    """A table as a series of numbered Parquet writes, each of which adds to the earlier ones or supersedes them.
 
     Every attempt goes to a folder of its own and counts once Spark has marked it complete. An interrupted attempt
     is therefore invisible, and repeating it needs no cleaning up.
@@ -81,24 +86,51 @@ class NumberedWrites:
         self._spark = spark
         self._folder = Folder(spark, path)
 
-    def completed(self) -> dict[int, str]:
-        """The location of each completed write."""
-        attempts = (marker.removesuffix("/_SUCCESS") for marker in self._folder.glob("[0-9]*-*/_SUCCESS"))
-        return {int(attempt.partition("-")[0]): f"{self._folder.path}/{attempt}" for attempt in attempts}
-
-    def write(self, frame: DataFrame, number: int | None = None) -> str:
-        """Write a frame under ``number`` (by default the next one), unless that is done; return its location."""
-        completed = self.completed()
-        number = max(completed, default=0) + 1 if number is None else number
-        if number in completed:
-            return completed[number]
-        location = f"{self._folder.path}/{number:08d}-{uuid.uuid4().hex[:8]}"
-        frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(location)
-        return location
+    def latest(self) -> int:
+        """The highest completed number, or -1."""
+        return max(self.current(), default=-1)
+
+    def current(self, before: float = math.inf) -> dict[int, str]:
+        """The locations, by number, of the writes that make up the table as it was before a number."""
+        attempts = [marker.removesuffix("/_SUCCESS") for marker in self._folder.glob(f"{_ATTEMPT}/_SUCCESS")]
+        current: dict[int, str] = {}
+        for attempt in attempts:
+            number, kind, _ = attempt.split("-")
+            if int(number) < before:
+                if kind == "whole":
+                    current.clear()
+                current[int(number)] = f"{self._folder.path}/{attempt}"
+        return current
+
+    def superseded(self) -> list[str]:
+        """The folders of replaced versions and abandoned attempts, which no new reader will open."""
+        current = self.current()
+        settled = (name for name in self._folder.glob(_ATTEMPT) if int(name.split("-")[0]) <= max(current, default=-1))
+        return sorted({f"{self._folder.path}/{name}" for name in settled} - set(current.values()))
 
     def read(self, schema: str, before: float = math.inf) -> DataFrame:
-        """The rows of all completed writes with a number below ``before``."""
-        locations = [location for number, location in self.completed().items() if number < before]
+        """The table's rows as they were before a number."""
+        locations = self.current(before).values()
         if not locations:
             return self._spark.createDataFrame([], schema).limit(0)
         return self._spark.read.schema(schema).parquet(*locations)
+
+    def append(self, frame: DataFrame, number: int) -> None:
+        """Add rows under a number, unless the table has already got that far."""
+        if number > self.latest():
+            self._write(frame, number, "added")
+
+    def replace(self, frame: DataFrame, number: int | None = None) -> str:
+        """Write the whole table anew, by default under the next number, and return its location."""
+        return self._write(frame, self.latest() + 1 if number is None else number, "whole")
+
+    def _write(self, frame: DataFrame, number: int, kind: str) -> str:
+        location = f"{self._folder.path}/{number:08d}-{kind}-{uuid.uuid4().hex[:8]}"
+        frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(location)
+        return location
+
+
+def superseded_writes(spark: SparkSession, root: str, tables: str) -> list[str]:
+    """The superseded folders of all series of writes whose path below ``root`` matches the pattern ``tables``."""
+    found = {path.rpartition("/")[0] for path in Folder(spark, root).glob(f"{tables}/{_ATTEMPT}")}
+    return [folder for table in sorted(found) for folder in NumberedWrites(spark, f"{root}/{table}").superseded()]

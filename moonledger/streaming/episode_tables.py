@@ -24,6 +24,7 @@ from moonledger.timeline.assembly import TIMELINE, game_timeline
 
 # One row whenever a batch brings a new file content, or a smaller path for a known one.
 _LEDGER = "episode_id bigint, source_sha256 string, source_path string, publishes boolean, withdraws boolean"
+_WITHDRAWAL = "episode_id bigint, batch_id bigint"
 
 
 class EpisodeTables:
@@ -57,15 +58,16 @@ class EpisodeTables:
 
     def merge(self, bundles: DataFrame, batch_id: int) -> None:
         """Merge one batch. Merging it again, even after a failure halfway, has the same result."""
+        if batch_id <= self._last_merged(*self._tables):
+            return
         bundles.persist()
         try:
-            location = self._ledger.write(self._changes(bundles, batch_id), batch_id)
-            changes = self._spark.read.schema(_LEDGER).parquet(location)
+            self._ledger.append(self._changes(bundles, batch_id), batch_id)
+            changes = self._spark.read.schema(_LEDGER).parquet(self._ledger.current()[batch_id])
             derived = self._derive(bundles.join(changes.where("publishes"), "source_path", "left_semi"))
             appends = [(self._tables[name], rows) for name, rows in derived.items()]
             appends.append((self._withdrawals, changes.where("withdraws").select("episode_id")))
-            stamp = f"{batch_id:d}L AS batch_id"
-            jobs = [partial(table.write, rows.selectExpr("*", stamp), batch_id) for table, rows in appends]
+            jobs = [partial(table.append, _stamped(rows, batch_id), batch_id) for table, rows in appends]
             run_together(self._spark, jobs)
         finally:
             bundles.unpersist()
@@ -75,10 +77,9 @@ class EpisodeTables:
 
         Withdrawals are rare and stored apart, so that Spark can tell from their size whether to broadcast them.
         """
-        table, columns = self._tables[name], self._columns[name]
-        horizon = min(max(writes.completed(), default=-1) for writes in (table, self._withdrawals)) + 1
-        rows = table.read(schemas.ddl({**columns, "batch_id": "bigint"}), before=horizon)
-        withdrawals = self._withdrawals.read("episode_id bigint, batch_id bigint", before=horizon)
+        columns, horizon = self._columns[name], self._last_merged(name) + 1
+        rows = self._tables[name].read(schemas.ddl({**columns, "batch_id": "bigint"}), before=horizon)
+        withdrawals = self._withdrawals.read(_WITHDRAWAL, before=horizon)
         voided = aggregate(withdrawals, ["episode_id"], void_before="max(batch_id)")
         current = rows.join(voided, "episode_id", "left").where("batch_id >= coalesce(void_before, 0)")
         return current.selectExpr(*columns)
@@ -95,6 +96,21 @@ class EpisodeTables:
             "IF(sources = 1, path, NULL) AS source_path",
         )
 
+    def compact(self) -> None:
+        """Fold all merged batches into one write per table, without the voided rows. Run it between updates."""
+        last = self._last_merged(*self._tables)
+        if last != self._ledger.latest():
+            raise ValueError("The last batch was interrupted; finish it with another update first")
+        if last < 0:
+            return
+        for name, table in self._tables.items():
+            table.replace(_stamped(self.read(name), last), last)
+        self._ledger.replace(self._ledger.read(_LEDGER), last)
+        self._withdrawals.replace(self._withdrawals.read(_WITHDRAWAL).limit(0), last)
+
+    def _last_merged(self, *names: str) -> int:
+        return min(writes.latest() for writes in (self._withdrawals, *map(self._tables.get, names)))
+
     def _changes(self, bundles: DataFrame, batch_id: int) -> DataFrame:
         """The ledger rows for a batch, from its bundles and the earlier ledger rows of the games it touches."""
         content = ["episode_id", "source_sha256"]
@@ -116,6 +132,10 @@ def live_timeline(lakehouse: Lakehouse) -> EpisodeTables:
     return EpisodeTables(lakehouse, "timeline", {"game_timeline": TIMELINE}, _timeline_of)
 
 
+def _stamped(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.selectExpr("*", f"{batch_id:d}L AS batch_id")
+
+
 def _timeline_of(bundles: DataFrame) -> dict[str, DataFrame]:
     silver = silver_tables(bundles)
     # A game that fits into one bundle fits into one task, so no sequence needs cutting into chunks.

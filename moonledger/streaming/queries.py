@@ -19,9 +19,8 @@ from moonledger.streaming.runner import replay
 
 def bronze_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the archived files, ingest them as a stream, and size up each stored bundle."""
-    bronze = BronzeTable(Lakehouse.temporary(spark))
-    bronze.update(restore_files(DataFolder(spark, data_dir).files))
-    return bronze.bundles().selectExpr(
+    bundles = _ingested(spark, data_dir).bundles()
+    return bundles.selectExpr(
         "source_path",
         "episode_id",
         "source_sha256",
@@ -32,6 +31,11 @@ def bronze_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def bronze_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore and ingest the archived files, and list those that bronze turned away, empty uploads included."""
+    return _ingested(spark, data_dir).rejects()
+
+
 def stream_silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge bronze into live silver tables batch by batch, and report each game's status and stored rows."""
     silver = live_silver(Lakehouse.temporary(spark))
@@ -75,3 +79,9 @@ def stream_event_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count play and agent failures per hour as events arrive."""
     events = replay(DataFolder(spark, data_dir).events.select(*summaries.ACTIVITY_INPUT))
     return summaries.update_event_activity(events, Lakehouse.temporary(spark))
+
+
+def _ingested(spark: SparkSession, data_dir: str) -> BronzeTable:
+    bronze = BronzeTable(Lakehouse.temporary(spark))
+    bronze.update(restore_files(DataFolder(spark, data_dir).files))
+    return bronze

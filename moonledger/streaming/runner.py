@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from moonledger.session import overridden_conf
 from moonledger.sources.storage import scratch_folder
 
+_STARTING = threading.Lock()
+
 # On a mounted file system a plain rename is atomic, whereas Spark's default starts several processes for each one.
 _POSIX_PROGRESS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -23,8 +26,14 @@ def drain(
     spark: SparkSession, writer: DataStreamWriter, progress: str, conf: Mapping[str, object] | None = None
 ) -> None:
     """Process everything available, in batches, saving progress in the folder ``progress``."""
-    with overridden_conf(spark, {**(_POSIX_PROGRESS if progress.startswith("file:") else {}), **(conf or {})}):
-        writer.option("checkpointLocation", progress).trigger(availableNow=True).start().awaitTermination()
+    settings = {**(_POSIX_PROGRESS if progress.startswith("file:") else {}), **(conf or {})}
+    # A stream copies the session's settings when it starts, so they are only changed for that moment.
+    with _STARTING, overridden_conf(spark, settings):
+        query = writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 def stateful_conf(spark: SparkSession) -> dict[str, object]:
@@ -48,7 +57,7 @@ def stateful_conf(spark: SparkSession) -> dict[str, object]:
 def replay(table: DataFrame, batches: int = 3) -> DataFrame:
     """Turn a stored table into a stream of several batches, to backfill a streaming job from history."""
     spark = table.sparkSession
-    folder = scratch_folder(spark, "replay")
+    folder = f"{scratch_folder(spark, 'replay')}/rows"
     dealt = table.selectExpr("*", f"pmod(monotonically_increasing_id(), {batches:d}) AS delivery")
     dealt.write.partitionBy("delivery").parquet(folder)
     files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())

@@ -13,6 +13,18 @@ from moonledger.timeline.markers import OUTCOME_ROW
 from moonledger.timeline.outcomes import outcomes
 
 
+def phase_choices(groups: DataFrame, episodes: DataFrame) -> DataFrame:
+    """The options of the game and phase pickers: each phase that has markers, and its range of groups."""
+    phases = aggregate(
+        groups,
+        ["episode_id", "phase_label"],
+        first_group_order="min(group_order)",
+        last_group_order="max(group_order)",
+        markers="sum(markers)",
+    )
+    return phases.join(once(episodes, ["episode_id"], "title", "winner_team"), "episode_id", "left")
+
+
 def phase_bands(timeline: DataFrame, span: int | None = SPAN) -> DataFrame:
     """The horizontal axis of every game: one band per group label and phase, numbered from 1 in log order."""
     band = ["episode_id", "group_label", "phase"]

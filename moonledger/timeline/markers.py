@@ -8,9 +8,7 @@ from moonledger.functions.expressions import aliased, lookup
 from moonledger.game import NAMES_TARGET
 from moonledger.operators.rows import stack
 from moonledger.operators.sequences import SPAN
-from moonledger.timeline.outcomes import outcomes
-from moonledger.timeline.sessions import UNRECORDED, in_rounds, in_sessions, placed_actions
-from moonledger.timeline.turn_orders import VOTE_CATEGORY
+from moonledger.timeline.sessions import UNRECORDED, in_rounds, in_sessions, placed_actions, placed_outcomes
 
 ACTION_ID = "concat_ws(':', 'action', episode_id, step_index, seat_index)"
 
@@ -77,12 +75,12 @@ def action_markers(actions: DataFrame, events: DataFrame, span: int | None = SPA
 
 def outcome_markers(events: DataFrame, span: int | None = SPAN) -> DataFrame:
     """A marker for each outcome, on its target's row and in a group of its own, naming the ballot behind it."""
-    return in_sessions(_placed_outcomes(events), events, span).selectExpr(*aliased(_OUTCOME_MARKER))
+    return in_sessions(placed_outcomes(events), events, span).selectExpr(*aliased(_OUTCOME_MARKER))
 
 
 def moves_and_outcomes(actions: DataFrame, events: DataFrame, span: int | None = SPAN) -> DataFrame:
     """Actions and outcomes in their sessions, found in one pass. They are still far narrower than their markers."""
-    placed = stack([placed_actions(actions, events), _placed_outcomes(events)])
+    placed = stack([placed_actions(actions, events), placed_outcomes(events)])
     return in_rounds(placed, events, span, apart=["marker_kind"])
 
 
@@ -93,9 +91,3 @@ def as_markers(placed: DataFrame) -> DataFrame:
         for name in _ACTION_MARKER | _OUTCOME_MARKER
     }
     return placed.selectExpr(*aliased(either))
-
-
-def _placed_outcomes(events: DataFrame) -> DataFrame:
-    return outcomes(events).selectExpr(
-        "*", "batch_index AS step_index", "entry_index AS log_entry", f"{VOTE_CATEGORY} AS action_category"
-    )

@@ -98,6 +98,12 @@ def episode_timeline_view(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def timeline_phase_choices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The games and phases that a viewer of the timeline can choose from."""
+    data = DataFolder(spark, data_dir)
+    return chart.phase_choices(_groups(data), data.episodes)
+
+
 def timeline_phase_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The horizontal axis of every game's chart, with its day and night shading."""
     data = DataFolder(spark, data_dir)

@@ -11,7 +11,8 @@ from moonledger.game import IS_WOLF_VOTE
 from moonledger.operators.sequences import SPAN, Ordering
 from moonledger.schemas import ACTION_KEY
 from moonledger.timeline.matching import matched_actions
-from moonledger.timeline.turn_orders import PLACE, SCOPE, recorded_orders
+from moonledger.timeline.outcomes import outcomes
+from moonledger.timeline.turn_orders import PLACE, SCOPE, VOTE_CATEGORY, recorded_orders
 
 UNRECORDED = "unrecorded"
 
@@ -31,6 +32,13 @@ def placed_actions(actions: DataFrame, events: DataFrame) -> DataFrame:
     return matched.selectExpr("*", f"{category} AS action_category", "coalesce(entry_index, -1) AS log_entry")
 
 
+def placed_outcomes(events: DataFrame) -> DataFrame:
+    """Each outcome with its place in the log and the scope of the ballot that would have led to it."""
+    return outcomes(events).selectExpr(
+        "*", "batch_index AS step_index", "entry_index AS log_entry", f"{VOTE_CATEGORY} AS action_category"
+    )
+
+
 def in_sessions(placed: DataFrame, events: DataFrame, span: int | None = SPAN) -> DataFrame:
     """Give rows with a scope and a place the ``session_key`` and ``player_order`` of the last order before them."""
     orders = recorded_orders(events).selectExpr("*", "struct(step_index, log_entry, player_order) AS in_force")

@@ -6,8 +6,6 @@ from pathlib import Path
 
 import duckdb
 
-from moonledger.catalog import sql_for
-
 
 def rows_of(frame):
     return frame.toArrow().to_pylist()
@@ -20,12 +18,6 @@ def run_sql(statement, data_dir):
         return database.sql(statement).to_arrow_table()
 
 
-def assert_matches_sql(frame, name, data_dir):
-    expected = run_sql(sql_for(name), data_dir)
-    assert frame.columns == expected.column_names
-    assert_same_rows(rows_of(frame), expected.to_pylist())
-
-
 def assert_same_rows(actual, expected):
     actual, expected = sorted(actual, key=_exact_part), sorted(expected, key=_exact_part)
     for got, wanted in zip(actual, expected):

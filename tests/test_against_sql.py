@@ -1,43 +1,64 @@
 """Every query that has a SQL statement must return exactly what that statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from moonledger.catalog import all_queries, has_sql
-from moonledger.operators.sequences import SPAN_SETTING
+from moonledger.catalog import all_queries, has_sql, sql_for
+from moonledger.operators.sequences import SPAN, SPAN_SETTING
 from moonledger.session import overridden_conf
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_same_rows, run_sql
 from tests.support.tables import export, messy_tables
 
 QUERIES = all_queries()
 STATED_IN_SQL = [name for name in QUERIES if has_sql(name)]
 
 
+class Results:
+    """What queries return on one folder of tables. On small data they mostly wait, so they run side by side."""
+
+    def __init__(self, spark, data_dir, names, span=SPAN):
+        self.data_dir = str(data_dir)
+        with overridden_conf(spark, {SPAN_SETTING: span}), ThreadPoolExecutor(6) as pool:
+            self.runs = {name: pool.submit(self._run, spark, name) for name in names}
+
+    def _run(self, spark, name):
+        return QUERIES[name](spark, self.data_dir).toArrow()
+
+    def checked(self, name):
+        actual = self.runs[name].result()
+        if has_sql(name):
+            expected = run_sql(sql_for(name), self.data_dir)
+            assert actual.column_names == expected.column_names
+            assert_same_rows(actual.to_pylist(), expected.to_pylist())
+        return actual.to_pylist()
+
+
+@pytest.fixture(scope="module")
+def sample(spark, data_root):
+    return Results(spark, data_root / "sf0.01", STATED_IN_SQL)
+
+
 @pytest.fixture(scope="module")
-def messy_dir(spark, tmp_path_factory):
-    return export(tmp_path_factory.mktemp("messy"), **messy_tables(seed=1))
+def messy(spark, tmp_path_factory):
+    return Results(spark, export(tmp_path_factory.mktemp("messy"), **messy_tables(seed=1)), STATED_IN_SQL, span=2)
 
 
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    return export(tmp_path_factory.mktemp("empty"))
+def empty(spark, tmp_path_factory):
+    return Results(spark, export(tmp_path_factory.mktemp("empty")), QUERIES)
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_on_sample_tables(spark, data_root, name):
-    data_dir = str(data_root / "sf0.01")
-    assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
+def test_on_sample_tables(sample, name):
+    assert sample.checked(name)
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_on_messy_tables_with_every_game_cut_into_chunks(spark, messy_dir, name):
-    with overridden_conf(spark, {SPAN_SETTING: 2}):
-        assert_matches_sql(QUERIES[name](spark, messy_dir), name, messy_dir)
+def test_on_messy_tables_with_every_game_cut_into_chunks(messy, name):
+    assert messy.checked(name)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if has_sql(name):
-        assert_matches_sql(result, name, empty_dir)
-    else:
-        assert not any(value for row in result.collect() for value in row if isinstance(value, int))
+def test_on_empty_tables_nothing_is_counted(empty, name):
+    assert not any(value for row in empty.checked(name) for value in row.values() if type(value) is int)

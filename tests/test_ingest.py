@@ -14,7 +14,7 @@ from moonledger.plans.update import inventory, last_update_state, run_update
 from moonledger.settings import Settings
 from moonledger.sources.landing import read_files, restore_files
 from moonledger.streaming.ingest import BronzeTable, RejectedFileError
-from moonledger.streaming.queries import bronze_ingest_stream
+from moonledger.streaming.queries import bronze_ingest_stream, bronze_rejects
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.episode_files import document, edited, encoded, land
 from tests.support.plain_files import expected_from_files
@@ -39,6 +39,9 @@ def test_the_sample_archive_is_ingested_as_plain_python_reads_it(spark, data_roo
     archive = pq.read_table(data_root / "sf0.01/episode_files.parquet").to_pylist()
     ingested = bronze_ingest_stream(spark, str(data_root / "sf0.01"))
     assert_same_rows(rows_of(ingested), expected_from_files("bronze_ingest_stream", archive))
+    rejects = bronze_rejects(spark, str(data_root / "sf0.01")).selectExpr("source_path AS path", "verdict")
+    verdicts = expected_from_files("file_contract_check", archive)
+    assert_same_rows(rows_of(rejects), [row for row in verdicts if row["verdict"] != "accepted"])
 
 
 def test_a_whole_update_of_the_sample_archive_has_the_rows_that_python_and_sql_give(spark, data_root, tmp_path):
@@ -81,6 +84,7 @@ def test_each_path_is_read_once_whatever_happens_to_its_file(lakehouse, landing)
     BronzeTable(lakehouse).update(landing, full_refresh=True)
     assert stored(BronzeTable(lakehouse)) == [(awkward, 4, 1), ("years/late.json", 5, 1)]
     assert lakehouse.spark.table(lakehouse.table_name("bronze", "bundles")).count() == 2
+    assert BronzeTable(lakehouse).superseded() == [f"{lakehouse.root}/bronze/files/00000001"]
 
 
 @pytest.mark.parametrize("lost", [["progress/commits"], ["progress/commits", "data/_spark_metadata"]])

@@ -144,6 +144,9 @@ def test_a_failed_replacement_leaves_the_last_version_in_place(spark, lakehouse)
     assert stored() == (3, 3)
     lakehouse.replace("gold", "numbers", spark.range(2), "Numbers.")
     assert stored() == (2, 2)
+    in_use = {path.split("/")[-2] for path in lakehouse.read("gold", "numbers").inputFiles()}
+    superseded = {path.split("/")[-1] for path in lakehouse.superseded()}
+    assert len(superseded) == 2 and not superseded & in_use
 
 
 def test_a_replacement_may_change_the_columns(spark, lakehouse):

@@ -37,13 +37,19 @@ def game(path, episode_id, content=""):
     return bundle(path, episode_id, content, players=players, actions=[action(episode_id, 0, 0, "Ada", "BidAction")])
 
 
-def test_silver_inserts_replaces_and_deletes_across_restarts(lakehouse, deliver):
+@pytest.mark.parametrize("compacting", [False, True])
+def test_silver_inserts_replaces_and_deletes_across_restarts(lakehouse, deliver, compacting):
     def merge(*bundles):
         live_silver(lakehouse).update(deliver("episode_bundles", *bundles))
         return sorted((row.episode_id, row.source_path) for row in live_silver(lakehouse).read("actions").collect())
 
     assert merge(game("m1", 1), game("m2", 2), game("m3", 3)) == [(1, "m1"), (2, "m2"), (3, "m3")]
     assert merge(game("a1", 1), game("z2", 2), game("z3", 3, "edited")) == [(1, "a1"), (2, "m2")]
+    if compacting:
+        live_silver(lakehouse).compact()
+        assert len({path.rpartition("/")[0] for path in live_silver(lakehouse).read("actions").inputFiles()}) == 2
+        assert len(lakehouse.superseded()) == 12
+    assert merge() == [(1, "a1"), (2, "m2")]
     assert merge(game("a3", 3), game("z1", 1, "edited")) == [(2, "m2")]
     assert sorted(map(tuple, live_silver(lakehouse).status().collect())) == [
         (1, "conflict", 2, None),
