@@ -8,6 +8,7 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from moonledger.catalog import all_queries
@@ -30,7 +31,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     try:
         return options.run(SparkSession.getActiveSession() or build_session(), options) or 0
-    except (ValueError, LookupError, FileNotFoundError) as refusal:
+    except (ValueError, LookupError, FileNotFoundError, AnalysisException) as refusal:
         print(f"{options.command} failed: {refusal}", file=sys.stderr)
         return 1
 
@@ -44,6 +45,7 @@ def _update(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _gold(spark: SparkSession, options: argparse.Namespace) -> None:
     lakehouse = _lakehouse(spark, options)
+    lakehouse.attach("silver")
     gold = refresh_gold(options.silver, lakehouse, _settings(spark, options))
     inventory(lakehouse, {"gold": gold}).show(truncate=False)
 

@@ -49,8 +49,10 @@ def overridden_conf(spark: SparkSession, conf: Mapping[str, object]) -> Iterator
 def derived_session(spark: SparkSession, conf: Mapping[str, object]) -> SparkSession:
     """A session with the same settings and catalog apart from ``conf``, which leaves the given one untouched."""
     derived = spark.newSession()
-    inherited = spark.conf.getAll.items() - derived.conf.getAll.items()
-    for key, value in {**dict(inherited), **conf}.items():
+    changed = spark.conf.getAll.items() - derived.conf.getAll.items()
+    # What a session can set for itself are SQL settings and, under other prefixes, options of file systems.
+    inherited = {key: value for key, value in changed if spark.conf.isModifiable(key) or not key.startswith("spark.")}
+    for key, value in {**inherited, **conf}.items():
         derived.conf.set(key, str(value))
     return derived
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from moonledger.functions.expressions import identifier, literal
 from moonledger.operators.expectations import Expectation, ExpectationError, failure_counts
-from moonledger.sources.storage import Folder, NumberedWrites, scratch_folder, superseded_writes
+from moonledger.sources.storage import Folder, NumberedWrites, find_numbered_writes, scratch_folder
 
 CATALOG = "spark_catalog"
 
@@ -35,7 +35,8 @@ class Lakehouse:
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = "") -> None:
         self.spark = spark
-        self.root = Folder(spark, root).path
+        self._folder = Folder(spark, root)
+        self.root = self._folder.path
         self.prefix = prefix
 
     @classmethod
@@ -63,15 +64,20 @@ class Lakehouse:
 
     def read(self, layer: str, name: str) -> DataFrame:
         """The newest complete version of a table, also in a session whose catalog has never heard of it."""
-        versions = self._versions(layer, name).current()
-        if not versions:
-            raise LookupError(f"{layer}.{name} has not been published under {self.root}")
-        return self.spark.read.parquet(versions[max(versions)])
+        return self.spark.read.parquet(self._location(layer, name))
 
     def superseded(self) -> list[str]:
         """The folders of replaced table versions and abandoned writes, for the storage's retention job."""
-        tables = ("{bronze,silver,gold,quarantine}/*", "live/*/*")
-        return [folder for pattern in tables for folder in superseded_writes(self.spark, self.root, pattern)]
+        tables = find_numbered_writes(self._folder, "{bronze/*,silver/*,gold/*,quarantine/*,live/*/*}")
+        return [old for table in tables for old in NumberedWrites(self.spark, f"{self.root}/{table}").superseded()]
+
+    def attach(self, layer: str) -> None:
+        """Give the stored tables of a layer their SQL names again, in a session without a persistent metastore."""
+        for path in find_numbered_writes(self._folder, f"{layer}/*"):
+            name = path.removeprefix(f"{layer}/")
+            if not self.spark.catalog.tableExists(self.table_name(layer, name)):
+                location, columns = self._location(layer, name), self.read(layer, name).schema
+                self.register(layer, name, location, columns, f"Attached from {self.root}.")
 
     def register(self, layer: str, name: str, location: str, columns: StructType, comment: str) -> None:
         """Name stored Parquet files as a table of a layer. It is external: the catalog never owns the files."""
@@ -115,6 +121,12 @@ class Lakehouse:
             log.warning("Broken expectations %s; see %s.%s", failures, self.schema("quarantine"), name)
         return Quarantined(stored, failures)
 
+    def _location(self, layer: str, name: str) -> str:
+        versions = self._versions(layer, name).current()
+        if not versions:
+            raise LookupError(f"{layer}.{name} has not been published under {self.root}")
+        return versions[max(versions)]
+
     def _versions(self, layer: str, name: str) -> NumberedWrites:
         return NumberedWrites(self.spark, f"{self.root}/{layer}/{name}")
 

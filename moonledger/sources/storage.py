@@ -130,7 +130,6 @@ class NumberedWrites:
         return location
 
 
-def superseded_writes(spark: SparkSession, root: str, tables: str) -> list[str]:
-    """The superseded folders of all series of writes whose path below ``root`` matches the pattern ``tables``."""
-    found = {path.rpartition("/")[0] for path in Folder(spark, root).glob(f"{tables}/{_ATTEMPT}")}
-    return [folder for table in sorted(found) for folder in NumberedWrites(spark, f"{root}/{table}").superseded()]
+def find_numbered_writes(root: Folder, pattern: str) -> list[str]:
+    """The relative paths that match a pattern and hold a completed write."""
+    return sorted({path.rsplit("/", 2)[0] for path in root.glob(f"{pattern}/{_ATTEMPT}/_SUCCESS")})

@@ -166,6 +166,9 @@ def test_the_command_line(spark, lakehouse, landing, tmp_path, capsys):
     assert run("update", "--source", landing, "--min-games", 1)[0] == 0
     assert run("status") == (0, "last update: succeeded\n")
     assert "bad.json" in run("rejects")[1]
+    spark.sql(f"DROP TABLE {lakehouse.table_name('silver', 'players')}")
+    assert run("gold", "--silver", lakehouse.schema("silver"))[0] == 0
+    assert run("superseded")[1].count("/gold/") == 7
     assert run("timeline", "--episode", 1, "--phase", "Day 1", "--output", tmp_path / "game")[0] == 0
     assert "Bo is a wolf ✓" in pq.read_table(tmp_path / "game")["message"].to_pylist()
 
