@@ -7,16 +7,19 @@ import dataclasses
 import logging
 import sys
 from collections.abc import Sequence
+from contextlib import suppress
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from moonledger.catalog import all_queries
 from moonledger.plans.gold_refresh import refresh_gold
+from moonledger.plans.live_update import live_lakehouse, run_live_update
 from moonledger.plans.update import inventory, last_update_state, run_update
 from moonledger.session import build_session
 from moonledger.settings import Settings
 from moonledger.sources.lakehouse import Lakehouse
+from moonledger.streaming.episode_tables import live_timeline
 from moonledger.streaming.ingest import BronzeTable
 from moonledger.timeline.assembly import timeline_view
 
@@ -43,6 +46,11 @@ def _update(spark: SparkSession, options: argparse.Namespace) -> None:
     print("update succeeded")
 
 
+def _live(spark: SparkSession, options: argparse.Namespace) -> None:
+    tables = run_live_update(options.source, _lakehouse(spark, options), _settings(spark, options), options.compact)
+    tables["model_standings"].orderBy("win_rate", ascending=False).show(truncate=False)
+
+
 def _gold(spark: SparkSession, options: argparse.Namespace) -> None:
     lakehouse = _lakehouse(spark, options)
     lakehouse.attach("silver")
@@ -62,12 +70,19 @@ def _rejects(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
     lakehouse = _lakehouse(spark, options)
-    for folder in [*BronzeTable(lakehouse).superseded(), *lakehouse.superseded()]:
+    folders = [*BronzeTable(lakehouse).superseded(), *lakehouse.superseded()]
+    with suppress(LookupError):
+        folders += live_lakehouse(lakehouse).superseded()
+    for folder in folders:
         print(folder)
 
 
 def _timeline(spark: SparkSession, options: argparse.Namespace) -> None:
-    timeline = _lakehouse(spark, options).read("gold", "game_timeline")
+    lakehouse = _lakehouse(spark, options)
+    if options.live:
+        timeline = live_timeline(live_lakehouse(lakehouse)).read("game_timeline")
+    else:
+        timeline = lakehouse.read("gold", "game_timeline")
     _deliver(timeline_view(timeline, options.episode, options.phase).orderBy("group_order", "marker_id"), options)
 
 
@@ -117,6 +132,10 @@ def _parser() -> argparse.ArgumentParser:
     update.add_argument("--source", required=True, help="landing folder of *.json files")
     update.add_argument("--full-refresh", action="store_true", help="forget what was ingested and start again")
 
+    live = command(_live, "ingest new episode files and fold only those into the live tables", publishing)
+    live.add_argument("--source", required=True, help="landing folder of *.json files")
+    live.add_argument("--compact", action="store_true", help="afterwards merge the small writes of earlier runs")
+
     gold = command(_gold, "rebuild gold from silver tables in the catalog", publishing)
     gold.add_argument("--silver", required=True, metavar="CATALOG.SCHEMA")
 
@@ -127,6 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     timeline = command(_timeline, "show one game from the published timeline", stored, reading)
     timeline.add_argument("--episode", required=True, type=int)
     timeline.add_argument("--phase", help="such as 'Day 1'")
+    timeline.add_argument("--live", action="store_true", help="read the live timeline instead")
 
     query = command(_query, "run a ready-made query", reading)
     query.add_argument("name", choices=all_queries(), metavar="NAME")

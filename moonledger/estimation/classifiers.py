@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moonledger.functions.expressions import identifier, literal
-from moonledger.operators.rows import aggregate, once
+from moonledger.operators.rows import aggregate, once, spread
 from moonledger.schemas import ACTION_KEY, PLAYER_KEY
 from moonledger.sources.storage import cut_lineage
 
@@ -119,7 +119,7 @@ def _classify(
             VectorAssembler(inputCols=[*measures, "token_weights"], outputCol="features"),
         ]
     )
-    encoded = encoder.transform(examples)
+    encoded = encoder.transform(spread(examples))
     learner = LogisticRegression(regParam=penalty / size, standardization=False, maxIter=20, tol=1e-4)
     model = learner.fit(encoded.where("NOT held_out"))
     return encoded.select(*kept, F.unwrap_udt("features").alias("vector")).selectExpr(*kept, _probability(model))

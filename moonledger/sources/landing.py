@@ -17,6 +17,9 @@ from moonledger.sources.storage import Folder, scratch_folder
 
 BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
+# By default a stream ignores a file that is a week older than the newest one; uploads can be later than that.
+ANY_AGE = "36500d"
+
 _EPISODE_FILES = {"pathGlobFilter": "*.json", "recursiveFileLookup": "true"}
 
 
@@ -38,8 +41,7 @@ def stream_files(spark: SparkSession, folder: str, files_per_batch: int) -> Data
     reader = reader.options(
         **_EPISODE_FILES,
         maxFilesPerTrigger=files_per_batch,
-        # By default Spark ignores a file that is a week older than the newest one; uploads can be later than that.
-        maxFileAge="36500d",
+        maxFileAge=ANY_AGE,
         # A file may be withdrawn between an interrupted update and its rerun.
         ignoreMissingFiles="true",
     )

@@ -20,7 +20,7 @@ from moonledger.silver.tables import silver_tables
 from moonledger.sources.lakehouse import Lakehouse
 from moonledger.sources.storage import NumberedWrites
 from moonledger.streaming.runner import drain
-from moonledger.timeline.assembly import TIMELINE, game_timeline
+from moonledger.timeline.assembly import TIMELINE, clustered_by_game, game_timeline
 
 # One row whenever a batch brings a new file content, or a smaller path for a known one.
 _LEDGER = "episode_id bigint, source_sha256 string, source_path string, publishes boolean, withdraws boolean"
@@ -101,7 +101,7 @@ class EpisodeTables:
         last = self._last_merged(*self._tables)
         if last != self._ledger.latest():
             raise ValueError("The last batch was interrupted; finish it with another update first")
-        if last < 0:
+        if len(self._withdrawals.current()) < 2:
             return
         for name, table in self._tables.items():
             table.replace(_stamped(self.read(name), last), last)
@@ -140,4 +140,4 @@ def _timeline_of(bundles: DataFrame) -> dict[str, DataFrame]:
     silver = silver_tables(bundles)
     # A game that fits into one bundle fits into one task, so no sequence needs cutting into chunks.
     timeline = game_timeline(silver.actions, silver.events, silver.players, span=None)
-    return {"game_timeline": timeline.sortWithinPartitions("episode_id", "group_order")}
+    return {"game_timeline": clustered_by_game(timeline)}

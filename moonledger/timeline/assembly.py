@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moonledger.operators.rows import stack
+from moonledger.operators.rows import never_broadcast, stack
 from moonledger.operators.sequences import SPAN, needed_span
 from moonledger.sources.storage import cut_lineage
 from moonledger.timeline.groups import marker_groups, roster, roster_anchors
@@ -84,8 +84,8 @@ def on_player_rows(markers: DataFrame, players: DataFrame) -> DataFrame:
 def chart_rows(actions: DataFrame, events: DataFrame, players: DataFrame, span: int | None = SPAN) -> DataFrame:
     """The timeline without the texts and usage figures of its actions."""
     markers = as_markers(cut_lineage(moves_and_outcomes(actions, events, span)))
-    groups = marker_groups(markers, span)
-    located = markers.join(groups.drop("markers", "day", "phase"), ["episode_id", "group_id"])
+    groups = cut_lineage(marker_groups(markers, span))
+    located = markers.join(never_broadcast(groups.drop("markers", "day", "phase")), ["episode_id", "group_id"])
     is_action = "marker_kind = 'action'"
     visible = on_player_rows(located, players).selectExpr(
         "*",
@@ -101,7 +101,8 @@ def game_timeline(actions: DataFrame, events: DataFrame, players: DataFrame, spa
     All ordering is done on narrow rows. The texts join last, on the marker's own id, in a single evenly spread shuffle.
     """
     details = actions.selectExpr(f"{ACTION_ID} AS marker_id", *ACTION_DETAILS).dropDuplicates(["marker_id"])
-    return chart_rows(actions, events, players, span).join(details, "marker_id", "left").selectExpr(*TIMELINE)
+    rows = chart_rows(actions, events, players, span)
+    return rows.join(never_broadcast(details), "marker_id", "left").selectExpr(*TIMELINE)
 
 
 def clustered_by_game(timeline: DataFrame) -> DataFrame:

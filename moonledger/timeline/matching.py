@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from moonledger.functions.expressions import lookup, one_of
 from moonledger.functions.json_values import payload
 from moonledger.game import EVENT_OF_ACTION
-from moonledger.operators.rows import aggregate
+from moonledger.operators.rows import aggregate, never_broadcast
 from moonledger.schemas import ACTION_KEY
 
 MATCH_KEY = ["episode_id", "step_index", "signature"]
@@ -40,7 +40,7 @@ def matched_actions(actions: DataFrame, events: DataFrame) -> DataFrame:
     preference = "struct(data_type IS DISTINCT FROM 'dict' AS is_copy, entry_index, created_at, detailed_phase)"
     best = aggregate(signed_events(events), MATCH_KEY, event=f"min({preference})")
     moves = signed_actions(actions, "actor_id", "action_type", "day", "phase", "target_id").distinct()
-    return moves.join(best, MATCH_KEY, "left").selectExpr(
+    return moves.join(never_broadcast(best), MATCH_KEY, "left").selectExpr(
         "* EXCEPT (signature, event)",
         "IF(event IS NULL, NULL, step_index) AS batch_index",
         "event.entry_index",

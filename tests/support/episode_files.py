@@ -82,6 +82,14 @@ def edited(pointer, value, episode_id=1):
     return root
 
 
+def pointers(value, above=""):
+    """The slash-separated path of everything inside a document."""
+    children = value.items() if isinstance(value, dict) else enumerate(value) if isinstance(value, list) else ()
+    for key, child in children:
+        yield f"{above}{key}"
+        yield from pointers(child, f"{above}{key}/")
+
+
 def encoded(content, **options):
     return content if isinstance(content, bytes) else json.dumps(content, **options).encode()
 

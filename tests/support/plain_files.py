@@ -95,6 +95,10 @@ def event_columns(data_type, event):
     }
 
 
+def identity(shown):
+    return tuple(printed(shown[key]) for key in _IDENTITY)
+
+
 def cells(grid):
     return [(i, j, cell) for i, row in enumerate(grid) for j, cell in enumerate(row)]
 
@@ -122,9 +126,10 @@ class File:
         yield "seats", fits(doc["steps"], [[{}]]) and set(map(len, doc["steps"])) == {len(roster)}
         yield "seats", all(isinstance(turn.get("observation"), dict | None) for *_, turn in cells(doc["steps"]))
         yield "seats", fits([seen for *_, seen in self.observations], [_IDENTITY])
-        sightings = {(seat, *map(seen.get, _IDENTITY)) for _, seat, seen in self.observations}
+        sightings = {(seat, *identity(seen)) for _, seat, seen in self.observations}
         yield "seats", sorted(sighting[0] for sighting in sightings) == list(range(len(roster)))
-        yield "seats", len(self.seating) == len(roster) and self.seating.keys() == {entry["id"] for entry in roster}
+        seated = sorted({sighting[1] for sighting in sightings})
+        yield "seats", seated == sorted(printed(entry["id"]) for entry in roster)
         yield "result", len(doc["rewards"]) == len(roster)
         for entry in roster:
             name = entry["id"]
@@ -134,13 +139,13 @@ class File:
             yield "result", (entry["agent"]["id"], entry["agent"]["role"]) == (name, seen["role"])
         for _, seat, move in self.moves:
             yield "action", fits(move, {"action_type": None, "kwargs": {"actor_id": None}}) and move["action_type"]
-            yield "action", (seat, move["kwargs"]["actor_id"]) in {sighting[:2] for sighting in sightings}
+            yield "action", (seat, printed(move["kwargs"]["actor_id"])) in {sighting[:2] for sighting in sightings}
         yield "event", len(log) == len(doc["steps"]) and fits(log, [[{"data_type": None, "json_str": None}]])
         for *_, event in self.events:
             yield "event", fits(event, {"event_name": None})
             if event["event_name"] == "game_start":
                 yield "event", fits(event, {"data": _IDENTITY})
-                yield "event", tuple(map(event["data"].get, _IDENTITY)) in {sighting[1:] for sighting in sightings}
+                yield "event", identity(event["data"]) in {sighting[1:] for sighting in sightings}
 
     @property
     def ending(self):

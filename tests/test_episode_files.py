@@ -5,10 +5,10 @@ import pytest
 
 from moonledger.bronze import queries
 from moonledger.bronze.audit_texts import failed_action_texts
-from moonledger.bronze.records import flat_records
+from moonledger.bronze.records import flat_records, normalize_files
 from moonledger.plans.archive_stores import store_audit_texts, store_observations
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.episode_files import DROP, document, edited, encoded, wrapper
+from tests.support.episode_files import DROP, document, edited, encoded, pointers, wrapper
 from tests.support.plain_files import expected_from_files
 from tests.support.tables import export, frame
 
@@ -137,6 +137,18 @@ def test_matches_plain_python(spark, data_root, cases_dir, source, name):
     assert_same_rows(rows_of(getattr(queries, name)(spark, data_dir).drop("detail")), expected)
 
 
+def test_junk_in_any_place_gets_the_plain_verdict_and_never_stops_the_job(spark):
+    junk = [DROP, None, 7, -1e300, "", "x", [], [None], {}, {"a": None}]
+    files = [
+        {"path": f"{pointer}-{number}.json", "content": encoded(edited(pointer, value))}
+        for pointer in pointers(document())
+        for number, value in enumerate(junk)
+    ]
+    normalized = rows_of(normalize_files(frame(spark, "episode_files", files)))
+    found = [{"path": row["source_path"], "verdict": row["verdict"]} for row in normalized]
+    assert_same_rows(found, expected_from_files("file_contract_check", files))
+
+
 def archive(spark, **contents):
     return frame(spark, "episode_files", [{"path": f"{name}.json", "content": data} for name, data in contents.items()])
 

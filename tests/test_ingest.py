@@ -9,6 +9,7 @@ from pyspark.errors import PythonException
 
 from moonledger.catalog import sql_for
 from moonledger.cli import main
+from moonledger.plans.live_update import run_live_update
 from moonledger.plans.queries import lakehouse_refresh
 from moonledger.plans.update import inventory, last_update_state, run_update
 from moonledger.settings import Settings
@@ -151,6 +152,22 @@ def test_a_second_update_changes_nothing_and_a_copy_only_adds_to_bronze(lakehous
     assert last_update_state(lakehouse) == "succeeded"
 
 
+def test_live_tables_follow_bronze_and_start_afresh_with_it(lakehouse, landing):
+    def games():
+        tables = run_live_update(landing, lakehouse, compact=True)
+        (found,) = {frozenset(row.episode_id for row in tables[name].collect()) for name in ("events", "game_timeline")}
+        return found, tables["model_standings"].first().games_played
+
+    land(landing, "1.json", document(1))
+    assert games() == ({1}, 1)
+    land(landing, "2.json", document(2))
+    rival = land(landing, "1 again.json", edited("id", "other"))
+    assert games() == ({2}, 3)
+    rival.unlink()
+    BronzeTable(lakehouse).update(landing, full_refresh=True)
+    assert games() == ({1, 2}, 2)
+
+
 def test_the_command_line(spark, lakehouse, landing, tmp_path, capsys):
     def run(command, *options):
         code = main([command, "--lakehouse", lakehouse.root, "--prefix", lakehouse.prefix, *map(str, options)])
