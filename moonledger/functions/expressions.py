@@ -43,3 +43,12 @@ def aliased(fields: Mapping[str, str]) -> list[str]:
 def let(name: str, value: str, body: str) -> str:
     """Evaluate ``value`` once and use it as ``name`` in ``body``; Spark shares no work inside lambda functions."""
     return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def grouped(items: str, key: str) -> str:
+    """Sort a list of structs and cut it into one list per value of its first field, ``key``."""
+    starts = f"""array_compact(transform(sorted_items,
+        (item, i) -> IF(i > 0 AND item.{key} <=> sorted_items[i - 1].{key}, NULL, i)))"""
+    groups = """transform(starts,
+        (start, i) -> slice(sorted_items, start + 1, coalesce(get(starts, i + 1), size(sorted_items)) - start))"""
+    return let("sorted_items", f"sort_array({items})", let("starts", starts, groups))

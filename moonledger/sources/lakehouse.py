@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from moonledger.functions.expressions import identifier, literal
 from moonledger.operators.expectations import Expectation, ExpectationError, failure_counts
-from moonledger.sources.storage import Folder, NumberedWrites, find_numbered_writes, scratch_folder
+from moonledger.sources.storage import Folder, NumberedWrites, find_numbered_writes
 
 CATALOG = "spark_catalog"
 
@@ -42,7 +42,7 @@ class Lakehouse:
     @classmethod
     def temporary(cls, spark: SparkSession) -> Lakehouse:
         """A new, empty lakehouse in the cluster's shared folder, which lasts until the application ends."""
-        return cls(spark, scratch_folder(spark, "lakehouse"), f"run_{uuid.uuid4().hex[:12]}_")
+        return cls(spark, Folder.scratch(spark, "lakehouse").path, f"run_{uuid.uuid4().hex[:12]}_")
 
     def schema(self, layer: str) -> str:
         """The ``catalog.schema`` that holds a layer."""

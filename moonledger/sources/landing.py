@@ -13,7 +13,7 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
 from moonledger.session import derived_session
-from moonledger.sources.storage import Folder, scratch_folder
+from moonledger.sources.storage import Folder
 
 BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -58,7 +58,7 @@ def streamed_paths(spark: SparkSession, folder: str, progress: str) -> DataFrame
     if not batches:
         return spark.createDataFrame([], "path string")
     entries = spark.read.schema("path string, batchId bigint").json(f"{saved.path}/sources/0")
-    decoded = "regexp_replace(url_decode(replace(path, '+', '%2B')), '^(\\\\w+):///', '$1:/')"
+    decoded = "regexp_replace(url_decode(replace(path, '+', '%2B')), '^([a-z0-9]+):///', '$1:/')"
     finished = entries.where(f"batchId <= {max(batches)}").selectExpr(f"{decoded} AS path")
     return _relative(finished, Folder(spark, folder).path)
 
@@ -69,7 +69,7 @@ def restore_files(archive: DataFrame, folder: str | None = None) -> str:
     Executors write the files. Each appears under its name only once it is complete, so retried tasks do no harm.
     """
     spark = archive.sparkSession
-    target = Folder(spark, folder or scratch_folder(spark, "landing"))
+    target = Folder(spark, folder) if folder else Folder.scratch(spark, "landing")
     target.create()
     written = archive.select("path", "content").mapInArrow(partial(_write_files, target.path), "path string")
     written.write.format("noop").mode("append").save()

@@ -26,14 +26,6 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new folder inside the shared one. It is removed when the application ends."""
-    folder = Folder(spark, f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}")
-    folder.create()
-    folder._files.deleteOnExit(folder._path_class(folder.path))
-    return folder.path
-
-
 def cut_lineage(frame: DataFrame) -> DataFrame:
     """Compute a frame once, into the shared folder, for several readers. It survives the loss of any executor."""
     shared_folder(frame.sparkSession)
@@ -49,6 +41,14 @@ class Folder:
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._files.makeQualified(given).toString().rstrip("/")
 
+    @classmethod
+    def scratch(cls, spark: SparkSession, label: str) -> Folder:
+        """Make a new folder inside the shared one. It is removed when the application ends."""
+        folder = cls(spark, f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}")
+        folder.create()
+        folder._files.deleteOnExit(folder._path_class(folder.path))
+        return folder
+
     def create(self) -> None:
         """Make the folder if it is not there yet."""
         self._files.mkdirs(self._path_class(self.path))

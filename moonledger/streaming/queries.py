@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from moonledger.operators.rows import aggregate
 from moonledger.sources.lakehouse import Lakehouse
 from moonledger.sources.landing import restore_files
+from moonledger.sources.replay import replay
 from moonledger.sources.tables import DataFolder, Silver
 from moonledger.streaming import summaries, telemetry
 from moonledger.streaming.episode_tables import live_silver, live_timeline
 from moonledger.streaming.ingest import BronzeTable
-from moonledger.streaming.runner import replay
 
 
 def bronze_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def bronze_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge bronze into live silver tables batch by batch, and report each game's status and stored rows."""
     silver = live_silver(Lakehouse.temporary(spark))
-    silver.update(replay(DataFolder(spark, data_dir).bundles))
+    silver.update(_bundle_stream(DataFolder(spark, data_dir)))
     report = silver.status()
     for name in Silver._fields:
         counts = aggregate(silver.read(name), ["episode_id"], **{f"{name.removesuffix('s')}_rows": "count(*)"})
@@ -50,7 +50,7 @@ def stream_silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_timeline_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the timeline from bronze batch by batch, and count each game's stored markers by kind."""
     timeline = live_timeline(Lakehouse.temporary(spark))
-    timeline.update(replay(DataFolder(spark, data_dir).bundles))
+    timeline.update(_bundle_stream(DataFolder(spark, data_dir)))
     return aggregate(
         timeline.read("game_timeline"),
         ["episode_id", "marker_kind"],
@@ -63,21 +63,22 @@ def stream_timeline_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_model_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep running standings per model and team as bundles arrive."""
-    bundles = replay(DataFolder(spark, data_dir).bundles.select(*summaries.STANDINGS_INPUT))
+    bundles = _bundle_stream(DataFolder(spark, data_dir), summaries.STANDINGS_INPUT)
     return summaries.update_model_standings(bundles, Lakehouse.temporary(spark))
 
 
 def stream_action_telemetry_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair actions with their events while both arrive as streams."""
     data = DataFolder(spark, data_dir)
-    actions = replay(data.actions.select(*telemetry.ACTION_INPUT))
-    events = replay(data.events.select(*telemetry.EVENT_INPUT))
+    actions = replay(data.actions.select(*telemetry.ACTION_INPUT), data.location("game_actions"))
+    events = replay(data.events.select(*telemetry.EVENT_INPUT), data.location("game_events"))
     return telemetry.update_action_telemetry(actions, events, Lakehouse.temporary(spark))
 
 
 def stream_event_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count play and agent failures per hour as events arrive."""
-    events = replay(DataFolder(spark, data_dir).events.select(*summaries.ACTIVITY_INPUT))
+    data = DataFolder(spark, data_dir)
+    events = replay(data.events.select(*summaries.ACTIVITY_INPUT), data.location("game_events"))
     return summaries.update_event_activity(events, Lakehouse.temporary(spark))
 
 
@@ -85,3 +86,7 @@ def _ingested(spark: SparkSession, data_dir: str) -> BronzeTable:
     bronze = BronzeTable(Lakehouse.temporary(spark))
     bronze.update(restore_files(DataFolder(spark, data_dir).files))
     return bronze
+
+
+def _bundle_stream(data: DataFolder, columns: tuple[str, ...] = ("*",)) -> DataFrame:
+    return replay(data.bundles.select(*columns), data.location("episode_bundles"))

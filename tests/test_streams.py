@@ -9,8 +9,9 @@ from pyspark.errors import PySparkException
 from moonledger import schemas
 from moonledger.silver.selection import kept_bundles
 from moonledger.silver.tables import silver_tables
+from moonledger.sources.replay import replay
 from moonledger.streaming.episode_tables import EpisodeTables, live_silver, live_timeline
-from moonledger.streaming.runner import replay
+from moonledger.streaming.runner import drain
 from moonledger.streaming.summaries import update_event_activity, update_model_standings
 from moonledger.streaming.telemetry import update_action_telemetry
 from moonledger.timeline.assembly import game_timeline
@@ -117,3 +118,14 @@ def test_pairs_are_appended_once_whichever_side_comes_first(lakehouse, deliver):
     assert pairs(moves[:1], logged[1:2]) == []
     assert pairs(moves, logged[:2]) == [(0, 0), (1, 0)]
     assert pairs(moves, logged) == [(0, 0), (1, 0), (1, 1)]
+
+
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_replay_delivers_every_row_once_in_several_batches(spark, tmp_path, files):
+    location, batches = str(tmp_path / "numbers"), []
+    spark.range(60, numPartitions=files).write.parquet(location)
+    stream = replay(spark.read.parquet(location), location)
+    writer = stream.writeStream.foreachBatch(lambda rows, _: batches.append(rows.collect()))
+    drain(spark, writer, str(tmp_path / "progress"))
+    assert len(batches) == 3
+    assert sorted(row.id for batch in batches for row in batch) == list(range(60))
