@@ -55,21 +55,21 @@ def _has(parent: str, keys: str) -> str:
     return "({})".format(" AND ".join(f"{parent}.{key} IS NOT NULL" for key in keys.split()))
 
 
-def _required(part: str, parent: str, keys: str, each: Each | None = None) -> Check:
-    return Check("envelope", f"{part} needs well-formed {', '.join(keys.split())}", _has(parent, keys), each)
+def _required(part: str, parent: str, keys: str, each: Each | None = None) -> list[Check]:
+    return [Check("envelope", f"{part} has no well-formed {key}", _has(parent, key), each) for key in keys.split()]
 
 
 _ENVELOPE = (
-    _required("the root", "doc", "id schema_version configuration rewards steps info"),
+    *_required("the root", "doc", "id schema_version configuration rewards steps info"),
     Check("envelope", "schema_version is not 1", f"{as_number('doc.schema_version')} = 1"),
     Check("envelope", "configuration is no object", is_object("doc.configuration")),
-    _required("info", "doc.info", "EpisodeId GAME_END MODERATOR_OBSERVATION"),
+    *_required("info", "doc.info", "EpisodeId GAME_END MODERATOR_OBSERVATION"),
     Check("envelope", "EpisodeId is no integer", f"{as_integer('doc.info.EpisodeId')} IS NOT NULL"),
-    _required("GAME_END", "ending", "all_players all_players_and_role scores winner_ids"),
-    _required("GAME_END", "ending", "winner_team last_day last_phase"),
+    *_required("GAME_END", "ending", "all_players all_players_and_role scores winner_ids"),
+    *_required("GAME_END", "ending", "winner_team last_day last_phase"),
     Check("envelope", "steps or the roster is empty", "size(doc.steps) > 0 AND size(roster) > 0"),
-    _required("a player", "player.entry", "id alive eliminated_during_day eliminated_during_phase agent", _PLAYER),
-    _required("an agent", "player.entry.agent", "id role display_name", _PLAYER),
+    *_required("a player", "player.entry", "id alive eliminated_during_day eliminated_during_phase agent", _PLAYER),
+    *_required("an agent", "player.entry.agent", "id role display_name", _PLAYER),
 )
 
 _SEATS = (

@@ -23,6 +23,9 @@ HELD_OUT = "episode_id % 5 = 0"
 _TOKEN_BUCKETS = 4096
 _WORD_BUCKETS = 65_536
 
+# Narrow rows get packed into few partitions, but encoding them is slow.
+_ROWS_FOR_ONE_TASK = 20_000
+
 _WORD = r"\p{L}+"
 
 
@@ -119,7 +122,7 @@ def _classify(
             VectorAssembler(inputCols=[*measures, "token_weights"], outputCol="features"),
         ]
     )
-    encoded = encoder.transform(spread(examples))
+    encoded = encoder.transform(spread(examples) if size > _ROWS_FOR_ONE_TASK else examples)
     learner = LogisticRegression(regParam=penalty / size, standardization=False, maxIter=20, tol=1e-4)
     model = learner.fit(encoded.where("NOT held_out"))
     return encoded.select(*kept, F.unwrap_udt("features").alias("vector")).selectExpr(*kept, _probability(model))
@@ -129,7 +132,7 @@ def _probability(model: LogisticRegressionModel) -> str:
     """Score a sparse or dense ``vector`` in SQL.
 
     The model's own ``transform`` sends its training summary, and with it the session, to the executors. That fails in
-    Spark 4.1 once the session has observed any metric, as the quality gates do.
+    Spark 4.1 once the session has been used with an ``Observation``.
     """
     weights = f"from_json({literal(json.dumps(model.coefficients.toArray().tolist()))}, 'array<double>')"
     terms = f"transform(vector.values, (value, i) -> value * {weights}[coalesce(get(vector.indices, i), i)])"

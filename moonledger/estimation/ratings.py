@@ -12,7 +12,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from moonledger.operators.rows import aggregate, stack
 from moonledger.sources.storage import cut_lineage
@@ -73,10 +72,7 @@ def _converge(start: DataFrame, sharded: DataFrame) -> DataFrame:
         unfinished = fits.where("NOT converged")
         if unfinished.isEmpty():
             return stack(finished)
-        # Fresh column ids keep the two sides of the cogroup apart.
-        current = unfinished.select(
-            F.col("cohort_id").alias("cohort_id"), F.expr("explode(sequence(0, shards - 1)) AS shard"), "parameters"
-        )
+        current = unfinished.selectExpr("cohort_id", "explode(sequence(0, shards - 1)) AS shard", "parameters")
         both = sharded.join(current, _SHARD, "left_semi").groupBy(*_SHARD).cogroup(current.groupBy(*_SHARD))
         derivatives = both.applyInArrow(_shard_derivatives, _DERIVATIVES)
         fits = cut_lineage(derivatives.groupBy("cohort_id").applyInArrow(_combined_step, _FIT))
@@ -91,27 +87,27 @@ def _fit_shard(games: pa.Table) -> pa.Table:
         gradient, curvature = _derivatives(design, won, parameters)
         parameters, converged = _newton_step(parameters, shards * gradient, shards * curvature)
         if converged:
-            return _fit_row(games, shards, parameters, shards == 1)
+            return _cohort_row(games, shards=shards, parameters=parameters, converged=shards == 1)
     raise RuntimeError(f"Ratings did not converge in {_MAX_STEPS} steps")
 
 
 def _mean_fit(fits: pa.Table) -> pa.Table:
     shards = fits["shards"][0].as_py()
-    return _fit_row(fits, shards, _matrix(fits["parameters"]).mean(axis=0), shards == 1)
+    return _cohort_row(fits, shards=shards, parameters=_matrix(fits["parameters"]).mean(axis=0), converged=shards == 1)
 
 
 def _shard_derivatives(games: pa.Table, current: pa.Table) -> pa.Table:
     parameters = _matrix(current["parameters"])[0]
     gradient, curvature = _derivatives(_design(games, len(parameters)), games["won"].to_numpy(), parameters)
-    values = {"parameters": [parameters], "gradient": [gradient], "curvature": [curvature.ravel()]}
-    return pa.table({"cohort_id": current["cohort_id"], **values})
+    return _cohort_row(current, parameters=parameters, gradient=gradient, curvature=curvature.ravel())
 
 
 def _combined_step(shards: pa.Table) -> pa.Table:
     parameters = _matrix(shards["parameters"])[0]
     gradient = _matrix(shards["gradient"]).sum(axis=0)
     curvature = _matrix(shards["curvature"]).sum(axis=0).reshape(len(parameters), -1)
-    return _fit_row(shards, shards.num_rows, *_newton_step(parameters, gradient, curvature))
+    parameters, converged = _newton_step(parameters, gradient, curvature)
+    return _cohort_row(shards, shards=shards.num_rows, parameters=parameters, converged=converged)
 
 
 def _design(games: pa.Table, width: int) -> np.ndarray:
@@ -147,6 +143,5 @@ def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
 
 
-def _fit_row(group: pa.Table, shards: int, parameters: np.ndarray, converged: bool) -> pa.Table:
-    values = {"shards": [shards], "parameters": [parameters], "converged": [converged]}
-    return pa.table({"cohort_id": group["cohort_id"][:1], **values})
+def _cohort_row(group: pa.Table, **values: object) -> pa.Table:
+    return pa.Table.from_pylist([{"cohort_id": group["cohort_id"][0].as_py(), **values}])

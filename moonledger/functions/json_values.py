@@ -17,6 +17,10 @@ _SEAL = f"seal_{secrets.token_hex(8)}"
 _LONG_NUMBER = r"\.(?:\d+E|0(?!\d)|0000|\d{16})"
 _STRING_NUMBER_OR_REST = r'"(?:[^"\\]++|\\.)*+"|[-\d][-\d.E]*+|[^-"\d]++'
 
+# Control characters are escaped with lower-case digits, where Spark prints upper-case ones.
+_CONTROL = literal(r"\u00")
+_ESCAPE_OR_REST = r"\\u....|\\.|[^\\]++"
+
 
 def parse_strictly(text: str) -> str:
     """Parse text that is exactly one JSON value, without NaN, Infinity or repeated keys; anything else gives null.
@@ -99,14 +103,19 @@ def without_keys(fields: str, keys: Iterable[str]) -> str:
 
 
 def canonical(value: str) -> str:
-    """Print a VARIANT, or a map of its fields, with sorted keys, no spaces, plain Unicode and shortest numbers."""
-    tokens = f"regexp_extract_all(printed, {literal(_STRING_NUMBER_OR_REST)}, 0)"
-    respelled = f"transform({tokens}, token -> IF(token RLIKE '^-?[0-9]+[.]', {_shortest('double(token)')}, token))"
-    return let(
-        "printed",
-        f"to_json({value})",
-        f"IF(printed RLIKE {literal(_LONG_NUMBER)}, array_join({respelled}, ''), printed)",
-    )
+    """Print a VARIANT, or a map of its fields, with sorted keys, no spaces, plain Unicode and shortest numbers.
+
+    Spark's own text is nearly always that already. Only where it may not be is it taken apart and spelled again.
+    """
+    pieces = f"regexp_extract_all(token, {literal(_ESCAPE_OR_REST)}, 0)"
+    respelled = f"""CASE
+        WHEN token RLIKE '^-?[0-9]+[.]' THEN {_shortest("double(token)")}
+        WHEN contains(token, {_CONTROL}) THEN
+            array_join(transform({pieces}, piece -> IF(startswith(piece, {_CONTROL}), lower(piece), piece)), '')
+        ELSE token END"""
+    tokens = f"transform(regexp_extract_all(printed, {literal(_STRING_NUMBER_OR_REST)}, 0), token -> {respelled})"
+    doubtful = f"printed RLIKE {literal(_LONG_NUMBER)} OR contains(printed, {_CONTROL})"
+    return let("printed", f"to_json({value})", f"IF({doubtful}, array_join({tokens}, ''), printed)")
 
 
 def payload(fields: str) -> str:

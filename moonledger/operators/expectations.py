@@ -46,15 +46,15 @@ def as_listed_in(column: str, expectations: Sequence[Expectation]) -> list[Expec
     return [Expectation(rule.name, f"NOT array_contains({column}, {literal(rule.name)})") for rule in expectations]
 
 
-def failure_counts(expectations: Sequence[Expectation]) -> list[Column]:
-    """One aggregate per rule, under the rule's name, that counts the rows breaking it."""
-    return [F.expr(f"count_if({rule.broken}) AS {rule.name}") for rule in expectations]
+def count_failures(frame: DataFrame, expectations: Sequence[Expectation]) -> dict[str, int]:
+    """The number of offending rows for each rule that any row breaks."""
+    counts = frame.agg(*_failure_counts(expectations)).first().asDict()
+    return {rule: rows for rule, rows in counts.items() if rows}
 
 
 def enforce(frame: DataFrame, expectations: Sequence[Expectation]) -> None:
     """Raise :class:`ExpectationError` if any row breaks a rule."""
-    counts = frame.agg(*failure_counts(expectations)).first().asDict()
-    if failures := {rule: rows for rule, rows in counts.items() if rows}:
+    if failures := count_failures(frame, expectations):
         raise ExpectationError(failures)
 
 
@@ -70,5 +70,9 @@ def summarise(frame: DataFrame, expectations: Sequence[Expectation], group: str)
             "failed_groups": f"count_if({rule.name} > 0)",
         }
         totals.append(record(figures))
-    groups = frame.groupBy(group).agg(*per_group, *failure_counts(expectations))
+    groups = frame.groupBy(group).agg(*per_group, *_failure_counts(expectations))
     return groups.selectExpr(f"array({', '.join(totals)}) AS rules").selectExpr("inline(rules)")
+
+
+def _failure_counts(expectations: Sequence[Expectation]) -> list[Column]:
+    return [F.expr(f"count_if({rule.broken}) AS {rule.name}") for rule in expectations]

@@ -7,11 +7,11 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from moonledger.functions.expressions import identifier, literal
-from moonledger.operators.expectations import Expectation, ExpectationError, failure_counts
+from moonledger.operators.expectations import Expectation, ExpectationError, count_failures
 from moonledger.sources.storage import Folder, NumberedWrites, find_numbered_writes
 
 CATALOG = "spark_catalog"
@@ -105,16 +105,14 @@ class Lakehouse:
         return self.spark.sql(f"SHOW TBLPROPERTIES {self.table_name(layer, name)} ('quality')").first()["value"]
 
     def quarantine(self, name: str, rows: DataFrame, expectations: Sequence[Expectation], strict: bool) -> Quarantined:
-        """Keep questionable rows as ``quarantine.<name>``, counting the broken expectations while they are written.
+        """Keep questionable rows as ``quarantine.<name>`` and count those that break each expectation.
 
         Raises:
             ExpectationError: In strict mode, if a row breaks an expectation. The rows are stored even then.
         """
-        counts = Observation()
         rules = ", ".join(rule.name for rule in expectations)
-        observed = rows.observe(counts, *failure_counts(expectations))
-        stored = self.replace("quarantine", name, observed, f"Rows singled out while checking {rules}.")
-        failures = {rule: failed for rule, failed in counts.get.items() if failed}
+        stored = self.replace("quarantine", name, rows, f"Rows singled out while checking {rules}.")
+        failures = count_failures(stored, expectations)
         if failures and strict:
             raise ExpectationError(failures)
         if failures:

@@ -29,7 +29,8 @@ def shared_folder(spark: SparkSession) -> str:
 def cut_lineage(frame: DataFrame) -> DataFrame:
     """Compute a frame once, into the shared folder, for several readers. It survives the loss of any executor."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    # Renaming gives the columns new identities, so that the result can be joined with what it was made from.
+    return frame.toDF(*frame.columns).checkpoint()
 
 
 class Folder:

@@ -16,7 +16,7 @@ VALID = encoded(document())
 END, LOG = "info/GAME_END", "info/MODERATOR_OBSERVATION"
 SEEN, CHAT = "steps/1/0/observation/raw_observation", "steps/2/1/action"
 
-# The content of a file, its verdict and, optionally, the coordinate that the detail must name.
+# The content of a file, its verdict and, optionally, what the detail must name.
 CASES = {
     "plain": (VALID, "accepted"),
     "copy": (VALID, "accepted"),
@@ -56,7 +56,7 @@ CASES = {
     "null configuration": (edited("configuration", None), "envelope"),
     "fractional episode id": (edited("info/EpisodeId", 1.0), "envelope"),
     "boolean episode id": (edited("info/EpisodeId", True), "envelope"),
-    "unfinished": (edited(END, DROP), "envelope"),
+    "unfinished": (edited(END, DROP), "envelope", "info has no well-formed GAME_END"),
     "no last day": (edited(f"{END}/last_day", DROP), "envelope"),
     "scores as list": (edited(f"{END}/scores", []), "envelope"),
     "no steps": (edited("steps", []), "envelope"),

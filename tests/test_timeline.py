@@ -5,6 +5,7 @@ import pytest
 
 from moonledger.audits.timeline import timeline_acceptance
 from moonledger.plans.gold_refresh import publish_timeline
+from moonledger.session import overridden_conf
 from moonledger.sources.tables import DataFolder
 from moonledger.timeline.assembly import TIMELINE, episode_timeline, game_timeline, timeline_view
 from tests.support.tables import action, event, frame, player
@@ -44,9 +45,11 @@ def tables(spark):
     )
 
 
-@pytest.fixture(scope="module", params=[None, 2], ids=["whole", "chunked"])
-def timeline(tables, request):
-    return game_timeline(*tables, span=request.param).checkpoint()
+@pytest.fixture(scope="module", params=[(None, True), (2, True), (2, False)], ids=["whole", "chunked", "not adaptive"])
+def timeline(spark, tables, request):
+    span, adaptive = request.param
+    with overridden_conf(spark, {"spark.sql.adaptive.enabled": adaptive}):
+        return game_timeline(*tables, span).checkpoint()
 
 
 def values(timeline, condition, *columns):
