@@ -52,20 +52,17 @@ def election_reconciliation(actions: DataFrame, events: DataFrame, span: int | N
     ``agrees`` is true if the elected player has the most votes, alone or jointly, or if nobody was elected and no one
     led alone. It is null if the announcement names no target or follows no recorded order.
     """
-    session = [*SCOPE, "session_key"]
-    tallies = vote_session_tallies(actions, events, span).where("standing IN ('leader', 'tied')")
-    ballots = aggregate(tallies, session, leading_votes="max(votes)", leaders="count(*)")
-    announced = in_sessions(placed_outcomes(events).where("marker_kind = 'vote_result'"), events, span)
-
     # As one struct, a session equals itself also where its day or phase is null.
-    ballot = f"struct({', '.join(session)}) AS ballot"
-    leaders = tallies.selectExpr(ballot, "target_id", "true AS led")
-    compared = (
-        announced.selectExpr("*", ballot)
-        .join(ballots.selectExpr(ballot, "leading_votes", "leaders"), "ballot", "left")
-        .join(leaders, ["ballot", "target_id"], "left")
-        .fillna({"leading_votes": 0, "leaders": 0, "led": False})
+    ballot = f"struct({', '.join(SCOPE)}, session_key) AS ballot"
+    ballots = aggregate(
+        vote_session_tallies(actions, events, span).where("standing IN ('leader', 'tied')").selectExpr("*", ballot),
+        ["ballot"],
+        leader_ids="collect_list(target_id)",
+        leaders="count(*)",
+        leading_votes="max(votes)",
     )
+    announced = in_sessions(placed_outcomes(events).where("marker_kind = 'vote_result'"), events, span)
+    compared = announced.selectExpr("*", ballot).join(ballots, "ballot", "left").fillna(0, ["leaders", "leading_votes"])
     return compared.selectExpr(
         *EVENT_KEY,
         "day",
@@ -75,7 +72,8 @@ def election_reconciliation(actions: DataFrame, events: DataFrame, span: int | N
         "leaders",
         "leading_votes",
         f"""CASE WHEN target_id IS NULL OR session_key = '{UNRECORDED}' THEN NULL
-                 WHEN target_id = '-1' THEN leaders <> 1 ELSE led END AS agrees""",
+                 WHEN target_id = '-1' THEN leaders <> 1
+                 ELSE array_contains(leader_ids, target_id) IS TRUE END AS agrees""",
     )
 
 

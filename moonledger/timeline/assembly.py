@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from moonledger.operators.rows import never_broadcast, stack
 from moonledger.operators.sequences import SPAN, needed_span
+from moonledger.schemas import ACTION_KEY
 from moonledger.sources.storage import cut_lineage
 from moonledger.timeline.groups import marker_groups, roster, roster_anchors
-from moonledger.timeline.markers import ACTION_ID, GAME_ROW, as_markers, moves_and_outcomes
+from moonledger.timeline.markers import GAME_ROW, as_markers, moves_and_outcomes
 from moonledger.timeline.outcomes import NO_TARGET
 
 ACTION_DETAILS = {
@@ -83,26 +84,18 @@ def on_player_rows(markers: DataFrame, players: DataFrame) -> DataFrame:
 
 def chart_rows(actions: DataFrame, events: DataFrame, players: DataFrame, span: int | None = SPAN) -> DataFrame:
     """The timeline without the texts and usage figures of its actions."""
-    markers = as_markers(cut_lineage(moves_and_outcomes(actions, events, span)))
-    groups = cut_lineage(marker_groups(markers, span))
-    located = markers.join(never_broadcast(groups.drop("markers", "day", "phase")), ["episode_id", "group_id"])
-    is_action = "marker_kind = 'action'"
-    visible = on_player_rows(located, players).selectExpr(
-        "*",
-        f"IF({is_action}, marker_id, NULL) AS action_id",
-        f"IF(target_id = '-1', IF({is_action}, 'Abstain', '{NO_TARGET}'), target_id) AS target_label",
-    )
-    return stack([visible, roster_anchors(groups, players)])
+    return stack(_markers_and_anchors(actions, events, players, span)).drop("seat_index")
 
 
 def game_timeline(actions: DataFrame, events: DataFrame, players: DataFrame, span: int | None = SPAN) -> DataFrame:
     """Every game's action, outcome and roster markers, with players and full texts.
 
-    All ordering is done on narrow rows. The texts join last, on the marker's own id, in a single evenly spread shuffle.
+    All ordering is done on narrow rows. The texts join last, in the same evenly spread shuffle that drops their copies.
     """
-    details = actions.selectExpr(f"{ACTION_ID} AS marker_id", *ACTION_DETAILS).dropDuplicates(["marker_id"])
-    rows = chart_rows(actions, events, players, span)
-    return rows.join(never_broadcast(details), "marker_id", "left").selectExpr(*TIMELINE)
+    markers, anchors = _markers_and_anchors(actions, events, players, span)
+    key = list(ACTION_KEY)
+    details = actions.select(*key, *ACTION_DETAILS).dropDuplicates(key)
+    return stack([markers.join(never_broadcast(details), key, "left"), anchors]).selectExpr(*TIMELINE)
 
 
 def clustered_by_game(timeline: DataFrame) -> DataFrame:
@@ -126,5 +119,20 @@ def episode_timeline(actions: DataFrame, events: DataFrame, players: DataFrame,
     return game_timeline(actions, events, players, log_span(actions, events))
 
 
+def _markers_and_anchors(
+    actions: DataFrame, events: DataFrame, players: DataFrame, span: int | None
+) -> tuple[DataFrame, DataFrame]:
+    markers = as_markers(cut_lineage(moves_and_outcomes(actions, events, span)))
+    groups = cut_lineage(marker_groups(markers, span))
+    located = markers.join(never_broadcast(groups.drop("markers", "day", "phase")), ["episode_id", "group_id"])
+    is_action = "marker_kind = 'action'"
+    visible = on_player_rows(located, players).selectExpr(
+        "*",
+        f"IF({is_action}, marker_id, NULL) AS action_id",
+        f"IF(target_id = '-1', IF({is_action}, 'Abstain', '{NO_TARGET}'), target_id) AS target_label",
+    )
+    return visible, roster_anchors(groups, players)
+
+
 def _of_game(table: DataFrame, episode_id: int) -> DataFrame:
     return table.where(F.col("episode_id") == episode_id)

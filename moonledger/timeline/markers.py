@@ -10,8 +10,6 @@ from moonledger.operators.rows import stack
 from moonledger.operators.sequences import SPAN
 from moonledger.timeline.sessions import UNRECORDED, in_rounds, in_sessions, placed_actions, placed_outcomes
 
-ACTION_ID = "concat_ws(':', 'action', episode_id, step_index, seat_index)"
-
 # The chart row for outcomes that affect no player.
 GAME_ROW = "__game__"
 OUTCOME_ROW = f"IF({NAMES_TARGET}, target_id, '{GAME_ROW}')"
@@ -33,7 +31,7 @@ def _unchanged(*columns: str) -> dict[str, str]:
 
 _ACTION_MARKER = {
     "episode_id": "episode_id",
-    "marker_id": ACTION_ID,
+    "marker_id": "concat_ws(':', 'action', episode_id, step_index, seat_index)",
     "marker_kind": "'action'",
     "group_id": """concat_ws(':', 'group', episode_id, nvl(string(day), '?'), nvl(phase, '?'), action_category,
                              session_key, nvl(string(action_round), 'step-' || step_index))""",
@@ -85,9 +83,9 @@ def moves_and_outcomes(actions: DataFrame, events: DataFrame, span: int | None =
 
 
 def as_markers(placed: DataFrame) -> DataFrame:
-    """Turn :func:`moves_and_outcomes` into action and outcome markers."""
+    """Turn :func:`moves_and_outcomes` into action and outcome markers. So far only outcomes have a kind."""
     either = {
         name: f"IF(marker_kind IS NULL, {_ACTION_MARKER.get(name, 'NULL')}, {_OUTCOME_MARKER.get(name, 'NULL')})"
         for name in _ACTION_MARKER | _OUTCOME_MARKER
     }
-    return placed.selectExpr(*aliased(either))
+    return placed.selectExpr(*aliased(either), "seat_index")
