@@ -1,17 +1,15 @@
-"""The day votes of a game as a graph on its players.
-
-However long a game runs, its votes are summed into edges first, and its graph is no larger than its roster allows.
-"""
+"""The day votes of a game as a graph on its players. However many there are, they are summed into edges first."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from moonledger.game import IS_DAY_VOTE, NAMES_TARGET
-from moonledger.operators.graphs import connected_components, gather_graphs, pagerank, total_weight
-from moonledger.operators.rows import aggregate, once
+from moonledger.operators.graphs import connected_components, pagerank
+from moonledger.operators.rows import aggregate, once, with_group_totals
 from moonledger.schemas import ACTION_KEY
 from moonledger.silver.roster import with_player
+from moonledger.sources.storage import cut_lineage
 
 
 def player_suspicion_rank(
@@ -21,33 +19,31 @@ def player_suspicion_rank(
     against_others = actions.where(f"{IS_DAY_VOTE} AND actor_id <> target_id")
     votes = once(against_others, ACTION_KEY, "actor_id AS source", "target_id AS target")
     edges = aggregate(votes, ["episode_id", "source", "target"], weight="count(*)")
-    graphs = gather_graphs(players.selectExpr("episode_id", "player_id AS id"), edges, "episode_id")
-    ranked = pagerank(graphs, iterations, damping)
-    return ranked.selectExpr("episode_id", "inline(arrays_zip(nodes, incoming, scores))").selectExpr(
-        "episode_id", "nodes.id AS player_id", f"{total_weight('incoming')} AS votes_received", "scores AS suspicion"
-    )
+    ranked = pagerank(players.selectExpr("episode_id", "player_id AS id"), edges, "episode_id", iterations, damping)
+    return ranked.selectExpr("episode_id", "id AS player_id", "incoming_weight AS votes_received", "score AS suspicion")
 
 
-def voting_blocs(actions: DataFrame, players: DataFrame, min_days: int = 2) -> DataFrame:
-    """Group each game's players into blocs. Two are linked if they named the same target on ``min_days`` days."""
+def voting_links(actions: DataFrame, players: DataFrame, min_days: int = 2) -> DataFrame:
+    """Edges, both ways, between players who named the same target on ``min_days`` days; the weight is their days.
+
+    Votes are never paired with each other. They are reduced to one set of allies per player and day.
+    """
     named = actions.where(f"{IS_DAY_VOTE} AND {NAMES_TARGET} AND day IS NOT NULL")
-    by_players = with_player(named.drop("seat_index"), players, "actor_id", "seat_index", how="inner")
-    camps = aggregate(by_players, ["episode_id", "day", "target_id"], voters="collect_set(actor_id)")
+    by_players = with_player(named, players, "actor_id", "team", how="inner")
+    camps = aggregate(by_players, ["episode_id", "day", "target_id"], voters="sort_array(collect_set(actor_id))")
     daily_allies = aggregate(
         camps.where("size(voters) > 1").selectExpr("*", "explode(voters) AS source"),
         ["episode_id", "day", "source"],
-        allies="array_remove(array_distinct(flatten(collect_set(sort_array(voters)))), source)",
+        allies="array_remove(array_distinct(flatten(collect_set(voters))), source)",
     )
     agreements = daily_allies.selectExpr("episode_id", "source", "explode(allies) AS target")
-    links = aggregate(agreements, agreements.columns, weight="count(*)").where(f"weight >= {min_days:d}")
-
-    graphs = gather_graphs(players.selectExpr("episode_id", "player_id AS id", "team"), links, "episode_id")
-    placed = connected_components(graphs).selectExpr("*", "posexplode(components) AS (place, component)")
-    blocs = placed.selectExpr("*", "filter(nodes, (node, i) -> components[i] = component) AS members")
-    return blocs.selectExpr(
-        "episode_id",
-        "nodes[place].id AS player_id",
-        "members[0].id AS bloc_id",
-        "bigint(size(members)) AS bloc_size",
-        "bigint(size(filter(members, member -> member.team = 'Werewolves'))) AS bloc_wolves",
-    )
+    return aggregate(agreements, agreements.columns, weight="count(*)").where(f"weight >= {min_days:d}")
+
+
+def voting_blocs(actions: DataFrame, players: DataFrame, min_days: int = 2) -> DataFrame:
+    """Group each game's players into the blocs that :func:`voting_links` connect, each named after its first member."""
+    nodes = players.selectExpr("episode_id", "player_id AS id", "team")
+    connected = connected_components(nodes, voting_links(actions, players, min_days), "episode_id")
+    members = cut_lineage(connected.selectExpr("*", "struct(episode_id, component) AS bloc"))
+    sized = with_group_totals(members, "bloc", "id", bloc_size="count(*)", bloc_wolves="count_if(team = 'Werewolves')")
+    return sized.selectExpr("episode_id", "id AS player_id", "component AS bloc_id", "bloc_size", "bloc_wolves")

@@ -5,6 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moonledger.gold.models import entrants
 from moonledger.operators.rows import aggregate
 from moonledger.settings import MIN_GAMES
 
@@ -15,11 +16,8 @@ def win_rate_bootstrap(games: DataFrame, resamples: int = 4000, min_games: int =
     A game's share of won seats takes only a few values. Resampling games with replacement is therefore the same as
     drawing multinomial counts over the histogram of shares, whose cost does not grow with the number of games.
     """
-    held = "filter(seats, seat -> seat.model_name = model_name)"
-    entrants = games.selectExpr("cohort_id", "seats", "explode(array_distinct(seats.model_name)) AS model_name")
-    shares = entrants.selectExpr(
-        "cohort_id", "model_name", f"size(array_remove({held}.is_winner, false)) / size({held}) AS share"
-    )
+    share = "size(array_remove(held.is_winner, false)) / size(held) AS share"
+    shares = entrants(games).selectExpr("cohort_id", "held[0].model_name AS model_name", share)
     models = aggregate(
         aggregate(shares, shares.columns, games="count(*)"),
         ["cohort_id", "model_name"],

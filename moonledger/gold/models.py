@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from moonledger.functions.expressions import grouped
 from moonledger.gold.cohorts import COHORT
 from moonledger.operators.rows import aggregate
 from moonledger.settings import MIN_GAMES
 
+_GAME = (*COHORT, "episode_id", "final_day")
+
 # Additive figures of a set of seats. Coarser summaries are sums of finer ones.
 _TALLIES = {
     "player_appearances": "count(*)",
@@ -19,23 +22,24 @@ _TALLIES = {
 }
 
 
+def entrants(games: DataFrame) -> DataFrame:
+    """One row per game and model, with the seats it ``held``."""
+    return games.selectExpr(*_GAME, f"explode({grouped('seats', 'model_name')}) AS held")
+
+
 def appearances(games: DataFrame) -> DataFrame:
     """One row per seat of each game, with the facts that let sums count games instead of seats.
 
     ``opens_model`` and ``opens_role`` mark a model's first seat in the game and in a (role, team) of the game, so that
     counting them counts distinct games. ``model_seats`` is the number of seats its model holds in that game.
     """
-    seated = games.selectExpr(*COHORT, "episode_id", "final_day", "seats", "posexplode_outer(seats) AS (place, seat)")
-    same_model = "get(seats, place - 1).model_name <=> seat.model_name"
-    same_role = "get(seats, place - 1).role <=> seat.role AND get(seats, place - 1).team <=> seat.team"
+    seated = entrants(games).selectExpr("*", "posexplode(held) AS (place, seat)")
     return seated.selectExpr(
-        *COHORT,
-        "episode_id",
-        "final_day",
+        *_GAME,
         "seat.*",
-        f"NOT ({same_model}) AS opens_model",
-        f"NOT ({same_model} AND {same_role}) AS opens_role",
-        "size(seats) - size(array_remove(seats.model_name, seat.model_name)) AS model_seats",
+        "place = 0 AS opens_model",
+        "IF(place = 0, true, held[place - 1].role <> seat.role OR held[place - 1].team <> seat.team) AS opens_role",
+        "size(held) AS model_seats",
     )
 
 

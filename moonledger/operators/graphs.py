@@ -1,26 +1,56 @@
-"""Algorithms over very many small graphs.
+"""Algorithms over very many graphs, nearly all of them small.
 
-Each graph is one row, so iterating costs no shuffle and the graphs spread over the cluster like any other rows. Use
-them where the nodes of one graph are few by nature; the events behind its edges may be any number.
+A small graph becomes one row, so iterating over it costs no shuffle. Graphs are measured first, and any with more than
+``max_nodes`` nodes gets the same result from one round of joins per iteration instead.
+
+``nodes`` have a key that identifies the graph, an ``id`` and any attributes; copies count once. ``edges`` have that
+key, ``source``, ``target`` and ``weight``, in one row per edge; those that touch an unknown id are ignored.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moonledger.functions.expressions import let
-from moonledger.operators.rows import aggregate, with_costly_columns
+from moonledger.operators.rows import aggregate, stack, with_costly_columns, with_group_totals
+from moonledger.sources.storage import cut_lineage, saved_state
 
+MAX_NODES = 128
 
-def gather_graphs(nodes: DataFrame, edges: DataFrame, key: str) -> DataFrame:
-    """One row per graph: its ``nodes`` sorted by id and, beside each, its ``incoming`` (source position, weight).
 
-    Args:
-        nodes: The key, an ``id`` and any attributes; copies count once.
-        edges: The key, ``source``, ``target`` and ``weight``, one row per edge. Edges to unknown ids are dropped.
-        key: The column that identifies a graph.
-    """
+def pagerank(
+    nodes: DataFrame, edges: DataFrame, key: str, iterations: int, damping: float, max_nodes: int = MAX_NODES
+) -> DataFrame:
+    """Give each node its ``incoming_weight`` and weighted PageRank ``score``. Dead ends share with all nodes."""
+    methods = (partial(method, iterations, damping) for method in (_pagerank_in_rows, _pagerank_by_joins))
+    return _by_size(nodes, edges, key, max_nodes, *methods)
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, key: str, max_nodes: int = MAX_NODES) -> DataFrame:
+    """Give each node the smallest id it is connected to as its ``component``. Edges must be listed both ways."""
+    return _by_size(nodes, edges, key, max_nodes, _components_in_rows, _components_by_joins)
+
+
+def _by_size(
+    nodes: DataFrame, edges: DataFrame, key: str, max_nodes: int, in_rows: Callable, by_joins: Callable
+) -> DataFrame:
+    large = aggregate(nodes, [key], size="count(DISTINCT id)").where(f"size > {max_nodes:d}")
+    if large.isEmpty():
+        return in_rows(_as_rows(nodes, edges, key), key)
+    large = cut_lineage(large)
+    small_graphs = _as_rows(nodes.join(large, key, "left_anti"), edges.join(large, key, "left_anti"), key)
+    nodes = cut_lineage(nodes.distinct().join(large, key, "left_semi"))
+    for end in ("source", "target"):
+        edges = edges.join(nodes.selectExpr(key, f"id AS {end}"), [key, end], "left_semi")
+    return in_rows(small_graphs, key).unionByName(by_joins(nodes, cut_lineage(edges), key))
+
+
+def _as_rows(nodes: DataFrame, edges: DataFrame, key: str) -> DataFrame:
+    """One row per graph: ``nodes`` by id, ``edges`` with the source as a position, and each node's ``incoming``."""
     attributes = ", ".join(["id", *(column for column in nodes.columns if column not in (key, "id"))])
     graphs = aggregate(nodes, [key], nodes=f"sort_array(collect_set(struct({attributes})))")
     is_inside = F.expr(f"{key} = edge_key AND array_contains(nodes.id, source) AND array_contains(nodes.id, target)")
@@ -31,17 +61,13 @@ def gather_graphs(nodes: DataFrame, edges: DataFrame, key: str) -> DataFrame:
     return with_costly_columns(gathered, {"incoming": incoming})
 
 
-def total_weight(edges: str) -> str:
-    """The expression for the summed weight of a list of edges."""
-    return f"aggregate({edges}, 0L, (total, edge) -> total + edge.weight)"
+def _pagerank_in_rows(iterations: int, damping: float, graphs: DataFrame, key: str) -> DataFrame:
+    def total_weight(edges: str) -> str:
+        return f"aggregate({edges}, 0L, (total, edge) -> total + edge.weight)"
 
-
-def pagerank(graphs: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """Add each node's weighted PageRank as ``scores``. A node without outgoing edges shares with all nodes."""
     sent = f"transform(nodes, (node, i) -> {total_weight('filter(edges, edge -> edge.source = i)')})"
     unspent = "aggregate(zip_with(ranks, sent, (rank, weight) -> IF(weight = 0, rank, 0D)), 0D, (a, b) -> a + b)"
-    received = """aggregate(inbox, shared,
-        (total, edge) -> total + ranks[edge.source] * edge.weight / sent[edge.source])"""
+    received = "aggregate(inbox, shared, (total, edge) -> total + ranks[edge.source] * edge.weight / sent[edge.source])"
     step = let(
         "shared",
         f"{unspent} / size(nodes)",
@@ -49,12 +75,52 @@ def pagerank(graphs: DataFrame, iterations: int, damping: float) -> DataFrame:
     )
     start = "array_repeat(1D / size(nodes), size(nodes))"
     scores = f"aggregate(array_repeat(0, {iterations:d}), {start}, (ranks, unused) -> {step})"
-    return with_costly_columns(with_costly_columns(graphs, {"sent": sent}), {"scores": scores})
+    ranked = with_costly_columns(with_costly_columns(graphs, {"sent": sent}), {"score": scores})
+    return ranked.selectExpr(key, "inline(arrays_zip(nodes, incoming, score))").selectExpr(
+        key, "nodes.*", f"{total_weight('incoming')} AS incoming_weight", "score"
+    )
+
+
+def _pagerank_by_joins(iterations: int, damping: float, nodes: DataFrame, edges: DataFrame, key: str) -> DataFrame:
+    node = [key, "id"]
+    arriving = edges.withColumnRenamed("target", "id")
+    ranks = saved_state(
+        with_group_totals(nodes, key, "id", size="count(*)", score="1 / count(*)")
+        .join(aggregate(edges.withColumnRenamed("source", "id"), node, sent="sum(weight)"), node, "left")
+        .join(aggregate(arriving, node, incoming_weight="sum(weight)"), node, "left")
+    )
+    score = F.expr(f"(1 - {damping}D) / size + {damping}D * (nvl(received, 0) + nvl(shared, 0))")
+    for _ in range(iterations):
+        senders = ranks.selectExpr(key, "id AS source", "score / sent AS per_weight")
+        received = aggregate(arriving.join(senders, [key, "source"]), node, received="sum(per_weight * weight)")
+        shared = aggregate(ranks.where("sent IS NULL"), [key, "size"], shared="sum(score / size)").drop("size")
+        joined = ranks.join(received, node, "left").join(shared, key, "left")
+        ranks = saved_state(joined.withColumn("score", score).drop("received", "shared"))
+    return ranks.drop("size", "sent").fillna({"incoming_weight": 0})
 
 
-def connected_components(graphs: DataFrame) -> DataFrame:
-    """Add ``components``: for each node the position of the first node it is connected to. Edges must go both ways."""
+def _components_in_rows(graphs: DataFrame, key: str) -> DataFrame:
     step = """zip_with(labels, incoming,
         (label, inbox) -> aggregate(inbox, label, (lowest, edge) -> least(lowest, labels[edge.source])))"""
-    labels = f"aggregate(nodes, sequence(0, size(nodes) - 1), (labels, unused) -> {step})"
-    return with_costly_columns(graphs, {"components": labels})
+    labelled = with_costly_columns(graphs, {"component": f"aggregate(nodes, nodes.id, (labels, unused) -> {step})"})
+    return labelled.selectExpr(key, "inline(arrays_zip(nodes, component))").select(key, "nodes.*", "component")
+
+
+def _components_by_joins(nodes: DataFrame, edges: DataFrame, key: str) -> DataFrame:
+    """Spread the lowest label by hooking and shortcutting, after Shiloach and Vishkin, so long chains take few passes.
+
+    A node passes what it hears from its neighbours on to the node that labels it, and also adopts that node's label.
+    """
+    node = [key, "id"]
+    labels = nodes.withColumn("component", F.col("id"))
+    while True:
+        speakers = labels.selectExpr(key, "id AS source", "component AS offer")
+        leaders = labels.select(key, "id", "component")
+        heard = edges.withColumnRenamed("target", "id").join(speakers, [key, "source"])
+        hooks = aggregate(heard, node, offer="min(offer)").join(leaders, node)
+        shortcuts = leaders.withColumnRenamed("component", "source").join(speakers, [key, "source"])
+        offers = stack([hooks.selectExpr(key, "explode(array(id, component)) AS id", "offer"), shortcuts])
+        compared = saved_state(labels.join(aggregate(offers, node, lowest="min(offer)"), node))
+        if compared.where("lowest < component").isEmpty():
+            return labels
+        labels = compared.drop("component").withColumnRenamed("lowest", "component")

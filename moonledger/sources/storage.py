@@ -33,6 +33,17 @@ def cut_lineage(frame: DataFrame) -> DataFrame:
     return frame.toDF(*frame.columns).checkpoint()
 
 
+def saved_state(frame: DataFrame) -> DataFrame:
+    """Like :func:`cut_lineage`, for the state of a loop that joins it with itself.
+
+    A checkpoint inherits its plan's size estimate, which such a loop would square in every pass until planning alone
+    takes hours. A written table has its real size.
+    """
+    location = f"{Folder.scratch(frame.sparkSession, 'state').path}/rows"
+    frame.write.parquet(location)
+    return frame.sparkSession.read.schema(frame.schema).parquet(location)
+
+
 class Folder:
     """A folder on any file system that Hadoop can reach."""
 

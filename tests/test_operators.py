@@ -4,7 +4,7 @@ import random
 import pytest
 
 from moonledger.operators.expectations import Expectation, ExpectationError, broken_rules, enforce, summarise
-from moonledger.operators.graphs import connected_components, gather_graphs, pagerank
+from moonledger.operators.graphs import connected_components, pagerank
 from moonledger.operators.sequences import SPAN, Ordering, needed_span
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -87,12 +87,26 @@ def test_an_undecided_expectation_is_broken(spark):
     assert raised.value.failures == {"positive": 2, "small": 1}
 
 
-def test_graphs_with_a_long_chain_a_stranger_and_no_edges(spark):
-    nodes = spark.createDataFrame([(1, name) for name in "aabcdef"] + [(2, "a"), (2, "b")], "game int, id string")
-    chain = [(1, *ends, 1) for link in ["af", "fb", "be", "ec", "cz"] for ends in (link, link[::-1])]
-    edges = spark.createDataFrame(chain, "game int, source string, target string, weight long")
-    graphs = gather_graphs(nodes, edges, "game")
-    found = {row.game: row for row in pagerank(connected_components(graphs), 15, 0.85).collect()}
-    assert found[1].components == [0, 0, 0, 3, 0, 0]
-    assert sum(found[1].scores) == pytest.approx(1)
-    assert (found[2].components, found[2].scores) == ([0, 1], pytest.approx([0.5, 0.5]))
+@pytest.fixture(scope="module")
+def graphs(spark):
+    """A shuffled chain with a loner, a repeated node and an edge to a stranger, and a graph without edges."""
+    nodes = [(1, name, name.upper()) for name in "aabcdef"] + [(2, "a", None), (2, "b", "B")]
+    chain = [(1, *ends, 1 + ord(ends[0]) % 3) for link in ["af", "fb", "be", "ec", "cz"] for ends in (link, link[::-1])]
+    return (
+        spark.createDataFrame(nodes, "game int, id string, note string").checkpoint(),
+        spark.createDataFrame(chain, "game int, source string, target string, weight long").checkpoint(),
+    )
+
+
+@pytest.mark.parametrize("max_nodes", [100, 2], ids=["in rows", "by joins"])
+def test_connected_components(graphs, max_nodes):
+    found = connected_components(*graphs, "game", max_nodes).orderBy("game", "id").collect()
+    assert "".join(row.component for row in found) == "aaadaa" + "ab"
+    assert [row.note for row in found] == [*"ABCDEF", None, "B"]
+
+
+def test_pagerank_is_the_same_in_rows_and_by_joins(graphs):
+    in_rows = rows_of(pagerank(*graphs, "game", 15, 0.85))
+    assert sum(row["score"] for row in in_rows if row["game"] == 1) == pytest.approx(1)
+    assert [row["score"] for row in in_rows if row["game"] == 2] == pytest.approx([0.5, 0.5])
+    assert_same_rows(rows_of(pagerank(*graphs, "game", 15, 0.85, max_nodes=2)), in_rows)

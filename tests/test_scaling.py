@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from moonledger.audits.actions import action_identity_mismatches, errored_actions, unresolved_targets
 from moonledger.behaviour.chat import public_chat_transcript
 from moonledger.behaviour.knowledge import player_knowledge_at_action
+from moonledger.behaviour.queries import voting_blocs
 from moonledger.bronze.records import flat_records
+from moonledger.catalog import sql_for
+from moonledger.operators.graphs import MAX_NODES
 from moonledger.session import overridden_conf
 from moonledger.silver.selection import source_selection
 from moonledger.sources.tables import DataFolder
@@ -17,6 +20,7 @@ from moonledger.timeline.groups import marker_groups
 from moonledger.timeline.markers import action_markers
 from moonledger.timeline.sessions import action_rounds
 from moonledger.timeline.turn_orders import turn_order_intervals
+from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.tables import action, bundle, episode, event, export, player
 
 STEPS = 4000
@@ -82,6 +86,22 @@ def test_a_key_that_holds_every_row_is_spread_over_tasks(spark, monologue, plan,
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|SinglePartition", plan(result))
 
 
+def test_a_roster_too_large_for_one_row_gets_the_same_blocs_as_in_sql(spark, tmp_path):
+    names = [f"p{number * 37 % 1009}" for number in range(MAX_NODES + 12)]
+    # On two days each player sides with the one before, and on two with the one after: one chain, broken once.
+    votes = [
+        action(1, day, seat, name, "VoteAction", day=day, target_id=names[(seat + day % 2) // 2])
+        for day in range(4)
+        for seat, name in enumerate(names)
+        if (day, seat) != (0, 30)
+    ]
+    players = [player(1, name, seat) for seat, name in enumerate(names)] + [player(2, "Ada", 0, team="Werewolves")]
+    data_dir = export(tmp_path, game_actions=votes, game_players=players)
+    blocs = rows_of(voting_blocs(spark, data_dir))
+    assert {row["bloc_size"] for row in blocs} == {1, 31, len(names) - 31}
+    assert_same_rows(blocs, run_sql(sql_for("voting_blocs"), data_dir).to_pylist())
+
+
 def test_a_very_long_game_is_stored_by_several_tasks(spark):
     long_game = spark.range(100_000).selectExpr("1 AS episode_id", "id AS group_order")
     with overridden_conf(spark, AS_IF_LARGE):
