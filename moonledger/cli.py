@@ -48,7 +48,7 @@ def _update(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _live(spark: SparkSession, options: argparse.Namespace) -> None:
     tables = run_live_update(options.source, _lakehouse(spark, options), _settings(spark, options), options.compact)
-    tables["model_standings"].orderBy("win_rate", ascending=False).show(truncate=False)
+    tables["model_standings"].orderBy("games_played", ascending=False).show(truncate=False)
 
 
 def _gold(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -186,6 +186,8 @@ def test_the_command_line(spark, lakehouse, landing, tmp_path, capsys):
     spark.sql(f"DROP TABLE {lakehouse.table_name('silver', 'players')}")
     assert run("gold", "--silver", lakehouse.schema("silver"))[0] == 0
     assert run("superseded")[1].count("/gold/") == 7
+    assert "Model Bo" in run("live", "--source", landing)[1]
+    assert "action:1:2:1" in run("timeline", "--episode", 1, "--live")[1]
     assert run("timeline", "--episode", 1, "--phase", "Day 1", "--output", tmp_path / "game")[0] == 0
     assert "Bo is a wolf ✓" in pq.read_table(tmp_path / "game")["message"].to_pylist()
 
