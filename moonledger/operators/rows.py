@@ -36,6 +36,20 @@ def with_group_totals(frame: DataFrame, key: str, row_id: str, /, **measures: st
     return salted.join(totals.selectExpr(key, *measures, "explode(_salts) AS _salt"), [key, "_salt"]).drop("_salt")
 
 
+def join_salted(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Look rows up in a table, by an inner or left join, when one key may hold most of them.
+
+    Rows are salted by the expression ``spread_by``, and each table row is copied to just the salts that ask for it.
+    Finding those reads the keys of ``rows`` a second time.
+    """
+    salted = rows.selectExpr("*", f"pmod(hash({spread_by}), {_SALTS}) AS _salt")
+    asked = aggregate(salted, keys, _salts="collect_set(_salt)")
+    copies = table.join(asked, [*keys]).withColumn("_salt", F.explode("_salts")).drop("_salts")
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Append frames by column name, with nulls for the columns that one of them lacks."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -6,10 +6,15 @@ import math
 import re
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moonledger.session import overridden_conf
+
+Stage = Callable[[DataFrame], DataFrame]
+
 _ATTEMPT = "[0-9]*-*-*"
 
 
@@ -39,7 +44,22 @@ def saved_state(frame: DataFrame) -> DataFrame:
     A checkpoint inherits its plan's size estimate, which such a loop would square in every pass until planning alone
     takes hours. A written table has its real size.
     """
-    location = f"{Folder.scratch(frame.sparkSession, 'state').path}/rows"
+    return _written(frame, Folder.scratch(frame.sparkSession, "state"))
+
+
+@contextmanager
+def staging(spark: SparkSession, label: str) -> Iterator[Stage]:
+    """Give a job of many steps a function like :func:`saved_state` whose tables last until the block ends.
+
+    The shuffle files of a step are released as soon as its table is written.
+    """
+    release = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    with Folder.temporary(spark, label) as folder, overridden_conf(spark, release):
+        yield lambda frame: _written(frame, folder)
+
+
+def _written(frame: DataFrame, folder: Folder) -> DataFrame:
+    location = f"{folder.path}/{uuid.uuid4().hex}"
     frame.write.parquet(location)
     return frame.sparkSession.read.schema(frame.schema).parquet(location)
 
@@ -61,6 +81,16 @@ class Folder:
         folder._files.deleteOnExit(folder._path_class(folder.path))
         return folder
 
+    @classmethod
+    @contextmanager
+    def temporary(cls, spark: SparkSession, label: str) -> Iterator[Folder]:
+        """Make a scratch folder that is removed when the block ends."""
+        folder = cls.scratch(spark, label)
+        try:
+            yield folder
+        finally:
+            folder._files.delete(folder._path_class(folder.path), True)
+
     def create(self) -> None:
         """Make the folder if it is not there yet."""
         self._files.mkdirs(self._path_class(self.path))
