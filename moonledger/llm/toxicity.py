@@ -1,4 +1,4 @@
-"""Toxicity as cumulative-link ordinal regression on the words of a text.
+"""Toxicity as cumulative-link ordinal regression on the terms of a text: its words and their stems.
 
 One sparse weight vector turns a text into a score, and ordered thresholds cut the score into grades:
 ``P(grade > k) = sigmoid(score - threshold[k])``. Any number of grades will do, and two give a logistic model.
@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from moonledger.llm.optimize import minimize, sigmoid
@@ -21,11 +22,13 @@ from moonledger.llm.texts import apply_to_text, byte_batches, with_text_fields
 from moonledger.llm.words import plain_words, word_hashes
 
 _MIN_DOCUMENTS = 2
-_RIDGE = 1e-3
+_STEM_LETTERS = 5
+_PRIOR_USES = 4
+_RIDGE = 0.03
 
 
 class _Features(NamedTuple):
-    """A sparse matrix with a row per text and a column per known word, and the log of each text's relative length."""
+    """A sparse matrix with a row per text and a column per known term, and the log of each text's relative length."""
 
     columns: np.ndarray
     values: np.ndarray
@@ -52,17 +55,17 @@ class _Features(NamedTuple):
 
 @dataclass(frozen=True)
 class OrdinalModel:
-    """The grades, the thresholds between them, and the weights of the words that matter, by ascending word hash."""
+    """The grades, the thresholds between them, and the weights of the terms that matter, by ascending hash."""
 
     grades: np.ndarray
     thresholds: np.ndarray
-    words: np.ndarray
+    terms: np.ndarray
     weights: np.ndarray
     length_weight: float
 
     def predict(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each text's expected grade, its median grade, and whether that is above zero."""
-        scores = _features(texts, self.words).scores(self.weights, self.length_weight)
+        scores = _features(texts, self.terms).scores(self.weights, self.length_weight)
         above = sigmoid(scores[:, None] - self.thresholds)
         median = self.grades[np.sum(above > 0.5, axis=1)]
         return self.grades[0] + above @ np.diff(self.grades), median, median > 0
@@ -104,47 +107,55 @@ def drop_toxic(docs: DataFrame, model: OrdinalModel, max_grade: int = 0, text_co
 
 
 def fit_ordinal(sample: LabelledTexts, sparsity: float) -> OrdinalModel:
-    """Maximise the sample's penalised likelihood over the word weights, the length weight and the thresholds.
+    """Maximise the sample's penalised likelihood over the term weights, the length weight and the thresholds.
 
-    Nearly all weights end at zero. So a small set of words is fitted, and is widened by those whose gradient exceeds
-    the penalty until no such word is left.
+    Nearly all weights end at zero. So a small set of terms is fitted, and is widened by those whose gradient exceeds
+    the penalty until no such term is left.
     """
     cuts = len(sample.classes) - 1
     if cuts < 1:
         grades = sample.classes if cuts == 0 else np.zeros(1, np.int64)
         return OrdinalModel(grades, np.zeros(0), np.zeros(0, np.uint64), np.zeros(0), 0.0)
 
-    words = _recurring_words(sample.texts)
-    features = _Features(*map(np.concatenate, zip(*(_features(batch, words) for batch in byte_batches(sample.texts)))))
-    # Weights are fitted in units of this spread, which evens out curvature and penalises common words more.
-    spread = (1 + features.transposed_times(sample.weights, len(words))) ** 0.25
-    features = features._replace(values=features.values / spread.astype(np.float32)[features.columns])
+    terms = _recurring_terms(sample.texts)
+    features = _Features(*map(np.concatenate, zip(*(_features(batch, terms) for batch in byte_batches(sample.texts)))))
+    scales = _scales(features, sample.targets > 0, len(terms))
+    features = features._replace(values=features.values * scales.astype(np.float32)[features.columns])
 
     chosen, point = np.zeros(0, np.int64), np.zeros(cuts + 1)
     while True:
         penalty = np.append(np.zeros(cuts + 1), np.full(len(chosen), sparsity))
-        point = minimize(partial(_objective, features.of_columns(chosen, len(words)), sample), point, penalty)
-        weights = np.bincount(chosen, point[cuts + 1 :], len(words))
+        point = minimize(partial(_objective, features.of_columns(chosen, len(terms)), sample), point, penalty)
+        weights = np.bincount(chosen, point[cuts + 1 :], len(terms))
         pull = np.abs(_objective(features, sample, np.append(point[: cuts + 1], weights))[1][cuts + 1 :])
         pull[chosen] = 0
         wanted = np.flatnonzero(pull > sparsity)
         if not len(wanted):
             used = weights != 0
             thresholds = _thresholds(point[:cuts])
-            return OrdinalModel(sample.classes, thresholds, words[used], (weights / spread)[used], point[cuts])
+            return OrdinalModel(sample.classes, thresholds, terms[used], (weights * scales)[used], point[cuts])
         wanted = wanted[np.argsort(-pull[wanted], kind="stable")[: 256 + len(chosen)]]
         chosen, point = np.append(chosen, wanted), np.append(point, np.zeros(len(wanted)))
 
 
+def _scales(features: _Features, harmful: np.ndarray, width: int) -> np.ndarray:
+    """Scale terms by their log-count ratio (after Wang and Manning, 2012), so the penalty spares the telling ones."""
+    within, without = (features.transposed_times(side, width) for side in (harmful, ~harmful))
+    share = (within.sum() + 1) / (within.sum() + without.sum() + 2)
+    log_ratio = np.log(within / share + _PRIOR_USES) - np.log(without / (1 - share) + _PRIOR_USES)
+    return (np.maximum(log_ratio, 0) / 3) ** 2
+
+
 def _objective(features: _Features, sample: LabelledTexts, point: np.ndarray) -> tuple[float, np.ndarray]:
-    """The smooth part of the loss and its gradient; ``point`` lists threshold steps, length weight and word weights."""
+    """The smooth part of the loss and its gradient; ``point`` lists threshold steps, length weight and term weights."""
     cuts = len(sample.classes) - 1
     steps, length_weight, weights = point[:cuts], point[cuts], point[cuts + 1 :]
     scores = features.scores(weights, length_weight)
     loss, by_score, by_threshold = _cumulative_link_loss(scores, _thresholds(steps), sample)
     by_step = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, sigmoid(steps[1:]))
     gradient = [by_step, [by_score @ features.log_lengths], features.transposed_times(by_score, len(weights))]
-    return loss + _RIDGE / 2 * point @ point, np.concatenate(gradient) + _RIDGE * point
+    ridge = np.append(np.full(cuts + 1, _RIDGE / 30), np.full(len(weights), _RIDGE)) * point
+    return loss + ridge @ point / 2, np.concatenate(gradient) + ridge
 
 
 def _thresholds(steps: np.ndarray) -> np.ndarray:
@@ -166,24 +177,33 @@ def _cumulative_link_loss(
     return loss, -by_upper - by_lower, by_edge[1:-1]
 
 
-def _recurring_words(texts: pa.Array) -> np.ndarray:
-    """The ascending hashes of the words that occur in several texts."""
+def _terms(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The ascending hashes of all terms, for each use of one its place there and its text, and each text's words."""
+    vocabulary, codes, bounds = plain_words(texts)
+    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(vocabulary, 0, _STEM_LETTERS), "-", "")
+    hashes, places = np.unique(word_hashes(pa.concat_arrays([vocabulary, stems])), return_inverse=True)
+    stemmed, owners = (pc.utf8_length(vocabulary).to_numpy() >= _STEM_LETTERS)[codes], owners_of(bounds)
+    uses = np.append(codes, len(vocabulary) + codes[stemmed])
+    return hashes, places[uses], np.append(owners, owners[stemmed]), np.diff(bounds)
+
+
+def _recurring_terms(texts: pa.Array) -> np.ndarray:
+    """The ascending hashes of the terms that occur in several texts."""
     held = []
     for batch in byte_batches(texts):
-        vocabulary, codes, bounds = plain_words(batch)
-        hashes, merged = np.unique(word_hashes(vocabulary), return_inverse=True)
-        held.append(hashes[tally(merged[codes], owners_of(bounds), len(batch))[0]])
+        hashes, uses, owners, _ = _terms(batch)
+        holders = np.bincount(tally(uses, owners, len(batch))[0], minlength=len(hashes))
+        held.append(np.repeat(hashes, np.minimum(holders, _MIN_DOCUMENTS)))
     ordered = np.sort(np.concatenate(held))
     runs = runs_of(ordered)
     return ordered[runs[:-1][np.diff(runs) >= _MIN_DOCUMENTS]]
 
 
-def _features(texts: pa.StringArray, words: np.ndarray) -> _Features:
-    """A word's value rises from 1 towards 2 with its count, so that repeating it cannot outweigh everything else."""
-    vocabulary, codes, bounds = plain_words(texts)
-    hashes = word_hashes(vocabulary)
-    places = np.searchsorted(words, hashes)
-    known = (np.searchsorted(words, hashes, "right") > places)[codes]
-    columns, counts, rows = tally(places[codes[known]], owners_of(bounds)[known], len(texts))
+def _features(texts: pa.StringArray, terms: np.ndarray) -> _Features:
+    """A term's value rises from 1 towards 2 with its count, so that repeating it cannot outweigh everything else."""
+    hashes, uses, owners, lengths = _terms(texts)
+    places = np.searchsorted(terms, hashes)
+    known = (np.searchsorted(terms, hashes, "right") > places)[uses]
+    columns, counts, rows = tally(places[uses[known]], owners[known], len(texts))
     values = (2 * counts / (counts + 1)).astype(np.float32)
-    return _Features(columns, values, np.diff(rows), np.log1p(np.diff(bounds) / 256))
+    return _Features(columns, values, np.diff(rows), np.log1p(lengths / 256))
