@@ -171,7 +171,7 @@ def _features(nodes: list[Node], regions: list[Region]) -> list[tuple]:
         place = (region == Region.INSIDE, region == Region.OUTSIDE, region == Region.BOILERPLATE, dense, not dense)
         wording = (0, 0, 0, 0)
         if is_run:
-            wording = (log1p(node.chars) - 4, node.text[-1] in ".!?。", block == "p", block in HEADINGS)
+            wording = (min(log1p(node.chars), 6) - 4, node.text[-1] in ".!?。", block == "p", block in HEADINGS)
         rows.append((not is_run, is_run, *place, node.link_chars / max(node.chars, 1), *wording))
     return rows
 

@@ -36,6 +36,8 @@ _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?""", re.S
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Eight digits tell that a reference is beyond Unicode, and Python refuses to read thousands of them.
+_OVERLONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _DESCRIBING_CLASS = re.compile(r"(?<![\w-])(?:category|has|no|tag|with)[-_]\S*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -98,7 +100,7 @@ class _TreeBuilder:
     def add_text(self, text: str) -> None:
         _, _, unread = self._open[-1]
         if text and not unread:
-            self._run.append(unescape(text))
+            self._run.append(unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
             self._link_chars += len(self._run[-1]) if self._open_tags["a"] else 0
 
     def open(self, tag: str, attributes: str) -> None:
