@@ -66,7 +66,11 @@ def apply_to_text(kernel: TextKernel, column: str, returns: str, batch_bytes: in
     """Compute one value per text. Spark fills its batches by rows, so they are cut again by bytes to bound memory."""
 
     def batched(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(batch) for batch in byte_batches(texts, batch_bytes)])
+        results = []
+        for batch in byte_batches(texts, batch_bytes):
+            results.append(kernel(batch))
+            pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(batched, returns)(whole_text(column))
 

@@ -25,12 +25,12 @@ from moonledger.llm.segments import bounds_of, cut_bytes, flat_bytes, flat_lists
 from moonledger.llm.texts import apply_to_text, byte_batches, per_worker
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-ENCODING_BYTES = 8 << 20
+ENCODING_BYTES = 2 << 20
 
 _IDS = pa.list_(pa.int32())
 _CALL_BYTES = 1 << 16
 _STRING_BYTES = 512
-_REMEMBERED_PIECES = 1 << 20
+_REMEMBERED_PIECES = 1 << 18
 
 # A cut is safe before a space or line feed that follows a visible character, and before a stop that follows a letter
 # or digit. Each byte has one bit for either rule, as the byte before a cut and as the byte after it.
@@ -116,7 +116,7 @@ class SentencePieceEncoder(Encoder):
 
 
 class SplittingEncoder(Encoder):
-    """Encodes the pieces between safe boundaries, and remembers about a million of them from batch to batch."""
+    """Encodes the pieces between safe boundaries, and remembers a bounded number of them from batch to batch."""
 
     def __init__(self, definition: bytes) -> None:
         super().__init__(definition)
