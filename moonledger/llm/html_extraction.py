@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from moonledger.llm.html_tree import HEADINGS, TEXT, Node, Region, marked_regions, parse_page
 from moonledger.llm.optimize import minimize, sigmoid
-from moonledger.llm.sampling import collect_within, sample_rows
+from moonledger.llm.sampling import fetch, sample_rows, within_bytes
 from moonledger.llm.segments import bounds_of, runs_of
 from moonledger.llm.texts import apply_to_text, whole_text
 from moonledger.sources.storage import cut_lineage
@@ -121,7 +121,8 @@ def fit_content_model(
     """
     prior = np.append(list(_FEATURES.values()), _EDGE_PRIOR)
     known = cut_lineage(labelled.select(whole_text("html").alias("html"), "main_text")).where("main_text IS NOT NULL")
-    sample = collect_within(sample_rows(known, max_pages), F.octet_length(F.concat("html", "main_text")), max_bytes)
+    size = F.octet_length(F.concat("html", "main_text"))
+    sample = fetch(within_bytes(sample_rows(known, max_pages), size, max_bytes), "html", "main_text")
     pages = [parse_page(html) for html in sample["html"].to_pylist()]
     if not pages:
         return ContentModel.from_vector(prior)

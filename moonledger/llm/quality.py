@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from moonledger.llm.sampling import LabelledTexts, labelled_texts
+from moonledger.llm.sampling import Labels, fetch, labelled_texts
 from moonledger.llm.segments import owners_of, ranges, sums_of, tally
 from moonledger.llm.texts import byte_batches, with_text_fields
 from moonledger.llm.words import character_grams, mixed, spaced_words, word_hashes
@@ -88,8 +88,8 @@ def fit_quality(
     Stochastic gradient descent takes one text per step, at a rate that falls to zero over the ``steps``. Null labels
     are passed over. The same rows and seed give the same model, however they are partitioned.
     """
-    sample = labelled_texts(docs, labels, label_column, id_column, text_column, max_rows, max_bytes)
-    return fit_subwords(sample, dimensions, steps, learning_rate, seed)
+    sample, taught = labelled_texts(docs, labels, label_column, id_column, text_column, max_rows, max_bytes)
+    return _fit_subwords(fetch(sample, "text")["text"].combine_chunks(), taught, dimensions, steps, learning_rate, seed)
 
 
 def with_quality(docs: DataFrame, model: SubwordClassifier, label: int = 1, text_column: str = "text") -> DataFrame:
@@ -110,26 +110,26 @@ def with_quality(docs: DataFrame, model: SubwordClassifier, label: int = 1, text
     return with_text_fields(docs, score, text_column, {"score": "double"})
 
 
-def fit_subwords(
-    sample: LabelledTexts, dimensions: int, steps: int, learning_rate: float, seed: int
+def _fit_subwords(
+    texts: pa.Array, labels: Labels, dimensions: int, steps: int, learning_rate: float, seed: int
 ) -> SubwordClassifier:
     """Minimise cross-entropy by stochastic gradient descent, drawing texts in proportion to their weights."""
     random = np.random.default_rng(seed)
     # Vectors start at zero, so a bucket that training never meets adds nothing to a score.
     embeddings = np.zeros((_END_OF_TEXT + 1, dimensions), np.float32)
-    output = random.normal(size=(dimensions, len(sample.classes))).astype(np.float32)
-    if len(sample.classes) > 1:
-        bags = [bag for batch in byte_batches(sample.texts) for bag in _Subwords(batch).bags()]
-        drawn = random.choice(len(bags), steps, p=sample.weights / sample.weights.sum())
+    output = random.normal(size=(dimensions, len(labels.classes))).astype(np.float32)
+    if len(labels.classes) > 1:
+        bags = [bag for batch in byte_batches(texts) for bag in _Subwords(batch).bags()]
+        drawn = random.choice(len(bags), steps, p=labels.weights / labels.weights.sum())
         for row, rate in zip(drawn, np.linspace(learning_rate, 0, steps, endpoint=False).tolist()):
             buckets, shares = bags[row]
             vectors = embeddings.take(buckets, axis=0)
             hidden = shares @ vectors
             error = _softmax(hidden @ output)
-            error[sample.targets[row]] -= 1
+            error[labels.targets[row]] -= 1
             embeddings[buckets] = vectors - shares[:, None] @ (rate * output @ error)[None]
             output -= rate * np.outer(hidden, error)
-    return SubwordClassifier(sample.classes, embeddings, output)
+    return SubwordClassifier(labels.classes, embeddings, output)
 
 
 def _bucket(hashes: np.ndarray) -> np.ndarray:

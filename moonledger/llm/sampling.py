@@ -15,10 +15,9 @@ from moonledger.sources.storage import cut_lineage
 MAX_CLASSES = 256
 
 
-class LabelledTexts(NamedTuple):
-    """Sampled texts, the labels in ascending order, each text's place among them, and weights that average 1."""
+class Labels(NamedTuple):
+    """The labels of a sample in ascending order, each row's place among them, and weights that average 1."""
 
-    texts: pa.Array
     classes: np.ndarray
     targets: np.ndarray
     weights: np.ndarray
@@ -30,12 +29,17 @@ def sample_rows(rows: DataFrame, max_rows: int) -> DataFrame:
     return drawn.where(F.col("draw") * rows.count() < 2 * max_rows).distinct().orderBy("draw").limit(max_rows)
 
 
-def collect_within(sample: DataFrame, size: Column, max_bytes: int) -> pa.Table:
-    """Fetch a sample in the order of its ``draw``, for as long as the sizes of its rows fit into ``max_bytes``."""
+def within_bytes(sample: DataFrame, size: Column, max_bytes: int) -> DataFrame:
+    """Store a sample and keep its rows, in the order of their ``draw``, while their sizes fit into ``max_bytes``."""
     sample = cut_lineage(sample.where(size <= max_bytes))
-    sizes = sample.select("draw", size.alias("bytes")).toArrow().sort_by("draw")
+    sizes = fetch(sample, size.alias("bytes"))
     beyond = sizes["draw"].to_numpy()[np.cumsum(sizes["bytes"].to_numpy()) > max_bytes]
-    return sample.where(F.col("draw") < float(beyond.min(initial=np.inf))).toArrow().sort_by("draw")
+    return sample.where(F.col("draw") < float(beyond.min(initial=np.inf)))
+
+
+def fetch(sample: DataFrame, *columns: Column | str) -> pa.Table:
+    """Some columns of a sample, always in the same order of rows."""
+    return sample.select("draw", *columns).toArrow().sort_by("draw")
 
 
 def labelled_texts(
@@ -46,8 +50,8 @@ def labelled_texts(
     text_column: str,
     max_rows: int,
     max_bytes: int,
-) -> LabelledTexts:
-    """Fetch whole texts with their integer labels: at most ``max_rows`` texts and ``max_bytes`` bytes.
+) -> tuple[DataFrame, Labels]:
+    """A sample of at most ``max_rows`` whole texts and ``max_bytes`` bytes, and its integer labels in fetching order.
 
     Classes get equal room, so that a rare one is seen often enough, and the weights restore their true shares. Null
     ids and labels are passed over. A repeated id counts once, with its highest label and its first text in sort order.
@@ -63,11 +67,11 @@ def labelled_texts(
     texts = docs.select(named(id_column).alias("doc_id"), named(text_column).alias("text"))
     sample = texts.join(F.broadcast(drawn.orderBy("draw", "doc_id").limit(max_rows)), "doc_id")
     sample = sample.groupBy("doc_id", "label", "draw").agg(F.min(whole_text("text")).alias("text"))
-    table = collect_within(sample, F.octet_length("text"), max_bytes)
+    sample = within_bytes(sample, F.octet_length("text"), max_bytes)
 
-    classes, targets, seen = np.unique(table["label"].to_numpy(), return_inverse=True, return_counts=True)
+    classes, targets, seen = np.unique(fetch(sample, "label")["label"], return_inverse=True, return_counts=True)
     weights = (np.array([totals[label] for label in classes]) / seen)[targets]
-    return LabelledTexts(table["text"].combine_chunks(), classes, targets, weights * len(weights) / weights.sum())
+    return sample, Labels(classes, targets, weights * len(weights) / weights.sum())
 
 
 def _uniform(*columns: Column) -> Column:

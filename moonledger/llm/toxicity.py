@@ -14,17 +14,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from moonledger.llm.optimize import minimize, sigmoid
-from moonledger.llm.sampling import LabelledTexts, labelled_texts
-from moonledger.llm.segments import bounds_of, owners_of, runs_of, sums_of, tally
-from moonledger.llm.texts import apply_to_text, byte_batches, with_text_fields
+from moonledger.llm.sampling import Labels, fetch, labelled_texts
+from moonledger.llm.segments import flat_lists, owners_of, sums_of, tally
+from moonledger.llm.texts import apply_to_text, with_text_fields
 from moonledger.llm.words import plain_words, word_hashes
+from moonledger.operators.rows import aggregate
+from moonledger.sources.storage import cut_lineage
 
-_MIN_DOCUMENTS = 2
 _STEM_LETTERS = 5
-_PRIOR_USES = 4
-_RIDGE = 0.03
+_MIN_TEXTS = 2
+_PRIOR_TEXTS = 4
+_MIN_LOG_RATIO = 0.75
+_TERM_RIDGE, _THRESHOLD_RIDGE = 0.03, 0.001
 
 
 class _Features(NamedTuple):
@@ -32,25 +36,12 @@ class _Features(NamedTuple):
 
     columns: np.ndarray
     values: np.ndarray
-    row_sizes: np.ndarray
+    bounds: np.ndarray
     log_lengths: np.ndarray
 
     def scores(self, weights: np.ndarray, length_weight: float) -> np.ndarray:
         """Each text's linear score."""
-        by_words = sums_of(self.values * weights[self.columns], bounds_of(self.row_sizes))
-        return by_words + length_weight * self.log_lengths
-
-    def transposed_times(self, by_text: np.ndarray, width: int) -> np.ndarray:
-        """For each of ``width`` columns, its inner product with a number per text."""
-        return np.bincount(self.columns, self.values * np.repeat(by_text, self.row_sizes), width)
-
-    def of_columns(self, chosen: np.ndarray, width: int) -> _Features:
-        """The matrix with only the chosen ones of its ``width`` columns, in their order."""
-        places = np.full(width, -1, np.int32)
-        places[chosen] = np.arange(len(chosen))
-        kept = np.flatnonzero(places[self.columns] >= 0)
-        row_sizes = np.diff(np.searchsorted(kept, bounds_of(self.row_sizes)))
-        return _Features(places[self.columns[kept]].astype(np.intp), self.values[kept], row_sizes, self.log_lengths)
+        return sums_of(self.values * weights[self.columns], self.bounds) + length_weight * self.log_lengths
 
 
 @dataclass(frozen=True)
@@ -84,11 +75,24 @@ def fit_toxicity(
 ) -> OrdinalModel:
     """Learn integer grades, 0 for harmless, from a sample of at most ``max_rows`` texts and ``max_bytes`` bytes.
 
-    ``sparsity`` scales the L1 penalty, which keeps the many harmless words of a long text from adding up. Null grades
-    are passed over; with one grade only the model always predicts it, and with none it predicts 0.
+    Spark finds the telling terms, and only their sparse matrix is fetched for the fit. ``sparsity`` is the L1 penalty,
+    which keeps the many harmless words of a long text from adding up. Null grades are passed over; with one grade only
+    the model always predicts it, and with none it predicts 0.
     """
-    sample = labelled_texts(docs, labels, grade_column, id_column, text_column, max_rows, max_bytes)
-    return fit_ordinal(sample, sparsity)
+    sample, taught = labelled_texts(docs, labels, grade_column, id_column, text_column, max_rows, max_bytes)
+    cuts = len(taught.classes) - 1
+    if cuts < 1:
+        grades = taught.classes if cuts == 0 else np.zeros(1, np.int64)
+        return OrdinalModel(grades, np.zeros(0), np.zeros(0, np.int64), np.zeros(0), 0.0)
+
+    terms, scales = _telling_terms(sample, lowest_grade=taught.classes[0])
+    features = _fetched_features(sample, terms)
+    scaled = features._replace(values=features.values * scales[features.columns])
+    penalty = np.append(np.zeros(cuts + 1), np.full(len(terms), sparsity))
+    best = minimize(partial(_objective, scaled, taught), np.zeros(len(penalty)), penalty)
+    weights = best[cuts + 1 :] * scales
+    used = weights != 0
+    return OrdinalModel(taught.classes, _thresholds(best[:cuts]), terms[used], weights[used], best[cuts])
 
 
 def with_toxicity(docs: DataFrame, model: OrdinalModel, text_column: str = "text") -> DataFrame:
@@ -106,55 +110,47 @@ def drop_toxic(docs: DataFrame, model: OrdinalModel, max_grade: int = 0, text_co
     return docs.where(apply_to_text(lambda texts: pa.array(model.predict(texts)[1]), text_column, "long") <= max_grade)
 
 
-def fit_ordinal(sample: LabelledTexts, sparsity: float) -> OrdinalModel:
-    """Maximise the sample's penalised likelihood over the term weights, the length weight and the thresholds.
+def _telling_terms(sample: DataFrame, lowest_grade: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending hashes of the terms that are clearly more common above the lowest grade, and a scale for each.
 
-    Nearly all weights end at zero. So a small set of terms is fitted, and is widened by those whose gradient exceeds
-    the penalty until no such term is left.
+    Scaling features by their log-count ratio (after Wang and Manning, 2012) makes the penalty spare the most telling.
     """
-    cuts = len(sample.classes) - 1
-    if cuts < 1:
-        grades = sample.classes if cuts == 0 else np.zeros(1, np.int64)
-        return OrdinalModel(grades, np.zeros(0), np.zeros(0, np.uint64), np.zeros(0), 0.0)
-
-    terms = _recurring_terms(sample.texts)
-    features = _Features(*map(np.concatenate, zip(*(_features(batch, terms) for batch in byte_batches(sample.texts)))))
-    scales = _scales(features, sample.targets > 0, len(terms))
-    features = features._replace(values=features.values * scales.astype(np.float32)[features.columns])
-
-    chosen, point = np.zeros(0, np.int64), np.zeros(cuts + 1)
-    while True:
-        penalty = np.append(np.zeros(cuts + 1), np.full(len(chosen), sparsity))
-        point = minimize(partial(_objective, features.of_columns(chosen, len(terms)), sample), point, penalty)
-        weights = np.bincount(chosen, point[cuts + 1 :], len(terms))
-        pull = np.abs(_objective(features, sample, np.append(point[: cuts + 1], weights))[1][cuts + 1 :])
-        pull[chosen] = 0
-        wanted = np.flatnonzero(pull > sparsity)
-        if not len(wanted):
-            used = weights != 0
-            thresholds = _thresholds(point[:cuts])
-            return OrdinalModel(sample.classes, thresholds, terms[used], (weights * scales)[used], point[cuts])
-        wanted = wanted[np.argsort(-pull[wanted], kind="stable")[: 256 + len(chosen)]]
-        chosen, point = np.append(chosen, wanted), np.append(point, np.zeros(len(wanted)))
-
-
-def _scales(features: _Features, harmful: np.ndarray, width: int) -> np.ndarray:
-    """Scale terms by their log-count ratio (after Wang and Manning, 2012), so the penalty spares the telling ones."""
-    within, without = (features.transposed_times(side, width) for side in (harmful, ~harmful))
-    share = (within.sum() + 1) / (within.sum() + without.sum() + 2)
-    log_ratio = np.log(within / share + _PRIOR_USES) - np.log(without / (1 - share) + _PRIOR_USES)
-    return (np.maximum(log_ratio, 0) / 3) ** 2
-
-
-def _objective(features: _Features, sample: LabelledTexts, point: np.ndarray) -> tuple[float, np.ndarray]:
+
+    def distinct_terms(texts: pa.StringArray) -> pa.ListArray:
+        hashes, uses, owners, _ = _terms(texts)
+        distinct, _, bounds = tally(uses, owners, len(texts))
+        return pa.ListArray.from_arrays(bounds, hashes[distinct])
+
+    held = sample.select("label", F.explode_outer(apply_to_text(distinct_terms, "text", "array<long>")).alias("term"))
+    sides = {"above": f"count_if(label > {lowest_grade})", "lowest": f"count_if(label = {lowest_grade})"}
+    counts = cut_lineage(aggregate(held, ["term"], **sides).where(f"above + lowest >= {_MIN_TEXTS}").dropna())
+    share = counts.selectExpr("nvl((sum(above) + 1) / (sum(above + lowest) + 2), 0.5d)").first()[0]
+    log_ratio = F.log((F.col("above") / share + _PRIOR_TEXTS) / (F.col("lowest") / (1 - share) + _PRIOR_TEXTS))
+    telling = counts.where(log_ratio >= _MIN_LOG_RATIO).select("term", ((log_ratio / 3) ** 2).alias("scale"))
+    return tuple(column.to_numpy() for column in telling.toArrow().sort_by("term").columns)
+
+
+def _fetched_features(sample: DataFrame, terms: np.ndarray) -> _Features:
+    def rows(texts: pa.StringArray) -> tuple:
+        columns, values, bounds, log_lengths = _features(texts, terms)
+        return pa.ListArray.from_arrays(bounds, columns), pa.ListArray.from_arrays(bounds, values), log_lengths
+
+    fields = {"columns": "array<int>", "values": "array<double>", "log_length": "double"}
+    table = fetch(with_text_fields(sample, rows, "text", fields), *fields)
+    (columns, bounds), (values, _) = (flat_lists(table[name].combine_chunks()) for name in ("columns", "values"))
+    return _Features(columns.to_numpy().astype(np.intp), values.to_numpy(), bounds, table["log_length"].to_numpy())
+
+
+def _objective(features: _Features, labels: Labels, point: np.ndarray) -> tuple[float, np.ndarray]:
     """The smooth part of the loss and its gradient; ``point`` lists threshold steps, length weight and term weights."""
-    cuts = len(sample.classes) - 1
+    cuts = len(labels.classes) - 1
     steps, length_weight, weights = point[:cuts], point[cuts], point[cuts + 1 :]
     scores = features.scores(weights, length_weight)
-    loss, by_score, by_threshold = _cumulative_link_loss(scores, _thresholds(steps), sample)
+    loss, by_score, by_threshold = _cumulative_link_loss(scores, _thresholds(steps), labels)
     by_step = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, sigmoid(steps[1:]))
-    gradient = [by_step, [by_score @ features.log_lengths], features.transposed_times(by_score, len(weights))]
-    ridge = np.append(np.full(cuts + 1, _RIDGE / 30), np.full(len(weights), _RIDGE)) * point
+    by_entry = features.values * np.repeat(by_score, np.diff(features.bounds))
+    gradient = [by_step, [by_score @ features.log_lengths], np.bincount(features.columns, by_entry, len(weights))]
+    ridge = np.append(np.full(cuts + 1, _THRESHOLD_RIDGE), np.full(len(weights), _TERM_RIDGE)) * point
     return loss + ridge @ point / 2, np.concatenate(gradient) + ridge
 
 
@@ -164,16 +160,16 @@ def _thresholds(steps: np.ndarray) -> np.ndarray:
 
 
 def _cumulative_link_loss(
-    scores: np.ndarray, thresholds: np.ndarray, sample: LabelledTexts
+    scores: np.ndarray, thresholds: np.ndarray, labels: Labels
 ) -> tuple[float, np.ndarray, np.ndarray]:
     """The weighted negative log-likelihood of the grades, and its derivatives by score and by threshold."""
     edges = np.concatenate([[-np.inf], thresholds, [np.inf]])
-    lower, upper = edges[sample.targets] - scores, edges[sample.targets + 1] - scores
+    lower, upper = edges[labels.targets] - scores, edges[labels.targets + 1] - scores
     between = -np.expm1(lower - upper)
-    loss = sample.weights @ (np.logaddexp(0, -upper) + np.logaddexp(0, lower) - np.log(between))
-    by_upper = sample.weights * (1 - 1 / between - sigmoid(-upper))
-    by_lower = sample.weights * (1 / between - 1 + sigmoid(lower))
-    by_edge = np.bincount(sample.targets + 1, by_upper, len(edges)) + np.bincount(sample.targets, by_lower, len(edges))
+    loss = labels.weights @ (np.logaddexp(0, -upper) + np.logaddexp(0, lower) - np.log(between))
+    by_upper = labels.weights * (1 - 1 / between - sigmoid(-upper))
+    by_lower = labels.weights * (1 / between - 1 + sigmoid(lower))
+    by_edge = np.bincount(labels.targets + 1, by_upper, len(edges)) + np.bincount(labels.targets, by_lower, len(edges))
     return loss, -by_upper - by_lower, by_edge[1:-1]
 
 
@@ -181,29 +177,16 @@ def _terms(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     """The ascending hashes of all terms, for each use of one its place there and its text, and each text's words."""
     vocabulary, codes, bounds = plain_words(texts)
     stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(vocabulary, 0, _STEM_LETTERS), "-", "")
-    hashes, places = np.unique(word_hashes(pa.concat_arrays([vocabulary, stems])), return_inverse=True)
+    hashes, places = np.unique(word_hashes(pa.concat_arrays([vocabulary, stems])).view(np.int64), return_inverse=True)
     stemmed, owners = (pc.utf8_length(vocabulary).to_numpy() >= _STEM_LETTERS)[codes], owners_of(bounds)
     uses = np.append(codes, len(vocabulary) + codes[stemmed])
     return hashes, places[uses], np.append(owners, owners[stemmed]), np.diff(bounds)
 
 
-def _recurring_terms(texts: pa.Array) -> np.ndarray:
-    """The ascending hashes of the terms that occur in several texts."""
-    held = []
-    for batch in byte_batches(texts):
-        hashes, uses, owners, _ = _terms(batch)
-        holders = np.bincount(tally(uses, owners, len(batch))[0], minlength=len(hashes))
-        held.append(np.repeat(hashes, np.minimum(holders, _MIN_DOCUMENTS)))
-    ordered = np.sort(np.concatenate(held))
-    runs = runs_of(ordered)
-    return ordered[runs[:-1][np.diff(runs) >= _MIN_DOCUMENTS]]
-
-
 def _features(texts: pa.StringArray, terms: np.ndarray) -> _Features:
     """A term's value rises from 1 towards 2 with its count, so that repeating it cannot outweigh everything else."""
     hashes, uses, owners, lengths = _terms(texts)
     places = np.searchsorted(terms, hashes)
     known = (np.searchsorted(terms, hashes, "right") > places)[uses]
-    columns, counts, rows = tally(places[uses[known]], owners[known], len(texts))
-    values = (2 * counts / (counts + 1)).astype(np.float32)
-    return _Features(columns, values, np.diff(rows), np.log1p(lengths / 256))
+    columns, counts, bounds = tally(places[uses[known]], owners[known], len(texts))
+    return _Features(columns, 2 * counts / (counts + 1), bounds, np.log1p(lengths / 256))

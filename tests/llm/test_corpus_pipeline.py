@@ -20,7 +20,8 @@ SECRET, REDACTED = ((400, f'{prose(400, 50)} token = "{value}"') for value in ("
 
 
 def exported(spark, folder, rows):
-    docs = documents(spark, rows).selectExpr("*", "string(NULL) AS lang", "'s' AS source", "bigint(length(text)) AS n_chars")
+    described = ("string(NULL) AS lang", "'web' AS source", "bigint(length(text)) AS n_chars")
+    docs = documents(spark, rows).selectExpr("*", *described)
     labels = docs.where("doc_id < 115").selectExpr("doc_id", "int(doc_id >= 100) AS toxic")
     benchmark = documents(spark, [(1, ITEM)]).toDF("item_id", "text")
     for name, table in {"documents": with_clashing_columns(docs), "labels": labels, "benchmark": benchmark}.items():

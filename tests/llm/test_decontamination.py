@@ -34,7 +34,8 @@ def test_every_contained_item_is_found_and_no_other(spark, threshold, width):
     for number in range(300):
         words = draw.choice(items)[1].split()
         quoted = " ".join(words[: round(len(words) * draw.uniform(0.2, 1.2))])
-        docs.append((number, f"{prose(1000 + number, draw.choice([0, 3, 50, 2000]))} {quoted} {prose(2000 + number, 2)}"))
+        before = prose(1000 + number, draw.choice([0, 3, 50, 2000]))
+        docs.append((number, f"{before} {quoted} {prose(2000 + number, 2)}"))
     expected = in_order(brute_force(docs, items, threshold, width))
     assert 50 < len(expected) and len({row[0] for row in expected}) < 300
     assert tuples(find_contamination(documents(spark, docs), benchmark(spark, items), threshold, width)) == expected
@@ -50,7 +51,7 @@ def test_odd_rows_on_both_sides(spark):
         (11, f"{prose(3, 300_000)} {item}"),
         (12, item.removesuffix(" one")),
     ]
-    docs, sought = with_clashing_columns(documents(spark, clean + leaks)), with_clashing_columns(benchmark(spark, items))
+    docs, sought = map(with_clashing_columns, (documents(spark, clean + leaks), benchmark(spark, items)))
     whole = [(doc_id, item_id, 5, 5, 1.0) for doc_id in (None, 10, 11) for item_id in (7, None)]
     assert tuples(find_contamination(docs, sought)) == in_order([*whole, (12, 7, 5, 4, 0.8), (12, None, 5, 4, 0.8)])
     kept = drop_contaminated(docs, sought)

@@ -14,8 +14,8 @@ from moonledger.llm.queries import document_token_counts
 from moonledger.llm.tokens import SplittingEncoder, default_tokenizer, load_encoder, with_token_counts
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, tuples, with_clashing_columns
 
-AWKWARD = [" ", "  ", "\n", "\r\n", "\t", "\xa0", "\x85", "　", "\x1c", "'s", "'", "ll", "a", "É", "é", "7", ".", ",!"]
-AWKWARD += ["<|endoftext|>", "<|", "日本", "🙂", " the", "́"]
+AWKWARD = [" ", "  ", "\n", "\r\n", "\t", "\xa0", "\x85", "\u3000", "\x1c", "'s", "'", "ll", "a", "É", "é", "7"]
+AWKWARD += [".", ",!", "<|endoftext|>", "<|", "日本", "🙂", " the", "\u0301"]
 
 
 @pytest.fixture(scope="module")
@@ -76,5 +76,6 @@ def test_odd_rows_are_counted_as_each_library_counts_them(spark, name):
 def test_the_query_counts_the_sample_documents(spark, data_root, library):
     docs = pq.read_table(data_root / "sf0.001/documents.parquet").to_pydict()
     counts = map(len, library.encode_batch(docs["text"], add_special_tokens=False))
-    expected = [(doc_id, len(text.encode()), n, n > 512) for doc_id, text, n in zip(docs["doc_id"], docs["text"], counts)]
+    sizes = (len(text.encode()) for text in docs["text"])
+    expected = [(doc_id, size, count, count > 512) for doc_id, size, count in zip(docs["doc_id"], sizes, counts)]
     assert tuples(document_token_counts(spark, str(data_root / "sf0.001"))) == in_order(expected)

@@ -7,8 +7,7 @@ import pyarrow as pa
 import pytest
 
 from moonledger.llm.queries import read_table
-from moonledger.llm.sampling import LabelledTexts
-from moonledger.llm.toxicity import OrdinalModel, drop_toxic, fit_ordinal, fit_toxicity, with_toxicity
+from moonledger.llm.toxicity import OrdinalModel, drop_toxic, fit_toxicity, with_toxicity
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, tuples, with_clashing_columns
 
 RUDE = [[""], ["drat", "blag"], ["snork", "grub"], ["zarking", "frell"]]
@@ -37,15 +36,15 @@ def test_shared_weights_and_ordered_thresholds_grade_new_texts(model):
     assert (toxic == (median > 0)).all()
 
 
-def test_without_words_the_thresholds_give_the_shares_of_the_grades():
-    targets = np.repeat([0, 1, 2], [50, 30, 20])
-    fitted = fit_ordinal(LabelledTexts(pa.array([""] * 100), np.array([0, 2, 5]), targets, np.ones(100)), 0.1)
+def test_without_words_the_thresholds_give_the_shares_of_the_grades(spark):
+    rows = spark.range(100).selectExpr("id AS doc_id", "'' AS text", "IF(id < 50, 0, IF(id < 80, 2, 5)) AS toxic")
+    fitted = fit_toxicity(rows, rows)
     assert fitted.thresholds == pytest.approx([0, np.log(4)], abs=0.01)
     assert fitted.predict(pa.array([""]))[0] == pytest.approx(0.3 * 2 + 0.2 * 5, abs=0.01)
 
 
 def test_between_equally_likely_grades_the_lower_one_wins():
-    undecided = OrdinalModel(np.array([0, 1]), np.zeros(1), np.zeros(0, np.uint64), np.zeros(0), 0.0)
+    undecided = OrdinalModel(np.array([0, 1]), np.zeros(1), np.zeros(0, np.int64), np.zeros(0), 0.0)
     assert [column[0] for column in undecided.predict(pa.array(["any"]))] == [0.5, 0, False]
 
 
@@ -54,7 +53,8 @@ def test_odd_rows(spark, model):
     clean, rude = [*enumerate(ODD_TEXTS), (None, "ka"), (7, long)], [(8, f"{long} frell zarking snork grub")]
     docs = with_clashing_columns(documents(spark, (clean + rude) * 2))
     assert tuples(with_toxicity(docs, model).where("toxic"), "doc_id") == [(8,), (8,)]
-    assert tuples(drop_toxic(docs, model), "doc_id", "text", "toxic") == in_order([(*row, "clash") for row in clean] * 2)
+    kept = tuples(drop_toxic(docs, model), "doc_id", "text", "toxic")
+    assert kept == in_order([(*row, "clash") for row in clean] * 2)
     assert with_toxicity(docs.limit(0), model).isEmpty()
 
 
@@ -68,5 +68,6 @@ def test_held_out_sample_documents_are_graded_accurately(spark, data_root):
     docs, labels = (read_table(spark, str(data_root / "sf0.1"), name) for name in ("documents", "labels"))
     fitted = fit_toxicity(docs, labels.where("doc_id % 5 != 0"))
     held_out = docs.join(labels.where("doc_id % 5 = 0").selectExpr("doc_id", "toxic = 1 AS truth"), "doc_id")
-    rates = dict(with_toxicity(held_out, fitted).selectExpr("truth", "int(toxic) AS hit").groupBy("truth").avg().collect())
+    judged = with_toxicity(held_out, fitted).selectExpr("truth", "int(toxic) AS hit")
+    rates = dict(judged.groupBy("truth").avg().collect())
     assert rates[True] > 0.9 and rates[False] < 0.01

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from moonledger.llm.optimize import minimize
-from moonledger.llm.sampling import labelled_texts
+from moonledger.llm.sampling import fetch, labelled_texts
 from moonledger.llm.texts import apply_to_text, byte_batches
 from moonledger.llm.words import character_grams, plain_words, shingle_sets, word_hashes
 from tests.llm.corpus import documents
@@ -89,9 +89,10 @@ def test_the_minimiser_meets_the_optimality_conditions_of_the_lasso_or_raises():
 def test_a_sample_keeps_its_bounds_and_weighs_classes_back_to_their_shares(spark):
     docs = documents(spark, [(number, f"text {number:05}") for number in range(1000)] * 2)
     labels = spark.range(1000).selectExpr("id AS doc_id", "int(id < 100) AS rare")
-    sample = labelled_texts(docs, labels, "rare", "doc_id", "text", max_rows=100, max_bytes=10_000)
-    assert len(set(sample.texts.to_pylist())) == len(sample.texts) == 100
-    assert 35 < sample.targets.sum() < 65
-    assert np.average(sample.targets, weights=sample.weights) == pytest.approx(0.1)
-    smaller = labelled_texts(docs.repartition(3), labels, "rare", "doc_id", "text", max_rows=100, max_bytes=305)
-    assert smaller.texts == sample.texts[:30]
+    sample, taught = labelled_texts(docs, labels, "rare", "doc_id", "text", max_rows=100, max_bytes=10_000)
+    texts = fetch(sample, "text")["text"].to_pylist()
+    assert len(set(texts)) == len(texts) == 100
+    assert taught.targets.tolist() == [text < "text 00100" for text in texts] and 35 < taught.targets.sum() < 65
+    assert np.average(taught.targets, weights=taught.weights) == pytest.approx(0.1)
+    smaller, _ = labelled_texts(docs.repartition(3), labels, "rare", "doc_id", "text", max_rows=100, max_bytes=305)
+    assert fetch(smaller, "text")["text"].to_pylist() == texts[:30]
