@@ -24,11 +24,12 @@ _CLOSES |= {"tr": {"td", "th", "tr"}}
 
 # Words in tag names, classes, ids and roles by which authors commonly mark the parts of a page.
 _ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored".split())
+_COMMENT_WORDS = frozenset("comment commentlist comments discussion replies reply respond responses".split())
 _BOILERPLATE_WORDS = _ADVERT_WORDS | frozenset(
-    """alert aside banner breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie
-    cookies copyright dialog discussion foot footer form gdpr login masthead menu menubar modal nav navbar navigation
-    newsletter notice pager pagination popup recommended related replies reply respond search share sharing side
-    sidebar signup social subscribe toolbar topbar widget widgets""".split()
+    """alert aside banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies copyright dialog foot
+    footer form gdpr login masthead menu menubar modal nav navbar navigation newsletter notice pager pagination popup
+    recommended related search share sharing side sidebar signup social subscribe toolbar topbar widget
+    widgets""".split()
 )
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 
@@ -46,6 +47,7 @@ _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 class Cue(IntEnum):
     """What an element's own markup says. The marks of content are ordered by how specific they are."""
 
+    COMMENTS = -3
     BOILERPLATE = -2
     HEADER = -1
     NONE = 0
@@ -56,7 +58,7 @@ class Cue(IntEnum):
 
 @dataclass
 class Node:
-    """A block element or a run of text. The counts cover everything beneath it."""
+    """A block element or a run of text. The last four fields sum up everything beneath it."""
 
     parent: int
     depth: int
@@ -66,7 +68,7 @@ class Node:
     chars: int = 0
     link_chars: int = 0
     has_headline: bool = False
-    has_article: bool = False
+    best_mark: Cue = Cue.NONE
 
 
 def parse_page(html: str) -> list[Node]:
@@ -143,7 +145,7 @@ class _TreeBuilder:
             parent.chars += node.chars
             parent.link_chars += node.link_chars
             parent.has_headline |= node.has_headline or node.tag == "h1"
-            parent.has_article |= node.has_article or node.cue >= Cue.MAIN
+            parent.best_mark = max(parent.best_mark, node.best_mark, node.cue)
         return self._nodes
 
     def _end_run(self) -> None:
@@ -167,6 +169,8 @@ def _read_attributes(attributes: str) -> tuple[set[str], bool]:
 def _cue(tag: str, words: set[str]) -> Cue:
     # The id of a heading is usually made from its own words, and says nothing about its part in the page.
     words = set() if tag in HEADINGS else words.union(tag.split("-"))
+    if not _COMMENT_WORDS.isdisjoint(words):
+        return Cue.COMMENTS
     if not _BOILERPLATE_WORDS.isdisjoint(words):
         return Cue.BOILERPLATE
     if "header" in words:
@@ -188,25 +192,42 @@ class Region(IntEnum):
 
 
 def marked_regions(nodes: list[Node]) -> list[Region]:
-    """Each node's region. The content is what bears the most specific mark that the page uses outside boilerplate."""
-    barred = _barred(nodes, spare_wrappers=False)
-    if not any(node.cue >= Cue.MAIN and not bar for node, bar in zip(nodes, barred)):
-        barred = _barred(nodes, spare_wrappers=True)
-    best = max((node.cue for node, bar in zip(nodes, barred) if node.chars and not bar), default=Cue.NONE)
+    """Each node's region. The content is what bears the most specific mark that the page uses outside boilerplate.
+
+    Where one article has the headline, the others are teasers or comments.
+    """
+    barred = _barred(nodes, wrappers=set())
+    if (surviving := _best_mark(nodes, barred)) < Cue.MAIN:
+        barred = _barred(nodes, {number for number, node in enumerate(nodes) if _wraps(node, nodes[0], surviving)})
+    best = _best_mark(nodes, barred)
+    has_lead = any(node.cue == Cue.ARTICLE and node.has_headline and not bar for node, bar in zip(nodes, barred))
 
     regions = [Region.OUTSIDE if best > Cue.NONE else Region.UNMARKED]
     for node, bar in zip(nodes[1:], barred[1:]):
-        regions.append(Region.BOILERPLATE if bar else Region.INSIDE if node.cue == best > 0 else regions[node.parent])
+        if bar:
+            regions.append(Region.BOILERPLATE)
+        elif node.cue == best > Cue.NONE:
+            regions.append(Region.INSIDE if node.has_headline or not has_lead else Region.OUTSIDE)
+        else:
+            regions.append(regions[node.parent])
     return regions
 
 
-def _barred(nodes: list[Node], spare_wrappers: bool) -> list[bool]:
-    """Which nodes lie in marked boilerplate. A wrapper, such as a form around the whole page, may be spared."""
+def _best_mark(nodes: list[Node], barred: list[bool]) -> Cue:
+    return max((node.cue for node, bar in zip(nodes, barred) if node.chars and not bar), default=Cue.NONE)
+
+
+def _wraps(node: Node, page: Node, surviving: Cue) -> bool:
+    """Whether an element holds the content whatever its name says, as a form around the whole page does."""
+    hides_mark = node.best_mark > surviving and node.cue != Cue.COMMENTS and 10 * node.chars > 9 * page.chars
+    return hides_mark or node.has_headline and node.cue != Cue.HEADER and 2 * node.chars > page.chars
+
+
+def _barred(nodes: list[Node], wrappers: set[int]) -> list[bool]:
+    """Which nodes lie in marked boilerplate. The header that holds the content's own headline is none."""
     barred, in_content = [False], [False]
-    for node in nodes[1:]:
-        titles_content = node.cue == Cue.HEADER and in_content[node.parent] and node.has_headline
-        holds_most = 2 * node.chars > nodes[0].chars
-        wraps = spare_wrappers and holds_most and (node.has_headline or node.has_article and not nodes[0].has_headline)
-        barred.append(barred[node.parent] or node.cue < Cue.NONE and not titles_content and not wraps)
+    for number, node in enumerate(nodes[1:], 1):
+        spared = number in wrappers or node.cue == Cue.HEADER and in_content[node.parent] and node.has_headline
+        barred.append(barred[node.parent] or node.cue < Cue.NONE and not spared)
         in_content.append(in_content[node.parent] or node.cue > Cue.NONE)
     return barred

@@ -12,8 +12,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from moonledger.llm.html_extraction import ContentModel, Forest, extract, fit_content_model, label_by_markup
-from moonledger.llm.html_extraction import with_main_text
+from moonledger.llm.html_extraction import (
+    ContentModel,
+    Forest,
+    extract,
+    fit_content_model,
+    label_by_markup,
+    with_main_text,
+)
 from moonledger.llm.html_tree import marked_regions, parse_page
 from moonledger.llm.queries import page_main_texts
 from tests.llm.corpus import documents, in_order, prose, tuples, with_clashing_columns
@@ -26,6 +32,8 @@ LAYOUTS = {
         <div class="post"><div class="post-header"><h1>{title}</h1></div>{body}<div class="share">{menu}</div></div>
         <div class="sidebar"><p>{long}</p></div></div><div class="comment"><div class="content">{long}</div></div>""",
     "wrapped in a form": "<form><div>{menu}</div><article><h1>{title}</h1>{body}</article><p>{short}</form>",
+    "teasers": """<div class="sidebar-layout"><article><h1>{title}</h1>{body}<article>{long}</article></article>
+        <article><h3>{short}</h3><p>{long}</article></div>""",
     "no hints": "<div class=x1>{menu}</div><div class=x2><h1>{title}</h1>{body}</div><div class=x3>{short}</div>",
     "table": "<table><tr><td>{menu}<td><h2>{title}</h2>{body}<tr><td>{short}</table>",
 }
@@ -99,7 +107,7 @@ def test_hand_labels_teach_what_the_prior_gets_wrong(spark):
         ("<p title='a > b'>1 < 2 <a href=/x/>linked</a> <![odd[ x ]]>", "1 < 2 linked"),
         ("<p hidden>no<p>yes<span style='display: none'>no</span><svg/><button>no</button>", "yes"),
         ("<ul><li>one<li>two</ul><table><tr><td>3<td>4</table><h2 id=search>Search</h2>", "one two 3 4 Search"),
-        ("<p>see:</p><p><a href=x>only a link</a></p><pre><span class=comment>kept</span></pre>", "see: only a link kept"),
+        ("<p>see:</p><p><a href=x>a link</a></p><pre><span class=comment>kept</span></pre>", "see: a link kept"),
     ],
 )
 def test_text_inside_an_article(model, inner, expected):
