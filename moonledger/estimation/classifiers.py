@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moonledger.functions.expressions import identifier, literal
-from moonledger.operators.rows import aggregate, once, spread
+from moonledger.operators.rows import aggregate, once
 from moonledger.schemas import ACTION_KEY, PLAYER_KEY
 from moonledger.sources.storage import cut_lineage
 
@@ -23,8 +23,8 @@ HELD_OUT = "episode_id % 5 = 0"
 _TOKEN_BUCKETS = 4096
 _WORD_BUCKETS = 65_536
 
-# Narrow rows get packed into few partitions, but encoding them is slow.
-_ROWS_FOR_ONE_TASK = 20_000
+# A fit ends by its tolerance. Reaching this many iterations is an error.
+MAX_ITERATIONS = 2000
 
 _WORD = r"\p{L}+"
 
@@ -122,9 +122,11 @@ def _classify(
             VectorAssembler(inputCols=[*measures, "token_weights"], outputCol="features"),
         ]
     )
-    encoded = encoder.transform(spread(examples) if size > _ROWS_FOR_ONE_TASK else examples)
-    learner = LogisticRegression(regParam=penalty / size, standardization=False, maxIter=20, tol=1e-4)
+    encoded = encoder.transform(examples)
+    learner = LogisticRegression(regParam=penalty / size, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4)
     model = learner.fit(encoded.where("NOT held_out"))
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        raise RuntimeError(f"The model of {label} did not converge in {MAX_ITERATIONS} iterations")
     return encoded.select(*kept, F.unwrap_udt("features").alias("vector")).selectExpr(*kept, _probability(model))
 
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from moonledger.operators.rows import aggregate, stack
+from moonledger.operators.rows import aggregate, join_salted, stack
 from moonledger.sources.storage import cut_lineage
 
 GAMES_PER_SHARD = 50_000
@@ -33,7 +33,7 @@ def model_strength_ratings(games: DataFrame, games_per_shard: int = GAMES_PER_SH
     sides = [f"filter(seats, seat -> seat.team = '{team}').model_name AS {side}" for side, team in teams.items()]
     contests = cut_lineage(games.selectExpr("cohort_id", "episode_id", "winner_team = 'Villagers' AS won", *sides))
     cohorts = cut_lineage(_cohorts(contests, games_per_shard))
-    sharded = contests.join(cohorts, "cohort_id").selectExpr(
+    sharded = join_salted(contests, cohorts, ["cohort_id"], "episode_id").selectExpr(
         "cohort_id",
         "shards",
         "pmod(xxhash64(episode_id), shards) AS shard",
@@ -41,8 +41,7 @@ def model_strength_ratings(games: DataFrame, games_per_shard: int = GAMES_PER_SH
         "won",
         *[f"transform({side}, name -> array_position(models.model_name, name)) AS {side}" for side in teams],
     )
-    # Left to itself, Spark would keep the join's partitioning and fit all shards of a cohort in one task.
-    fits = sharded.repartition(*_SHARD).groupBy(*_SHARD).applyInArrow(_fit_shard, _FIT)
+    fits = sharded.groupBy(*_SHARD).applyInArrow(_fit_shard, _FIT)
     if not cohorts.where("shards > 1").isEmpty():
         fits = _converge(fits.groupBy("cohort_id").applyInArrow(_mean_fit, _FIT), sharded.where("shards > 1"))
 

@@ -13,6 +13,9 @@ from moonledger.schemas import ACTION_KEY
 from moonledger.silver.roster import with_player
 from moonledger.sources.storage import cut_lineage
 
+# Clustering ends when its centres stop moving. Reaching this many iterations is an error.
+MAX_ITERATIONS = 2000
+
 # Each trait is the mean of a value per action, which is null on the actions that say nothing about it.
 _TRAITS = {
     "mean_message_length": "IF(action_type = 'ChatAction', char_length(message), NULL)",
@@ -38,5 +41,7 @@ def play_style_clusters(actions: DataFrame, players: DataFrame, styles: int = 5,
     if not varying:
         return traits.withColumn("style", F.lit(0))
     scaled = traits.withColumn("features", array_to_vector(F.array(*varying)))
-    clusters = KMeans(k=styles, seed=seed, tol=0.01, predictionCol="style").fit(scaled)
+    clusters = KMeans(k=styles, seed=seed, maxIter=MAX_ITERATIONS, predictionCol="style").fit(scaled)
+    if clusters.summary.numIter >= MAX_ITERATIONS:
+        raise RuntimeError(f"The styles did not converge in {MAX_ITERATIONS} iterations")
     return clusters.transform(scaled).drop("features")

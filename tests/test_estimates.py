@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from moonledger.behaviour import queries as behaviour
 from moonledger.catalog import sql_for
-from moonledger.estimation import classifiers, queries, ratings
+from moonledger.estimation import classifiers, queries, ratings, styles
 from moonledger.gold.cohorts import cohort_games
 from moonledger.sources.tables import DataFolder
 from tests.support.compare import assert_same_rows, rows_of, run_sql
@@ -181,3 +181,17 @@ def test_styles_explain_much_of_the_variation_in_exact_traits(spark, data_dir):
     assert set(clustered["style"]) == set(range(5))
     assert within <= 0.65 * ((scaled - scaled.mean()) ** 2).to_numpy().sum()
     assert clustered.groupby(list(traits))["style"].nunique().max() == 1
+
+
+@pytest.mark.parametrize(
+    ("module", "query"),
+    [
+        (classifiers, queries.wolf_detection_model),
+        (classifiers, queries.game_winner_model),
+        (styles, queries.play_style_clusters),
+    ],
+)
+def test_a_fit_that_ends_at_its_iteration_ceiling_fails(spark, data_root, monkeypatch, module, query):
+    monkeypatch.setattr(module, "MAX_ITERATIONS", 2)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        query(spark, str(data_root / "sf0.01"))
