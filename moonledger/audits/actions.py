@@ -8,7 +8,8 @@ from moonledger.functions.expressions import lookup, one_of
 from moonledger.game import EVENT_OF_ACTION, HAS_ERROR, IS_PUBLIC_CHAT, NAMES_TARGET
 from moonledger.operators.rows import aggregate, once
 from moonledger.schemas import ACTION_KEY, EVENT_KEY
-from moonledger.silver.roster import with_player
+from moonledger.silver.roster import join_by_chunk, log_with_player
+from moonledger.sources.storage import cut_lineage
 
 # The payload variant that the log holds exactly once per action. For chat it is the public copy.
 _COUNTED_VARIANT = {
@@ -48,14 +49,15 @@ def errored_actions(actions: DataFrame, players: DataFrame, episodes: DataFrame)
     """Every failed action, with its model and whether an agent's error ended the game."""
     failed = once(actions.where(HAS_ERROR), ACTION_KEY, "actor_id", "action_type", "error")
     endings = once(episodes, ["episode_id"], "terminated_with_agent_error")
-    explained = with_player(failed, players, "actor_id", "model_name").join(endings, "episode_id", "left")
+    named = cut_lineage(log_with_player(failed, players, "actor_id", "model_name"))
+    explained = join_by_chunk(named, endings, ["episode_id"], "left")
     return explained.select(*failed.columns, "model_name", "terminated_with_agent_error")
 
 
 def action_identity_mismatches(actions: DataFrame, players: DataFrame) -> DataFrame:
     """The actions whose actor is not on the roster, or is on it in another seat."""
     moves = once(actions, ACTION_KEY, "actor_id")
-    seated = with_player(moves, players, "actor_id", "seat_index AS player_seat_index")
+    seated = log_with_player(moves, players, "actor_id", "seat_index AS player_seat_index")
     return seated.where("seat_index IS DISTINCT FROM player_seat_index").selectExpr(
         *moves.columns, "player_seat_index", "IF(player_seat_index IS NULL, 'no_player', 'wrong_seat') AS problem"
     )
@@ -64,5 +66,5 @@ def action_identity_mismatches(actions: DataFrame, players: DataFrame) -> DataFr
 def unresolved_targets(actions: DataFrame, players: DataFrame) -> DataFrame:
     """The actions that name a target who is no player of their game."""
     moves = once(actions.where(NAMES_TARGET), ACTION_KEY, "actor_id", "action_type", "target_id")
-    aimed = with_player(moves, players, "target_id", "seat_index AS target_seat")
+    aimed = log_with_player(moves, players, "target_id", "seat_index AS target_seat")
     return aimed.where("target_seat IS NULL").select(*moves.columns)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from moonledger.behaviour.votes import vote_session_tallies
 from moonledger.functions.json_values import payload
 from moonledger.operators.rows import aggregate, once
-from moonledger.operators.sequences import SPAN
+from moonledger.operators.sequences import session_span
 from moonledger.schemas import EVENT_KEY, PLAYER_KEY
 from moonledger.timeline.outcomes import outcomes
 from moonledger.timeline.sessions import UNRECORDED, in_sessions, placed_outcomes
@@ -46,7 +46,7 @@ def final_result_reconciliation(players: DataFrame, events: DataFrame) -> DataFr
     )
 
 
-def election_reconciliation(actions: DataFrame, events: DataFrame, span: int | None = SPAN) -> DataFrame:
+def election_reconciliation(actions: DataFrame, events: DataFrame) -> DataFrame:
     """Compare each announced election with the votes that were submitted in its ballot.
 
     ``agrees`` is true if the elected player has the most votes, alone or jointly, or if nobody was elected and no one
@@ -55,13 +55,13 @@ def election_reconciliation(actions: DataFrame, events: DataFrame, span: int | N
     # As one struct, a session equals itself also where its day or phase is null.
     ballot = f"struct({', '.join(SCOPE)}, session_key) AS ballot"
     ballots = aggregate(
-        vote_session_tallies(actions, events, span).where("standing IN ('leader', 'tied')").selectExpr("*", ballot),
+        vote_session_tallies(actions, events).where("standing IN ('leader', 'tied')").selectExpr("*", ballot),
         ["ballot"],
         leader_ids="collect_list(target_id)",
         leaders="count(*)",
         leading_votes="max(votes)",
     )
-    announced = in_sessions(placed_outcomes(events).where("marker_kind = 'vote_result'"), events, span)
+    announced = in_sessions(placed_outcomes(events).where("marker_kind = 'vote_result'"), events)
     compared = announced.selectExpr("*", ballot).join(ballots, "ballot", "left").fillna(0, ["leaders", "leading_votes"])
     return compared.selectExpr(
         *EVENT_KEY,
@@ -77,14 +77,14 @@ def election_reconciliation(actions: DataFrame, events: DataFrame, span: int | N
     )
 
 
-def event_clock_audit(events: DataFrame, span: int = SPAN) -> DataFrame:
+def event_clock_audit(events: DataFrame) -> DataFrame:
     """Per game, its duration and how often and how far the clock runs against the order of the log.
 
-    Neighbours are compared within chunks of ``span`` batches, and then the chunks at their seams.
+    Neighbours are compared within chunks of batches, and then the chunks at their seams.
     """
     position = "struct(batch_index, entry_index)"
     timed = once(events, EVENT_KEY, "unix_micros(created_at) AS micros").selectExpr(
-        "*", f"batch_index DIV {span:d} AS chunk", "micros IS NULL AS is_untimed"
+        "*", f"batch_index DIV {session_span(events.sparkSession)} AS chunk", "micros IS NULL AS is_untimed"
     )
     # Untimed events form chunks of their own, where they stand between no two timed ones.
     chunk = ["episode_id", "is_untimed", "chunk"]

@@ -7,10 +7,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moonledger.audits import actions, events, tables, timeline
-from moonledger.operators.sequences import session_span
+from moonledger.audits import actions, events, keys, lossy_values, tables, timeline
+from moonledger.game import AUDIT_KEYS, RULE_KEYS
+from moonledger.settings import Settings
 from moonledger.sources.tables import DataFolder
-from moonledger.timeline.assembly import game_timeline, log_span
+from moonledger.timeline.assembly import game_timeline
 
 
 def expectation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,16 +63,28 @@ def final_result_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 def election_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each announced election follows from the votes that were submitted."""
     data = DataFolder(spark, data_dir)
-    return events.election_reconciliation(data.actions, data.events, log_span(data.actions, data.events))
+    return events.election_reconciliation(data.actions, data.events)
 
 
 def event_clock_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's duration, and how far its timestamps disagree with the order of its log."""
-    return events.event_clock_audit(DataFolder(spark, data_dir).events, session_span(spark))
+    return events.event_clock_audit(DataFolder(spark, data_dir).events)
 
 
 def timeline_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each game's timeline shows every action once and without overlap."""
     data = DataFolder(spark, data_dir)
-    drawn = game_timeline(data.actions, data.events, data.players, log_span(data.actions, data.events))
+    drawn = game_timeline(data.actions, data.events, data.players)
     return timeline.timeline_acceptance(drawn, data.actions)
+
+
+def rule_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each rule key and audit key occurs, two candidates for those lists included, and what is unlisted."""
+    data = DataFolder(spark, data_dir)
+    widened = Settings(rule_keys=(*RULE_KEYS, "tie_break_protocol"), audit_keys=(*AUDIT_KEYS, "system_prompt"))
+    return keys.key_coverage(data.episodes, data.moderator_log, widened)
+
+
+def lossy_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values in the archived files that typed columns cannot hold, each with its JSON Pointer."""
+    return lossy_values.lossy_values(DataFolder(spark, data_dir).files)

@@ -10,6 +10,7 @@ from moonledger.operators.rows import aggregate, stack
 from moonledger.schemas import SILVER_KEYS
 from moonledger.silver.selection import ONE_SOURCE, kept_bundles, source_selection
 from moonledger.silver.tables import VALID_TIMESTAMP, event_times
+from moonledger.sources.storage import cut_lineage
 from moonledger.sources.tables import Silver
 
 
@@ -34,10 +35,10 @@ def duplicate_logical_keys(silver: Silver) -> DataFrame:
 
 def expectation_report(bundles: DataFrame, episodes: DataFrame, players: DataFrame, strict: bool = False) -> DataFrame:
     """One row per expectation of the silver and gold layers. Strict mode raises, naming the rules that failed."""
-    seats = players_in_games(episodes, players)
+    selection, seats = cut_lineage(source_selection(bundles)), cut_lineage(players_in_games(episodes, players))
     examined = [
-        ("silver", source_selection(bundles), [ONE_SOURCE]),
-        ("silver", event_times(kept_bundles(bundles)), [VALID_TIMESTAMP]),
+        ("silver", selection, [ONE_SOURCE]),
+        ("silver", event_times(kept_bundles(bundles, selection.where("status <> 'kept'"))), [VALID_TIMESTAMP]),
         ("gold", seats, PLAYER_RULES),
         ("gold", team_outcomes(seats), [TEAM_RULE]),
     ]

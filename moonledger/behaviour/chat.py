@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from moonledger.functions.json_values import payload
 from moonledger.game import IS_PUBLIC_CHAT
 from moonledger.operators.rows import aggregate, once, stack
-from moonledger.operators.sequences import SPAN, Ordering
+from moonledger.operators.sequences import Ordering
 from moonledger.schemas import ACTION_KEY, EVENT_KEY
-from moonledger.silver.roster import with_player
+from moonledger.silver.roster import log_with_player
+from moonledger.sources.storage import saved_state
 
 IS_MESSAGE = "action_type = 'ChatAction' AND message IS NOT NULL"
 
@@ -18,13 +19,13 @@ IS_MESSAGE = "action_type = 'ChatAction' AND message IS NOT NULL"
 _SKETCH_BITS = 14
 
 
-def public_chat_transcript(events: DataFrame, players: DataFrame, span: int | None = SPAN) -> DataFrame:
+def public_chat_transcript(events: DataFrame, players: DataFrame) -> DataFrame:
     """Every game's public discussion in the order of the log, each utterance once, with the speaker's model."""
-    lines = once(events.where(IS_PUBLIC_CHAT), EVENT_KEY, "day", "created_at", "data_json")
-    numbered = Ordering(["episode_id"], ["batch_index", "entry_index"], span).number_rows(lines, "line_number")
     utterance = payload("actor_id string, message string, mentioned_player_ids array<string>")
-    spoken = numbered.selectExpr("*", f"inline(array({utterance}))")
-    return with_player(spoken, players, "actor_id", "model_name", "role").selectExpr(
+    said = events.where(IS_PUBLIC_CHAT)
+    lines = saved_state(once(said, EVENT_KEY, "day", "created_at", f"inline(array({utterance}))"))
+    spoken = log_with_player(lines, players, "actor_id", "model_name", "role", step="batch_index")
+    return Ordering(["episode_id"], ["batch_index", "entry_index"]).number_rows(spoken, "line_number").selectExpr(
         "episode_id",
         "line_number",
         "batch_index",
@@ -45,7 +46,7 @@ def distinct_message_estimates(actions: DataFrame, players: DataFrame) -> DataFr
     The row with a null ``model_name`` merges the sketches of all models.
     """
     said = once(actions.where(IS_MESSAGE), ACTION_KEY, "actor_id", "xxhash64(message) AS message_hash")
-    spoken = with_player(said, players.where("model_name IS NOT NULL"), "actor_id", "model_name", how="inner")
+    spoken = log_with_player(said, players.where("model_name IS NOT NULL"), "actor_id", "model_name", how="inner")
     per_model = aggregate(
         spoken,
         ["model_name"],

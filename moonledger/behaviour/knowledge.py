@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 
 from moonledger.functions.json_values import payload
 from moonledger.operators.rows import aggregate, once
-from moonledger.operators.sequences import SPAN, Ordering
+from moonledger.operators.sequences import Ordering
 from moonledger.schemas import ACTION_KEY, EVENT_KEY
 
 # Null is the topic of all events; an inspection result also has its target as a topic.
 _TOPICS = "explode(array_distinct(array(NULL, target_id))) AS topic"
 
 
-def player_knowledge_at_action(actions: DataFrame, events: DataFrame, span: int | None = SPAN) -> DataFrame:
+def player_knowledge_at_action(actions: DataFrame, events: DataFrame) -> DataFrame:
     """For each action, the events of earlier steps that its actor saw, and what they revealed about its target.
 
     Actions are never paired with events. An event is posted to a feed per viewer (null for everyone) and topic; an
@@ -32,7 +32,7 @@ def player_knowledge_at_action(actions: DataFrame, events: DataFrame, span: int
     moves = once(actions, ACTION_KEY, "actor_id", "target_id")
     readers = moves.selectExpr("*", "explode(array(NULL, actor_id)) AS viewer").selectExpr("*", _TOPICS)
 
-    feeds = Ordering(["episode_id", "viewer", "topic"], ["step_index"], span)
+    feeds = Ordering(["episode_id", "viewer", "topic"], ["step_index"])
     return aggregate(
         feeds.look_back(readers, posts, latest=["newest"], totals=["known"]),
         [*ACTION_KEY, "actor_id"],

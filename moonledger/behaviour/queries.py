@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moonledger.behaviour import chat, knowledge, usage, vote_graphs, votes
 from moonledger.sources.tables import DataFolder
-from moonledger.timeline.assembly import log_span
 
 
 def model_usage_cost(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +26,7 @@ def token_usage_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def public_chat_transcript(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every game's public discussion, line by line."""
     data = DataFolder(spark, data_dir)
-    return chat.public_chat_transcript(data.events, data.players, log_span(data.events))
+    return chat.public_chat_transcript(data.events, data.players)
 
 
 def distinct_message_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +43,7 @@ def frequent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def vote_session_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tally of every ballot."""
     data = DataFolder(spark, data_dir)
-    return votes.vote_session_tallies(data.actions, data.events, log_span(data.actions, data.events))
+    return votes.vote_session_tallies(data.actions, data.events)
 
 
 def village_vote_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +61,7 @@ def night_action_success(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_knowledge_at_action(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each player could know before each of its actions."""
     data = DataFolder(spark, data_dir)
-    return knowledge.player_knowledge_at_action(data.actions, data.events, log_span(data.actions, data.events))
+    return knowledge.player_knowledge_at_action(data.actions, data.events)
 
 
 def player_suspicion_rank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from moonledger.functions.expressions import literal, record
 from moonledger.game import HAS_ERROR
 from moonledger.operators.rows import aggregate, once
 from moonledger.schemas import ACTION_KEY
-from moonledger.silver.roster import with_player
+from moonledger.silver.roster import log_with_player, with_player
 
 MEASURES = ("prompt_tokens", "completion_tokens", "reported_cost")
 
@@ -42,7 +42,7 @@ def model_usage_cost(actions: DataFrame, players: DataFrame) -> DataFrame:
 
 def token_usage_quantiles(actions: DataFrame, players: DataFrame, rank_error: float = 0.0005) -> DataFrame:
     """Median, 90th and 99th percentile of each measure per model, from mergeable sketches with this rank error."""
-    figures = with_player(once(actions, ACTION_KEY, "actor_id", *MEASURES), players, "actor_id", "model_name")
+    figures = log_with_player(once(actions, ACTION_KEY, "actor_id", *MEASURES), players, "actor_id", "model_name")
     levels = ", ".join(map(str, QUANTILES.values()))
     sketches = [
         {

@@ -8,7 +8,7 @@ from moonledger.game import IS_DAY_VOTE, NAMES_TARGET
 from moonledger.operators.graphs import connected_components, pagerank
 from moonledger.operators.rows import aggregate, once, with_group_totals
 from moonledger.schemas import ACTION_KEY
-from moonledger.silver.roster import with_player
+from moonledger.silver.roster import log_with_player
 from moonledger.sources.storage import cut_lineage
 
 
@@ -29,7 +29,7 @@ def voting_links(actions: DataFrame, players: DataFrame, min_days: int = 2) -> D
     Votes are never paired with each other. They are reduced to one set of allies per player and day.
     """
     named = actions.where(f"{IS_DAY_VOTE} AND {NAMES_TARGET} AND day IS NOT NULL")
-    by_players = with_player(named, players, "actor_id", "team", how="inner")
+    by_players = log_with_player(named, players, "actor_id", "team", how="inner")
     camps = aggregate(by_players, ["episode_id", "day", "target_id"], voters="sort_array(collect_set(actor_id))")
     daily_allies = aggregate(
         camps.where("size(voters) > 1").selectExpr("*", "explode(voters) AS source"),

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from moonledger.functions.expressions import lookup
 from moonledger.game import IS_DAY_VOTE, IS_WOLF_VOTE, NAMES_TARGET
 from moonledger.operators.rows import aggregate, once
-from moonledger.operators.sequences import SPAN
 from moonledger.schemas import ACTION_KEY
 from moonledger.silver.roster import with_player
 from moonledger.timeline.outcomes import outcomes
@@ -15,12 +14,12 @@ from moonledger.timeline.sessions import in_sessions, placed_actions
 from moonledger.timeline.turn_orders import SCOPE
 
 
-def vote_session_tallies(actions: DataFrame, events: DataFrame, span: int | None = SPAN) -> DataFrame:
+def vote_session_tallies(actions: DataFrame, events: DataFrame) -> DataFrame:
     """Tally each ballot from the submitted votes. A second ballot in the same phase has its own ``session_key``."""
     votes = actions.where(f"{IS_DAY_VOTE} OR {IS_WOLF_VOTE}")
     log = events.where("event_name IN ('vote_action', 'eliminate_proposal_action', 'vote_order')")
     session = [*SCOPE, "session_key"]
-    cast = in_sessions(placed_actions(votes, log), log, span)
+    cast = in_sessions(placed_actions(votes, log), log)
     tallies = aggregate(cast, [*session, "target_id"], votes="count(*)")
     ballot = f"PARTITION BY {', '.join(session)}"
     with_leaders = tallies.selectExpr(

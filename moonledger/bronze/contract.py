@@ -10,6 +10,7 @@ from moonledger.bronze.documents import outline_files
 from moonledger.functions.expressions import literal
 from moonledger.functions.json_values import as_integer, as_number, as_text, is_object
 from moonledger.operators.rows import with_costly_columns
+from moonledger.sources.landing import IS_EPISODE_FILE
 
 IS_ACCEPTED = "verdict = 'accepted'"
 
@@ -31,12 +32,13 @@ class Check:
     complaint: str
     holds: str
     each: Each | None = None
+    particulars: str = "''"
 
     def finding(self) -> str:
         """The expression for ``<verdict>:<complaint> at <coordinate>``, null where the check passes."""
         text, each = literal(f"{self.verdict}:{self.complaint}"), self.each
         if each is None:
-            return f"IF({self.holds}, NULL, {text})"
+            return f"IF({self.holds}, NULL, concat({text}, {self.particulars}))"
         located = f"IF({self.holds}, NULL, concat({text}, ' at ', format_string({each.coordinate})))"
         first = f"get(array_compact(transform({each.items}, ({each.name}, place) -> {located})), 0)"
         return f"IF(forall({each.items}, {each.name} -> {self.holds}), NULL, {first})"
@@ -149,7 +151,8 @@ _EVENTS = (
 # In order of precedence. A check is evaluated only if all before it passed, and may rely on them.
 CHECKS = (
     Check("encoding", "the file is not UTF-8", "is_utf8"),
-    Check("json", "the file is not exactly one strict JSON value", "is_strict"),
+    Check("limit", "the file cannot be judged within ", "exceeded_limit IS NULL", particulars="exceeded_limit"),
+    Check("json", "the file is not exactly one strict JSON value with finite numbers", "is_strict"),
     *_ENVELOPE,
     *_SEATS,
     *_RESULT,
@@ -158,9 +161,9 @@ CHECKS = (
 )
 
 
-def checked_documents(files: DataFrame) -> DataFrame:
+def checked_documents(files: DataFrame, allow_overflow: bool = False) -> DataFrame:
     """Parse every ``*.json`` file and add its ``verdict``, the ``detail`` of a rejection, and its ``episode_id``."""
-    documents = outline_files(files.where("endswith(path, '.json')"))
+    documents = outline_files(files.where(IS_EPISODE_FILE), allow_overflow)
     found = documents.selectExpr("*", f"coalesce({', '.join(check.finding() for check in CHECKS)}) AS finding")
     outcome = {
         "verdict": "coalesce(substring_index(finding, ':', 1), 'accepted')",

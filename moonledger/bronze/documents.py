@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from moonledger.functions.expressions import let, record
 from moonledger.functions.json_values import (
     as_text,
+    exceeded_limit,
     is_empty_object,
     is_object,
     parse_strictly,
@@ -80,18 +81,22 @@ OBSERVATIONS = f"""filter(
 LOG = _per_wrapper("data_type: string, json_str: string", data_type="cell.data_type", json_str="cell.json_str")
 
 
-def parse_files(files: DataFrame) -> DataFrame:
-    """Turn ``path`` and ``content`` into the file's provenance and its ``parsed`` JSON, null if that is not strict."""
+def parse_files(files: DataFrame, allow_overflow: bool = False) -> DataFrame:
+    """Turn ``path`` and ``content`` into provenance, ``text`` and the ``parsed`` JSON, null if that is not strict."""
     decoded = files.selectExpr(
         "path AS source_path",
         "sha2(content, 256) AS source_sha256",
         "bigint(octet_length(content)) AS source_bytes",
         f"try_validate_utf8(string({_WITHOUT_BYTE_ORDER_MARK})) AS text",
     )
-    return decoded.selectExpr("* EXCEPT (text)", "text IS NOT NULL AS is_utf8", f"{parse_strictly('text')} AS parsed")
+    return decoded.selectExpr("*", f"{parse_strictly('text', allow_overflow)} AS parsed").selectExpr(
+        "*",
+        "text IS NOT NULL AS is_utf8",
+        f"IF(parsed IS NULL, {exceeded_limit('text')}, NULL) AS exceeded_limit",
+    )
 
 
-def outline_files(files: DataFrame) -> DataFrame:
+def outline_files(files: DataFrame, allow_overflow: bool = False) -> DataFrame:
     """Parse files and outline what the contract examines. It never fails: what is misshapen becomes null.
 
     * ``doc``: the document without the contents of its steps and log, and ``ending``, its final result;
@@ -102,7 +107,7 @@ def outline_files(files: DataFrame) -> DataFrame:
 
     The configured agents are no guide to who sat where, because names and roles are shuffled after set-up.
     """
-    outlined = parse_files(files).selectExpr(
+    outlined = parse_files(files, allow_overflow).selectExpr(
         "*",
         "parsed IS NOT NULL AS is_strict",
         f"{parsed_value('parsed', _ENVELOPE)} AS doc",

@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 from moonledger.functions.compaction import trimmed_payload
 from moonledger.functions.expressions import one_of
-from moonledger.functions.json_values import rare_field
+from moonledger.functions.json_values import as_text, rare_field, typed_fields, with_exact_numbers
 from moonledger.game import ARCHIVED_KWARGS, EVENT_OF_ACTION
 
 _EVENT = """
@@ -16,7 +16,7 @@ _EVENT = """
 
 def decode_event(json_str: str) -> str:
     """The expression for an event's fields. One that is absent or of another type is null."""
-    return f"from_json({json_str}, '{_EVENT}')"
+    return typed_fields(with_exact_numbers(json_str), _EVENT)
 
 
 def event_columns(event: str, data_type: str, audit_keys: Iterable[str]) -> dict[str, str]:
@@ -31,11 +31,16 @@ def event_columns(event: str, data_type: str, audit_keys: Iterable[str]) -> dict
     def copied(*names: str) -> dict[str, str]:
         return {name: f"{event}.{name}" for name in names}
 
+    def texts(*names: str) -> dict[str, str]:
+        return {name: as_text(f"{event}.{name}") for name in names}
+
     return {
-        "data_type": data_type,
-        **copied("event_name", "source"),
-        "created_at_raw": f"{event}.created_at",
-        **copied("day", "phase", "detailed_phase", "public", "visible_to", "visible_in_ui"),
-        "description": f"IF(({logs_action}) OR {holds_prompt}, NULL, {event}.description)",
+        "data_type": as_text(data_type),
+        **texts("event_name", "source"),
+        "created_at_raw": as_text(f"{event}.created_at"),
+        **copied("day"),
+        **texts("phase", "detailed_phase"),
+        **copied("public", "visible_to", "visible_in_ui"),
+        "description": f"IF(({logs_action}) OR {holds_prompt}, NULL, {as_text(f'{event}.description')})",
         "data_json": trimmed_payload(f"{event}.data", audit_keys),
     }

@@ -11,7 +11,7 @@ from moonledger import schemas
 from moonledger.bronze.events import decode_event, event_columns
 from moonledger.functions.compaction import compact_payload
 from moonledger.functions.expressions import aliased
-from moonledger.functions.json_values import as_fields, json_type, parse_strictly, parsed_value
+from moonledger.functions.json_values import as_fields, exceeded_limit, json_type, parse_strictly, parsed_value
 from moonledger.game import AUDIT_KEYS
 from moonledger.operators.expectations import Expectation
 from moonledger.operators.rows import aggregate, once, with_costly_columns
@@ -20,7 +20,7 @@ DECODABLE = Expectation("decodable_event", "problem IS NULL")
 
 _PROBLEM = f"""CASE
     WHEN json_str IS NULL THEN 'missing'
-    WHEN parsed IS NULL THEN 'not_strict'
+    WHEN parsed IS NULL THEN IF({exceeded_limit("json_str")} IS NULL, 'not_strict', 'limit')
     WHEN {parsed_value("parsed", "struct<>")} IS NULL THEN 'not_object'
     WHEN {parsed_value("parsed", "variant", ".event_name")} IS NULL THEN 'no_event_name'
 END"""

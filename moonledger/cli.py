@@ -12,7 +12,9 @@ from contextlib import suppress
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from moonledger.audits.archive import archive_integrity
 from moonledger.catalog import all_queries
+from moonledger.plans.export import export_silver, exported_folders
 from moonledger.plans.gold_refresh import refresh_gold
 from moonledger.plans.live_update import live_lakehouse, run_live_update
 from moonledger.plans.update import inventory, last_update_state, run_update
@@ -41,13 +43,14 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _update(spark: SparkSession, options: argparse.Namespace) -> None:
     lakehouse = _lakehouse(spark, options)
-    layers = run_update(options.source, lakehouse, _settings(spark, options), options.full_refresh)
+    layers = run_update(options.source, lakehouse, _settings(spark, options), options.full_refresh, options.subfolder)
     inventory(lakehouse, layers).show(truncate=False)
     print("update succeeded")
 
 
 def _live(spark: SparkSession, options: argparse.Namespace) -> None:
-    tables = run_live_update(options.source, _lakehouse(spark, options), _settings(spark, options), options.compact)
+    lakehouse = _lakehouse(spark, options)
+    tables = run_live_update(options.source, lakehouse, _settings(spark, options), options.compact, options.subfolder)
     tables["model_standings"].orderBy("games_played", ascending=False).show(truncate=False)
 
 
@@ -68,6 +71,19 @@ def _rejects(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(BronzeTable(_lakehouse(spark, options)).rejects(), options)
 
 
+def _integrity(spark: SparkSession, options: argparse.Namespace) -> None:
+    paths = archive_integrity(options.source, BronzeTable(_lakehouse(spark, options)).bundles(), options.strict)
+    _deliver(paths.where("status <> 'intact'"), options)
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    lakehouse = _lakehouse(spark, options)
+    lakehouse.attach("silver")
+    export_silver(spark, options.silver or lakehouse.schema("silver"), options.destination)
+    for name, folder in exported_folders(spark, options.destination).items():
+        print(f"{name}: {folder}")
+
+
 def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
     lakehouse = _lakehouse(spark, options)
     folders = [*BronzeTable(lakehouse).superseded(), *lakehouse.superseded()]
@@ -102,6 +118,8 @@ def _settings(spark: SparkSession, options: argparse.Namespace) -> Settings:
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
+    elif options.full:
+        result.show(options.rows, truncate=False, vertical=True)
     else:
         result.show(options.rows, truncate=60)
 
@@ -118,6 +136,11 @@ def _parser() -> argparse.ArgumentParser:
     reading = argparse.ArgumentParser(add_help=False)
     reading.add_argument("--output", help="write the whole result to this new Parquet folder")
     reading.add_argument("--rows", type=int, default=20, help="rows to print when there is no --output")
+    reading.add_argument("--full", action="store_true", help="print whole texts, one field per line")
+
+    ingesting = argparse.ArgumentParser(add_help=False, parents=[publishing])
+    ingesting.add_argument("--source", required=True, help="landing folder of *.json files")
+    ingesting.add_argument("--subfolder", action="append", default=[], help="look for new files only here (repeatable)")
 
     parser = argparse.ArgumentParser(prog="moonledger")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -128,12 +151,10 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    update = command(_update, "ingest new episode files and rebuild silver and gold", publishing)
-    update.add_argument("--source", required=True, help="landing folder of *.json files")
+    update = command(_update, "ingest new episode files and rebuild silver and gold", ingesting)
     update.add_argument("--full-refresh", action="store_true", help="forget what was ingested and start again")
 
-    live = command(_live, "ingest new episode files and fold only those into the live tables", publishing)
-    live.add_argument("--source", required=True, help="landing folder of *.json files")
+    live = command(_live, "ingest new episode files and fold only those into the live tables", ingesting)
     live.add_argument("--compact", action="store_true", help="afterwards merge the small writes of earlier runs")
 
     gold = command(_gold, "rebuild gold from silver tables in the catalog", publishing)
@@ -143,6 +164,14 @@ def _parser() -> argparse.ArgumentParser:
     command(_rejects, "list the rejected files and why", stored, reading)
     command(_superseded, "list the folders of replaced table versions", stored)
 
+    integrity = command(_integrity, "list the files on which the landing folder and bronze disagree", stored, reading)
+    integrity.add_argument("--source", required=True, help="landing folder")
+    integrity.add_argument("--strict", action="store_true", help="fail on a changed, missing or new valid file")
+
+    export = command(_export, "write the silver tables as JSON Lines and verify them", stored)
+    export.add_argument("--destination", required=True, help="folder of the export")
+    export.add_argument("--silver", metavar="CATALOG.SCHEMA", help="default: the lakehouse's own silver tables")
+
     timeline = command(_timeline, "show one game from the published timeline", stored, reading)
     timeline.add_argument("--episode", required=True, type=int)
     timeline.add_argument("--phase", help="such as 'Day 1'")

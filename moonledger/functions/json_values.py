@@ -13,29 +13,81 @@ from moonledger.functions.expressions import let, literal, lookup, one_of
 
 _SEAL = f"seal_{secrets.token_hex(8)}"
 
+# Options of ``from_json`` that lift its default limits of 20 million characters per string and 1,000 per number.
+_UNLIMITED = "'maxStringLen', '2147483647', 'maxNumLen', '2147483647'"
+_STRICT = f"map({_UNLIMITED}, 'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+
+# The limits that remain. The parser allows 1,000 levels, of which the seal takes two.
+MAX_DEPTH = 998
+MAX_KEY_LENGTH = 50_000
+MAX_BYTES = 128 << 20
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
+# A VARIANT rounds integers of more than 38 digits, so they travel as strings that start with this mark.
+LONG_INTEGER = f"{_SEAL}:"
+_UNWIELDY_NUMBER = r"[0-9](?:[0-9]{38}|[eE]\+?[0-9]{3,}+(?![\w\"]))"
+_RAW_TOKEN = rf'(?s){_STRING}|[-\d][-+.\deE]*+(?:\s*+:)?|[^-"\d]++|.'
+
+# Spark sorts keys by UTF-16 unit, which puts the characters beyond U+FFFF before those from U+E000 on.
+_ASTRAL, _LATE_BASIC = r"[\x{10000}-\x{10FFFF}]", r"[\x{E000}-\x{FFFF}]"
+
 # Spark prints a number as it was spelled. These are the spellings that may not be the shortest one.
 _LONG_NUMBER = r"\.(?:\d+E|0(?!\d)|0000|\d{16})"
-_STRING_NUMBER_OR_REST = r'"(?:[^"\\]++|\\.)*+"|[-\d][-\d.E]*+|[^-"\d]++'
+_STRING_NUMBER_OR_REST = rf'{_STRING}|[-\d][-\d.E]*+|[^-"\d]++'
 
 # Control characters are escaped with lower-case digits, where Spark prints upper-case ones.
 _CONTROL = literal(r"\u00")
 _ESCAPE_OR_REST = r"\\u....|\\.|[^\\]++"
 
 
-def parse_strictly(text: str) -> str:
-    """Parse text that is exactly one JSON value, without NaN, Infinity or repeated keys; anything else gives null.
+def parse_strictly(text: str, allow_overflow: bool = False) -> str:
+    """Parse text that is exactly one JSON value, with finite numbers and no repeated keys; anything else gives null.
 
     Spark's parser stops after the first value and ignores the rest. The text is therefore parsed as the first
     element of a list whose second element is a seal that no text can guess: the seal arrives in that place only if
     the text was a single value. Read the result with :func:`parsed_value`.
     """
+    wrapped = f"""concat('{{"{_SEAL}":[', {with_exact_numbers(text, allow_overflow)}, ',{{"{_SEAL}":{{}}}}]}}')"""
     return let(
         "sealed",
-        f"""try_parse_json(concat('[', {text}, ',{{"{_SEAL}":{{}}}}]'))""",
+        f"from_json({wrapped}, '{_SEAL} variant', {_STRICT}).{_SEAL}",
         f"IF(try_variant_get(sealed, '$[1].{_SEAL}', 'struct<>') IS NULL, NULL, sealed)",
     )
 
 
+def exceeded_limit(text: str) -> str:
+    """For text that :func:`parse_strictly` refused: the limit that kept it from being judged, or null if none did."""
+    brackets = f"""regexp_replace({text}, {literal(rf'{_STRING}|[^"\[\]{{}}]++|"')}, '')"""
+    depth = f"""aggregate(split({brackets}, ''), 0,
+        (level, bracket) -> IF(level > {MAX_DEPTH}, level, level + IF(bracket IN ('[', '{{'), 1, -1)))"""
+    keys = f"regexp_extract_all({text}, {literal(rf'({_STRING})\s*+:|{_STRING}')}, 1)"
+    # In a VARIANT no value takes over 20 bytes more than its text does.
+    most_bytes = f"octet_length({text}) + 20L * regexp_count({text}, {literal(r'[,\[{]')})"
+    return f"""CASE
+        WHEN {most_bytes} >= {MAX_BYTES} THEN 'the limit of {MAX_BYTES >> 20} MB in parsed form'
+        WHEN {depth} > {MAX_DEPTH} THEN 'the limit of {MAX_DEPTH} levels'
+        WHEN exists({keys}, key -> length(key) > {MAX_KEY_LENGTH}) THEN 'the limit of {MAX_KEY_LENGTH} characters a key'
+    END"""
+
+
+def with_exact_numbers(text: str, allow_overflow: bool = False) -> str:
+    """Prepare JSON text for parsing: mark its long integers, and spoil it if a number is too large for a double.
+
+    Only the rare text that may hold such a number is taken apart.
+    """
+    overflow = "" if allow_overflow else "WHEN abs(try_cast(raw_token AS double)) = double('inf') THEN 'Infinity'"
+    guarded = f"""CASE WHEN raw_token RLIKE {literal(r"^-?[1-9][0-9]{38,}\z")}
+        THEN concat('"{LONG_INTEGER}', raw_token, '"') {overflow} ELSE raw_token END"""
+    tokens = f"transform(regexp_extract_all({text}, {literal(_RAW_TOKEN)}, 0), raw_token -> {guarded})"
+    return f"IF({text} RLIKE {literal(_UNWIELDY_NUMBER)}, array_join({tokens}, ''), {text})"
+
+
+def typed_fields(text: str, fields: str) -> str:
+    """Read top-level fields of JSON text in one pass, however long they are; unreadable ones are null."""
+    return f"from_json({text}, {literal(fields)}, map({_UNLIMITED}))"
+
+
 def parsed_value(parsed: str, kind: str, path: str = "") -> str:
     """Read a result of :func:`parse_strictly` as ``kind``; parts of another shape become null."""
     return f"try_variant_get({parsed}, '$[0]{path}', {literal(kind)})"
@@ -63,18 +115,19 @@ def is_empty_object(value: str) -> str:
 
 def is_text(value: str) -> str:
     """Test for a JSON string."""
-    return f"(schema_of_variant({value}) <=> 'STRING')"
+    return f"(schema_of_variant({value}) <=> 'STRING' AND NOT {_is_long_integer(value)})"
 
 
 def json_type(value: str) -> str:
     """Name a value's JSON type: null, boolean, number, string, array or object."""
     names = {"VOID": "null", "BOOLEAN": "boolean", "STRING": "string", "ARRAY": "array", "OBJECT": "object"}
-    return lookup(f"substring_index(schema_of_variant({value}), '<', 1)", names, "'number'")
+    named = lookup(f"substring_index(schema_of_variant({value}), '<', 1)", names, "'number'")
+    return let("kind", named, f"IF(kind = 'string' AND {_is_long_integer(value)}, 'number', kind)")
 
 
 def as_text(value: str) -> str:
     """A string as it is, null as null, and anything else as its JSON text."""
-    return f"CAST({value} AS string)"
+    return f"replace(CAST({value} AS string), '{LONG_INTEGER}')"
 
 
 def as_integer(value: str) -> str:
@@ -84,7 +137,9 @@ def as_integer(value: str) -> str:
 
 def as_number(value: str) -> str:
     """Any JSON number as a double, and null for everything else."""
-    return f"IF(schema_of_variant({value}) IN ('STRING', 'BOOLEAN'), NULL, try_cast({value} AS double))"
+    return f"""CASE schema_of_variant({value}) WHEN 'BOOLEAN' THEN NULL
+        WHEN 'STRING' THEN try_cast(split_part(string({value}), '{LONG_INTEGER}', 2) AS double)
+        ELSE try_cast({value} AS double) END"""
 
 
 def as_flag(value: str) -> str:
@@ -102,6 +157,13 @@ def without_keys(fields: str, keys: Iterable[str]) -> str:
     return f"map_filter({fields}, (field_name, field_value) -> NOT {one_of('field_name', keys)})"
 
 
+def keys_at_any_depth(value: str, keys: Iterable[str]) -> str:
+    """List those of the keys that some object within a VARIANT has. JSON quoted inside a string is only text."""
+    held = f"regexp_extract_all(to_json({value}), {literal(f'({_STRING}):|{_STRING}')}, 1)"
+    sought = f"CAST(array({', '.join(map(literal, keys))}) AS array<string>)"
+    return let("held", held, f"filter({sought}, key -> array_contains(held, to_json(CAST(key AS variant))))")
+
+
 def canonical(value: str) -> str:
     """Print a VARIANT, or a map of its fields, with sorted keys, no spaces, plain Unicode and shortest numbers.
 
@@ -110,17 +172,35 @@ def canonical(value: str) -> str:
     pieces = f"regexp_extract_all(token, {literal(_ESCAPE_OR_REST)}, 0)"
     respelled = f"""CASE
         WHEN token RLIKE '^-?[0-9]+[.]' THEN {_shortest("double(token)")}
+        WHEN startswith(token, '"{LONG_INTEGER}') THEN btrim({as_text("token")}, '"')
         WHEN contains(token, {_CONTROL}) THEN
             array_join(transform({pieces}, piece -> IF(startswith(piece, {_CONTROL}), lower(piece), piece)), '')
         ELSE token END"""
     tokens = f"transform(regexp_extract_all(printed, {literal(_STRING_NUMBER_OR_REST)}, 0), token -> {respelled})"
-    doubtful = f"printed RLIKE {literal(_LONG_NUMBER)} OR contains(printed, {_CONTROL})"
-    return let("printed", f"to_json({value})", f"IF({doubtful}, array_join({tokens}, ''), printed)")
+    doubtful = f"""printed RLIKE {literal(_LONG_NUMBER)}
+        OR contains(printed, {_CONTROL}) OR contains(printed, '{LONG_INTEGER}')"""
+    ordered = let("unordered", f"to_json({value})", _in_code_point_order("unordered"))
+    return let("printed", ordered, f"IF({doubtful}, array_join({tokens}, ''), printed)")
 
 
 def payload(fields: str) -> str:
     """Read top-level fields of a stored event's ``data_json`` in one pass; unreadable ones are null."""
-    return f"from_json(data_json, {literal(fields)})"
+    return typed_fields("data_json", fields)
+
+
+def _is_long_integer(value: str) -> str:
+    return f"startswith(string({value}), '{LONG_INTEGER}')"
+
+
+def _in_code_point_order(printed: str) -> str:
+    """Where it matters, have Spark sort the keys again while U+FFFF stands before each character beyond it."""
+    last = "\uffff"
+    disguised = f"regexp_replace(replace({printed}, '{last}', '{last} '), {literal(_ASTRAL)}, '{last}$0')"
+    parsed = typed_fields(f"""concat('{{"value":', {disguised}, '}}')""", "value variant")
+    restored = f"regexp_replace(to_json({parsed}.value), {literal(f'({last}) |{last}')}, '$1')"
+    mixed = f"{printed} RLIKE {literal(_LATE_BASIC)} AND {printed} RLIKE {literal(_ASTRAL)}"
+    late_basic_byte = f"contains(binary({printed}), X'EE') OR contains(binary({printed}), X'EF')"
+    return f"IF(({late_basic_byte}) AND {mixed}, {restored}, {printed})"
 
 
 def _shortest(number: str) -> str:

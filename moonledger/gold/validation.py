@@ -10,11 +10,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from moonledger.functions.expressions import identifier, literal
-from moonledger.game import IS_COMPLETED, RULE_KEYS
+from moonledger.functions.expressions import let, literal, record
+from moonledger.functions.json_values import canonical, is_text, parse_strictly, parsed_value
+from moonledger.game import IS_COMPLETED
 from moonledger.operators.expectations import Expectation, broken_rules, enforce
 from moonledger.operators.rows import aggregate
 
+# The top-level fields of an episode's configuration, null unless that is a strict JSON object.
+CONFIGURATION = parsed_value(parse_strictly("configuration_json"), "map<string, variant>")
+
 
 def _filled(*columns: str) -> str:
     return " AND ".join(f"isnotnull({column})" for column in columns)
@@ -42,17 +46,24 @@ def seat_facts(players: DataFrame) -> DataFrame:
     )
 
 
-def episode_facts(episodes: DataFrame, rule_keys: Sequence[str] = RULE_KEYS) -> DataFrame:
+def episode_facts(episodes: DataFrame, rule_keys: Sequence[str] = ()) -> DataFrame:
     """Each stored episode row as ``completed`` and ``episode``, whose configuration is cut down to its ``rules``."""
-    rule_shape = literal(", ".join(f"{identifier(key)} string" for key in rule_keys))
     return episodes.selectExpr(
         "episode_id",
         f"{IS_COMPLETED} AS completed",
         f"""struct(winner_team, final_day, game_version, module_version, schema_version,
-                   from_json(configuration_json, {rule_shape}) AS rules) AS episode""",
+                   {_rule_values(rule_keys) if rule_keys else "struct()"} AS rules) AS episode""",
     )
 
 
+def _rule_values(rule_keys: Sequence[str]) -> str:
+    """A struct of the rules: a string as it is, any other value as its canonical text, and null where there is none."""
+    found = let("fields", CONFIGURATION, f"array({', '.join(f'fields[{literal(key)}]' for key in rule_keys)})")
+    spelled = f"IF({is_text('rule')} OR is_variant_null(rule), string(rule), {canonical('rule')})"
+    by_key = record({key: f"texts[{place}]" for place, key in enumerate(rule_keys)})
+    return let("texts", f"transform({found}, rule -> {spelled})", by_key)
+
+
 def players_in_games(episodes: DataFrame, players: DataFrame) -> DataFrame:
     """The rows that ``PLAYER_RULES`` examine: each player once, with its game and the stored row counts of both."""
     games = aggregate(episode_facts(episodes), ["episode_id", "completed", "episode"], episode_rows="count(*)")

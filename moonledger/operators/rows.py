@@ -64,11 +64,6 @@ def with_costly_columns(frame: DataFrame, columns: Mapping[str, str]) -> DataFra
     return frame.selectExpr("*", f"inline(array({record(columns)}))")
 
 
-def never_broadcast(frame: DataFrame) -> DataFrame:
-    """Mark a join side that grows with the log. Spark's size estimate starts from compressed bytes and runs low."""
-    return frame.hint("merge")
-
-
 def spread(frame: DataFrame) -> DataFrame:
     """Give CPU-heavy work a partition per core. Input that already keeps half the cores busy is not shuffled."""
     cores = frame.sparkSession.sparkContext.defaultParallelism

@@ -1,8 +1,8 @@
 """Ordered computations over keys of any length.
 
-A window partitioned by a key sorts the whole key in one task. Here each key is cut into chunks of ``span``
-consecutive values of its leading order column. Windows run per chunk, and what a chunk needs from the other chunks
-is worked out from one summary row per chunk. The results equal those of the plain window.
+A window partitioned by a key sorts the whole key in one task. Here each key is cut into chunks of consecutive
+values of its leading order column (:func:`session_span` of them). Windows run per chunk, and what a chunk needs from
+the other chunks is worked out from one summary row per chunk. The results equal those of the plain window.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from moonledger.operators.rows import stack
 from moonledger.sources.storage import cut_lineage
 
-SPAN = 65_536
+SPAN = 4096
 SPAN_SETTING = "spark.moonledger.sequence_span"
 
 
@@ -25,17 +25,6 @@ def session_span(spark: SparkSession) -> int:
     return int(spark.conf.get(SPAN_SETTING, str(SPAN)))
 
 
-def needed_span(*indexes: DataFrame) -> int | None:
-    """The span to use for these one-column frames of indexes, or None if they all fit into a single chunk.
-
-    On Parquet the check is answered from row-group statistics, and it saves every cross-chunk step for data without
-    a long key.
-    """
-    span = session_span(indexes[0].sparkSession)
-    beyond = stack(frame.toDF("position") for frame in indexes).where(f"position >= {span}")
-    return None if beyond.isEmpty() else span
-
-
 @dataclass(frozen=True)
 class Ordering:
     """Rows that form one sequence per value of ``keys``.
@@ -43,17 +32,13 @@ class Ordering:
     Attributes:
         keys: Columns that identify a sequence; nulls equal each other.
         order: Columns that order it. The first is a non-null integer index.
-        span: Index values per chunk, or None where every sequence is known to be short.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    span: int | None = SPAN
 
     def number_rows(self, frame: DataFrame, name: str) -> DataFrame:
         """Number each sequence from 1, without gaps."""
-        if self.span is None:
-            return frame.withColumn(name, F.row_number().over(self._within_chunk()).cast("bigint"))
         frame = self._chunked(frame)
         # The earlier chunks enter a chunk as one row that weighs as much as all of them. Nulls sort it first.
         sizes = frame.groupBy(*self._chunk_keys).count()
@@ -64,8 +49,6 @@ class Ordering:
         """Add the order columns of the following row as a struct, null on the last row of a sequence."""
         position = F.struct(*self.order)
         following = F.lead(position).over(self._within_chunk())
-        if self.span is None:
-            return frame.withColumn(name, following)
         frame = self._chunked(frame)
         # Each chunk is closed by a stand-in for the first row of the next chunk.
         openings = frame.groupBy(*self._chunk_keys).agg(F.min(position).alias("opening"))
@@ -76,25 +59,22 @@ class Ordering:
         """Count, up to and including each row, how often ``slot`` failed to rise. A null slot never wraps."""
         window = self._within_chunk()
         counted = self._chunked(frame).withColumn("_wraps", F.col(slot) <= F.lag(slot).over(window))
-        counted = counted.withColumn(name, F.count_if("_wraps").over(_so_far(window))).drop("_wraps")
-        if self.span is None:
-            return counted
-        counted = cut_lineage(counted)
-        position = F.struct(*self.order)
-        chunks = counted.groupBy(*self._chunk_keys).agg(
-            F.min_by(slot, position).alias("opening"),
-            F.max_by(slot, position).alias("closing"),
-            F.max(name).alias("inner_wraps"),
-        )
-        chunks = chunks.withColumn("opens_with_wrap", F.col("opening") <= F.lag("closing").over(self._across_chunks()))
-        total = F.expr("sum(inner_wraps + IF(opens_with_wrap, 1, 0))").over(_so_far(self._across_chunks()))
-        chunk_id = F.struct(*self._chunk_keys).alias("_chunk_id")
-        carries = chunks.select(chunk_id, (total - F.col("inner_wraps")).alias("_carry")).where("_carry > 0")
-
-        # Short keys lie wholly in the first chunk and skip the join.
-        later = counted.where(f"{self._chunk} > 0").select("*", chunk_id).join(carries, "_chunk_id", "left")
-        corrected = later.withColumn(name, F.expr(f"{name} + coalesce(_carry, 0)")).drop("_chunk_id", "_carry")
-        return counted.where(f"{self._chunk} = 0").unionByName(corrected)
+        within_chunk = {
+            name: F.count_if("_wraps").over(_so_far(window)),
+            "_opening": F.first(slot).over(_so_far(window)),
+            "_closes": F.lead(self.order[0]).over(window).isNull(),
+        }
+        counted = cut_lineage(counted.withColumns(within_chunk).drop("_wraps"))
+        # The last row of a chunk is its summary.
+        seam = F.col("_opening") <= F.lag(slot).over(self._across_chunks())
+        chunks = counted.where("_closes").withColumn("_seam", seam)
+        total = F.expr(f"sum({name} + IF(_seam, 1, 0))").over(_so_far(self._across_chunks()))
+        carries = chunks.select(*self._chunk_keys, (total - F.col(name)).alias("_carry")).where("_carry > 0")
+
+        # Nothing is carried into a first chunk, so short keys are not shuffled again.
+        rows, carry = counted.drop("_opening", "_closes"), F.max("_carry").over(Window.partitionBy(*self._chunk_keys))
+        later = _beside(rows.where(f"{self._chunk} > 0"), carries, name, F.col(name) + F.coalesce(carry, F.lit(0)))
+        return rows.where(f"{self._chunk} = 0").unionByName(later)
 
     def look_back(
         self, probes: DataFrame, records: DataFrame, latest: Sequence[str] = (), totals: Sequence[str] = ()
@@ -110,18 +90,16 @@ class Ordering:
             totals: Numeric columns. A probe gets their sums. Both kinds are null without an earlier record.
         """
         folds = {**dict.fromkeys(latest, F.max), **dict.fromkeys(totals, F.sum)}
-        probes = self._chunked(probes)
         records = self._chunked(records.select(*self.keys, *self.order, *folds))
-        parts = [probes.withColumn("_probe", F.lit(True)), records]
-        if self.span is not None:
-            # What precedes a chunk enters it as one more record, whose null position sorts it first.
-            entered = probes.where(f"{self._chunk} > 0").selectExpr(*self._chunk_keys, "true AS entered").distinct()
-            chunks = stack([records, entered]).groupBy(*self._chunk_keys)
-            chunks = chunks.agg(F.max("entered").alias("entered"), *[fold(c).alias(c) for c, fold in folds.items()])
-            carried = chunks.withColumns({c: fold(c).over(self._earlier_chunks()) for c, fold in folds.items()})
-            parts.append(carried.where("entered").drop("entered"))
+        rows = cut_lineage(stack([self._chunked(probes).withColumn("_probe", F.lit(True)), records]))
+
+        # What precedes a chunk enters it as one more record, whose null position sorts it first.
+        chunks = rows.where(f"_probe IS NULL OR {self._chunk} > 0").groupBy(*self._chunk_keys)
+        chunks = chunks.agg(F.max("_probe").alias("entered"), *[fold(c).alias(c) for c, fold in folds.items()])
+        carried = chunks.withColumns({c: fold(c).over(self._earlier_chunks()) for c, fold in folds.items()})
+        together = stack([rows, carried.where("entered").drop("entered")])
         stream = Window.partitionBy(*self._chunk_keys).orderBy(*self.order, F.asc_nulls_last("_probe"))
-        folded = stack(parts).withColumns({c: fold(c).over(_so_far(stream)) for c, fold in folds.items()})
+        folded = together.withColumns({c: fold(c).over(_so_far(stream)) for c, fold in folds.items()})
         return folded.where("_probe").drop("_probe")
 
     @property
@@ -130,13 +108,14 @@ class Ordering:
 
     @property
     def _chunk_keys(self) -> list[str]:
-        return list(self.keys) if self.span is None else [*self.keys, self._chunk]
+        return [*self.keys, self._chunk]
 
     def _chunked(self, frame: DataFrame) -> DataFrame:
         """Add the chunk column. It stays in results, so that a following operator can reuse the partitioning."""
-        if self.span is None or self._chunk in frame.columns:
+        if self._chunk in frame.columns:
             return frame
-        return frame.selectExpr("*", f"greatest({self.order[0]} DIV {self.span:d}, 0) AS {self._chunk}")
+        span = session_span(frame.sparkSession)
+        return frame.selectExpr("*", f"greatest({self.order[0]} DIV {span:d}, 0) AS {self._chunk}")
 
     def _within_chunk(self) -> WindowSpec:
         return Window.partitionBy(*self._chunk_keys).orderBy(*self.order)

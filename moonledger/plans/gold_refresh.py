@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from moonledger.audits.keys import rule_coverage
 from moonledger.gold import models, teams
 from moonledger.gold.cohorts import GAME_RULES, broken_games, checked_games, rankable_games
 from moonledger.operators.expectations import as_listed_in
@@ -16,7 +17,7 @@ from moonledger.settings import DEFAULTS, Settings
 from moonledger.sources.lakehouse import Lakehouse
 from moonledger.sources.storage import cut_lineage
 from moonledger.sources.tables import read_silver
-from moonledger.timeline.assembly import clustered_by_game, game_timeline, log_span
+from moonledger.timeline.assembly import clustered_by_game, game_timeline
 
 PERFORMANCE_TABLES = {
     "model_role_performance": "Wins and survival of each model in each role, per cohort of equal rules.",
@@ -35,17 +36,20 @@ GOLD_TABLES = {
 def refresh_gold(silver_location: str, lakehouse: Lakehouse, settings: Settings = DEFAULTS) -> Published:
     """Check the silver tables in ``catalog.schema``, then replace all seven gold tables.
 
+    A rule key that no game has is logged as a warning, since games that differ in that rule would share a cohort.
+
     Raises:
         ValueError: If the location has another form.
         ExpectationError: In strict mode, if a game breaks an expectation. No gold table is replaced then.
     """
     silver = read_silver(lakehouse.spark, silver_location)
     games, failures = admit_games(silver.episodes, silver.players, lakehouse, settings)
-    performance, timeline = run_together(
+    performance, timeline, _ = run_together(
         lakehouse.spark,
         [
             partial(publish_performance, games, lakehouse, settings),
             partial(publish_timeline, silver.actions, silver.events, silver.players, lakehouse),
+            partial(rule_coverage, silver.episodes, settings.rule_keys),
         ],
     )
     return Published({**performance, "game_timeline": timeline}, failures)
@@ -97,5 +101,5 @@ def publish_performance(
 
 def publish_timeline(actions: DataFrame, events: DataFrame, players: DataFrame, lakehouse: Lakehouse) -> DataFrame:
     """Replace ``gold.game_timeline``, laid out so that one game is read without the others' texts."""
-    timeline = game_timeline(actions, events, players, log_span(actions, events))
+    timeline = game_timeline(actions, events, players)
     return lakehouse.replace("gold", "game_timeline", clustered_by_game(timeline), GOLD_TABLES["game_timeline"])

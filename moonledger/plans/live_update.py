@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -22,7 +23,11 @@ def live_lakehouse(lakehouse: Lakehouse) -> Lakehouse:
 
 
 def run_live_update(
-    source: str, lakehouse: Lakehouse, settings: Settings = DEFAULTS, compact: bool = False
+    source: str,
+    lakehouse: Lakehouse,
+    settings: Settings = DEFAULTS,
+    compact: bool = False,
+    subfolders: Sequence[str] = (),
 ) -> dict[str, DataFrame]:
     """Ingest new files and fold the new bundles into live silver, timeline, standings and activity tables.
 
@@ -30,7 +35,7 @@ def run_live_update(
     writes of earlier runs.
     """
     bronze = BronzeTable(lakehouse)
-    bronze.update(source, settings)
+    bronze.update(source, settings, subfolders=subfolders)
     live = live_lakehouse(lakehouse)
     silver, timeline = live_silver(live), live_timeline(live)
     standings, activity, _, _ = run_together(

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moonledger.plans.export import column_profile, export_silver
 from moonledger.plans.gold_refresh import refresh_gold
 from moonledger.plans.silver_refresh import SILVER_TABLES
 from moonledger.plans.update import inventory, run_update
@@ -25,10 +26,20 @@ def lakehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish gold from exported silver, publish it again with 5 games for eligibility, and list what is stored."""
-    data = DataFolder(spark, data_dir)
-    lakehouse = Lakehouse.temporary(spark)
-    for name, table in data.silver._asdict().items():
-        lakehouse.register("silver", name, data.location(f"game_{name}"), table.schema, SILVER_TABLES[name])
+    lakehouse = _with_silver(DataFolder(spark, data_dir))
     refresh_gold(lakehouse.schema("silver"), lakehouse)
     gold = refresh_gold(lakehouse.schema("silver"), lakehouse, Settings(min_games=5))
     return inventory(lakehouse, {"gold": gold}).drop("layer")
+
+
+def silver_jsonl_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the silver tables as JSON Lines, and profile every column of what is read back."""
+    lakehouse = _with_silver(DataFolder(spark, data_dir))
+    return column_profile(export_silver(spark, lakehouse.schema("silver"), f"{lakehouse.root}/export"))
+
+
+def _with_silver(data: DataFolder) -> Lakehouse:
+    lakehouse = Lakehouse.temporary(data.spark)
+    for name, table in data.silver._asdict().items():
+        lakehouse.register("silver", name, data.location(f"game_{name}"), table.schema, SILVER_TABLES[name])
+    return lakehouse

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from moonledger.functions.expressions import literal
 from moonledger.operators.rows import aggregate, stack
-from moonledger.plans.gold_refresh import refresh_gold
+from moonledger.plans.gold_refresh import GOLD_TABLES, refresh_gold
 from moonledger.plans.results import Published
-from moonledger.plans.silver_refresh import refresh_silver
+from moonledger.plans.silver_refresh import SILVER_TABLES, refresh_silver
 from moonledger.settings import DEFAULTS, Settings
 from moonledger.sources.lakehouse import Lakehouse
 from moonledger.sources.storage import Folder
@@ -18,10 +22,15 @@ _ELIGIBLE = "eligible_for_ranking"
 
 
 def run_update(
-    source: str, lakehouse: Lakehouse, settings: Settings = DEFAULTS, full_refresh: bool = False
+    source: str,
+    lakehouse: Lakehouse,
+    settings: Settings = DEFAULTS,
+    full_refresh: bool = False,
+    subfolders: Sequence[str] = (),
 ) -> dict[str, Published]:
-    """Ingest the new files of a landing folder and rebuild silver and gold; return what each layer published.
+    """Ingest the new files of a landing folder and rebuild silver and gold; return what each layer holds.
 
+    A layer is left as it is if the last update succeeded and built it from the same input with the same settings.
     Each table is replaced on its own, so a failed update can leave the layers out of step. It raises, and
     :func:`last_update_state` tells later readers. Running it again resumes where ingestion stopped.
 
@@ -30,23 +39,59 @@ def run_update(
         lakehouse: The destination.
         settings: Minimum games, strict mode and key lists.
         full_refresh: Forget what was ingested and read every file that is still there.
+        subfolders: Look for new files only in these parts of the landing folder.
     """
     journal = _journal(lakehouse)
-    number = f"{len(journal.glob('*.started')) + 1:08d}"
+    last = len(journal.glob("*.started"))
+    number, last_success = f"{last + 1:08d}", f"{last:08d}.succeeded"
+    builds = _Builds(lakehouse, journal.read_note(last_success) if journal.holds(last_success) else "")
     journal.note(f"{number}.started")
     try:
         bronze = BronzeTable(lakehouse)
-        bronze.update(source, settings, full_refresh)
+        bronze.update(source, settings, full_refresh, subfolders=subfolders)
         bundles = bronze.bundles()
-        silver = refresh_silver(bundles, lakehouse, settings)
-        gold = refresh_gold(lakehouse.schema("silver"), lakehouse, settings)
+        silver = builds.unless_current(
+            "silver",
+            SILVER_TABLES,
+            [bronze.state(), settings.strict],
+            partial(refresh_silver, bundles, lakehouse, settings),
+        )
+        gold = builds.unless_current(
+            "gold",
+            GOLD_TABLES,
+            [builds.records["silver"]["versions"], settings.strict, settings.min_games, *settings.rule_keys],
+            partial(refresh_gold, lakehouse.schema("silver"), lakehouse, settings),
+        )
     except Exception as failure:
         journal.note(f"{number}.failed", str(failure))
         raise
-    journal.note(f"{number}.succeeded")
+    journal.note(f"{number}.succeeded", json.dumps(builds.records))
     return {"bronze": Published({"bundles": bundles}), "silver": silver, "gold": gold}
 
 
+class _Builds:
+    """Per layer, what it was last built from, the table versions that this gave, and the failures that were found."""
+
+    def __init__(self, lakehouse: Lakehouse, recorded: str) -> None:
+        self._lakehouse = lakehouse
+        self.records: dict[str, dict] = json.loads(recorded or "{}")
+
+    def unless_current(
+        self, layer: str, tables: Iterable[str], inputs: list, build: Callable[[], Published]
+    ) -> Published:
+        """Build a layer, unless its inputs are those on record and nothing else has replaced its tables since."""
+        record = self.records.get(layer)
+        if record and record["inputs"] == inputs and record["versions"] == self._versions(layer, tables):
+            self._lakehouse.attach(layer)
+            return Published({name: self._lakehouse.read(layer, name) for name in tables}, record["failures"])
+        built = build()
+        self.records[layer] = {"inputs": inputs, "versions": self._versions(layer, tables), "failures": built.failures}
+        return built
+
+    def _versions(self, layer: str, tables: Iterable[str]) -> list[str]:
+        return [self._lakehouse.location(layer, name) for name in tables if self._lakehouse.has(layer, name)]
+
+
 def last_update_state(lakehouse: Lakehouse) -> str | None:
     """``succeeded``, ``failed``, ``unfinished`` (running or killed), or None before the first update."""
     entries = _journal(lakehouse).glob("[0-9]*.*")

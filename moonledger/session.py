@@ -14,9 +14,7 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Roster lookups count on the skew join to split a very long game, even where that costs a further shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One update compiles several hundred classes; the default cache of 100 would compile them again for each batch.
     "spark.sql.codegen.cache.maxEntries": "4000",
@@ -46,17 +44,6 @@ def overridden_conf(spark: SparkSession, conf: Mapping[str, object]) -> Iterator
                 spark.conf.set(key, value)
 
 
-def derived_session(spark: SparkSession, conf: Mapping[str, object]) -> SparkSession:
-    """A session with the same settings and catalog apart from ``conf``, which leaves the given one untouched."""
-    derived = spark.newSession()
-    changed = spark.conf.getAll.items() - derived.conf.getAll.items()
-    # What a session can set for itself are SQL settings and, under other prefixes, options of file systems.
-    inherited = {key: value for key, value in changed if spark.conf.isModifiable(key) or not key.startswith("spark.")}
-    for key, value in {**inherited, **conf}.items():
-        derived.conf.set(key, str(value))
-    return derived
-
-
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Any]]) -> list[Any]:
     """Submit independent Spark jobs side by side and wait for all; return their results or raise the first failure."""
     with ThreadPoolExecutor() as pool:

@@ -4,15 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from moonledger.operators.rows import once
+from moonledger.operators.rows import join_salted, once
+from moonledger.operators.sequences import session_span
 from moonledger.schemas import PLAYER_KEY
 
 
 def with_player(rows: DataFrame, players: DataFrame, id_column: str, *attributes: str, how: str = "left") -> DataFrame:
     """Join rows to the player of their game whose id stands in ``id_column``, adding that player's attributes.
 
-    One endless game puts many rows on the same few keys. Callers therefore aggregate to (game, player) first where
-    their result allows it; where it does not, this is a plain equi-join that adaptive execution splits.
+    It is meant for rows that are aggregated to a few per player. For rows of the log, see :func:`log_with_player`.
     """
-    roster = once(players, PLAYER_KEY, *attributes).withColumnRenamed("player_id", id_column)
-    return rows.join(roster, ["episode_id", id_column], how)
+    return rows.join(_roster(players, id_column, attributes), ["episode_id", id_column], how)
+
+
+def log_with_player(
+    rows: DataFrame, players: DataFrame, id_column: str, *attributes: str, how: str = "left", step: str = "step_index"
+) -> DataFrame:
+    """Like :func:`with_player` for actions or events, of which one endless game may put any number on one player."""
+    return join_by_chunk(rows, _roster(players, id_column, attributes), ["episode_id", id_column], how, step)
+
+
+def join_by_chunk(rows: DataFrame, table: DataFrame, keys: list[str], how: str, step: str = "step_index") -> DataFrame:
+    """Join rows of the log to a table about their game, which is copied to each chunk of steps that needs it."""
+    return join_salted(rows, table, keys, f"{step} DIV {session_span(rows.sparkSession)}", how)
+
+
+def _roster(players: DataFrame, id_column: str, attributes: tuple[str, ...]) -> DataFrame:
+    return once(players, PLAYER_KEY, *attributes).withColumnRenamed("player_id", id_column)

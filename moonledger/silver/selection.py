@@ -7,9 +7,12 @@ game conflict; neither wins, because nothing tells which is right.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from moonledger.operators.expectations import Expectation, enforce
+from moonledger.operators.membership import without_keys
 from moonledger.operators.rows import with_group_totals
+from moonledger.sources.storage import cut_lineage
 
 _IS_SOURCE = "source_path = kept_path"
 
@@ -45,10 +48,9 @@ def set_aside(bundles: DataFrame) -> DataFrame:
 
 
 def kept_bundles(bundles: DataFrame, excluded: DataFrame | None = None) -> DataFrame:
-    """The bundles that reach silver.
+    """The bundles that reach silver. Pass :func:`set_aside` in ``excluded`` where it is stored already.
 
-    Pass :func:`set_aside` as a stored table in ``excluded`` where there is one: Spark then knows its size and, while
-    that is below the broadcast threshold, filters the wide bundles where they lie instead of shuffling them.
+    However long that list grows, only the bundles that a filter of it lets through are shuffled for the exact check.
     """
-    excluded = set_aside(bundles) if excluded is None else excluded
-    return bundles.join(excluded.select("source_path"), "source_path", "left_anti")
+    excluded = cut_lineage(set_aside(bundles)) if excluded is None else excluded
+    return without_keys(bundles, F.col("source_path"), excluded.select("source_path"))

@@ -64,7 +64,7 @@ class Lakehouse:
 
     def read(self, layer: str, name: str) -> DataFrame:
         """The newest complete version of a table, also in a session whose catalog has never heard of it."""
-        return self.spark.read.parquet(self._location(layer, name))
+        return self.spark.read.parquet(self.location(layer, name))
 
     def superseded(self) -> list[str]:
         """The folders of replaced table versions and abandoned writes, for the storage's retention job."""
@@ -76,7 +76,7 @@ class Lakehouse:
         for path in find_numbered_writes(self._folder, f"{layer}/*"):
             name = path.removeprefix(f"{layer}/")
             if not self.spark.catalog.tableExists(self.table_name(layer, name)):
-                location, columns = self._location(layer, name), self.read(layer, name).schema
+                location, columns = self.location(layer, name), self.read(layer, name).schema
                 self.register(layer, name, location, columns, f"Attached from {self.root}.")
 
     def register(self, layer: str, name: str, location: str, columns: StructType, comment: str) -> None:
@@ -119,7 +119,8 @@ class Lakehouse:
             log.warning("Broken expectations %s; see %s.%s", failures, self.schema("quarantine"), name)
         return Quarantined(stored, failures)
 
-    def _location(self, layer: str, name: str) -> str:
+    def location(self, layer: str, name: str) -> str:
+        """The folder of a table's newest complete version."""
         versions = self._versions(layer, name).current()
         if not versions:
             raise LookupError(f"{layer}.{name} has not been published under {self.root}")

@@ -1,10 +1,15 @@
-"""The landing folder, where every finished game arrives as one JSON file."""
+"""The landing folder, where every finished game arrives as one JSON file.
+
+Executors list and read it through PyArrow's file systems. Spark's own file readers would pass over empty files and
+names that start with ``_`` or ``.``, fail on a colon in a name, and keep every path in one process's memory.
+"""
 
 from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from contextlib import suppress
 from functools import partial
 from urllib.parse import quote
 
@@ -12,55 +17,44 @@ import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
-from moonledger.session import derived_session
-from moonledger.sources.storage import Folder
+from moonledger.operators.rows import stack
+from moonledger.sources.storage import Folder, cut_lineage
 
-BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+IS_EPISODE_FILE = "endswith(path, '.json')"
 
-# By default a stream ignores a file that is a week older than the newest one; uploads can be later than that.
-ANY_AGE = "36500d"
+_FOLDERS_PER_TASK = 256
+_BATCH_BYTES = 16 << 20
+_ENTRY = pa.schema({"path": pa.string(), "is_folder": pa.bool_()})
+_FILE = pa.schema({"path": pa.string(), "content": pa.binary()})
 
-_EPISODE_FILES = {"pathGlobFilter": "*.json", "recursiveFileLookup": "true"}
 
+def list_files(spark: SparkSession, folder: str, subfolders: Sequence[str] = ()) -> DataFrame:
+    """The relative ``path`` of every file in and below a folder, or only below the ``subfolders`` named.
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` (relative to the folder) and exact ``content`` of every ``*.json`` file in and below a folder."""
-    root = Folder(spark, folder).path
-    return _relative(spark.read.format("binaryFile").options(**_EPISODE_FILES).load(root), root, "content")
-
-
-def stream_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """Like :func:`read_files`, as a stream that delivers each path once, starting with the files already there."""
-    root = Folder(spark, folder).path
-    # Spark's defaults suit large files: it would start a task to list each file, and one per 30 to read them.
-    many_small_files = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
-        "spark.sql.files.openCostInBytes": 256 * 1024,
-    }
-    reader = derived_session(spark, many_small_files).readStream.format("binaryFile").schema(BINARY_FILE)
-    reader = reader.options(
-        **_EPISODE_FILES,
-        maxFilesPerTrigger=files_per_batch,
-        maxFileAge=ANY_AGE,
-        # A file may be withdrawn between an interrupted update and its rerun.
-        ignoreMissingFiles="true",
-    )
-    return _relative(reader.load(root), root, "content")
-
-
-def streamed_paths(spark: SparkSession, folder: str, progress: str) -> DataFrame:
-    """The relative ``path`` of every file that a stream over a folder has dealt with, from its saved progress.
-
-    It includes the empty files, for which Spark's readers silently deliver no row.
+    A task lists a bounded number of folders and hands the rest back, to be shared out among all tasks again.
     """
-    saved = Folder(spark, progress)
-    batches = [int(commit.partition("/")[2]) for commit in saved.glob("commits/*[0-9]")]
-    if not batches:
-        return spark.createDataFrame([], "path string")
-    entries = spark.read.schema("path string, batchId bigint").json(f"{saved.path}/sources/0")
-    decoded = "regexp_replace(url_decode(replace(path, '+', '%2B')), '^([a-z0-9]+):///', '$1:/')"
-    finished = entries.where(f"batchId <= {max(batches)}").selectExpr(f"{decoded} AS path")
-    return _relative(finished, Folder(spark, folder).path)
+    root, tasks = Folder(spark, folder).path, spark.sparkContext.defaultParallelism
+    starts = {_inside("/landing", name).removeprefix("/landing/") + "/" for name in subfolders} or {""}
+    outermost = [start for start in sorted(starts) if not any(map(start.startswith, starts - {start}))]
+    pending, found = spark.createDataFrame(pa.table({"path": outermost})), []
+    while True:
+        entries = cut_lineage(pending.mapInArrow(partial(_list_folders, root), "path string, is_folder boolean"))
+        found.append(entries.where("NOT is_folder").select("path"))
+        if entries.where("is_folder").isEmpty():
+            return stack(found)
+        pending = entries.where("is_folder").repartition(tasks, "path")
+
+
+def fetch_files(paths: DataFrame, folder: str) -> DataFrame:
+    """The ``path`` and exact ``content`` for a table or stream of relative paths. A file that is gone gives no row."""
+    spark = paths.sparkSession
+    shared_out = paths.repartition(spark.sparkContext.defaultParallelism, "path")
+    return shared_out.mapInArrow(partial(_read_files, Folder(spark, folder).path), "path string, content binary")
+
+
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The relative ``path`` and exact ``content`` of every file in and below a folder, whatever its name."""
+    return fetch_files(list_files(spark, folder), folder)
 
 
 def restore_files(archive: DataFrame, folder: str | None = None) -> str:
@@ -81,17 +75,44 @@ def open_folder(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(quote(folder.replace("s3a://", "s3://", 1), safe="/:@"))
 
 
-def _relative(files: DataFrame, root: str, *kept: str) -> DataFrame:
-    return files.selectExpr(f"substring(path, {len(root) + 2}) AS path", *kept)
+def _inside(root: str, path: str) -> str:
+    target = posixpath.normpath(posixpath.join(root, path))
+    if not target.startswith(f"{root}/"):
+        raise ValueError(f"The path {path!r} leads out of the landing folder")
+    return target
+
+
+def _list_folders(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files, root = open_folder(folder)
+    pending = [path for batch in batches for path in batch["path"].to_pylist()]
+    for _ in range(len(pending) + _FOLDERS_PER_TASK):
+        if not pending:
+            return
+        entries = files.get_file_info(pyarrow.fs.FileSelector(f"{root}/{pending.pop()}", allow_not_found=True))
+        pending += [entry.path[len(root) + 1 :] for entry in entries if entry.type == pyarrow.fs.FileType.Directory]
+        paths = [entry.path[len(root) + 1 :] for entry in entries if entry.is_file]
+        yield pa.record_batch([paths, [False] * len(paths)], _ENTRY)
+    yield pa.record_batch([pending, [True] * len(pending)], _ENTRY)
+
+
+def _read_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files, root = open_folder(folder)
+    rows, size = [], 0
+    for path in (path for batch in batches for path in batch["path"].to_pylist()):
+        with suppress(FileNotFoundError), files.open_input_file(f"{root}/{path}") as stream:
+            rows.append({"path": path, "content": stream.read()})
+            size += len(rows[-1]["content"])
+        if size >= _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(rows, _FILE)
+            rows, size = [], 0
+    yield pa.RecordBatch.from_pylist(rows, _FILE)
 
 
 def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files, root = open_folder(folder)
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            target = posixpath.normpath(posixpath.join(root, path))
-            if not target.startswith(f"{root}/"):
-                raise ValueError(f"Archived path {path!r} leads out of the landing folder")
+            target = _inside(root, path)
             files.create_dir(posixpath.dirname(target))
             unfinished = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}.part"
             with files.open_output_stream(unfinished, compression=None) as stream:

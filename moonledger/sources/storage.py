@@ -6,7 +6,7 @@ import math
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -118,14 +118,17 @@ class Folder:
 
 
 class NumberedWrites:
-    """A table as a series of numbered Parquet writes, each of which adds to the earlier ones or supersedes them.
+    """A table as a series of numbered writes, each of which adds to the earlier ones or supersedes them.
 
     Every attempt goes to a folder of its own and counts once Spark has marked it complete. An interrupted attempt
     is therefore invisible, and repeating it needs no cleaning up.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, file_format: str = "parquet", options: Mapping[str, str] | None = None
+    ) -> None:
         self._spark = spark
+        self._format, self._options = file_format, options or {}
         self._folder = Folder(spark, path)
 
     def latest(self) -> int:
@@ -155,7 +158,7 @@ class NumberedWrites:
         locations = self.current(before).values()
         if not locations:
             return self._spark.createDataFrame([], schema).limit(0)
-        return self._spark.read.schema(schema).parquet(*locations)
+        return self._spark.read.load(list(locations), self._format, schema, **self._options)
 
     def append(self, frame: DataFrame, number: int) -> None:
         """Add rows under a number, unless the table has already got that far."""
@@ -168,7 +171,8 @@ class NumberedWrites:
 
     def _write(self, frame: DataFrame, number: int, kind: str) -> str:
         location = f"{self._folder.path}/{number:08d}-{kind}-{uuid.uuid4().hex[:8]}"
-        frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(location)
+        marking = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        marking.options(**self._options).save(location, self._format)
         return location
 
 

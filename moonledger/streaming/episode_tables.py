@@ -138,6 +138,5 @@ def _stamped(rows: DataFrame, batch_id: int) -> DataFrame:
 
 def _timeline_of(bundles: DataFrame) -> dict[str, DataFrame]:
     silver = silver_tables(bundles)
-    # A game that fits into one bundle fits into one task, so no sequence needs cutting into chunks.
-    timeline = game_timeline(silver.actions, silver.events, silver.players, span=None)
+    timeline = game_timeline(silver.actions, silver.events, silver.players)
     return {"game_timeline": clustered_by_game(timeline)}

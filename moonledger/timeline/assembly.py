@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moonledger.operators.rows import never_broadcast, stack
-from moonledger.operators.sequences import SPAN, needed_span
-from moonledger.schemas import ACTION_KEY
+from moonledger.functions.expressions import aliased, let
+from moonledger.operators.rows import aggregate, stack
+from moonledger.operators.sequences import session_span
 from moonledger.sources.storage import cut_lineage
-from moonledger.timeline.groups import marker_groups, roster, roster_anchors
+from moonledger.timeline.groups import marker_groups, phase_openers
 from moonledger.timeline.markers import GAME_ROW, as_markers, moves_and_outcomes
 from moonledger.timeline.outcomes import NO_TARGET
 
@@ -63,48 +63,49 @@ TIMELINE = {
 # Rows that belong to no player on the roster sort below all real seats.
 UNSEATED = 999
 
-_GROUPS_PER_SLICE = 4096
-
+ANCHOR_LABEL = "display_player_id || ' · ' || model_name"
+PLAYER_LABEL = f"""IF(display_player_id = '{GAME_ROW}', 'Game outcome',
+                      display_player_id || ' · ' || nvl(model_name, 'Unknown model'))"""
+
+# A slice carries texts, so it has fewer steps than a chunk of narrow rows.
+_SLICES_PER_CHUNK = 8
+
+_IS_ACTION, _IS_ANCHOR = "marker_kind = 'action'", "marker_kind = 'roster'"
+_FINISHED = {
+    "marker_id": f"IF({_IS_ANCHOR}, concat_ws(':', 'roster', episode_id, phase_label, display_player_id), marker_id)",
+    "action_id": f"IF({_IS_ACTION}, marker_id, NULL)",
+    "display_seat_index": f"IF({_IS_ANCHOR}, player_seat, nvl(player_seat, {UNSEATED}))",
+    "player_label": f"IF({_IS_ANCHOR}, {ANCHOR_LABEL}, {PLAYER_LABEL})",
+    "target_label": f"IF(target_id = '-1', IF({_IS_ACTION}, 'Abstain', '{NO_TARGET}'), target_id)",
+    "step_index": f"IF({_IS_ANCHOR}, NULL, step_index)",
+}
 
-def log_span(*tables: DataFrame) -> int | None:
-    """The ``span`` that ordered work on these actions or events needs: None unless one of their games is very long."""
-    steps = [table.select("step_index" if "step_index" in table.columns else "batch_index") for table in tables]
-    return needed_span(*steps)
 
+def game_timeline(actions: DataFrame, events: DataFrame, players: DataFrame) -> DataFrame:
+    """Every game's action, outcome and roster markers, with players and full texts.
 
-def on_player_rows(markers: DataFrame, players: DataFrame) -> DataFrame:
-    """Give rows with a ``display_player_id`` that player's seat, attributes and ``player_label``."""
-    seated = markers.join(roster(players), ["episode_id", "display_player_id"], "left")
-    return seated.fillna({"display_seat_index": UNSEATED}).selectExpr(
-        "*",
-        f"""IF(display_player_id = '{GAME_ROW}', 'Game outcome',
-               display_player_id || ' · ' || nvl(model_name, 'Unknown model')) AS player_label""",
-    )
+    All ordering is done on narrow rows. The texts are shuffled once, and the result stays where that puts them: a game
+    in one partition, and a very long game in slices over many.
+    """
+    return _assembled(actions, events, players, texts=actions)
 
 
-def chart_rows(actions: DataFrame, events: DataFrame, players: DataFrame, span: int | None = SPAN) -> DataFrame:
+def chart_rows(actions: DataFrame, events: DataFrame, players: DataFrame) -> DataFrame:
     """The timeline without the texts and usage figures of its actions."""
-    return stack(_markers_and_anchors(actions, events, players, span)).drop("seat_index")
+    return _assembled(actions, events, players, texts=actions.limit(0)).drop(*ACTION_DETAILS)
 
 
-def game_timeline(actions: DataFrame, events: DataFrame, players: DataFrame, span: int | None = SPAN) -> DataFrame:
-    """Every game's action, outcome and roster markers, with players and full texts.
-
-    All ordering is done on narrow rows. The texts join last, in the same evenly spread shuffle that drops their copies.
-    """
-    markers, anchors = _markers_and_anchors(actions, events, players, span)
-    key = list(ACTION_KEY)
-    details = actions.select(*key, *ACTION_DETAILS).dropDuplicates(key)
-    return stack([markers.join(never_broadcast(details), key, "left"), anchors]).selectExpr(*TIMELINE)
+def roster_anchors(timeline: DataFrame) -> DataFrame:
+    """The invisible markers that keep silent and eliminated players on the axis of a chart of one phase."""
+    placement = ("episode_id", "marker_id", "marker_kind", "group_id", "group_order", "group_label", "phase_label")
+    player = ("display_player_id", "display_seat_index", "player_label", "model_name", "role", "team")
+    rest = ("action_label", "is_vote", "day", "phase", "grouping_status")
+    return timeline.where(_IS_ANCHOR).select(*placement, *player, *rest)
 
 
 def clustered_by_game(timeline: DataFrame) -> DataFrame:
-    """Lay a timeline out for storage: a game is one run of rows in one file, and a very long game several.
-
-    A reader of one game skips the other row groups and pages by Parquet's statistics and dictionaries.
-    """
-    slices = timeline.repartition("episode_id", F.expr(f"group_order DIV {_GROUPS_PER_SLICE}"))
-    return slices.sortWithinPartitions("episode_id", "group_order")
+    """Order a :func:`game_timeline` for storage, without a shuffle. Parquet's statistics then skip other games."""
+    return timeline.sortWithinPartitions("episode_id", "group_order")
 
 
 def timeline_view(timeline: DataFrame, episode_id: int, phase_label: str | None = None) -> DataFrame:
@@ -116,22 +117,65 @@ def timeline_view(timeline: DataFrame, episode_id: int, phase_label: str | None
 def episode_timeline(actions: DataFrame, events: DataFrame, players: DataFrame, episode_id: int) -> DataFrame:
     """Compute one game's timeline straight from silver, reading no other game's rows."""
     actions, events, players = (_of_game(table, episode_id) for table in (actions, events, players))
-    return game_timeline(actions, events, players, log_span(actions, events))
-
-
-def _markers_and_anchors(
-    actions: DataFrame, events: DataFrame, players: DataFrame, span: int | None
-) -> tuple[DataFrame, DataFrame]:
-    markers = as_markers(cut_lineage(moves_and_outcomes(actions, events, span)))
-    groups = cut_lineage(marker_groups(markers, span))
-    located = markers.join(never_broadcast(groups.drop("markers", "day", "phase")), ["episode_id", "group_id"])
-    is_action = "marker_kind = 'action'"
-    visible = on_player_rows(located, players).selectExpr(
-        "*",
-        f"IF({is_action}, marker_id, NULL) AS action_id",
-        f"IF(target_id = '-1', IF({is_action}, 'Abstain', '{NO_TARGET}'), target_id) AS target_label",
+    return game_timeline(actions, events, players)
+
+
+def _assembled(actions: DataFrame, events: DataFrame, players: DataFrame, texts: DataFrame) -> DataFrame:
+    """Look up each marker's group, player and texts within the row of its slice. An anchor gets every player."""
+    markers = cut_lineage(as_markers(moves_and_outcomes(actions, events)))
+    slices = _slices(markers, cut_lineage(marker_groups(markers)), players, texts)
+
+    def found(name: str, key: str) -> str:
+        return f"get({name}s, int(array_position({name}_keys, {key})) - 1)"
+
+    seats = f"IF(marker.{_IS_ANCHOR}, players, array({found('player', 'marker.display_player_id')}))"
+    lookups = f"""transform(markers, marker -> struct(marker, {seats} AS seats,
+        {found("group", "marker.group_id")} AS group,
+        {found("text", "struct(marker.step_index, marker.seat_index)")} AS text))"""
+    for name in ("group", "player", "text"):
+        lookups = let(f"{name}_keys", f"{name}s.key", lookups)
+    rows = slices.selectExpr("episode_id", f"inline_outer({lookups})").selectExpr("*", "explode(seats) AS player")
+    flat = rows.selectExpr("episode_id", "marker.*", "group.*", "text.*", "player.*", "player.key AS player_id")
+    flat = flat.withColumn("display_player_id", F.coalesce("display_player_id", "player_id"))
+    return flat.selectExpr(*aliased({name: _FINISHED.get(name, name) for name in TIMELINE}))
+
+
+def _slices(markers: DataFrame, groups: DataFrame, players: DataFrame, texts: DataFrame) -> DataFrame:
+    """One row per game and bounded run of steps, with lists of its ``markers``, ``groups``, ``players`` and ``texts``.
+
+    Groups and the roster are copied to each slice that needs them, so a long game is no hot key. As this is an
+    aggregation, the copies of a much repeated action are merged before the shuffle.
+    """
+    length = max(session_span(markers.sparkSession) // _SLICES_PER_CHUNK, 1)
+    of_step = f"step_index DIV {length} AS slice"
+    anchored = stack([markers, phase_openers(groups)])
+    group_copies = groups.selectExpr(
+        "episode_id",
+        f"explode(array_distinct(transform(steps, step -> step DIV {length}))) AS slice",
+        "struct(group_id AS key, group_order, group_label, phase_label) AS group",
+    )
+    seat = "struct(player_id AS key, seat_index AS player_seat, model_name, role, team) AS player"
+    rosters = aggregate(
+        stack([players.selectExpr("episode_id", seat), group_copies]),
+        ["episode_id"],
+        roster="collect_set(player)",
+        slices="collect_set(slice)",
+    )
+    details = f"struct(struct(step_index, seat_index) AS key, {', '.join(ACTION_DETAILS)}) AS text"
+    parts = [
+        anchored.selectExpr("episode_id", of_step, "struct(* EXCEPT (episode_id)) AS marker"),
+        group_copies,
+        rosters.selectExpr("episode_id", "explode(slices) AS slice", "roster"),
+        texts.selectExpr("episode_id", of_step, details),
+    ]
+    return aggregate(
+        stack(parts),
+        ["episode_id", "slice"],
+        markers="collect_list(marker)",
+        groups="collect_list(group)",
+        players="flatten(collect_list(roster))",
+        texts="collect_set(text)",
     )
-    return visible, roster_anchors(groups, players)
 
 
 def _of_game(table: DataFrame, episode_id: int) -> DataFrame:

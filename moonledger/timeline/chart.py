@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from moonledger.operators.rows import aggregate, once, stack
-from moonledger.operators.sequences import SPAN, Ordering
+from moonledger.operators.sequences import Ordering
 from moonledger.schemas import ACTION_KEY
-from moonledger.timeline.assembly import on_player_rows
-from moonledger.timeline.groups import ANCHOR_LABEL, roster
+from moonledger.timeline.assembly import ANCHOR_LABEL, PLAYER_LABEL, UNSEATED
+from moonledger.timeline.groups import roster
 from moonledger.timeline.markers import OUTCOME_ROW
 from moonledger.timeline.outcomes import outcomes
 
@@ -25,7 +25,7 @@ def phase_choices(groups: DataFrame, episodes: DataFrame) -> DataFrame:
     return phases.join(once(episodes, ["episode_id"], "title", "winner_team"), "episode_id", "left")
 
 
-def phase_bands(timeline: DataFrame, span: int | None = SPAN) -> DataFrame:
+def phase_bands(timeline: DataFrame) -> DataFrame:
     """The horizontal axis of every game: one band per group label and phase, numbered from 1 in log order."""
     band = ["episode_id", "group_label", "phase"]
     bands = aggregate(
@@ -35,7 +35,7 @@ def phase_bands(timeline: DataFrame, span: int | None = SPAN) -> DataFrame:
         visible_markers="count_if(marker_kind <> 'roster')",
         roster_markers="count_if(marker_kind = 'roster')",
     )
-    numbered = Ordering(["episode_id"], ["group_order"], span).number_rows(bands, "number")
+    numbered = Ordering(["episode_id"], ["group_order"]).number_rows(bands, "number")
     position = "int(number) AS axis_position"
     return numbered.selectExpr(*band, "group_order", position, "visible_markers", "roster_markers")
 
@@ -48,7 +48,8 @@ def player_axis(actions: DataFrame, events: DataFrame, players: DataFrame) -> Da
     row = ["episode_id", "display_player_id"]
     moves = once(actions, ACTION_KEY, "actor_id AS display_player_id").select(*row)
     results = outcomes(events).selectExpr("episode_id", f"{OUTCOME_ROW} AS display_player_id")
-    drawn = on_player_rows(aggregate(moves.union(results), row, markers="count(*)"), players)
+    seated = aggregate(moves.union(results), row, markers="count(*)").join(roster(players), row, "left")
+    drawn = seated.fillna({"display_seat_index": UNSEATED}).selectExpr("*", f"{PLAYER_LABEL} AS player_label")
     anchored = roster(players).selectExpr("*", f"{ANCHOR_LABEL} AS player_label", "0L AS markers")
     rows = aggregate(
         stack([drawn, anchored]),

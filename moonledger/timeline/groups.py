@@ -5,25 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from moonledger.operators.rows import aggregate, once
-from moonledger.operators.sequences import SPAN, Ordering
+from moonledger.operators.sequences import Ordering
 from moonledger.schemas import PLAYER_KEY
-
-ANCHOR_LABEL = "display_player_id || ' · ' || model_name"
+from moonledger.sources.storage import cut_lineage
 
 # Markers of one event follow each other in this order.
 _KIND_RANK = "array_position(array('action', 'vote_result', 'save', 'elimination'), marker_kind)"
 
 
-def marker_groups(markers: DataFrame, span: int | None = SPAN) -> DataFrame:
+def marker_groups(markers: DataFrame) -> DataFrame:
     """One row per group of visible markers, numbered from 0 within its game by its earliest marker.
 
     The number in ``group_label`` has exactly three digits, so labels repeat in very long games. Only ``group_order``
-    tells the order.
+    tells the order. ``steps`` lists the steps that the group's markers belong to.
     """
     opening = f"""struct(step_index, coalesce(entry_index, -1) AS log_entry, {_KIND_RANK} AS kind_rank,
                          day, phase, action_label, action_round)"""
-    groups = aggregate(markers, ["episode_id", "group_id"], opening=f"min({opening})", markers="count(*)")
-    chronology = Ordering(["episode_id"], ["step_index", "log_entry", "kind_rank", "group_id"], span)
+    measures = {"opening": f"min({opening})", "markers": "count(*)", "steps": "sort_array(collect_set(step_index))"}
+    groups = cut_lineage(aggregate(markers, ["episode_id", "group_id"], **measures))
+    chronology = Ordering(["episode_id"], ["step_index", "log_entry", "kind_rank", "group_id"])
     numbered = chronology.number_rows(groups.selectExpr("* EXCEPT (opening)", "opening.*"), "number")
     phase_label = "nvl(phase, 'Unknown') || ' ' || nvl(string(day), '?')"
     caption = "concat_ws(' ', action_label, action_round + 1)"
@@ -36,6 +36,7 @@ def marker_groups(markers: DataFrame, span: int | None = SPAN) -> DataFrame:
         "markers",
         "day",
         "phase",
+        "steps",
     )
 
 
@@ -45,31 +46,14 @@ def roster(players: DataFrame) -> DataFrame:
     return seats.withColumnsRenamed({"player_id": "display_player_id", "seat_index": "display_seat_index"})
 
 
-def roster_anchors(groups: DataFrame, players: DataFrame) -> DataFrame:
-    """An invisible marker for every player in the first group of every phase.
-
-    They keep silent and eliminated players on the axis when the chart is narrowed to one phase.
-    """
-    phases = aggregate(
-        groups, ["episode_id", "phase_label"], opener="min(struct(group_order, group_id, group_label, day, phase))"
-    )
-    return phases.join(roster(players), "episode_id").selectExpr(
+def phase_openers(groups: DataFrame) -> DataFrame:
+    """An invisible marker in the first group of every phase, still to be repeated for each player of the game."""
+    first = "min(struct(group_order, group_id, steps[0] AS step_index, day, phase))"
+    return aggregate(groups, ["episode_id", "phase_label"], opener=first).selectExpr(
         "episode_id",
-        "concat_ws(':', 'roster', episode_id, phase_label, display_player_id) AS marker_id",
+        *(f"opener.{name}" for name in ("group_id", "step_index", "day", "phase")),
         "'roster' AS marker_kind",
-        "opener.group_id",
-        "opener.group_order",
-        "opener.group_label",
-        "phase_label",
-        "display_player_id",
-        "display_seat_index",
-        f"{ANCHOR_LABEL} AS player_label",
-        "model_name",
-        "role",
-        "team",
         "'Roster' AS action_label",
         "false AS is_vote",
-        "opener.day",
-        "opener.phase",
         "'Roster anchor' AS grouping_status",
     )

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from moonledger.functions.expressions import aliased, lookup
 from moonledger.game import NAMES_TARGET
 from moonledger.operators.rows import stack
-from moonledger.operators.sequences import SPAN
 from moonledger.timeline.sessions import UNRECORDED, in_rounds, in_sessions, placed_actions, placed_outcomes
 
 # The chart row for outcomes that affect no player.
@@ -66,20 +65,20 @@ _OUTCOME_MARKER = {
 }
 
 
-def action_markers(actions: DataFrame, events: DataFrame, span: int | None = SPAN) -> DataFrame:
+def action_markers(actions: DataFrame, events: DataFrame) -> DataFrame:
     """A marker for each action. Those of one round share a group; without a round, each step is its own group."""
-    return in_rounds(placed_actions(actions, events), events, span).selectExpr(*aliased(_ACTION_MARKER))
+    return in_rounds(placed_actions(actions, events), events).selectExpr(*aliased(_ACTION_MARKER))
 
 
-def outcome_markers(events: DataFrame, span: int | None = SPAN) -> DataFrame:
+def outcome_markers(events: DataFrame) -> DataFrame:
     """A marker for each outcome, on its target's row and in a group of its own, naming the ballot behind it."""
-    return in_sessions(placed_outcomes(events), events, span).selectExpr(*aliased(_OUTCOME_MARKER))
+    return in_sessions(placed_outcomes(events), events).selectExpr(*aliased(_OUTCOME_MARKER))
 
 
-def moves_and_outcomes(actions: DataFrame, events: DataFrame, span: int | None = SPAN) -> DataFrame:
+def moves_and_outcomes(actions: DataFrame, events: DataFrame) -> DataFrame:
     """Actions and outcomes in their sessions, found in one pass. They are still far narrower than their markers."""
     placed = stack([placed_actions(actions, events), placed_outcomes(events)])
-    return in_rounds(placed, events, span, apart=["marker_kind"])
+    return in_rounds(placed, events, apart=["marker_kind"])
 
 
 def as_markers(placed: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from moonledger.functions.expressions import lookup, one_of
 from moonledger.functions.json_values import payload
 from moonledger.game import EVENT_OF_ACTION
-from moonledger.operators.rows import aggregate, never_broadcast
+from moonledger.operators.rows import aggregate, stack
 from moonledger.schemas import ACTION_KEY
 
 MATCH_KEY = ["episode_id", "step_index", "signature"]
@@ -34,14 +34,17 @@ def signed_events(events: DataFrame) -> DataFrame:
 def matched_actions(actions: DataFrame, events: DataFrame) -> DataFrame:
     """Each action once, without its texts, and with the coordinates of its best event or nulls.
 
-    Private telemetry is preferred over public copies, then the earlier entry. The choice is made per signature before
-    the join, which is therefore one-to-one however often an event is repeated.
+    Private telemetry is preferred over public copies, then the earlier entry. Both tables meet in one aggregation by
+    signature, so repeated rows of either are merged before the shuffle.
     """
     preference = "struct(data_type IS DISTINCT FROM 'dict' AS is_copy, entry_index, created_at, detailed_phase)"
-    best = aggregate(signed_events(events), MATCH_KEY, event=f"min({preference})")
-    moves = signed_actions(actions, "actor_id", "action_type", "day", "phase", "target_id").distinct()
-    return moves.join(never_broadcast(best), MATCH_KEY, "left").selectExpr(
-        "* EXCEPT (signature, event)",
+    logged = signed_events(events).selectExpr(*MATCH_KEY, f"{preference} AS event")
+    moves = signed_actions(actions, "struct(seat_index, actor_id, action_type, day, phase, target_id) AS move")
+    met = aggregate(stack([moves, logged]), MATCH_KEY, moves="collect_set(move)", event="min(event)")
+    return met.selectExpr(
+        "episode_id",
+        "step_index",
+        "inline(moves)",
         "IF(event IS NULL, NULL, step_index) AS batch_index",
         "event.entry_index",
         "event.created_at",

@@ -14,7 +14,6 @@ from moonledger.plans.gold_refresh import publish_timeline
 from moonledger.sources.lakehouse import Lakehouse
 from moonledger.sources.tables import DataFolder
 from moonledger.timeline import assembly, chart, groups, markers, matching, outcomes, sessions, turn_orders
-from moonledger.timeline.assembly import log_span
 
 # The columns of the detail table under the chart.
 _DETAIL_COLUMNS = (
@@ -50,13 +49,13 @@ def action_event_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def turn_order_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded speaking and voting orders, and the stretch of the log in which each holds."""
     data = DataFolder(spark, data_dir)
-    return turn_orders.turn_order_intervals(data.events, log_span(data.events))
+    return turn_orders.turn_order_intervals(data.events)
 
 
 def action_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each action's place in the turn order then in force, and the round inferred from it."""
     data = DataFolder(spark, data_dir)
-    return sessions.action_rounds(data.actions, data.events, log_span(data.actions, data.events))
+    return sessions.action_rounds(data.actions, data.events)
 
 
 def game_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,24 +66,24 @@ def game_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def timeline_action_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     """A labelled marker for each action, grouped by session and round."""
     data = DataFolder(spark, data_dir)
-    return markers.action_markers(data.actions, data.events, log_span(data.actions, data.events))
+    return markers.action_markers(data.actions, data.events)
 
 
 def timeline_outcome_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     """A marker for each outcome on the affected player's row, linked to its ballot."""
     data = DataFolder(spark, data_dir)
-    return markers.outcome_markers(data.events, log_span(data.events))
+    return markers.outcome_markers(data.events)
 
 
 def timeline_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's marker groups, numbered and labelled in the order of the log."""
-    return _groups(DataFolder(spark, data_dir)).drop("day", "phase")
+    return _groups(DataFolder(spark, data_dir)).drop("day", "phase", "steps")
 
 
 def timeline_roster_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invisible markers that keep every player on the chart in every phase."""
     data = DataFolder(spark, data_dir)
-    return groups.roster_anchors(_groups(data), DataFolder(spark, data_dir).players)
+    return assembly.roster_anchors(assembly.chart_rows(data.actions, data.events, data.players))
 
 
 def episode_timeline_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,8 +106,7 @@ def timeline_phase_choices(spark: SparkSession, data_dir: str) -> DataFrame:
 def timeline_phase_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The horizontal axis of every game's chart, with its day and night shading."""
     data = DataFolder(spark, data_dir)
-    span = log_span(data.actions, data.events)
-    return chart.phase_bands(assembly.chart_rows(data.actions, data.events, data.players, span), span)
+    return chart.phase_bands(assembly.chart_rows(data.actions, data.events, data.players))
 
 
 def timeline_player_axis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,10 +118,8 @@ def timeline_player_axis(spark: SparkSession, data_dir: str) -> DataFrame:
 def timeline_vote_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The targets written above the vote markers of every game's chart."""
     data = DataFolder(spark, data_dir)
-    span = log_span(data.actions, data.events)
-    return chart.vote_labels(assembly.chart_rows(data.actions, data.events, data.players, span))
+    return chart.vote_labels(assembly.chart_rows(data.actions, data.events, data.players))
 
 
 def _groups(data: DataFolder) -> DataFrame:
-    span = log_span(data.actions, data.events)
-    return groups.marker_groups(markers.as_markers(markers.moves_and_outcomes(data.actions, data.events, span)), span)
+    return groups.marker_groups(markers.as_markers(markers.moves_and_outcomes(data.actions, data.events)))

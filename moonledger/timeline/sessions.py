@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from moonledger.functions.expressions import lookup
 from moonledger.game import IS_WOLF_VOTE
-from moonledger.operators.sequences import SPAN, Ordering
+from moonledger.operators.sequences import Ordering
 from moonledger.schemas import ACTION_KEY
 from moonledger.timeline.matching import matched_actions
 from moonledger.timeline.outcomes import outcomes
@@ -39,10 +39,10 @@ def placed_outcomes(events: DataFrame) -> DataFrame:
     )
 
 
-def in_sessions(placed: DataFrame, events: DataFrame, span: int | None = SPAN) -> DataFrame:
+def in_sessions(placed: DataFrame, events: DataFrame) -> DataFrame:
     """Give rows with a scope and a place the ``session_key`` and ``player_order`` of the last order before them."""
     orders = recorded_orders(events).selectExpr("*", "struct(step_index, log_entry, player_order) AS in_force")
-    found = Ordering(SCOPE, PLACE, span).look_back(placed, orders, latest=["in_force"])
+    found = Ordering(SCOPE, PLACE).look_back(placed, orders, latest=["in_force"])
     return found.selectExpr(
         "* EXCEPT (in_force)",
         f"nvl(in_force.step_index || ':' || in_force.log_entry, '{UNRECORDED}') AS session_key",
@@ -50,22 +50,22 @@ def in_sessions(placed: DataFrame, events: DataFrame, span: int | None = SPAN) -
     )
 
 
-def in_rounds(placed: DataFrame, events: DataFrame, span: int | None = SPAN, apart: Sequence[str] = ()) -> DataFrame:
+def in_rounds(placed: DataFrame, events: DataFrame, apart: Sequence[str] = ()) -> DataFrame:
     """Give placed actions their session, their actor's ``protocol_slot`` in its order and their ``action_round``.
 
     The log does not number rounds. A new one starts for everybody when the turn moves back in the order, which keeps
     players aligned when one of them is skipped. An actor who is not in the order has neither slot nor round. Rows
     that differ in the columns ``apart`` do not interrupt each other's turns.
     """
-    slotted = in_sessions(placed, events, span).selectExpr(
+    slotted = in_sessions(placed, events).selectExpr(
         "* EXCEPT (player_order)", "int(nullif(array_position(player_order, actor_id), 0)) - 1 AS protocol_slot"
     )
-    turns = Ordering([*SCOPE, "session_key", *apart], [*PLACE, "seat_index"], span)
+    turns = Ordering([*SCOPE, "session_key", *apart], [*PLACE, "seat_index"])
     counted = turns.count_wraps(slotted, "protocol_slot", "wraps")
     return counted.selectExpr("* EXCEPT (wraps)", "IF(protocol_slot IS NULL, NULL, wraps) AS action_round")
 
 
-def action_rounds(actions: DataFrame, events: DataFrame, span: int | None = SPAN) -> DataFrame:
+def action_rounds(actions: DataFrame, events: DataFrame) -> DataFrame:
     """Each action's kind of turn, session, slot and round."""
-    counted = in_rounds(placed_actions(actions, events), events, span)
+    counted = in_rounds(placed_actions(actions, events), events)
     return counted.select(*ACTION_KEY, "action_category", "session_key", "protocol_slot", "action_round")

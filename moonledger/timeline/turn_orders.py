@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from moonledger.functions.json_values import payload
 from moonledger.operators.rows import aggregate, with_costly_columns
-from moonledger.operators.sequences import SPAN, Ordering
+from moonledger.operators.sequences import Ordering
 
 # An order holds for one kind of turn in one phase of one day, until the next order of the same scope.
 SCOPE = ("episode_id", "day", "phase", "action_category")
@@ -32,9 +32,9 @@ def recorded_orders(events: DataFrame) -> DataFrame:
     return aggregate(orders, [*SCOPE, "step_index", "player_order"], log_entry="min(entry_index)")
 
 
-def turn_order_intervals(events: DataFrame, span: int | None = SPAN) -> DataFrame:
+def turn_order_intervals(events: DataFrame) -> DataFrame:
     """Each recorded order with the position of the one that replaces it, null for the last of its scope."""
-    linked = Ordering(SCOPE, PLACE, span).with_next(recorded_orders(events), "successor")
+    linked = Ordering(SCOPE, PLACE).with_next(recorded_orders(events), "successor")
     return linked.selectExpr(
         "episode_id",
         "step_index AS batch_index",

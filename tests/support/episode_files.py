@@ -69,6 +69,22 @@ def document(episode_id=1):
     }
 
 
+def long_game(steps, prompt_chars):
+    """The valid document with further steps of talk, whose prompts recur in the log and in what the players see."""
+    game = document()
+    for step in range(steps):
+        seat, prompt = step % len(SEATS), f"Turn {step}. ".ljust(prompt_chars, "x")
+        chat = {"actor_id": SEATS[seat][0], "day": 1, "phase": "Day", "message": f"Line {step}", "raw_prompt": prompt}
+        chat["reasoning"] = f"{'Let me think. ' * 100}Done with {step}."
+        turns = json.loads(json.dumps([{**turn, "action": None} for turn in game["steps"][2]]))
+        turns[seat]["action"] = {"action_type": "ChatAction", "kwargs": chat}
+        turns[seat]["observation"]["raw_observation"]["new_player_event_views"] = [{"day": 1, "description": prompt}]
+        game["steps"].append(turns)
+        logged = wrapper("dict", event_name="discussion", description=prompt, day=1, phase="Day", data=chat)
+        game["info"]["MODERATOR_OBSERVATION"].append([logged])
+    return game
+
+
 def edited(pointer, value, episode_id=1):
     """The valid document with the value at a slash-separated path replaced or dropped."""
     parent = root = document(episode_id)

@@ -3,6 +3,7 @@
 import collections
 import hashlib
 import json
+import math
 
 from moonledger.game import AUDIT_KEYS, EVENT_OF_ACTION
 
@@ -40,8 +41,12 @@ def strict(text):
         flaws.extend(key for key, times in collections.Counter(key for key, _ in pairs).items() if times > 1)
         return dict(pairs)
 
+    def number(spelling):
+        flaws.extend([spelling] * math.isinf(float(spelling)))
+        return float(spelling)
+
     try:
-        value = json.JSONDecoder(object_pairs_hook=build, parse_constant=flaws.append).decode(text)
+        value = json.JSONDecoder(object_pairs_hook=build, parse_float=number, parse_constant=flaws.append).decode(text)
     except (ValueError, TypeError):
         return UNREADABLE
     return UNREADABLE if flaws else value

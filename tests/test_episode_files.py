@@ -5,6 +5,7 @@ import pytest
 
 from moonledger.bronze import queries
 from moonledger.bronze.audit_texts import failed_action_texts
+from moonledger.bronze.contract import file_verdicts
 from moonledger.bronze.records import flat_records, normalize_files
 from moonledger.plans.archive_stores import store_audit_texts, store_observations
 from tests.support.compare import assert_same_rows, rows_of
@@ -162,6 +163,36 @@ def test_seats_come_from_observations_and_not_from_roster_or_configuration(spark
     ]
 
 
+def test_a_file_beyond_the_parser_is_reported_as_that_and_not_as_bad_json(spark):
+    def nested(levels):
+        return VALID.replace(b'"seed": 7', b'"seed": ' + b"[" * (levels - 2) + b"]" * (levels - 2))
+
+    long_key = encoded(edited(f"configuration/{'k' * 50_001}", 1))
+    files = archive(spark, deep=nested(998), deeper=nested(999), key=long_key, quoted=b'["' + b"[" * 2000 + b'"')
+    assert {row.path: (row.verdict, row.detail) for row in file_verdicts(files).collect()} == {
+        "deep.json": ("accepted", None),
+        "deeper.json": ("limit", "the file cannot be judged within the limit of 998 levels"),
+        "key.json": ("limit", "the file cannot be judged within the limit of 50000 characters a key"),
+        "quoted.json": ("json", "the file is not exactly one strict JSON value with finite numbers"),
+    }
+
+
+def test_a_long_integer_survives_in_every_json_column_and_an_overflow_rejects_the_file(spark):
+    long = str(10**40 + 1)
+    files = archive(
+        spark,
+        long=VALID.replace(b"0.5", long.encode()).replace(b": 30", f": {long}".encode()),
+        overflow=VALID.replace(b": 30", b": 1e400"),
+        logged=VALID.replace(b'\\"cost\\": 0.5', b'\\"cost\\": 1e400'),
+    )
+    found = {row.source_path.removesuffix(".json"): row for row in normalize_files(files).collect()}
+    assert (found["overflow"].verdict, found["logged"].verdict) == ("json", "event")
+    game = found["long"]
+    assert f'"actTimeout":{long},' in game.episodes[0].configuration_json
+    assert f'"cost":{long},' in game.actions[1].kwargs_json and f'"cost":{long},' in game.events[1].data_json
+    assert game.actions[1].reported_cost == 1e40
+
+
 def test_a_pointer_is_not_followed_into_a_file_that_changed(spark):
     actions = flat_records(archive(spark, a=VALID, b=VALID), "actions")
     found = failed_action_texts(actions, archive(spark, a=VALID, b=VALID + b"\n")).collect()

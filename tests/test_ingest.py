@@ -13,11 +13,12 @@ from moonledger.plans.live_update import run_live_update
 from moonledger.plans.queries import lakehouse_refresh
 from moonledger.plans.update import inventory, last_update_state, run_update
 from moonledger.settings import Settings
-from moonledger.sources.landing import read_files, restore_files
+from moonledger.sources import landing as landing_folder
+from moonledger.sources.landing import list_files, read_files, restore_files
 from moonledger.streaming.ingest import BronzeTable, RejectedFileError
 from moonledger.streaming.queries import bronze_ingest_stream, bronze_rejects
 from tests.support.compare import assert_same_rows, rows_of, run_sql
-from tests.support.episode_files import document, edited, encoded, land
+from tests.support.episode_files import document, edited, encoded, land, long_game
 from tests.support.plain_files import expected_from_files
 from tests.support.tables import export, frame
 
@@ -100,6 +101,55 @@ def test_an_update_that_died_while_writing_is_repeated_without_doubling(lakehous
     assert stored(bronze) == [("1.json", 1, 1)]
 
 
+def test_hidden_names_colons_and_a_huge_prompt_are_ingested_exactly_once(lakehouse, landing):
+    paths = ["a.json", "_b.json", ".c.json", "_late/d.json", "2026-03-01T10:00:00.json", "t:1/e.json", "huge.json"]
+    for number, path in enumerate(paths):
+        prompt = "x" * (21_000_000 if path == "huge.json" else 1)
+        game = edited("steps/2/1/action/kwargs/raw_prompt", prompt, number)
+        telemetry = game["info"]["MODERATOR_OBSERVATION"][2][0]
+        telemetry["json_str"] = telemetry["json_str"].replace('"raw_prompt": "Speak now."', f'"raw_prompt": "{prompt}"')
+        land(landing, path, game)
+    for full_refresh in (False, False, True):
+        bronze = BronzeTable(lakehouse)
+        bronze.update(landing, STRICT, full_refresh)
+        assert stored(bronze) == sorted((path, number, 1) for number, path in enumerate(paths))
+    assert bronze.bundles().select("events.event_name", "events.data_json").distinct().count() == 1
+
+
+def test_an_empty_file_is_stored_as_one_reject_after_many_batches(lakehouse, landing):
+    bronze = BronzeTable(lakehouse)
+    land(landing, "empty.json", b"")
+    bronze.update(landing)
+    for number in range(12):
+        land(landing, f"{number}.json", document(number))
+    bronze.update(landing, files_per_batch=1)
+    assert Path(bronze.location().removeprefix("file:"), "progress/commits/12").exists()
+    files = lakehouse.spark.table(lakehouse.table_name("bronze", "files"))
+    for refused in (bronze.rejects(), files.where("verdict <> 'accepted'")):
+        assert [(row.source_path, row.verdict) for row in refused.collect()] == [("empty.json", "json")]
+    assert files.count() == 13
+
+
+def test_an_update_can_leave_finished_subfolders_out(lakehouse, landing):
+    for number, path in enumerate(["march/1.json", "april/2.json", "april/late/3.json", "april2/4.json"], 1):
+        land(landing, path, document(number))
+    bronze = BronzeTable(lakehouse)
+    bronze.update(landing, subfolders=["april/", "./april/late", "may"])
+    bronze.update(landing)
+    assert {game: update for _, game, update in stored(bronze)} == {2: 1, 3: 1, 1: 2, 4: 2}
+    assert len(stored(bronze)) == 4
+    with pytest.raises(ValueError, match="leads out"):
+        bronze.update(landing, subfolders=["../elsewhere"])
+
+
+def test_a_tree_too_large_for_one_task_is_listed_whole(spark, landing, monkeypatch):
+    monkeypatch.setattr(landing_folder, "_FOLDERS_PER_TASK", 2)
+    paths = [f"{month}/{day}/game.json" for month in range(5) for day in range(6)]
+    for path in paths:
+        land(landing, path, b"")
+    assert sorted(row.path for row in list_files(spark, landing).collect()) == paths
+
+
 def test_rejects_are_kept_with_their_reasons(lakehouse, landing):
     for path, content in {"good.json": document(), "actor.json": WRONG_ACTOR, "deep/er +%/empty.json": b""}.items():
         land(landing, path, content)
@@ -108,7 +158,7 @@ def test_rejects_are_kept_with_their_reasons(lakehouse, landing):
     bronze.update(landing)
     assert sorted(map(tuple, bronze.rejects().collect())) == [
         ("actor.json", "action", "actor_id is not the seat's player at step 2, seat 1"),
-        ("deep/er +%/empty.json", "json", "the file was empty or gone when it was read"),
+        ("deep/er +%/empty.json", "json", "the file is not exactly one strict JSON value with finite numbers"),
     ]
 
 
@@ -138,20 +188,42 @@ def test_only_a_full_refresh_may_change_the_landing_folder(lakehouse, landing):
     assert stored(bronze) == [("1.json", 2, 1)]
 
 
-def test_a_second_update_changes_nothing_and_a_copy_only_adds_to_bronze(lakehouse, landing):
-    def counts():
-        return {row.dataset: row.row_count for row in inventory(lakehouse, run_update(landing, lakehouse)).collect()}
+def test_an_update_rebuilds_only_the_layers_whose_input_or_settings_changed(lakehouse, landing):
+    def update(settings=Settings()):
+        """The row counts after an update, and the layers in which it wrote a table version."""
+        root = Path(lakehouse.root.removeprefix("file:"))
+        before = set(root.glob("*/*/*-whole-*"))
+        rows = inventory(lakehouse, run_update(landing, lakehouse, settings)).collect()
+        written = {path.parts[-3] for path in set(root.glob("*/*/*-whole-*")) - before}
+        return {row.dataset: row.row_count for row in rows}, written
 
     assert last_update_state(lakehouse) is None
     land(landing, "1.json", document(1))
-    first = counts()
-    assert all(first.values())
-    assert counts() == first
+    first, everything = update()
+    assert all(first.values()) and everything == {"silver", "gold", "quarantine"}
+    assert update() == (first, set())
+    assert update(Settings(min_games=1)) == (first, {"gold", "quarantine"})
+    with pytest.raises(FileNotFoundError):
+        run_update(landing / "nowhere", lakehouse)
+    assert update(Settings(min_games=1)) == (first, everything)
     land(landing, "copy.json", document(1))
-    assert counts() == {**first, "bundles": 2}
+    assert update(Settings(min_games=1)) == ({**first, "bundles": 2}, everything)
     assert last_update_state(lakehouse) == "succeeded"
 
 
+def test_a_game_of_five_megabytes_goes_through_a_whole_update(lakehouse, landing, caplog, capsys):
+    assert land(landing, "long.json", long_game(steps=60, prompt_chars=25_000)).stat().st_size > 5_000_000
+    layers = run_update(landing, lakehouse, STRICT)
+    assert "rule key 'night_vote_protocol' never occurs" in caplog.text and "actTimeout" not in caplog.text
+    assert layers["silver"].tables["events"].selectExpr("sum(length(data_json))").first()[0] < 10_000
+    talk = layers["gold"].tables["game_timeline"].where("step_index >= 3")
+    assert [tuple(row) for row in talk.groupBy("timestamp_status").count().collect()] == [("Matched action event", 60)]
+
+    assert main(["timeline", "--lakehouse", lakehouse.root, "--episode", "1", "--full", "--rows", "99"]) == 0
+    thought = talk.first().reasoning
+    assert len(thought) > 1000 and thought in capsys.readouterr().out
+
+
 def test_live_tables_follow_bronze_and_start_afresh_with_it(lakehouse, landing):
     def games():
         tables = run_live_update(landing, lakehouse, compact=True)
@@ -186,6 +258,8 @@ def test_the_command_line(spark, lakehouse, landing, tmp_path, capsys):
     spark.sql(f"DROP TABLE {lakehouse.table_name('silver', 'players')}")
     assert run("gold", "--silver", lakehouse.schema("silver"))[0] == 0
     assert run("superseded")[1].count("/gold/") == 7
+    assert "rejected" in run("integrity", "--source", landing, "--strict")[1]
+    assert run("export", "--destination", tmp_path / "export")[1].count(f"{tmp_path}/export/") == 4
     assert "Model Bo" in run("live", "--source", landing)[1]
     assert "action:1:2:1" in run("timeline", "--episode", 1, "--live")[1]
     assert run("timeline", "--episode", 1, "--phase", "Day 1", "--output", tmp_path / "game")[0] == 0

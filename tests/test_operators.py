@@ -2,14 +2,16 @@ import itertools
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from moonledger.operators.expectations import Expectation, ExpectationError, broken_rules, enforce, summarise
 from moonledger.operators.graphs import connected_components, pagerank
-from moonledger.operators.sequences import SPAN, Ordering, needed_span
+from moonledger.operators.membership import may_be_among, only_keys, without_keys
+from moonledger.operators.rows import join_salted
+from moonledger.operators.sequences import SPAN_SETTING, Ordering
+from moonledger.session import overridden_conf
 from tests.support.compare import assert_same_rows, rows_of
 
-SPANS = [None, 1, 3, 1000]
-
 
 @pytest.fixture(scope="module")
 def sequences():
@@ -28,8 +30,10 @@ def rows(spark, sequences):
     return spark.createDataFrame(sum(sequences, [])[::-1], "key string, step bigint, entry bigint, slot int")
 
 
-def ordering(span):
-    return Ordering(["key"], ["step", "entry"], span)
+@pytest.fixture(params=[1, 3, 1000, 10**6])
+def ordering(spark, request):
+    with overridden_conf(spark, {SPAN_SETTING: request.param}):
+        yield Ordering(["key"], ["step", "entry"])
 
 
 def assert_result(frame, sequences, plain):
@@ -37,42 +41,54 @@ def assert_result(frame, sequences, plain):
     assert_same_rows(rows_of(frame.select("key", "step", "entry", "slot", "result")), expected)
 
 
-@pytest.mark.parametrize("span", SPANS)
-def test_number_rows(rows, sequences, span):
-    assert_result(ordering(span).number_rows(rows, "result"), sequences, lambda _, i: i + 1)
+def test_number_rows(rows, sequences, ordering):
+    assert_result(ordering.number_rows(rows, "result"), sequences, lambda _, i: i + 1)
 
 
-@pytest.mark.parametrize("span", SPANS)
-def test_with_next(rows, sequences, span):
+def test_with_next(rows, sequences, ordering):
     def following(rows, i):
         return next(({"step": row["step"], "entry": row["entry"]} for row in rows[i + 1 :]), None)
 
-    assert_result(ordering(span).with_next(rows, "result"), sequences, following)
+    assert_result(ordering.with_next(rows, "result"), sequences, following)
 
 
-@pytest.mark.parametrize("span", SPANS)
-def test_count_wraps(rows, sequences, span):
+def test_count_wraps(rows, sequences, ordering):
     def wraps(rows, i):
         turns = itertools.pairwise(row["slot"] for row in rows[: i + 1])
         return sum(None not in turn and turn[1] <= turn[0] for turn in turns)
 
-    assert_result(ordering(span).count_wraps(rows, "slot", "result"), sequences, wraps)
+    assert_result(ordering.count_wraps(rows, "slot", "result"), sequences, wraps)
 
 
-@pytest.mark.parametrize("span", SPANS)
-def test_look_back_sees_only_records_strictly_before(rows, sequences, span):
+def test_look_back_sees_only_records_strictly_before(rows, sequences, ordering):
     def history(rows, i):
         slots = [row["slot"] for row in rows[:i] if row["slot"] in (2, 3)]
         return [slots[-1], sum(slots)] if slots else [None, None]
 
     records = rows.where("slot >= 2").selectExpr("*", "struct(step, entry, slot) AS newest", "slot AS total")
-    found = ordering(span).look_back(rows, records, latest=["newest"], totals=["total"])
+    found = ordering.look_back(rows, records, latest=["newest"], totals=["total"])
     assert_result(found.selectExpr("*", "array(newest.slot, total) AS result"), sequences, history)
 
 
-def test_chunks_are_needed_only_once_an_index_reaches_the_span(spark):
-    assert needed_span(spark.range(SPAN), spark.range(0)) is None
-    assert needed_span(spark.range(5), spark.range(SPAN + 1)) == SPAN
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_equals_the_plain_one(spark, rows, how):
+    table = spark.createDataFrame([("long", 1), ("long", 2), ("single", 3), (None, 4), ("unused", 5)], ["key", "value"])
+    assert_same_rows(rows_of(join_salted(rows, table, ["key"], "step", how)), rows_of(rows.join(table, "key", how)))
+
+
+@pytest.mark.parametrize("listed", [0, 1, 3000])
+def test_rows_are_kept_or_dropped_exactly_by_a_list_of_keys(spark, listed):
+    rows, keys = spark.range(9000).selectExpr("int(nullif(id, 1)) AS key"), spark.range(0, 3 * listed, 3)
+    named = set(range(0, 3 * listed, 3))
+    assert sorted(row.key for row in only_keys(rows, rows.key, keys).collect()) == sorted(named)
+    others = [row.key for row in without_keys(rows, F.col("key"), keys).collect()]
+    assert len(others) == 9000 - listed and None in others and named.isdisjoint(others)
+
+
+def test_a_key_filter_lets_few_others_pass_and_loses_no_key_when_it_is_overfull(spark):
+    rows, keys = spark.range(100_000), spark.range(5000)
+    assert 5000 <= rows.where(may_be_among(rows.id, keys)).count() < 5500
+    assert keys.where(may_be_among(F.col("id"), keys, max_words=16)).count() == 5000
 
 
 def test_an_undecided_expectation_is_broken(spark):

@@ -3,56 +3,63 @@
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from moonledger.audits.actions import action_identity_mismatches, errored_actions, unresolved_targets
-from moonledger.behaviour.chat import public_chat_transcript
+from moonledger.behaviour import vote_graphs
+from moonledger.behaviour.chat import distinct_message_estimates, public_chat_transcript
 from moonledger.behaviour.knowledge import player_knowledge_at_action
 from moonledger.behaviour.queries import voting_blocs
+from moonledger.behaviour.usage import token_usage_quantiles
 from moonledger.bronze.records import flat_records
 from moonledger.catalog import sql_for
+from moonledger.estimation.ratings import model_strength_ratings
+from moonledger.gold.cohorts import cohort_games
 from moonledger.operators.graphs import MAX_NODES
+from moonledger.operators.sequences import SPAN_SETTING
+from moonledger.plans.gold_refresh import publish_timeline
 from moonledger.session import overridden_conf
-from moonledger.silver.selection import source_selection
+from moonledger.silver.selection import kept_bundles, source_selection
 from moonledger.sources.tables import DataFolder
-from moonledger.timeline.assembly import clustered_by_game, game_timeline
+from moonledger.timeline.assembly import game_timeline
 from moonledger.timeline.groups import marker_groups
 from moonledger.timeline.markers import action_markers
 from moonledger.timeline.sessions import action_rounds
 from moonledger.timeline.turn_orders import turn_order_intervals
 from tests.support.compare import assert_same_rows, rows_of, run_sql
+from tests.support.event_log import recorded
 from tests.support.tables import action, bundle, episode, event, export, player
 
 STEPS = 4000
-SPAN = 50
 
-# Spark as it behaves on large data: nothing fits a broadcast, and partitions count as big.
+# Spark as it behaves on large data, where nothing fits a broadcast, and without the help of its skew join.
 AS_IF_LARGE = {
+    SPAN_SETTING: 50,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.enabled": "false",
 }
 
 JOBS = {
     "source selection": lambda data: source_selection(data.bundles),
-    "turn orders": lambda data: turn_order_intervals(data.events, SPAN),
-    "rounds": lambda data: action_rounds(data.actions, data.events, SPAN),
-    "groups": lambda data: marker_groups(action_markers(data.actions, data.events, SPAN), SPAN),
-    "timeline": lambda data: game_timeline(data.actions, data.events, data.players, SPAN),
-    "transcript": lambda data: public_chat_transcript(data.events, data.players, SPAN),
-    "knowledge": lambda data: player_knowledge_at_action(data.actions, data.events, SPAN),
+    "turn orders": lambda data: turn_order_intervals(data.events),
+    "rounds": lambda data: action_rounds(data.actions, data.events),
+    "groups": lambda data: marker_groups(action_markers(data.actions, data.events)),
+    "timeline": lambda data: game_timeline(data.actions, data.events, data.players),
+    "transcript": lambda data: public_chat_transcript(data.events, data.players),
+    "knowledge": lambda data: player_knowledge_at_action(data.actions, data.events),
     "errors": lambda data: errored_actions(data.actions, data.players, data.episodes),
     "identities": lambda data: action_identity_mismatches(data.actions, data.players),
     "targets": lambda data: unresolved_targets(data.actions, data.players),
+    "quantiles": lambda data: token_usage_quantiles(data.actions, data.players),
+    "messages": lambda data: distinct_message_estimates(data.actions, data.players),
+    "votes": lambda data: vote_graphs.voting_blocs(data.actions.replace("ChatAction", "VoteAction"), data.players),
 }
 
 
 @pytest.fixture(scope="module")
 def monologue(spark, tmp_path_factory):
     """A made-up worst case: one player talks through one endless day, in a file uploaded again and again."""
-    said = {"actor_id": "Ada", "target_id": "Zed", "message": "hi"}
+    said = {"actor_id": "Ada", "target_id": "Zed", "message": "hi", "prompt_tokens": 5}
     order = {"chat_order_of_player_ids": ["Ada"]}
     tables = {
         "game_episodes": [episode(1)],
@@ -77,13 +84,45 @@ def plan(capsys):
 
 
 @pytest.mark.parametrize("job", JOBS)
-def test_a_key_that_holds_every_row_is_spread_over_tasks(spark, monologue, plan, job):
-    with overridden_conf(spark, AS_IF_LARGE):
-        result = JOBS[job](monologue)
-        tasks = result.withColumn("task", F.spark_partition_id()).toPandas().task.value_counts()
-    assert tasks.sum() >= STEPS
-    assert tasks.max() < tasks.sum() / 3
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|SinglePartition", plan(result))
+def test_a_key_that_holds_every_row_is_spread_over_tasks_in_every_stage(spark, monologue, tmp_path, job):
+    with overridden_conf(spark, AS_IF_LARGE), recorded(spark, tmp_path) as log:
+        assert JOBS[job](monologue).toArrow().num_rows
+    assert max(map(sum, log.rows_read())) >= STEPS
+    assert max(map(max, log.rows_read())) < STEPS
+    assert all(max(tasks) < sum(tasks) / 3 for tasks in log.rows_read() if sum(tasks) > STEPS / 2)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin", log.plans())
+
+
+def test_the_timeline_is_published_with_few_shuffles_and_reads_its_texts_once(spark, monologue, lakehouse, tmp_path):
+    with overridden_conf(spark, AS_IF_LARGE), recorded(spark, tmp_path) as log:
+        stored = publish_timeline(monologue.actions, monologue.events, monologue.players, lakehouse)
+    assert log.shuffles() <= 16
+    assert len(re.findall(r"ReadSchema: .*reasoning", log.plans())) == 1
+    assert len(stored.inputFiles()) > 4
+
+
+def test_the_copies_of_one_action_are_merged_before_any_shuffle(spark, tmp_path):
+    copies = [action(1, 0, 0, "Ada", "ChatAction", message="hi")] * STEPS
+    data = DataFolder(spark, export(tmp_path, game_actions=copies))
+    with overridden_conf(spark, AS_IF_LARGE), recorded(spark, tmp_path) as log:
+        assert game_timeline(data.actions, data.events, data.players).toArrow()["message"].to_pylist() == ["hi"]
+    assert max(map(max, log.rows_read())) < 10
+
+
+def test_silver_shuffles_only_the_bundles_that_may_be_set_aside(spark, monologue, tmp_path):
+    excluded = spark.range(20).selectExpr("concat(id, '.json') AS source_path")
+    with overridden_conf(spark, AS_IF_LARGE), recorded(spark, tmp_path) as log:
+        assert kept_bundles(monologue.bundles, excluded).toArrow().num_rows == STEPS - 20
+    assert max(map(sum, log.rows_read())) < 60
+
+
+def test_the_games_of_one_cohort_are_rated_by_many_tasks(spark, tmp_path):
+    sides = [("a", "Villagers", True), ("b", "Werewolves", False)]
+    seats = [player(game, side[0], seat, *side) for game in range(STEPS) for seat, side in enumerate(sides)]
+    data = DataFolder(spark, export(tmp_path, game_episodes=map(episode, range(STEPS)), game_players=seats))
+    with overridden_conf(spark, AS_IF_LARGE), recorded(spark, tmp_path) as log:
+        assert model_strength_ratings(cohort_games(data.episodes, data.players), games_per_shard=50).count() == 2
+    assert all(max(tasks) < sum(tasks) / 3 for tasks in log.rows_read() if sum(tasks) > STEPS / 2)
 
 
 def test_a_roster_too_large_for_one_row_gets_the_same_blocs_as_in_sql(spark, tmp_path):
@@ -102,23 +141,18 @@ def test_a_roster_too_large_for_one_row_gets_the_same_blocs_as_in_sql(spark, tmp
     assert_same_rows(blocs, run_sql(sql_for("voting_blocs"), data_dir).to_pylist())
 
 
-def test_a_very_long_game_is_stored_by_several_tasks(spark):
-    long_game = spark.range(100_000).selectExpr("1 AS episode_id", "id AS group_order")
-    with overridden_conf(spark, AS_IF_LARGE):
-        assert clustered_by_game(long_game).select(F.spark_partition_id()).distinct().count() > 4
-
-
 @pytest.mark.parametrize("records", ["episodes", "players", "actions", "events"])
 def test_normalising_shuffles_nothing_and_parses_each_json_layer_once(spark, data_root, plan, records):
     files = spark.read.parquet(str(data_root / "sf0.001/episode_files.parquet"))
     with overridden_conf(spark, {"spark.sql.debug.maxToStringFields": 1000}):
         explained = plan(flat_records(files, records))
     assert "Exchange" not in explained
-    assert explained.count("parseJson") == 2
+    assert explained.count("allowNonNumericNumbers") == 2
     assert ("EvalPython" in explained) == (records == "events")
 
 
-def test_ordering_actions_reads_no_long_text_and_filters_events_at_the_scan(monologue, plan):
-    explained = plan(action_rounds(monologue.actions, monologue.events, span=None))
-    assert not re.search("reasoning|kwargs_json|description", explained)
-    assert "In(event_name" in explained
+def test_ordering_actions_reads_no_long_text_and_filters_events_at_the_scan(spark, monologue, tmp_path):
+    with recorded(spark, tmp_path) as log:
+        action_rounds(monologue.actions, monologue.events).toArrow()
+    assert not re.search("ReadSchema: .*(reasoning|kwargs_json|description)", log.plans())
+    assert "In(event_name" in log.plans()

@@ -1,9 +1,10 @@
+from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
-from moonledger.session import derived_session, overridden_conf
-from moonledger.sources.storage import Folder, NumberedWrites, shared_folder
+from moonledger.sources.storage import Folder, NumberedWrites, saved_state, shared_folder, staging
 
 
 def session_on(master, named_folder=None):
@@ -44,9 +45,11 @@ def test_numbered_writes_add_up_until_one_supersedes_them(spark, tmp_path):
     assert (stored(), len(writes.superseded())) == ([7, 9], 2)
 
 
-def test_a_derived_session_inherits_settings_and_changes_none(spark):
-    partitions = "spark.sql.shuffle.partitions"
-    with overridden_conf(spark, {"spark.sql.session.timeZone": "Europe/Oslo"}):
-        derived = derived_session(spark, {partitions: 3})
-    assert (derived.conf.get("spark.sql.session.timeZone"), derived.conf.get(partitions)) == ("Europe/Oslo", "3")
-    assert spark.conf.get(partitions) == "8"
+def test_staged_tables_last_until_their_block_ends_and_saved_ones_beyond_it(spark):
+    with staging(spark, "trial") as stage:
+        staged = stage(spark.range(100).selectExpr("id % 3 AS rest").distinct())
+        kept = saved_state(staged)
+        files = [Path(urlparse(uri).path) for uri in staged.inputFiles()]
+        assert files and all(path.exists() for path in files)
+    assert not any(path.exists() for path in files)
+    assert sorted(row.rest for row in kept.collect()) == [0, 1, 2]

@@ -84,7 +84,7 @@ def test_maintained_tables_equal_a_rebuild_in_every_column(spark, lakehouse):
     for name, table in rebuilt._asdict().items():
         assert_same_rows(rows_of(live_silver(lakehouse).read(name)), rows_of(table))
     live_timeline(lakehouse).update(replay(bundles, batches=2))
-    timeline = game_timeline(rebuilt.actions, rebuilt.events, rebuilt.players, span=None)
+    timeline = game_timeline(rebuilt.actions, rebuilt.events, rebuilt.players)
     assert_same_rows(rows_of(live_timeline(lakehouse).read("game_timeline")), rows_of(timeline))
 
 

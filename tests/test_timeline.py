@@ -4,38 +4,47 @@ import pyarrow.parquet as pq
 import pytest
 
 from moonledger.audits.timeline import timeline_acceptance
+from moonledger.game import EVENT_OF_ACTION
+from moonledger.operators.sequences import SPAN, SPAN_SETTING
 from moonledger.plans.gold_refresh import publish_timeline
 from moonledger.session import overridden_conf
 from moonledger.sources.tables import DataFolder
 from moonledger.timeline.assembly import TIMELINE, episode_timeline, game_timeline, timeline_view
 from tests.support.tables import action, event, frame, player
 
-SEAT = {"Ada": 0, "Bo": 1, "Cy": 2}
+SEAT = {"Fen": 0, "Gia": 1, "Hal": 2, "Ivo": 3}
 LONG_THOUGHT = "hmm " * 50_000
+NIGHT, DAY, UNKNOWN = {"day": 0, "phase": "Night"}, {"day": 1, "phase": "Day"}, {"day": None, "phase": None}
 
 
 @pytest.fixture(scope="module")
 def tables(spark):
-    # Ada is skipped in the first round of talk and Bo in the second. The first ballot ties; the second exiles Cy.
-    speakers = {1: "Bo", 2: "Cy", 3: "Ada", 4: "Cy"}
-    votes = {6: ("Ada", "-1"), 7: ("Bo", "Cy"), 8: ("Cy", "Bo"), 10: ("Bo", "Cy"), 11: ("Ada", "Cy")}
-    actions = [action(1, step, SEAT[who], who, "ChatAction", message=f"line {step}") for step, who in speakers.items()]
-    actions += [action(1, step, SEAT[who], who, "VoteAction", target_id=whom) for step, (who, whom) in votes.items()]
+    # The wolves need a second pass to agree on Hal, whom Ivo saves. By day Hal speaks up although the order leaves
+    # Hal out, which hides Ivo's wrap. Then the log loses day and phase: a ballot elects nobody, yet Fen is exiled.
+    moves = [
+        (1, "Gia", "EliminateProposalAction", {"target_id": "Hal", **NIGHT}),
+        (2, "Fen", "VoteAction", {"target_id": "Ivo", **NIGHT}),
+        (3, "Fen", "EliminateProposalAction", {"target_id": "Hal", **NIGHT}),
+        (3, "Ivo", "HealAction", {"target_id": "Hal", **NIGHT}),
+        *((step, who, "ChatAction", {"message": who, **DAY}) for step, who in enumerate(["Fen", "Hal", "Ivo"], 6)),
+        (9, "Gia", "ChatAction", {"message": "So?", **DAY}),
+        (10, "Fen", "ChatAction", {"message": "So?", **DAY}),
+        (12, "Ivo", "VoteAction", {"target_id": "-1", **UNKNOWN}),
+    ]
+    actions = [action(1, step, SEAT[who], who, kind, **details) for step, who, kind, details in moves]
     events = [
-        event(1, row["step_index"], 0, "discussion" if "message" in row else "vote_action", row) for row in actions
+        event(1, row["step_index"], row["seat_index"], EVENT_OF_ACTION[row["action_type"]], row) for row in actions
     ]
-    exile = {"data_type": "DayExileElectedDataEntry", "data": {"elected_player_id": "Cy"}}
     events += [
-        event(1, 0, 0, "discussion_order", {"chat_order_of_player_ids": list(SEAT) * 2}),
-        event(1, 5, 0, "vote_order", {"vote_order_of_player_ids": list(SEAT)}),
-        event(1, 8, 1, "vote_result", {"elected_target_player_id": "-1"}),
-        event(1, 9, 0, "vote_order", {"vote_order_of_player_ids": ["Bo", "Ada", "Cy"]}),
-        event(1, 11, 1, "elimination", **exile),
-        event(1, 11, 2, "elimination", **exile, public=True),
-        event(1, 12, 0, "vote_result", {"elected_target_player_id": "Ada"}, phase="Night"),
-        event(1, 12, 1, "heal_result", {"saved_player_id": "Ada"}, phase="Night"),
+        event(1, 0, 0, "vote_order", {"vote_order_of_player_ids": ["Gia", "Fen"]}, **NIGHT),
+        event(1, 4, 0, "vote_result", {"elected_target_player_id": "Hal"}, **NIGHT),
+        event(1, 4, 1, "heal_result", {"saved_player_id": "Hal"}, **NIGHT),
+        event(1, 4, 2, "heal_result", {"saved_player_id": "Hal"}, **NIGHT, public=True),
+        event(1, 5, 0, "discussion_order", {"chat_order_of_player_ids": ["Ivo", "Fen", "Gia"]}, **DAY),
+        event(1, 13, 0, "vote_result", {"elected_target_player_id": "-1"}, **UNKNOWN),
+        event(1, 14, 0, "elimination", {"elected_player_id": "Fen"}, data_type="DayExileElectedDataEntry", **UNKNOWN),
     ]
-    actions.append(action(1, 100, 0, "Ada", "BidAction", day=10, reasoning=LONG_THOUGHT))
+    actions.append(action(1, 100, 2, "Hal", "BidAction", day=10, reasoning=LONG_THOUGHT))
     actions.append(action(2, 1, 0, "Zed", "ChatAction"))
     players = [player(1, name, seat, f"model {name}") for name, seat in SEAT.items()]
     return (
@@ -45,11 +54,11 @@ def tables(spark):
     )
 
 
-@pytest.fixture(scope="module", params=[(None, True), (2, True), (2, False)], ids=["whole", "chunked", "not adaptive"])
+@pytest.fixture(scope="module", params=[(SPAN, True), (2, True), (2, False)], ids=["whole", "chunked", "not adaptive"])
 def timeline(spark, tables, request):
     span, adaptive = request.param
-    with overridden_conf(spark, {"spark.sql.adaptive.enabled": adaptive}):
-        return game_timeline(*tables, span).checkpoint()
+    with overridden_conf(spark, {"spark.sql.adaptive.enabled": adaptive, SPAN_SETTING: span}):
+        return game_timeline(*tables).checkpoint()
 
 
 def values(timeline, condition, *columns):
@@ -64,37 +73,45 @@ def test_columns(timeline):
 def test_groups_follow_the_log_and_not_their_labels(timeline):
     labels = [label for (label,) in values(timeline, "episode_id = 1", "group_label")]
     assert list(dict.fromkeys(labels)) == [
-        "001 · Day 1 · Discussion 1",
-        "002 · Day 1 · Discussion 2",
-        "003 · Day 1 · Village vote 1",
-        "004 · Day 1 · Elected target",
-        "005 · Day 1 · Village vote 1",
-        "006 · Day 1 · Elected target",
-        "007 · Day 1 · Eliminated",
-        "008 · Night 1 · Elected target",
-        "009 · Night 1 · Saved",
-        "010 · Day 10 · BidAction",
+        "001 · Night 0 · Wolf vote 1",
+        "002 · Night 0 · Wolf vote 2",
+        "003 · Night 0 · Heal",
+        "004 · Night 0 · Elected target",
+        "005 · Night 0 · Saved",
+        "006 · Day 1 · Discussion 1",
+        "007 · Day 1 · Discussion",
+        "008 · Day 1 · Discussion 2",
+        "009 · Unknown ? · Village vote",
+        "010 · Unknown ? · Elected target",
+        "011 · Unknown ? · Elected target",
+        "012 · Unknown ? · Eliminated",
+        "013 · Day 10 · BidAction",
     ]
 
 
-def test_skipped_speakers_do_not_shift_the_shared_round(timeline):
-    talk = values(timeline, "episode_id = 1 AND action_type = 'ChatAction'", "actor_id", "action_round")
-    assert talk == [("Bo", 0), ("Cy", 0), ("Ada", 1), ("Cy", 1)]
+def test_the_wolves_ballot_wraps_whichever_type_their_votes_have(timeline):
+    ballot = values(timeline, "is_vote AND action_category = 'wolf_vote'", "actor_id", "action_round")
+    assert ballot == [("Gia", 0), ("Fen", 0), ("Fen", 1)]
+
+
+def test_an_unlisted_speaker_has_no_round_and_a_skipped_one_shifts_none(timeline):
+    talk = values(timeline, "episode_id = 1 AND action_type = 'ChatAction'", "actor_id", "action_round", "message")
+    assert talk == [("Fen", 0, "Fen"), ("Ivo", 0, "Ivo"), ("Gia", 0, "So?"), ("Hal", None, "Hal"), ("Fen", 1, "So?")]
 
 
 def test_outcomes_appear_once_on_the_affected_row(timeline):
     columns = ["player_label", "outcome_type", "entry_index", "grouping_status"]
     assert values(timeline, "outcome_type IS NOT NULL", *columns) == [
-        ("Game outcome", "No target selected", 1, "Outcome for vote order 5:0"),
-        ("Cy · model Cy", "Elected", 2, "Outcome for vote order 9:0"),
-        ("Cy · model Cy", "Eliminated", 2, "Outcome for vote order 9:0"),
-        ("Ada · model Ada", "Elected", 0, "Outcome event; no matching vote order"),
-        ("Ada · model Ada", "Saved", 1, "Outcome event; no matching vote order"),
+        ("Hal · model Hal", "Elected", 0, "Outcome for vote order 0:0"),
+        ("Hal · model Hal", "Saved", 2, "Outcome for vote order 0:0"),
+        ("Game outcome", "No target selected", 0, "Outcome event; no matching vote order"),
+        ("Fen · model Fen", "Elected", 0, "Outcome event; no matching vote order"),
+        ("Fen · model Fen", "Eliminated", 0, "Outcome event; no matching vote order"),
     ]
 
 
 def test_votes_show_their_targets(timeline):
-    assert values(timeline, "is_vote", "target_label") == [("Abstain",), ("Cy",), ("Bo",), ("Cy",), ("Cy",)]
+    assert values(timeline, "is_vote", "target_label") == [("Hal",), ("Ivo",), ("Hal",), ("Abstain",)]
 
 
 def test_an_unknown_action_keeps_its_whole_text_and_gets_no_time_or_round(timeline):
@@ -104,7 +121,7 @@ def test_an_unknown_action_keeps_its_whole_text_and_gets_no_time_or_round(timeli
 
 def test_every_player_is_anchored_in_every_phase(timeline):
     anchors = values(timeline, "marker_kind = 'roster'", "phase_label", "display_player_id", "reasoning")
-    assert anchors == [(phase, name, None) for phase in ("Day 1", "Night 1", "Day 10") for name in SEAT]
+    assert anchors == [(phase, name, None) for phase in ("Night 0", "Day 1", "Unknown ?", "Day 10") for name in SEAT]
 
 
 def test_games_do_not_affect_each_other(timeline):
@@ -122,7 +139,7 @@ def test_acceptance_passes_and_notices_a_doubled_marker(timeline, tables):
 
 
 def test_the_view_binds_its_parameters_and_never_renumbers(timeline):
-    assert {row.group_order for row in timeline_view(timeline, 1, "Night 1").collect()} == {7, 8}
+    assert {row.group_order for row in timeline_view(timeline, 1, "Day 1").collect()} == {5, 6, 7}
     assert timeline_view(timeline, 1, "x' OR '1' = '1").isEmpty()
 
 
