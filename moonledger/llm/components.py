@@ -3,39 +3,51 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from moonledger.operators.rows import aggregate, join_salted
+from moonledger.operators.rows import aggregate
 from moonledger.sources.storage import Stage
 
+LINKS = "a long, b long"
 
-def connected_components(links: DataFrame, stage: Stage) -> DataFrame:
-    """From links ``(a, b)``, a row ``(node, root)`` per linked node, where the root is the smallest node it reaches.
+_MIN_BLOCKS = 8
+_NODES_PER_BLOCK = 1 << 18
+_SALT = "pmod(hash(a), 1024)"
 
-    In each pass a node hands its smaller neighbours over to the smallest of them, its parent, and itself moves up to
-    its grandparent. Links never multiply, and they end as one star per component. The lookups are salted, since the
-    centre of a large star is a hot key.
+
+def connected_components(links: DataFrame, nodes: int, stage: Stage) -> DataFrame:
+    """From links ``(a, b)`` among about ``nodes`` nodes, ``(node, root)`` for each node that reaches a smaller one.
+
+    The root is the smallest node of the component. Each pass deals the links into blocks by their larger end, replaces
+    every block by a forest of stars, and then moves the links that end at an inner node up to that node's parent. Links
+    never multiply. The centre of a large star is a hot key, so its parent is copied to each salt of its children.
     """
-    links = stage(links.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b"))
+    block = f"pmod(xxhash64(greatest(a, b)), {max(_MIN_BLOCKS, nodes // _NODES_PER_BLOCK)}) AS block"
     while True:
-        parents = aggregate(links.withColumnRenamed("a", "node"), ["node"], parent="min(b)")
-        handed_over = links.selectExpr("a AS node", "b AS mover", "true AS handed")
-        movers = handed_over.union(parents.selectExpr("parent", "node", "false"))
-        moved = join_salted(movers, parents, ["node"], "mover", "left").selectExpr(
-            "mover AS a", "coalesce(parent, node) AS b", "handed OR parent IS NOT NULL AS changed"
-        )
-        links = stage(aggregate(moved.where("a != b"), ["a", "b"], changed="max(changed)"))
-        if links.where("changed").isEmpty():
-            return links.selectExpr("a AS node", "b AS root").union(links.select("b", "b").distinct())
-
-
-def smallest_reachable(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
-    """For each of the nodes ``0 .. nodes - 1``, the smallest node that it reaches by the links ``(a[i], b[i])``."""
-    roots = np.arange(nodes)
+        links = stage(links.selectExpr("a", "b", block).groupBy("block").applyInArrow(_contracted, LINKS))
+        ends = links.selectExpr(f"stack(2, a, b, NULL, b, NULL, {_SALT}) AS (node, smaller, salt)")
+        degrees = aggregate(ends, ["node"], parent="min(smaller)", degree="count(*)", salts="collect_set(salt)")
+        inner = stage(degrees.where("parent IS NOT NULL AND degree > 1"))
+        if inner.isEmpty():
+            return links.toDF("node", "root")
+        parents = inner.selectExpr("node AS b", "explode(salts) AS salt", "parent")
+        joined = links.selectExpr("*", f"{_SALT} AS salt").join(parents, ["b", "salt"], "left")
+        links = joined.selectExpr("a", "coalesce(parent, b) AS b")
+
+
+def star_forest(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Replace the links ``(a[i], b[i])`` by one from each node to the smallest that it reaches, as two rows."""
+    ids, places = np.unique(np.append(a, b), return_inverse=True)
+    roots, (a, b) = np.arange(len(ids)), np.split(places, 2)
     while len(a):
         np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
         while (roots[roots] != roots).any():
             roots = roots[roots]
         apart = roots[a] != roots[b]
         a, b = roots[a[apart]], roots[b[apart]]
-    return roots
+    return np.stack([ids, ids[roots]]).compress(ids != ids[roots], axis=1)
+
+
+def _contracted(block: pa.Table) -> pa.Table:
+    return pa.table(list(star_forest(block["a"].to_numpy(), block["b"].to_numpy())), ["a", "b"])

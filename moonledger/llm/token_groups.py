@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moonledger.llm.components import connected_components, smallest_reachable
+from moonledger.llm.components import LINKS, connected_components, star_forest
 from moonledger.llm.segments import flat_lists, owners_of
 from moonledger.llm.thresholds import required_overlap
 from moonledger.operators.membership import may_be_among
@@ -31,7 +31,6 @@ _MIN_HASHES = 5
 _MEMBERS_PER_GROUP = 512
 _BLOCK_TOKENS = 4096
 _MEMBERS = "collect_list(struct(set_id, tokens))"
-_LINKS = "a long, b long"
 
 
 def similar_set_components(sets: DataFrame, threshold: Fraction, group_tokens: int, stage: Stage) -> DataFrame:
@@ -40,16 +39,15 @@ def similar_set_components(sets: DataFrame, threshold: Fraction, group_tokens: i
     ``sets`` is a stored table of ``set_id``, ``size`` and ``tokens``, which are ascending hashes. A group holds about
     ``group_tokens`` tokens at most, or one set that is larger still.
     """
-    anchored = stage(_anchors(sets, group_tokens))
-    known = stage(connected_components(_crowd_links(sets, anchored, threshold), stage))
-    groups = stage(_groups(sets, stage(_columns(anchored, known))))
+    anchored, nodes = stage(_anchors(sets, group_tokens)), sets.count()
+    known = connected_components(_opened(_crowds(sets, anchored), threshold), nodes, stage)
+    groups = stage(_groups(sets, _columns(anchored, known, stage)))
     queries = stage(_queries(groups, threshold, stage))
-    visits = stage(_dealt(_qualifying_columns(queries), "column"))
+    visits = stage(_dealt(stage(_qualifying_columns(queries)), "column"))
 
-    own_groups = groups.where("parts = 1 AND size(members) > 1").select("tokens", "members")
-    within = own_groups.mapInArrow(lambda batches: _open_groups(batches, threshold), _LINKS)
-    across = _hosted(visits, queries, groups).mapInArrow(lambda batches: _open_groups(batches, threshold), _LINKS)
-    return connected_components(within.union(across).union(known), stage)
+    within = _opened(groups.where("parts = 1 AND size(members) > 1").select("tokens", "members"), threshold)
+    across = _opened(_hosted(visits, queries, groups), threshold)
+    return connected_components(within.union(across).union(known), nodes, stage)
 
 
 def _anchors(sets: DataFrame, group_tokens: int) -> DataFrame:
@@ -67,23 +65,25 @@ def _anchors(sets: DataFrame, group_tokens: int) -> DataFrame:
 
 def _dealt(rows: DataFrame, key: str) -> DataFrame:
     """Deal the sets of each key by hash into as many ``parts`` as their load needs, and add each one's ``part``."""
+    # Whole numbers add up alike in any order, so a retried task finds the same number of parts.
     counted = with_group_totals(rows, key, "set_id", parts="int(least(ceil(sum(decimal(load * 1e6)) / 1e6), count(*)))")
     return counted.selectExpr("*", f"int(pmod(xxhash64(set_id, {key}), parts)) AS part")
 
 
-def _crowd_links(sets: DataFrame, anchored: DataFrame, threshold: Fraction) -> DataFrame:
-    """Links among sets that share an anchor with more than a group can hold. Two different deals join up the parts."""
+def _crowds(sets: DataFrame, anchored: DataFrame) -> DataFrame:
+    """Groups of the sets that share an anchor with more than one group can hold. Two different deals join them up."""
     families = "explode(array(xxhash64(anchors[0], 0), xxhash64(coalesce(get(anchors, 1), anchors[0]), 1))) AS family"
     crowded = _dealt(anchored.selectExpr("set_id", "load", families), "family").where("parts > 1")
-    groups = _with_union(aggregate(sets.join(crowded, "set_id"), ["family", "part"], members=_MEMBERS))
-    return groups.select("tokens", "members").mapInArrow(lambda batches: _open_groups(batches, threshold), _LINKS)
+    groups = aggregate(sets.join(crowded, "set_id"), ["family", "part"], members=_MEMBERS)
+    return _with_union(groups).select("tokens", "members")
 
 
-def _columns(anchored: DataFrame, known: DataFrame) -> DataFrame:
+def _columns(anchored: DataFrame, known: DataFrame, stage: Stage) -> DataFrame:
     """Each set's group ``(column, part)``. Only the column of a settled crowd has several ``parts``."""
-    crowds = anchored.join(known.toDF("set_id", "column"), "set_id")
-    settled = _dealt(crowds, "column").where("parts > 1").select("set_id", "load", "column", "part", "parts")
-    others = anchored.join(settled, "set_id", "left_anti").selectExpr("set_id", "load", "anchors[0] AS family")
+    rooted = anchored.join(known.toDF("set_id", "root"), "set_id", "left")
+    by_root = stage(_dealt(rooted.selectExpr("*", "coalesce(root, set_id) AS column"), "column"))
+    settled = by_root.where("parts > 1").select("set_id", "load", "column", "part", "parts")
+    others = by_root.where("parts = 1").selectExpr("set_id", "load", "anchors[0] AS family")
     return settled.union(_dealt(others, "family").selectExpr("set_id", "load", "xxhash64(family, part)", "0", "1"))
 
 
@@ -136,6 +136,10 @@ def _hosted(visits: DataFrame, queries: DataFrame, groups: DataFrame) -> DataFra
     return join_salted(calls, groups, ["column", "part"], "party").select("tokens", "members", "visitors")
 
 
+def _opened(groups: DataFrame, threshold: Fraction) -> DataFrame:
+    return groups.mapInArrow(lambda batches: _open_groups(batches, threshold), LINKS)
+
+
 class _Sets(NamedTuple):
     """Sets as seen from one group: ids, whole sizes, and for each token in its union the set and the token's place."""
 
@@ -188,7 +192,4 @@ def _spanning_links(queries: _Sets, members: _Sets, union_size: int, threshold:
         overlaps += (queries.incidence(first, width) @ members.incidence(first, width).T).astype(np.int64)
     unions = queries.sizes[:, None] + members.sizes - overlaps
     query, member = np.nonzero(overlaps * threshold.denominator >= unions * threshold.numerator)
-
-    ids, nodes = np.unique(np.append(queries.ids, members.ids), return_inverse=True)
-    roots = ids[smallest_reachable(nodes[query], nodes[len(queries.ids) + member], len(ids))]
-    return np.stack([ids, roots])[:, ids != roots]
+    return star_forest(queries.ids[query], members.ids[member])

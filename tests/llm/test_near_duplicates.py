@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from moonledger.llm.components import connected_components, smallest_reachable
+from moonledger.llm.components import connected_components, star_forest
 from moonledger.llm.near_duplicates import drop_near_duplicates, jaccard_components
 from moonledger.llm.queries import near_duplicate_components
 from moonledger.sources.storage import staging
@@ -92,8 +92,7 @@ def test_components_of_a_long_path_a_star_and_random_links(spark):
     path = draw.sample(range(200), 200)
     links = [*zip(path, path[1:]), *((599, leaf) for leaf in range(200, 400))]
     links += [(draw.randrange(400, 598), draw.randrange(400, 598)) for _ in range(120)]
-    expected = plain_components(range(600), links)
-    assert smallest_reachable(*np.array(links).T, 600).tolist() == list(expected.values())
+    expected = in_order((node, root) for node, root in plain_components(range(600), links).items() if node != root)
+    assert in_order(zip(*star_forest(*np.array(links).T).tolist())) == expected
     with staging(spark, "components") as stage:
-        found = tuples(connected_components(spark.createDataFrame(links * 2, "a long, b long"), stage))
-    assert found == in_order({(node, expected[node]) for a, b in links if a != b for node in (a, b)})
+        assert tuples(connected_components(spark.createDataFrame(links * 2, "a long, b long"), 600, stage)) == expected
