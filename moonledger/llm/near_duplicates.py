@@ -22,13 +22,17 @@ from moonledger.llm.token_groups import similar_set_components
 from moonledger.llm.words import mixed, shingle_sets
 from moonledger.operators.membership import may_be_among, only_keys, without_keys
 from moonledger.operators.rows import aggregate, join_salted, with_group_totals
+from moonledger.session import overridden_conf
 from moonledger.sources.storage import Stage, saved_state, staging
 
 GROUP_TOKENS = 1 << 18
 
 _SHARED = 0
 _MIN_BUCKETS = 64
-_BUCKET_SHINGLES = 1 << 21
+_BUCKET_SHINGLES = 1 << 20
+
+# Shingling a batch takes several times its size, and a row may be a whole group.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 8 << 20}
 
 
 def jaccard_components(
@@ -77,7 +81,7 @@ def drop_near_duplicates(
 
 def _classes(rows: DataFrame, threshold: Fraction, width: int, group_tokens: int) -> DataFrame:
     """Each row with its component's smallest id, and the row key of the ``keeper`` that has it."""
-    with staging(rows.sparkSession, "near-duplicates") as stage:
+    with staging(rows.sparkSession, "near-duplicates") as stage, overridden_conf(rows.sparkSession, _SMALL_BATCHES):
         profiles = stage(_with_sets(rows, width, with_tokens=False).drop("text"))
         hopeful = stage(_hopeful_sets(rows, profiles, threshold, width))
         wanted = rows.where(may_be_among(F.col("row_key"), hopeful.select("row_key")))
