@@ -22,11 +22,12 @@ MAX_DEPTH = 998
 MAX_KEY_LENGTH = 50_000
 MAX_BYTES = 128 << 20
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# A string that is cut off runs to the end of the text; otherwise each of its escaped quotes would start a new search.
+_STRING = r'"(?:[^"\\]++|\\.)*+"?+'
 
 # A VARIANT rounds integers of more than 38 digits, so they travel as strings that start with this mark.
 LONG_INTEGER = f"{_SEAL}:"
-_UNWIELDY_NUMBER = r"[0-9](?:[0-9]{38}|[eE]\+?[0-9]{3,}+(?![\w\"]))"
+_UNWIELDY_NUMBER = r"\d(?<![^-:,\[\s]\d)(?:\d{38}|[\d.]*+[eE]\+?\d{3,}+(?![^,\]}\s]))"
 _RAW_TOKEN = rf'(?s){_STRING}|[-\d][-+.\deE]*+(?:\s*+:)?|[^-"\d]++|.'
 
 # Spark sorts keys by UTF-16 unit, which puts the characters beyond U+FFFF before those from U+E000 on.
@@ -58,14 +59,15 @@ def parse_strictly(text: str, allow_overflow: bool = False) -> str:
 
 def exceeded_limit(text: str) -> str:
     """For text that :func:`parse_strictly` refused: the limit that kept it from being judged, or null if none did."""
-    brackets = f"""regexp_replace({text}, {literal(rf'{_STRING}|[^"\[\]{{}}]++|"')}, '')"""
+    brackets = f"""regexp_replace({text}, {literal(rf'{_STRING}|[^"\[\]{{}}]++')}, '')"""
     depth = f"""aggregate(split({brackets}, ''), 0,
         (level, bracket) -> IF(level > {MAX_DEPTH}, level, level + IF(bracket IN ('[', '{{'), 1, -1)))"""
     keys = f"regexp_extract_all({text}, {literal(rf'({_STRING})\s*+:|{_STRING}')}, 1)"
     # In a VARIANT no value takes over 20 bytes more than its text does.
     most_bytes = f"octet_length({text}) + 20L * regexp_count({text}, {literal(r'[,\[{]')})"
     return f"""CASE
-        WHEN {most_bytes} >= {MAX_BYTES} THEN 'the limit of {MAX_BYTES >> 20} MB in parsed form'
+        WHEN 21L * octet_length({text}) >= {MAX_BYTES} AND {most_bytes} >= {MAX_BYTES}
+            THEN 'the limit of {MAX_BYTES >> 20} MB in parsed form'
         WHEN {depth} > {MAX_DEPTH} THEN 'the limit of {MAX_DEPTH} levels'
         WHEN exists({keys}, key -> length(key) > {MAX_KEY_LENGTH}) THEN 'the limit of {MAX_KEY_LENGTH} characters a key'
     END"""
