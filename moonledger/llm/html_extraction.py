@@ -105,10 +105,9 @@ def label_by_markup(pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES, html_
         nodes = parse_page(html)
         return _joined(nodes, (region == Region.INSIDE for region in marked_regions(nodes))) or None
 
-    label = apply_to_text(lambda batch: pa.array(map(marked_text, batch.to_pylist()), "str"), "html", "string")
-    return sample_rows(pages.select(whole_text(html_column).alias("html")), max_pages).select(
-        "html", label.alias("main_text")
-    )
+    sample = sample_rows(pages.select(whole_text(html_column).alias("html")), max_pages)
+    label = apply_to_text(sample, lambda batch: pa.array(map(marked_text, batch.to_pylist()), "str"), "html", "string")
+    return sample.select("html", label.alias("main_text"))
 
 
 def fit_content_model(
@@ -149,7 +148,7 @@ def with_main_text(pages: DataFrame, model: ContentModel, html_column: str = "ht
     a shuffle. A page that is null, empty or all boilerplate gives the empty text, and a run at even odds is kept.
     Repeated rows stay, an empty table stays empty, and a column called ``text`` is replaced.
     """
-    return pages.withColumn("text", apply_to_text(lambda batch: extract(batch, model), html_column, "string"))
+    return pages.withColumn("text", apply_to_text(pages, lambda batch: extract(batch, model), html_column, "string"))
 
 
 def extract(batch: pa.StringArray, model: ContentModel) -> pa.StringArray:

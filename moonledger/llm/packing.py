@@ -88,7 +88,7 @@ def pack_documents(
             yield _pieces(run["doc_id"], ids, bounds, cuts, first_sequence)
 
     rows = docs.select(named(id_column).cast("long").alias("doc_id"), named(text_column).alias("text"))
-    ids = apply_to_text(encode, "text", "binary", ENCODING_BYTES)
+    ids = apply_to_text(rows, encode, "text", "binary", ENCODING_BYTES)
     encoded = rows.select("doc_id", _block_number(rows, block_documents).alias("block"), ids.alias("ids"))
     return encoded.repartition("block").sortWithinPartitions("block", "doc_id", "ids").mapInArrow(pack, _PIECES)
 

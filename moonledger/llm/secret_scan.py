@@ -50,7 +50,8 @@ def with_secrets(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """
     kind = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "value_start": pa.int64()}))
     returns = "array<struct<kind: string, start: long, end: long, value_start: long>>"
-    return docs.withColumn("secrets", apply_to_text(lambda texts: pa.array(scan(texts), kind), text_column, returns))
+    found = apply_to_text(docs, lambda texts: pa.array(scan(texts), kind), text_column, returns)
+    return docs.withColumn("secrets", found)
 
 
 def redact_secrets(
@@ -65,7 +66,7 @@ def redact_secrets(
         pairs = zip(texts, scan(texts))
         return pa.array([_redact(text.as_py(), found, placeholder) if found else None for text, found in pairs], "str")
 
-    redacted = apply_to_text(changed, text_column, "string")
+    redacted = apply_to_text(docs, changed, text_column, "string")
     updates = {text_column: redacted} | ({length_column: F.length(redacted)} if length_column else {})
     return docs.withColumns({name: F.coalesce(value, named(name)) for name, value in updates.items()})
 

@@ -17,6 +17,9 @@ from moonledger.schemas import ddl
 
 BATCH_BYTES = 1 << 20
 
+# Spark's default of 64 MB is held several times over, in the JVM's off-heap memory and in every Python worker.
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
+
 TextKernel = Callable[[pa.StringArray], pa.Array]
 
 
@@ -61,8 +64,15 @@ def byte_batches(texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> Iterator[pa
         yield texts[start:end].cast(pa.string())
 
 
-def apply_to_text(kernel: TextKernel, column: str, returns: str, batch_bytes: int = BATCH_BYTES) -> Column:
-    """Compute one value per text. Spark fills its batches by rows, so they are cut again by bytes to bound memory."""
+def apply_to_text(
+    docs: DataFrame, kernel: TextKernel, column: str, returns: str, batch_bytes: int = BATCH_BYTES
+) -> Column:
+    """Compute one value per text, in batches of about ``batch_bytes``.
+
+    Unless the session has its own limit for the Arrow batches that Spark sends, it is given one of 4 MB.
+    """
+    if docs.sparkSession.conf.get(_TRANSFER_SETTING, None) is None:
+        docs.sparkSession.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
 
     def batched(texts: pa.Array) -> pa.Array:
         results = []
@@ -79,5 +89,5 @@ def with_text_fields(
 ) -> DataFrame:
     """Add the arrays that a kernel returns as the columns ``fields``, in place of any columns with those names."""
     names = list(fields)
-    record = apply_to_text(lambda texts: pa.StructArray.from_arrays(kernel(texts), names), column, ddl(fields))
+    record = apply_to_text(docs, lambda texts: pa.StructArray.from_arrays(kernel(texts), names), column, ddl(fields))
     return docs.withColumns({name: record[name] for name in names})

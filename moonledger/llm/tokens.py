@@ -55,7 +55,7 @@ def with_token_counts(docs: DataFrame, tokenizer_path: str | None = None, text_c
     table stays empty, and a column called ``n_tokens`` is replaced.
     """
     encoder = per_worker(docs.sparkSession, load_encoder(tokenizer_path))
-    counts = apply_to_text(lambda texts: pa.array(encoder().lengths(texts)), text_column, "long", ENCODING_BYTES)
+    counts = apply_to_text(docs, lambda texts: pa.array(encoder().lengths(texts)), text_column, "long", ENCODING_BYTES)
     return docs.withColumn("n_tokens", counts)
 
 

@@ -107,7 +107,8 @@ def with_toxicity(docs: DataFrame, model: OrdinalModel, text_column: str = "text
 
 def drop_toxic(docs: DataFrame, model: OrdinalModel, max_grade: int = 0, text_column: str = "text") -> DataFrame:
     """The rows, unchanged, to which :func:`with_toxicity` gives at most ``max_grade``."""
-    return docs.where(apply_to_text(lambda texts: pa.array(model.predict(texts)[1]), text_column, "long") <= max_grade)
+    grade = apply_to_text(docs, lambda texts: pa.array(model.predict(texts)[1]), text_column, "long")
+    return docs.where(grade <= max_grade)
 
 
 def _telling_terms(sample: DataFrame, lowest_grade: int) -> tuple[np.ndarray, np.ndarray]:
@@ -121,7 +122,8 @@ def _telling_terms(sample: DataFrame, lowest_grade: int) -> tuple[np.ndarray, np
         distinct, _, bounds = tally(uses, owners, len(texts))
         return pa.ListArray.from_arrays(bounds, hashes[distinct])
 
-    held = sample.select("label", F.explode_outer(apply_to_text(distinct_terms, "text", "array<long>")).alias("term"))
+    listed = apply_to_text(sample, distinct_terms, "text", "array<long>")
+    held = sample.select("label", F.explode_outer(listed).alias("term"))
     sides = {"above": f"count_if(label > {lowest_grade})", "lowest": f"count_if(label = {lowest_grade})"}
     counts = cut_lineage(aggregate(held, ["term"], **sides).where(f"above + lowest >= {_MIN_TEXTS}").dropna())
     share = counts.selectExpr("nvl((sum(above) + 1) / (sum(above + lowest) + 2), 0.5d)").first()[0]

@@ -66,7 +66,7 @@ def test_batches_are_balanced_by_bytes_and_lose_no_text():
 
 def test_bytes_that_are_not_utf8_reach_a_kernel_as_replacement_characters(spark):
     broken = spark.sql("SELECT string(X'61FF62') AS `the.text`")
-    assert broken.select(apply_to_text(lambda texts: texts, "the.text", "string")).first()[0] == "a�b"
+    assert broken.select(apply_to_text(broken, lambda texts: texts, "the.text", "string")).first()[0] == "a�b"
 
 
 def test_the_minimiser_meets_the_optimality_conditions_of_the_lasso_or_raises():
