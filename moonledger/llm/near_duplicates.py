@@ -81,7 +81,8 @@ def _classes(rows: DataFrame, threshold: Fraction, width: int, group_tokens: int
         profiles = stage(_with_sets(rows, width, with_tokens=False).drop("text"))
         hopeful = stage(_hopeful_sets(rows, profiles, threshold, width))
         wanted = rows.where(may_be_among(F.col("row_key"), hopeful.select("row_key")))
-        sets = _with_sets(wanted, width, with_tokens=True).select("set_id", "size", "tokens")
+        # For a key that may be null, the join would add a filter that shingles every text a second time.
+        sets = _with_sets(wanted, width, with_tokens=True).selectExpr("nvl(set_id, 0) AS set_id", "size", "tokens")
         sets = sets.dropDuplicates(["set_id"]).join(hopeful, "set_id", "left_semi")
         roots = similar_set_components(stage(sets), threshold, group_tokens, stage)
         return saved_state(_labelled(profiles, roots.toDF("set_id", "root"), stage))

@@ -43,6 +43,7 @@ def test_crowds_of_copies_cost_neither_all_their_pairs_nor_one_task(spark, crowd
     kept, log = evenly_run(spark, tmp_path, lambda: drop_near_duplicates(crowded, group_tokens=5000))
     assert kept.num_rows == THIRD + 2
     assert max(map(sum, log.rows_read())) < 40 * THIRD
+    assert len(re.findall(r"^\(\d+\) ArrowEvalPython", log.plans(), re.MULTILINE)) == 2
 
 
 def test_a_much_quoted_item_is_no_hot_key_and_no_python_runs(spark, crowded, tmp_path):
