@@ -3,12 +3,16 @@
 A byte-level BPE never merges across the splits of its pre-tokenizer. Texts are therefore cut at such *safe
 boundaries* into pieces of about a word, each distinct piece is encoded once, and the results are added up. That is
 exact, several times faster than encoding running text, and makes a very long text no harder than many short ones.
+
+Tokenizers that drop white space, and SentencePiece's BPE, have a safe boundary at a single space between two words.
+Their long texts are cut there into parts of a few thousand characters. Any other tokenizer is given whole texts.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import re
 import string
 from functools import cached_property
 from pathlib import Path
@@ -31,6 +35,7 @@ _IDS = pa.list_(pa.int32())
 _CALL_BYTES = 1 << 16
 _STRING_BYTES = 512
 _REMEMBERED_PIECES = 1 << 18
+_PART_CHARACTERS = 4096
 
 # A cut is safe before a space or line feed that follows a visible character, and before a stop that follows a letter
 # or digit. Each byte has one bit for either rule, as the byte before a cut and as the byte after it.
@@ -40,6 +45,22 @@ _BEFORE_CUT[list((string.ascii_letters + string.digits).encode())] = 0b11
 _AFTER_CUT[list(b" \n")] = 0b01
 _AFTER_CUT[list(b".,:;!?")] = 0b10
 
+_WORD_GAP = re.compile(r"(?<=\w) (?=\w)")
+# Steps of a tokenizer definition: normalizers that treat each word alone, and first splits that discard white space.
+_WORDWISE_NORMALIZERS = ("BertNormalizer", "Lowercase", "NFC", "NFD", "NFKC", "NFKD", "StripAccents")
+_COLLAPSED_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+_SPACE_DROPPING_SPLITS = (
+    {"type": "BertPreTokenizer"},
+    {"type": "Whitespace"},
+    {"type": "WhitespaceSplit"},
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+)
+
 
 def default_tokenizer() -> str:
     """The path of the default vocabulary in the folder that the environment variable ``TOKENIZER_DIR`` names."""
@@ -69,7 +90,7 @@ def load_encoder(tokenizer_path: str | None = None) -> Encoder:
 
 
 class Encoder:
-    """Encodes whole texts, as is needed where no safe boundaries are known. The library is set up on first use."""
+    """Encodes running text, a long one in parts if the tokenizer allows it. The library is set up on first use."""
 
     def __init__(self, definition: bytes) -> None:
         self._definition = definition
@@ -80,14 +101,26 @@ class Encoder:
 
     def ids(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their bounds by text."""
-        encoded = [pa.array(self._encode(batch.to_pylist()), _IDS) for batch in byte_batches(texts, _CALL_BYTES)]
-        ids, bounds = flat_lists(pa.chunked_array(encoded, _IDS).combine_chunks())
-        return ids.to_numpy(), bounds
+        if not self.parts_between_words:
+            return self._uncut_ids(texts)
+        parts, bounds = flat_lists(pa.array(map(_parts, texts.to_pylist()), pa.list_(pa.string())))
+        ids, part_bounds = self._uncut_ids(parts)
+        return ids, part_bounds[bounds]
+
+    @cached_property
+    def parts_between_words(self) -> bool:
+        """Whether the texts on either side of a space between two words get the same ids apart as together."""
+        return _drops_white_space(json.loads(self._definition))
 
     def spellings(self) -> list[str]:
         """The text of every id on its own."""
         return [self._library.decode([number]) for number in range(max(self._library.get_vocab().values()) + 1)]
 
+    def _uncut_ids(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        encoded = [pa.array(self._encode(batch.to_pylist()), _IDS) for batch in byte_batches(texts, _CALL_BYTES)]
+        ids, bounds = flat_lists(pa.chunked_array(encoded, _IDS).combine_chunks())
+        return ids.to_numpy(), bounds
+
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._library.encode_batch_fast(texts, add_special_tokens=False)]
 
@@ -102,7 +135,20 @@ class Encoder:
 
 
 class SentencePieceEncoder(Encoder):
-    """Encodes whole texts, since SentencePiece treats the start of a text differently from the start of a word."""
+    """The same for a SentencePiece model."""
+
+    @cached_property
+    def parts_between_words(self) -> bool:
+        """So it is for a BPE that puts a space before every text and has no piece with a space after a word.
+
+        A BPE is known by its scores, which are ranks. Those of a unigram model are summed with rounding.
+        """
+        model, numbers = self._library, range(len(self._library))
+        return (
+            model.normalize("a b") == "▁a▁b"
+            and all(model.get_score(number).is_integer() for number in numbers)
+            and not any("▁" in model.id_to_piece(number).lstrip("▁") for number in numbers)
+        )
 
     def spellings(self) -> list[str]:
         return [self._library.decode([number]) for number in range(len(self._library))]
@@ -155,7 +201,7 @@ class SplittingEncoder(Encoder):
         """Encode neighbours together wherever they meet at a safe boundary, and part their ids again by bytes."""
         data, bounds = flat_bytes(pieces)
         breaks = ~_safe_cuts(data)[bounds] | (np.diff(bounds // _STRING_BYTES, prepend=0) > 0)
-        ids, _ = super().ids(cut_bytes(data, bounds[breaks], pa.string()))
+        ids, _ = self._uncut_ids(cut_bytes(data, bounds[breaks], pa.string()))
         return pa.ListArray.from_arrays(np.searchsorted(bounds_of(self._token_bytes[ids]), bounds), ids)
 
     @cached_property
@@ -166,6 +212,31 @@ class SplittingEncoder(Encoder):
         return np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
 
 
+def _parts(text: str) -> list[str]:
+    """Cut a text at the first gap between words after every ``_PART_CHARACTERS``, leaving that space out."""
+    parts, start = [], 0
+    while gap := _WORD_GAP.search(text, start + _PART_CHARACTERS):
+        parts.append(text[start : gap.start()])
+        start = gap.end()
+    return [*parts, text[start:]]
+
+
+def _drops_white_space(definition: dict) -> bool:
+    """Whether a tokenizer first splits at white space, and nothing in it looks across a space or at a text's start."""
+
+    def steps(name: str, members: str) -> list[dict]:
+        return definition[name].get(members, [definition[name]]) if definition[name] else []
+
+    first, *later = steps("pre_tokenizer", "pretokenizers") or [None]
+    normalizers = steps("normalizer", "normalizers")
+    return (
+        first in _SPACE_DROPPING_SPLITS
+        and all(step["type"] in ("ByteLevel", "Digits", "Punctuation") for step in later)
+        and all(step["type"] in _WORDWISE_NORMALIZERS or step == _COLLAPSED_SPACE for step in normalizers)
+        and not any(re.search(r"\s", token["content"]) for token in definition["added_tokens"])
+    )
+
+
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
     """For each position from before the first byte to after the last, whether it is a safe inner boundary."""
     before = _BEFORE_CUT.take(data[:-1])

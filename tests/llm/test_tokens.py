@@ -49,6 +49,32 @@ def test_forgetting_pieces_changes_no_id(library, monkeypatch):
         assert_encoded_alike(forgetful, library, [prose(seed, 500)])
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "piece_bpe_32k.model"])
+def test_cutting_between_words_changes_no_id(name, monkeypatch):
+    monkeypatch.setattr(tokens, "_PART_CHARACTERS", 1)
+    path = str(Path(default_tokenizer()).with_name(name))
+    parting = load_encoder(path)
+    whole = SentencePieceProcessor(model_file=path) if name.endswith(".model") else Tokenizer.from_file(path)
+    assert parting.parts_between_words
+    pieces = st.sampled_from([*AWKWARD, "a b", "ΟΣ Σ", "▁", "<s>"]) | st.text(max_size=3)
+
+    @settings(deadline=None, max_examples=500)
+    @given(st.lists(st.lists(pieces, max_size=20).map("".join), max_size=4))
+    def encoded_alike(texts):
+        ids, bounds = parting.ids(pa.array(texts, pa.string()))
+        expected = [getattr(encoded, "ids", encoded) for encoded in map(whole.encode, texts)]
+        assert pa.ListArray.from_arrays(bounds, ids).to_pylist() == expected
+
+    encoded_alike()
+
+
+def test_a_special_string_with_a_space_forbids_cutting_between_words(tmp_path):
+    tokenizer = Tokenizer.from_file(str(Path(default_tokenizer()).with_name("word_bpe_49k.json")))
+    tokenizer.add_tokens(["new york"])
+    tokenizer.save(str(tmp_path / "phrases.json"))
+    assert not load_encoder(str(tmp_path / "phrases.json")).parts_between_words
+
+
 def test_an_unknown_kind_of_tokenizer_is_not_cut_nor_truncated(tmp_path):
     definition = json.loads(Path(default_tokenizer()).read_text(encoding="utf-8"))
     definition["pre_tokenizer"]["add_prefix_space"] = True
