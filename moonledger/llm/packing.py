@@ -63,8 +63,9 @@ def pack_documents(
     integer document ids but have gaps. The result does not depend on how the input is partitioned.
 
     A null or empty text is just ``end_id``, and a long one spans as many sequences as it needs. Every row is packed,
-    also a repeated one; rows with one id are ordered by their tokens, and rows without an id are dealt over the blocks.
-    Among equally good cuts the latest wins. An empty table gives no rows, and other columns are ignored.
+    also a repeated one; within a block, rows with one id are ordered by their tokens. The different texts of an id
+    that fills several blocks are dealt over those, and texts without an id over all. Among equally good cuts the latest
+    wins. An empty table gives no rows, and other columns are ignored.
     """
     encoder = per_worker(docs.sparkSession, load_encoder(tokenizer_path))
     spellings = load_encoder(tokenizer_path).spellings()
@@ -149,18 +150,29 @@ def best_cuts(positions: np.ndarray, penalties: np.ndarray, length: int) -> np.n
     return positions[chosen[::-1]]
 
 
-def _block_number(rows: DataFrame, block_documents: int) -> Column:
-    """Number ranges of ids. Their limits come from a bounded sample by hash, so every run finds the same ones."""
+def _block_limits(rows: DataFrame, block_documents: int) -> np.ndarray:
+    """The last id of each block but the last. An id is listed again for each further block that its rows fill.
+
+    The limits come from a bounded sample by hash, so every run finds the same ones.
+    """
     stride = max(block_documents, rows.count() // _MAX_BLOCKS) // _SAMPLED_IDS_PER_BLOCK + 1
-    sampled = rows.select("doc_id").dropna().where(F.pmod(F.xxhash64("doc_id"), F.lit(stride)) == 0).distinct()
-    limits = np.sort(sampled.toArrow()["doc_id"].to_numpy())[_SAMPLED_IDS_PER_BLOCK::_SAMPLED_IDS_PER_BLOCK]
+    draws = f"(count(*) + pmod(xxhash64(doc_id) % {stride} - 1, {stride})) DIV {stride}"
+    sampled = aggregate(rows.where("doc_id IS NOT NULL"), ["doc_id"], draws=draws).where("draws > 0").toArrow()
+    ids = np.sort(np.repeat(sampled["doc_id"].to_numpy(), sampled["draws"].to_numpy()))
+    return ids[_SAMPLED_IDS_PER_BLOCK::_SAMPLED_IDS_PER_BLOCK]
+
+
+def _block_number(rows: DataFrame, block_documents: int) -> Column:
+    limits = per_worker(rows.sparkSession, _block_limits(rows, block_documents))
 
     @F.arrow_udf("long")
-    def block_of(ids: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(limits, ids.fill_null(0).to_numpy()))
+    def block_of(ids: pa.Array, text_hashes: pa.Array) -> pa.Array:
+        known, missing = ids.fill_null(0).to_numpy(), ids.is_null().to_numpy(zero_copy_only=False)
+        first = np.where(missing, 0, np.searchsorted(limits(), known))
+        end = np.where(missing, len(limits()) + 1, np.searchsorted(limits(), known, "right"))
+        return pa.array(first + text_hashes.to_numpy() % np.maximum(end - first, 1))
 
-    anywhere = F.pmod(F.xxhash64("text"), F.lit(len(limits) + 1))
-    return F.when(F.col("doc_id").isNull(), anywhere).otherwise(block_of("doc_id"))
+    return block_of("doc_id", F.xxhash64("text"))
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

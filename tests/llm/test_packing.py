@@ -91,6 +91,18 @@ def test_order_and_ids_survive_blocks_runs_and_any_partitioning(spark, library,
         assert tuples(pack_documents(docs.repartition(5), END, rules, block_documents=50)) == expected
 
 
+@pytest.mark.parametrize("crowded_id", [100, None])
+def test_the_texts_of_one_id_are_dealt_over_many_blocks(spark, library, crowded_id):
+    rows = [(number if number < 400 else crowded_id, prose(number, 5)) for number in range(1000)]
+    pieces = pack_documents(documents(spark, rows), END, PackingRules(length=128), block_documents=50)
+    docs = unpacked(pieces, 128)
+    assert in_order(docs) == in_order((doc_id, ids_of(library, text)) for doc_id, text in rows)
+    ids = [doc_id for doc_id, _ in docs if doc_id is not None]
+    assert ids == sorted(ids)
+    blocks = pieces.where("start = 0").selectExpr("sequence_id >> 32 AS block").groupBy("block").count()
+    assert max(size for _, size in blocks.collect()) < 250
+
+
 def test_odd_rows(spark, library):
     rows = [*enumerate(ODD_TEXTS), (None, "no id"), (7, "no stop " * 40_000), (8, "twice"), (8, "twice"), (8, "tied")]
     docs = with_clashing_columns(documents(spark, rows))
