@@ -8,6 +8,9 @@ import json
 # DER tags (X.690).
 _INTEGER, _OCTETS, _OBJECT_ID, _SEQUENCE = 0x02, 0x04, 0x06, 0x30
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
+# OpenPGP (RFC 9580): the packet type of a secret key, and the numbers of the public-key algorithms.
+_SECRET_KEY_PACKET = 5
+_KEY_ALGORITHMS = (1, 2, 3, 16, 17, 18, 19, 22, 25, 26, 27, 28)
 # The length in bytes of a JSON Web Signature by algorithm (RFC 7518), where the algorithm fixes it.
 _SIGNATURE_BYTES = {"HS256": 32, "HS384": 48, "HS512": 64, "ES256": 64, "ES384": 96, "ES512": 132}
 
@@ -36,7 +39,9 @@ def is_signed_token(token: str) -> bool:
 
 
 def is_private_key(data: bytes) -> bool:
-    """Whether the bytes are exactly one private key: PKCS #1, DSA, SEC 1, PKCS #8 (also encrypted) or OpenSSH."""
+    """Whether the bytes are just a private key: PKCS #1, DSA, SEC 1, PKCS #8 (also encrypted), OpenSSH or OpenPGP."""
+    if data[:1] >= b"\x80":
+        return _is_openpgp_key(data)
     if data.startswith(_OPENSSH_MAGIC):
         return _is_openssh_key(data.removeprefix(_OPENSSH_MAGIC))
     tags, values = _der_elements(data) if data[:1] == bytes([_SEQUENCE]) else ([], [])
@@ -82,3 +87,29 @@ def _is_openssh_key(data: bytes) -> bool:
     if cipher != b"none":
         return bool(private) and len(data) - at in (0, 16)
     return at == len(data) and len(private) > 8 and private[:4] == private[4:8]
+
+
+def _is_openpgp_key(data: bytes) -> bool:
+    """A secret key of version 4 to 6, and then any packets whose lengths add up exactly."""
+    kind, start, at = _openpgp_packet(data, 0)
+    key = data[start:at]
+    if kind != _SECRET_KEY_PACKET or len(key) < 64 or key[0] not in (4, 5, 6) or key[5] not in _KEY_ALGORITHMS:
+        return False
+    while at < len(data) and data[at] & 0x80:
+        _, _, at = _openpgp_packet(data, at)
+    return at == len(data)
+
+
+def _openpgp_packet(data: bytes, at: int) -> tuple[int, int, int]:
+    """The type of the packet whose header, in the legacy or the current format, is here; and where its body lies."""
+    header, first = data[at], int.from_bytes(data[at + 1 : at + 2])
+    if not header & 0x40:
+        start = at + 1 + (1 << (header & 3))
+        return header >> 2 & 0x0F, start, start + int.from_bytes(data[at + 1 : start])
+    if first < 192:
+        start, length = at + 2, first
+    elif first < 224:
+        start, length = at + 3, int.from_bytes(data[at + 1 : at + 3]) - (192 << 8) + 192
+    else:
+        start, length = at + 6, int.from_bytes(data[at + 2 : at + 6])
+    return header & 0x3F, start, start + max(length, 0)

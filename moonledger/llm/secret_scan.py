@@ -3,7 +3,7 @@
 Three patterns are reported as they match: ``assign`` (a password, secret, token or API key being set), ``access`` (a
 cloud access key id) and ``hex`` (a long hexadecimal string). Any other run of base64 or hex is only a candidate. It is
 decoded and parsed, and reported if its structure confirms it as a ``private_key``, a ``signed_token``, a
-``basic_auth`` login, or an ``encoded`` text that holds a credential in turn.
+``basic_auth`` login, or an ``encoded`` text that holds a credential in turn. A run may be wrapped over many lines.
 """
 
 from __future__ import annotations
@@ -116,15 +116,19 @@ def _kind_of_bytes(data: bytes) -> str | None:
 
 
 def _kind_of_run(run: str) -> str | None:
+    run = "".join(run.split())
     digits = run.removeprefix("0x")
     is_hex = len(digits) % 2 == 0 and re.fullmatch("[0-9A-Fa-f]+", digits)
     return _kind_of_bytes(bytes.fromhex(digits) if is_hex else from_base64(run))
 
 
 def _kind_of_pem(block: str) -> str | None:
-    """Line ends may be escaped, as in JSON. A key under a ``DEK-Info`` header is ciphertext in whole blocks."""
+    """Line ends may be escaped, as in JSON. A key under a ``DEK-Info`` header is ciphertext in whole blocks.
+
+    Headers and OpenPGP's line with a checksum are no part of the key.
+    """
     lines = re.split(r"[\r\n]|\\[rn]", block.split("-----")[2])
-    data = from_base64("".join("".join(line.split()) for line in lines if ":" not in line))
+    data = from_base64("".join("".join(line.split()) for line in lines if not re.search(r":|^\s*=[^=\s]", line)))
     encrypted = "DEK-Info:" in block and len(data) >= 48 and len(data) % 8 == 0
     return "private_key" if encrypted or is_private_key(data) else None
 
@@ -135,6 +139,10 @@ def _kind_of_login(run: str) -> str | None:
 
 _ASSIGNMENT = r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?(?P<value>[A-Za-z0-9+/_.=-]+)"""
 _LOGIN = r"\bBasic (?P<value>[A-Za-z0-9+/]{8,}={0,2})"
+# Lines of 60 characters or more, as encoders wrap them, and perhaps a shorter last one. All may be indented.
+_WRAPPED = r"""(?<![\w+/-])(?P<value>[A-Za-z0-9+/]{60,}+(?:\r?\n[ \t]*+[A-Za-z0-9+/]{60,}+)*+
+    (?:\r?\n[ \t]*+[A-Za-z0-9+/]++(?=[=\r\n"']|\Z))?={0,2})"""
+_ARMOURED = r"(?P<value>-----BEGIN ([A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?)-----(?:[^-]++|-(?!-))*+-----END \2-----)"
 _DETECTORS = (
     _Detector(_ASSIGNMENT, re.compile(_ASSIGNMENT, re.ASCII), lambda value: "assign" if len(value) >= 12 else None),
     _Detector("AKIA", re.compile("(?P<value>AKIA[A-Z0-9]{14,})"), lambda _: "access"),
@@ -145,10 +153,7 @@ _DETECTORS = (
         re.compile(r"(?<![\w-])(?P<value>e[wy][\w-]{8,}+\.[\w-]++\.[\w-]++)", re.ASCII),
         lambda token: "signed_token" if is_signed_token(token) else None,
     ),
-    _Detector(
-        "PRIVATE KEY-----",
-        re.compile("(?P<value>-----BEGIN ([A-Z ]{0,20}PRIVATE KEY)-----(?:[^-]++|-(?!-))*+-----END \\2-----)"),
-        _kind_of_pem,
-    ),
+    _Detector(r"[A-Za-z0-9+/]{60}\r?\n", re.compile(_WRAPPED, re.ASCII | re.VERBOSE), _kind_of_run),
+    _Detector("PRIVATE KEY( BLOCK)?-----", re.compile(_ARMOURED), _kind_of_pem),
     _Detector("Basic ", re.compile(_LOGIN, re.ASCII), _kind_of_login),
 )

@@ -43,7 +43,10 @@ def web_token(header, signature_bytes):
 FILLER = bytes(range(100, 164))
 ALGORITHM = der(0x30, der(6, b"\x2a\x03"), der(5))
 RSA = der(0x30, der(2, b"\0"), *[der(2, FILLER)] * 8)
+PGP_BODY = b"\4" + bytes(4) + b"\x16" + FILLER * 4
 KEYS = {
+    "legacy_openpgp": b"\x95" + len(PGP_BODY).to_bytes(2) + PGP_BODY + b"\xb4\6nobody",
+    "openpgp": b"\xc5\xc0" + bytes([len(PGP_BODY) - 192]) + PGP_BODY + b"\xcd\6nobody" + b"\xc2\xff" + prefixed(FILLER),
     "rsa": RSA,
     "elliptic": der(0x30, der(2, b"\1"), der(4, FILLER[:32]), der(0xA0, der(6, b"\x2a\x03"))),
     "pkcs8": der(0x30, der(2, b"\0"), ALGORITHM, der(4, RSA)),
@@ -101,6 +104,24 @@ def test_a_key_under_legacy_encryption_is_confirmed_by_its_header_and_block_size
     assert confirmed(block) == [("private_key", block)]
 
 
+def test_armour_may_have_headers_and_a_checksum():
+    block = pem("PGP PRIVATE KEY BLOCK", KEYS["openpgp"], "Comment: made-up\n\n").replace("\n-----", "\n=AbCd\n-----")
+    assert confirmed(f"Here it is:\n{block}\nBye") == [("private_key", block)]
+    assert not confirmed(pem("PGP PRIVATE KEY BLOCK", b"\xc6" + KEYS["openpgp"][1:]))
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\n    "])
+def test_a_run_that_is_wrapped_over_lines_is_decoded_as_one(line_end):
+    for kind, run, width in (
+        ("private_key", b64(RSA), 76),
+        ("private_key", RSA.hex().upper(), 60),
+        ("encoded", b64(pem("RSA PRIVATE KEY", RSA).encode()), 64),
+    ):
+        wrapped = line_end.join(textwrap.wrap(run, width))
+        assert confirmed(f"data:{line_end}{wrapped}{line_end}and more") == [(kind, wrapped)]
+    assert not confirmed(line_end.join(textwrap.wrap(b64(prose(0, 200).encode()), 76)))
+
+
 def test_a_signed_token_needs_a_header_and_a_signature_that_agree():
     for token in (web_token({"alg": "HS256"}, 32), web_token({"typ": "JWT", "alg": "RS256"}, 256)):
         assert confirmed(f"Bearer {token}.") == [("signed_token", token)]
@@ -123,6 +144,7 @@ def test_parsing_arbitrary_bytes_never_fails(key, kept, rest):
 def test_hostile_repetition_is_scanned_in_linear_time():
     for text in ("ey" * 300_000 + "." + "a" * 50, "-----BEGIN PRIVATE KEY-----" * 30_000, "token" + " " * 500_000):
         assert not confirmed(text)
+    assert not confirmed(("z" * 60 + "\n") * 10_000 + " " * 500_000)
 
 
 def test_odd_rows_are_scanned_and_redacted(spark):
