@@ -65,6 +65,11 @@ def with_costly_columns(frame: DataFrame, columns: Mapping[str, str]) -> DataFra
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Give CPU-heavy work a partition per core. Input that already keeps half the cores busy is not shuffled."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if 2 * frame.rdd.getNumPartitions() < cores else frame
+    """Give CPU-heavy work on a stored table a partition per core, unless it keeps half the cores busy as it is.
+
+    Spark cuts a few small files into a split per core, but a split that holds no row group reads nothing. So where
+    there are that few splits, only the number of files tells how many cores would have work.
+    """
+    cores, splits = frame.sparkSession.sparkContext.defaultParallelism, frame.rdd.getNumPartitions()
+    busy = splits if splits >= 2 * cores else min(splits, len(frame.inputFiles()))
+    return frame.repartition(cores) if 2 * busy < cores else frame

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from moonledger.operators.expectations import Expectation, ExpectationError, broken_rules, enforce, summarise
 from moonledger.operators.graphs import connected_components, pagerank
 from moonledger.operators.membership import may_be_among, only_keys, without_keys
-from moonledger.operators.rows import join_salted
+from moonledger.operators.rows import join_salted, spread
 from moonledger.operators.sequences import SPAN_SETTING, Ordering
 from moonledger.session import overridden_conf
 from tests.support.compare import assert_same_rows, rows_of
@@ -126,3 +126,13 @@ def test_pagerank_is_the_same_in_rows_and_by_joins(graphs):
     assert sum(row["score"] for row in in_rows if row["game"] == 1) == pytest.approx(1)
     assert [row["score"] for row in in_rows if row["game"] == 2] == pytest.approx([0.5, 0.5])
     assert_same_rows(rows_of(pagerank(*graphs, "game", 15, 0.85, max_nodes=2)), in_rows)
+
+
+def test_one_row_group_is_spread_although_its_file_has_a_split_per_core(spark, tmp_path):
+    cores, rows = spark.sparkContext.defaultParallelism, spark.range(20_000).selectExpr("sha2(string(id), 256) AS text")
+    rows.coalesce(1).write.parquet(f"{tmp_path}/one")
+    rows.repartition(cores).write.parquet(f"{tmp_path}/many")
+    with overridden_conf(spark, {"spark.sql.files.openCostInBytes": 1024}):
+        one, many = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("one", "many"))
+        assert 2 * spread(one).select(F.spark_partition_id()).distinct().count() >= cores
+        assert spread(many) is many
