@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moonledger.gold import cohorts, dashboard, models, teams, validation
 from moonledger.gold.cohorts import cohort_games
-from moonledger.plans.gold_refresh import admit_games, publish_performance
+from moonledger.plans.gold_refresh import admit_games, refresh_performance
 from moonledger.sources.lakehouse import Lakehouse
 from moonledger.sources.storage import cut_lineage
 from moonledger.sources.tables import DataFolder
@@ -100,5 +100,4 @@ def dashboard_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _publish(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     data, lakehouse = DataFolder(spark, data_dir), Lakehouse.temporary(spark)
-    games, _ = admit_games(data.episodes, data.players, lakehouse)
-    return publish_performance(games, lakehouse, tables=[name])[name]
+    return refresh_performance(data.episodes, data.players, lakehouse, tables=[name]).tables[name]

@@ -11,7 +11,7 @@ from moonledger.audits.keys import rule_coverage
 from moonledger.gold import models, teams
 from moonledger.gold.cohorts import GAME_RULES, broken_games, checked_games, rankable_games
 from moonledger.operators.expectations import as_listed_in
-from moonledger.plans.results import Published
+from moonledger.plans.results import Gate, Published, publish_gated
 from moonledger.session import run_together
 from moonledger.settings import DEFAULTS, Settings
 from moonledger.sources.lakehouse import Lakehouse
@@ -43,16 +43,30 @@ def refresh_gold(silver_location: str, lakehouse: Lakehouse, settings: Settings
         ExpectationError: In strict mode, if a game breaks an expectation. No gold table is replaced then.
     """
     silver = read_silver(lakehouse.spark, silver_location)
-    games, failures = admit_games(silver.episodes, silver.players, lakehouse, settings)
-    performance, timeline, _ = run_together(
-        lakehouse.spark,
-        [
-            partial(publish_performance, games, lakehouse, settings),
-            partial(publish_timeline, silver.actions, silver.events, silver.players, lakehouse),
-            partial(rule_coverage, silver.episodes, settings.rule_keys),
-        ],
-    )
-    return Published({**performance, "game_timeline": timeline}, failures)
+    performance = partial(refresh_performance, silver.episodes, silver.players, lakehouse, settings)
+    others = [
+        partial(publish_timeline, silver.actions, silver.events, silver.players, lakehouse),
+        partial(rule_coverage, silver.episodes, settings.rule_keys),
+    ]
+    # The timeline takes longest and shows every game, so it waits for the gate only if that can fail the job.
+    if settings.strict:
+        published, (timeline, _) = performance(), run_together(lakehouse.spark, others)
+    else:
+        published, timeline, _ = run_together(lakehouse.spark, [performance, *others])
+    return Published({**published.tables, "game_timeline": timeline}, published.failures)
+
+
+def refresh_performance(
+    episodes: DataFrame,
+    players: DataFrame,
+    lakehouse: Lakehouse,
+    settings: Settings = DEFAULTS,
+    tables: Sequence[str] = tuple(PERFORMANCE_TABLES),
+) -> Published:
+    """Check every game as :func:`admit_games` does, then replace performance tables with the rankable ones' figures."""
+    games, gate = _games_and_gate(episodes, players, lakehouse, settings)
+    write = partial(_publish_performance, games, lakehouse, settings, tables)
+    return publish_gated(lakehouse.spark, [gate], [write], settings.strict)
 
 
 def admit_games(
@@ -62,17 +76,27 @@ def admit_games(
 
     Those games are listed in ``quarantine.games``. Games that merely are not completed are left out silently.
     """
+    games, gate = _games_and_gate(episodes, players, lakehouse, settings)
+    return games, gate()
+
+
+def publish_timeline(actions: DataFrame, events: DataFrame, players: DataFrame, lakehouse: Lakehouse) -> DataFrame:
+    """Replace ``gold.game_timeline``, laid out so that one game is read without the others' texts."""
+    timeline = game_timeline(actions, events, players)
+    return lakehouse.replace("gold", "game_timeline", clustered_by_game(timeline), GOLD_TABLES["game_timeline"])
+
+
+def _games_and_gate(
+    episodes: DataFrame, players: DataFrame, lakehouse: Lakehouse, settings: Settings
+) -> tuple[DataFrame, Gate]:
     checked = cut_lineage(checked_games(episodes, players, settings.rule_keys))
     rules = as_listed_in("failed_rules", GAME_RULES)
-    gate = lakehouse.quarantine("games", broken_games(checked), rules, settings.strict)
-    return rankable_games(checked), gate.failures
+    gate = partial(lakehouse.quarantine, "games", broken_games(checked), rules, settings.strict)
+    return rankable_games(checked), gate
 
 
-def publish_performance(
-    games: DataFrame,
-    lakehouse: Lakehouse,
-    settings: Settings = DEFAULTS,
-    tables: Sequence[str] = tuple(PERFORMANCE_TABLES),
+def _publish_performance(
+    games: DataFrame, lakehouse: Lakehouse, settings: Settings, tables: Sequence[str]
 ) -> dict[str, DataFrame]:
     """Replace performance tables: first those made from the games, then those made from the team results."""
     published: dict[str, DataFrame] = {}
@@ -97,9 +121,3 @@ def publish_performance(
     for stage in (from_games, from_team_results):
         run_together(lakehouse.spark, [partial(publish, name, stage[name]) for name in tables if name in stage])
     return {name: published[name] for name in tables}
-
-
-def publish_timeline(actions: DataFrame, events: DataFrame, players: DataFrame, lakehouse: Lakehouse) -> DataFrame:
-    """Replace ``gold.game_timeline``, laid out so that one game is read without the others' texts."""
-    timeline = game_timeline(actions, events, players)
-    return lakehouse.replace("gold", "game_timeline", clustered_by_game(timeline), GOLD_TABLES["game_timeline"])

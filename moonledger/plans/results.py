@@ -1,10 +1,16 @@
-"""What a publishing job hands back."""
+"""What a publishing job hands back, and how its quality gates and its writes are run."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from moonledger.session import run_together
+
+Gate = Callable[[], dict[str, int]]
+Write = Callable[[], dict[str, DataFrame]]
 
 
 @dataclass
@@ -13,3 +19,19 @@ class Published:
 
     tables: dict[str, DataFrame] = field(default_factory=dict)
     failures: dict[str, int] = field(default_factory=dict)
+
+
+def publish_gated(spark: SparkSession, gates: Sequence[Gate], writes: Sequence[Write], strict: bool) -> Published:
+    """Run gates, which return their failures, and writes, which return their tables.
+
+    A strict gate may raise, so no write starts before all gates have passed. Lenient ones only report, and run beside
+    the writes.
+    """
+    if strict:
+        results = run_together(spark, gates) + run_together(spark, writes)
+    else:
+        results = run_together(spark, [*gates, *writes])
+    return Published(
+        tables={name: table for written in results[len(gates) :] for name, table in written.items()},
+        failures={rule: rows for found in results[: len(gates)] for rule, rows in found.items()},
+    )

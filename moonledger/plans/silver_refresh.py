@@ -7,12 +7,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from moonledger.plans.results import Published
-from moonledger.session import run_together
+from moonledger.plans.results import Published, publish_gated
 from moonledger.settings import DEFAULTS, Settings
 from moonledger.silver.selection import ONE_SOURCE, kept_bundles, set_aside
 from moonledger.silver.tables import VALID_TIMESTAMP, event_times, silver_table
 from moonledger.sources.lakehouse import Lakehouse
+from moonledger.sources.storage import cut_lineage
 
 SILVER_TABLES = {
     "episodes": "One row per game: its rules, its outcome and the file it came from.",
@@ -33,11 +33,14 @@ def refresh_silver(
     Copies and conflicting sources are listed in ``quarantine.bundles``; unreadable event times, whose rows stay, in
     ``quarantine.event_times``. In strict mode a conflict or such a time fails the job before any table is replaced.
     """
-    excluded, failures = lakehouse.quarantine("bundles", set_aside(bundles), [ONE_SOURCE], settings.strict)
+    excluded = cut_lineage(set_aside(bundles))
     kept = kept_bundles(bundles, excluded)
+    gates = [partial(lakehouse.quarantine, "bundles", excluded, [ONE_SOURCE], settings.strict)]
     if "events" in tables:
         unreadable = event_times(kept).where(VALID_TIMESTAMP.broken)
-        failures |= lakehouse.quarantine("event_times", unreadable, [VALID_TIMESTAMP], settings.strict).failures
-    publish = partial(lakehouse.replace, "silver")
-    jobs = [partial(publish, name, silver_table(kept, name), SILVER_TABLES[name]) for name in tables]
-    return Published(dict(zip(tables, run_together(lakehouse.spark, jobs))), failures)
+        gates.append(partial(lakehouse.quarantine, "event_times", unreadable, [VALID_TIMESTAMP], settings.strict))
+
+    def write(name: str) -> dict[str, DataFrame]:
+        return {name: lakehouse.replace("silver", name, silver_table(kept, name), SILVER_TABLES[name])}
+
+    return publish_gated(lakehouse.spark, gates, [partial(write, name) for name in tables], settings.strict)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -19,13 +18,6 @@ CATALOG = "spark_catalog"
 log = logging.getLogger(__name__)
 
 
-class Quarantined(NamedTuple):
-    """The stored rows of a quality gate, and their number per broken rule."""
-
-    rows: DataFrame
-    failures: dict[str, int]
-
-
 class Lakehouse:
     """Tables stored under ``<root>/<layer>/<name>`` and known to SQL as ``<prefix><layer>.<name>``.
 
@@ -104,7 +96,9 @@ class Lakehouse:
         """The layer tag that the catalog holds for a table."""
         return self.spark.sql(f"SHOW TBLPROPERTIES {self.table_name(layer, name)} ('quality')").first()["value"]
 
-    def quarantine(self, name: str, rows: DataFrame, expectations: Sequence[Expectation], strict: bool) -> Quarantined:
+    def quarantine(
+        self, name: str, rows: DataFrame, expectations: Sequence[Expectation], strict: bool
+    ) -> dict[str, int]:
         """Keep questionable rows as ``quarantine.<name>`` and count those that break each expectation.
 
         Raises:
@@ -117,7 +111,7 @@ class Lakehouse:
             raise ExpectationError(failures)
         if failures:
             log.warning("Broken expectations %s; see %s.%s", failures, self.schema("quarantine"), name)
-        return Quarantined(stored, failures)
+        return failures
 
     def location(self, layer: str, name: str) -> str:
         """The folder of a table's newest complete version."""

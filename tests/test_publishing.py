@@ -1,5 +1,7 @@
 """The silver and gold jobs: gates, tags, replacement and parameters."""
 
+import threading
+
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
@@ -8,6 +10,7 @@ from moonledger.gold.cohorts import cohort_games
 from moonledger.gold.validation import validated_players
 from moonledger.operators.expectations import ExpectationError
 from moonledger.plans.gold_refresh import GOLD_TABLES, refresh_gold
+from moonledger.plans.results import Published, publish_gated
 from moonledger.plans.silver_refresh import SILVER_TABLES, refresh_silver
 from moonledger.session import overridden_conf
 from moonledger.settings import Settings
@@ -99,6 +102,20 @@ def test_strict_gold_fails_before_any_table_is_written(spark, lakehouse):
     assert [row.episode_id for row in lakehouse.read("quarantine", "games").collect()] == [2]
 
 
+def test_a_lenient_gate_does_not_hold_up_the_writes(spark):
+    written, table = threading.Event(), spark.range(1)
+
+    def gate():
+        assert written.wait(30)
+        return {"some_rule": 2}
+
+    def write():
+        written.set()
+        return {"numbers": table}
+
+    assert publish_gated(spark, [gate], [write], strict=False) == Published({"numbers": table}, {"some_rule": 2})
+
+
 def test_strict_reports_name_the_broken_rules(spark):
     bundles = frame(spark, "episode_bundles", [bundle("a.json", 1), bundle("b.json", 1, "edited")])
     episodes = frame(spark, "game_episodes", [episode(1)])
