@@ -3,10 +3,15 @@
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder, and works on all that the stage before
 it kept. All but the last return the columns of ``documents``. Each operator's docstring says what becomes of odd rows:
 in short, a null or empty text is never a duplicate, contaminated or secret, and is packed as a bare end of document.
+
+As a job: ``spark-submit corpus_pipeline.py CORPUS DESTINATION``. The same command resumes after a failure.
 """
 
 from __future__ import annotations
 
+import argparse
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +21,8 @@ from moonledger.llm.packing import pack_documents
 from moonledger.llm.queries import END_OF_DOCUMENT, read_table
 from moonledger.llm.secret_scan import redact_secrets
 from moonledger.llm.toxicity import drop_toxic, fit_toxicity
-from moonledger.sources.storage import saved_state, staging
+from moonledger.session import build_session
+from moonledger.sources.storage import Folder, NumberedWrites, saved_state, staging
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +67,38 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, step in cleaning:
             docs = stage(step(spark, docs, sf_dir))
         return saved_state(last(spark, docs, sf_dir))
+
+
+def prepare(spark: SparkSession, sf_dir: str, destination: str) -> dict[str, str]:
+    """Like :func:`run`, but keep every stage's table under ``destination``, and return their locations by stage.
+
+    A stage is skipped if its table was completed from the table that its predecessor has now, so a second call resumes
+    an interrupted one. Changes to the corpus are not noticed: give each state of it a destination of its own.
+
+    Raises:
+        ValueError: If the destination holds the work on another corpus folder.
+    """
+    home, corpus = Folder(spark, destination), Folder(spark, sf_dir).path
+    home.note("corpus", corpus)
+    if (known := home.read_note("corpus")) != corpus:
+        raise ValueError(f"{home.path} was prepared from {known}; choose another destination")
+    docs, version, locations = read_table(spark, sf_dir, "documents"), "documents", {}
+    for name, step in STAGES:
+        writes = NumberedWrites(spark, f"{home.path}/{name}/from-{version}")
+        locations[name] = writes.current().get(0) or writes.replace(step(spark, docs, sf_dir))
+        docs, version = spark.read.parquet(locations[name]), posixpath.basename(locations[name])
+    return locations
+
+
+def main() -> None:
+    """Prepare a corpus, and print how many rows each stage left and where they are."""
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("corpus", help="the folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("destination", help="the folder for the stages' tables")
+    arguments, spark = parser.parse_args(), build_session()
+    for name, location in prepare(spark, arguments.corpus, arguments.destination).items():
+        print(name, spark.read.parquet(location).count(), location, sep="\t")
+
+
+if __name__ == "__main__":
+    main()
