@@ -2,9 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from tokenizers import Tokenizer
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, prepare, run
 from moonledger.llm.queries import read_table
 from moonledger.llm.tokens import default_tokenizer
 from moonledger.sources.storage import saved_state
@@ -54,3 +55,28 @@ def test_each_stage_removes_its_own_cases_and_the_rest_is_packed(spark, tmp_path
 def test_a_whole_run_packs_what_all_stages_kept(spark, tmp_path, rows):
     packed = run(spark, exported(spark, tmp_path, rows))
     assert tuples(packed, "doc_id") == [(doc_id,) for doc_id, _ in rows[:3]]
+
+
+def test_an_interrupted_preparation_resumes_at_the_stage_that_failed(spark, tmp_path, monkeypatch):
+    folder, destination, started = exported(spark, tmp_path, CLEAN[-3:]), str(tmp_path / "prepared"), []
+
+    def keeping(condition):
+        def stage(_spark, docs, _folder):
+            started.append(condition)
+            return docs.where(condition)
+
+        return stage
+
+    def prepared(second):
+        monkeypatch.setattr("corpus_pipeline.STAGES", [("first", keeping("doc_id > 57")), ("second", keeping(second))])
+        return prepare(spark, folder, destination)
+
+    failing = "assert_true(doc_id < 59) IS NULL"
+    with pytest.raises(PySparkException):
+        prepared(failing)
+    locations = prepared("doc_id < 59")
+    assert prepared("false") == locations
+    assert started == ["doc_id > 57", failing, "doc_id < 59"]
+    assert tuples(spark.read.parquet(locations["second"]), "doc_id") == [(58,)]
+    with pytest.raises(ValueError, match="another destination"):
+        prepare(spark, str(tmp_path / "other"), destination)
