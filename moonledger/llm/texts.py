@@ -14,12 +14,10 @@ from pyspark.sql import functions as F
 from moonledger.functions.expressions import identifier
 from moonledger.llm.segments import bounds_of, runs_of
 from moonledger.schemas import ddl
+from moonledger.session import limit_arrow_batches
 
 BATCH_BYTES = 1 << 20
 
-# Spark's default of 64 MB is held several times over, in the JVM's off-heap memory and in every Python worker.
-_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
-
 TextKernel = Callable[[pa.StringArray], pa.Array]
 
 
@@ -71,8 +69,7 @@ def apply_to_text(
 
     Unless the session has its own limit for the Arrow batches that Spark sends, it is given one of 4 MB.
     """
-    if docs.sparkSession.conf.get(_TRANSFER_SETTING, None) is None:
-        docs.sparkSession.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
+    limit_arrow_batches(docs.sparkSession)
 
     def batched(texts: pa.Array) -> pa.Array:
         results = []
