@@ -15,6 +15,7 @@ from moonledger.functions.json_values import as_fields, exceeded_limit, json_typ
 from moonledger.game import AUDIT_KEYS
 from moonledger.operators.expectations import Expectation
 from moonledger.operators.rows import aggregate, once, with_costly_columns
+from moonledger.session import limit_arrow_batches
 
 DECODABLE = Expectation("decodable_event", "problem IS NULL")
 
@@ -42,6 +43,7 @@ def migrate_wrappers(wrappers: DataFrame, audit_keys: Sequence[str] = AUDIT_KEYS
 
     Repeated rows are still repeated: they are cheaper to drop after their prompts are gone.
     """
+    limit_arrow_batches(wrappers.sparkSession)
     trimmed = decode_wrappers(wrappers).selectExpr(
         *schemas.EVENT_KEY,
         *aliased(event_columns("event", "data_type", audit_keys)),

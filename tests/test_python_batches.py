@@ -1,11 +1,16 @@
 """Python workers hold a few megabytes at a time, however large their task is. The files are made up for the test."""
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from moonledger.bronze import moderator_log, records
 from moonledger.session import limit_arrow_batches
 from moonledger.sources import landing
+from tests.support.episode_files import edited, encoded, wrapper
 
 ROWS, ROW_BYTES, MOST_BYTES = 40, 500_000, 5_000_000
+LONG_EVENT = wrapper("dict", event_name="discussion", data={"message": "x" * ROW_BYTES})
 
 
 @pytest.fixture
@@ -33,3 +38,28 @@ def test_a_limit_that_the_session_has_is_kept(session):
     session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "123456")
     limit_arrow_batches(session)
     assert session.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == "123456"
+
+
+def test_the_payloads_of_files_are_compacted_in_small_batches(session, monkeypatch):
+    @F.arrow_udf("array<string>")
+    def batch_bytes(lists: pa.Array) -> pa.Array:
+        return pa.array([[str(lists.nbytes)]] * len(lists), lists.type)
+
+    monkeypatch.setattr(records, "compact_payloads", lambda column, _: batch_bytes(column))
+    content = encoded(edited("info/MODERATOR_OBSERVATION/1", [LONG_EVENT]))
+    files = pa.Table.from_pylist([{"path": f"{number}.json", "content": content} for number in range(ROWS)])
+    normalized = records.normalize_files(session.createDataFrame(files).coalesce(1))
+    sizes = [size for (size,) in normalized.selectExpr("bigint(events[0].data_json)").collect()]
+    assert len(sizes) == ROWS and ROW_BYTES < max(sizes) < MOST_BYTES
+
+
+def test_stored_wrappers_are_compacted_in_small_batches(session, monkeypatch):
+    @F.arrow_udf("string")
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.array([str(texts.nbytes)] * len(texts), texts.type)
+
+    monkeypatch.setattr(moderator_log, "compact_payload", lambda column, _: batch_bytes(column))
+    log = [{"episode_id": number, "batch_index": 0, "entry_index": 0, **LONG_EVENT} for number in range(ROWS)]
+    migrated = moderator_log.migrate_wrappers(session.createDataFrame(pa.Table.from_pylist(log)).coalesce(1))
+    sizes = [size for (size,) in migrated.selectExpr("bigint(data_json)").collect()]
+    assert len(sizes) == ROWS and ROW_BYTES < max(sizes) < MOST_BYTES
