@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from moonledger.bronze import moderator_log, records
 from moonledger.session import limit_arrow_batches
 from moonledger.sources import landing
-from tests.support.episode_files import edited, encoded, wrapper
+from tests.support.episode_files import edited, encoded, land, wrapper
 
 ROWS, ROW_BYTES, MOST_BYTES = 40, 500_000, 5_000_000
 LONG_EVENT = wrapper("dict", event_name="discussion", data={"message": "x" * ROW_BYTES})
@@ -63,3 +63,12 @@ def test_stored_wrappers_are_compacted_in_small_batches(session, monkeypatch):
     migrated = moderator_log.migrate_wrappers(session.createDataFrame(pa.Table.from_pylist(log)).coalesce(1))
     sizes = [size for (size,) in migrated.selectExpr("bigint(data_json)").collect()]
     assert len(sizes) == ROWS and ROW_BYTES < max(sizes) < MOST_BYTES
+
+
+def test_landed_files_are_read_in_small_batches(tmp_path):
+    files = [{"path": f"{number}.json", "content": b"%d" % number + b" " * ROW_BYTES} for number in range(ROWS)]
+    for file in files:
+        land(tmp_path, **file)
+    batches = list(landing._read_files(tmp_path.as_uri(), [pa.RecordBatch.from_pylist(files).select(["path"])]))
+    assert max(batch.nbytes for batch in batches) < MOST_BYTES
+    assert pa.Table.from_batches(batches).to_pylist() == files
