@@ -79,7 +79,7 @@ def _integrity(spark: SparkSession, options: argparse.Namespace) -> None:
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     lakehouse = _lakehouse(spark, options)
     lakehouse.attach("silver")
-    export_silver(spark, options.silver or lakehouse.schema("silver"), options.destination)
+    export_silver(spark, options.silver or lakehouse.schema("silver"), options.destination, options.gzip)
     for name, folder in exported_folders(spark, options.destination).items():
         print(f"{name}: {folder}")
 
@@ -170,6 +170,7 @@ def _parser() -> argparse.ArgumentParser:
 
     export = command(_export, "write the silver tables as JSON Lines and verify them", stored)
     export.add_argument("--destination", required=True, help="folder of the export")
+    export.add_argument("--gzip", action="store_true", help="compress the files")
     export.add_argument("--silver", metavar="CATALOG.SCHEMA", help="default: the lakehouse's own silver tables")
 
     timeline = command(_timeline, "show one game from the published timeline", stored, reading)

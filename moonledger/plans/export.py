@@ -7,7 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from moonledger.functions.expressions import identifier, literal, record
+from moonledger.operators.membership import distinct_rows
 from moonledger.operators.rows import aggregate, stack
+from moonledger.schemas import SILVER_KEYS
 from moonledger.session import run_together
 from moonledger.sources.storage import NumberedWrites
 from moonledger.sources.tables import Silver, read_silver
@@ -19,21 +21,26 @@ _JSON_LINES = {
     "maxStringLen": "2147483647",
     "mode": "FAILFAST",
 }
+# A gzip file is read by a single task, so a new one is begun after so many rows.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": "500000"}
 _EMPTY_VALUE = {"string": "''", "array<string>": "array()", "boolean": "false", "bigint": "0", "double": "0"}
 
 
-def export_silver(spark: SparkSession, silver_location: str, destination: str) -> dict[str, DataFrame]:
+def export_silver(
+    spark: SparkSession, silver_location: str, destination: str, gzip: bool = False
+) -> dict[str, DataFrame]:
     """Write the distinct rows of the four tables in ``catalog.schema`` and return them, read back from the files.
 
     A dataset goes to a new numbered folder in ``<destination>/<table>``, which supersedes any earlier export there.
+    With ``gzip`` the same lines are stored as ``*.json.gz``, in a fraction of the space.
 
     Raises:
         RuntimeError: If what is read back differs from the table.
     """
 
     def export(name: str, table: DataFrame) -> DataFrame:
-        versions = _versions(spark, destination, name)
-        versions.replace(table.distinct())
+        versions = _versions(spark, destination, name, gzip)
+        versions.replace(distinct_rows(table, SILVER_KEYS[name]))
         written = versions.read(table.schema.toDDL())
         if _checksum(_row_hashes(written)) != _checksum(_row_hashes(table).distinct()):
             raise RuntimeError(f"The export of {name} does not read back as the table's rows")
@@ -57,8 +64,8 @@ def column_profile(datasets: dict[str, DataFrame]) -> DataFrame:
     return stack(profiles).selectExpr("inline(profile)")
 
 
-def _versions(spark: SparkSession, destination: str, name: str) -> NumberedWrites:
-    return NumberedWrites(spark, f"{destination}/{name}", "json", _JSON_LINES)
+def _versions(spark: SparkSession, destination: str, name: str, gzip: bool = False) -> NumberedWrites:
+    return NumberedWrites(spark, f"{destination}/{name}", "json", {**_JSON_LINES, **(_GZIP if gzip else {})})
 
 
 def _row_hashes(table: DataFrame) -> DataFrame:

@@ -33,9 +33,9 @@ def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_jsonl_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the silver tables as JSON Lines, and profile every column of what is read back."""
+    """Export the silver tables as gzipped JSON Lines, and profile every column of what is read back."""
     lakehouse = _with_silver(DataFolder(spark, data_dir))
-    return column_profile(export_silver(spark, lakehouse.schema("silver"), f"{lakehouse.root}/export"))
+    return column_profile(export_silver(spark, lakehouse.schema("silver"), f"{lakehouse.root}/export", gzip=True))
 
 
 def _with_silver(data: DataFolder) -> Lakehouse:

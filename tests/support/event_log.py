@@ -20,6 +20,15 @@ class EventLog:
         """The number of stages that wrote a shuffle."""
         return len({task["Stage ID"] for task in self._of("TaskEnd") if task["Task Type"] == "ShuffleMapTask"})
 
+    def bytes_shuffled(self):
+        """The bytes that all tasks wrote to shuffles."""
+        writes = (task["Task Metrics"]["Shuffle Write Metrics"] for task in self._of("TaskEnd"))
+        return sum(write["Shuffle Bytes Written"] for write in writes)
+
+    def bytes_written(self):
+        """The bytes that all tasks wrote to output files."""
+        return sum(task["Task Metrics"]["Output Metrics"]["Bytes Written"] for task in self._of("TaskEnd"))
+
     def plans(self):
         """The text of every plan that was started."""
         return "\n".join(event["physicalPlanDescription"] for event in self._of("SQLExecutionStart"))
