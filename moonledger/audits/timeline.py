@@ -13,6 +13,8 @@ from moonledger.timeline.matching import UNMATCHED
 def timeline_acceptance(timeline: DataFrame, actions: DataFrame) -> DataFrame:
     """Per game, count the markers by kind and check that every action is drawn once and on a spot of its own."""
     is_action = "marker_kind = 'action'"
+    # A FILTER clause would drop the spots of the other markers only after shuffling them.
+    spot = ", ".join(f"IF({is_action}, {column}, NULL)" for column in ("group_id", "display_player_id"))
     drawn = aggregate(
         timeline,
         ["episode_id"],
@@ -27,7 +29,7 @@ def timeline_acceptance(timeline: DataFrame, actions: DataFrame) -> DataFrame:
         abstentions=f"count_if({is_action} AND target_id = '-1')",
         undecided=f"count_if(marker_kind = 'vote_result' AND display_player_id = '{GAME_ROW}')",
         unique_markers="count(DISTINCT marker_id) = count(*)",
-        no_overlap=f"count(DISTINCT group_id, display_player_id) FILTER (WHERE {is_action}) = count_if({is_action})",
+        no_overlap=f"count(DISTINCT {spot}) = count_if({is_action})",
     )
     submitted = aggregate(once(actions, ACTION_KEY), ["episode_id"], submitted="count(*)")
     return drawn.join(submitted, "episode_id", "left").selectExpr(

@@ -72,7 +72,7 @@ _SLICES_PER_CHUNK = 8
 
 _IS_ACTION, _IS_ANCHOR = "marker_kind = 'action'", "marker_kind = 'roster'"
 _FINISHED = {
-    "marker_id": f"IF({_IS_ANCHOR}, concat_ws(':', 'roster', episode_id, phase_label, display_player_id), marker_id)",
+    "marker_id": f"IF({_IS_ANCHOR}, concat_ws(':', marker_id, display_player_id), marker_id)",
     "action_id": f"IF({_IS_ACTION}, marker_id, NULL)",
     "display_seat_index": f"IF({_IS_ANCHOR}, player_seat, nvl(player_seat, {UNSEATED}))",
     "player_label": f"IF({_IS_ANCHOR}, {ANCHOR_LABEL}, {PLAYER_LABEL})",
@@ -121,21 +121,28 @@ def episode_timeline(actions: DataFrame, events: DataFrame, players: DataFrame,
 
 
 def _assembled(actions: DataFrame, events: DataFrame, players: DataFrame, texts: DataFrame) -> DataFrame:
-    """Look up each marker's group, player and texts within the row of its slice. An anchor gets every player."""
-    markers = cut_lineage(as_markers(moves_and_outcomes(actions, events)))
-    slices = _slices(markers, cut_lineage(marker_groups(markers)), players, texts)
+    """Look up each marker's group, player and texts within the row of its slice. An anchor gets every player.
+
+    Ids and captions are spelled out only after the shuffle into slices. Each lookup is a column of its own, so Spark
+    neither reads nor shuffles texts and groups that the caller does not use.
+    """
+    placed = cut_lineage(moves_and_outcomes(actions, events))
+    slices = _slices(placed, cut_lineage(marker_groups(as_markers(placed))), players, texts)
 
     def found(name: str, key: str) -> str:
         return f"get({name}s, int(array_position({name}_keys, {key})) - 1)"
 
-    seats = f"IF(marker.{_IS_ANCHOR}, players, array({found('player', 'marker.display_player_id')}))"
-    lookups = f"""transform(markers, marker -> struct(marker, {seats} AS seats,
-        {found("group", "marker.group_id")} AS group,
-        {found("text", "struct(marker.step_index, marker.seat_index)")} AS text))"""
-    for name in ("group", "player", "text"):
-        lookups = let(f"{name}_keys", f"{name}s.key", lookups)
-    rows = slices.selectExpr("episode_id", f"inline_outer({lookups})").selectExpr("*", "explode(seats) AS player")
-    flat = rows.selectExpr("episode_id", "marker.*", "group.*", "text.*", "player.*", "player.key AS player_id")
+    own_texts = f"transform(markers, marker -> {found('text', 'struct(marker.step_index, marker.seat_index)')})"
+    keys = {"group_keys": "groups.key", "player_keys": "players.key"}
+    listed = (
+        slices.selectExpr("*", *aliased(keys), f"{let('text_keys', 'texts.key', own_texts)} AS own_texts")
+        .selectExpr("*", "posexplode(markers) AS (position, marker)")
+        .selectExpr("*", "marker.*", "own_texts[position] AS text")
+    )
+    markers = as_markers(listed, "text", "groups", "players", *keys)
+    seats = f"IF({_IS_ANCHOR}, players, array({found('player', 'display_player_id')}))"
+    rows = markers.selectExpr("*", f"{found('group', 'group_id')} AS group", f"explode({seats}) AS player")
+    flat = rows.selectExpr("*", "group.*", "text.*", "player.*", "player.key AS player_id")
     flat = flat.withColumn("display_player_id", F.coalesce("display_player_id", "player_id"))
     return flat.selectExpr(*aliased({name: _FINISHED.get(name, name) for name in TIMELINE}))
 

@@ -47,11 +47,12 @@ def roster(players: DataFrame) -> DataFrame:
 
 
 def phase_openers(groups: DataFrame) -> DataFrame:
-    """An invisible marker in the first group of every phase, still to be repeated for each player of the game."""
+    """An invisible marker in the first group of every phase, still to be repeated and named for each player."""
     first = "min(struct(group_order, group_id, steps[0] AS step_index, day, phase))"
     return aggregate(groups, ["episode_id", "phase_label"], opener=first).selectExpr(
         "episode_id",
         *(f"opener.{name}" for name in ("group_id", "step_index", "day", "phase")),
+        "concat_ws(':', 'roster', episode_id, phase_label) AS marker_id",
         "'roster' AS marker_kind",
         "'Roster' AS action_label",
         "false AS is_vote",

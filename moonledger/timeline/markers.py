@@ -78,13 +78,19 @@ def outcome_markers(events: DataFrame) -> DataFrame:
 def moves_and_outcomes(actions: DataFrame, events: DataFrame) -> DataFrame:
     """Actions and outcomes in their sessions, found in one pass. They are still far narrower than their markers."""
     placed = stack([placed_actions(actions, events), placed_outcomes(events)])
-    return in_rounds(placed, events, apart=["marker_kind"])
+    counted = in_rounds(placed, events, apart=["marker_kind"])
+    return counted.select(*placed.columns, "session_key", "action_round").drop("log_entry")
 
 
-def as_markers(placed: DataFrame) -> DataFrame:
-    """Turn :func:`moves_and_outcomes` into action and outcome markers. So far only outcomes have a kind."""
+def as_markers(placed: DataFrame, *kept: str) -> DataFrame:
+    """Turn :func:`moves_and_outcomes` into action and outcome markers. So far only outcomes have a kind.
+
+    Roster anchors among the rows are markers already. They stay as they are, and so do the columns ``kept``.
+    """
     either = {
-        name: f"IF(marker_kind IS NULL, {_ACTION_MARKER.get(name, 'NULL')}, {_OUTCOME_MARKER.get(name, 'NULL')})"
+        name: f"""CASE WHEN marker_kind IS NULL THEN {_ACTION_MARKER.get(name, "NULL")}
+                       WHEN marker_kind = 'roster' THEN {name if name in placed.columns else "NULL"}
+                       ELSE {_OUTCOME_MARKER.get(name, "NULL")} END"""
         for name in _ACTION_MARKER | _OUTCOME_MARKER
     }
-    return placed.selectExpr(*aliased(either), "seat_index")
+    return placed.selectExpr(*aliased(either), "seat_index", *kept)

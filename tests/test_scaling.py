@@ -5,6 +5,7 @@ import re
 import pytest
 
 from moonledger.audits.actions import action_identity_mismatches, errored_actions, unresolved_targets
+from moonledger.audits.timeline import timeline_acceptance
 from moonledger.behaviour import vote_graphs
 from moonledger.behaviour.chat import distinct_message_estimates, public_chat_transcript
 from moonledger.behaviour.knowledge import player_knowledge_at_action
@@ -45,6 +46,7 @@ JOBS = {
     "rounds": lambda data: action_rounds(data.actions, data.events),
     "groups": lambda data: marker_groups(action_markers(data.actions, data.events)),
     "timeline": lambda data: game_timeline(data.actions, data.events, data.players),
+    "acceptance": lambda data: timeline_acceptance(JOBS["timeline"](data), data.actions),
     "transcript": lambda data: public_chat_transcript(data.events, data.players),
     "knowledge": lambda data: player_knowledge_at_action(data.actions, data.events),
     "errors": lambda data: errored_actions(data.actions, data.players, data.episodes),
@@ -101,6 +103,30 @@ def test_the_timeline_is_published_with_few_shuffles_and_reads_its_texts_once(sp
     assert len(stored.inputFiles()) > 4
 
 
+def test_accepting_a_timeline_reads_none_of_its_texts(spark, monologue, tmp_path):
+    with recorded(spark, tmp_path) as log:
+        assert JOBS["acceptance"](monologue).first().actions == STEPS
+    assert not re.search("ReadSchema: .*reasoning", log.plans())
+
+
+def test_accepting_a_timeline_shuffles_no_spot_for_an_anchor(spark, tmp_path):
+    players = [player(1, f"p{seat}", seat) for seat in range(100)]
+    data = DataFolder(spark, export(tmp_path, game_actions=[action(1, 0, 0, "p0", "BidAction")], game_players=players))
+    timeline = JOBS["timeline"](data).checkpoint()
+    with recorded(spark, tmp_path) as log:
+        assert timeline_acceptance(timeline, data.actions).first().anchors == len(players)
+    assert max(map(sum, log.rows_read())) < len(players) + 10
+
+
+def test_markers_are_spelled_out_after_the_shuffle_without_copying_the_lists_of_their_slice(spark, monologue, plan):
+    with overridden_conf(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.debug.maxToStringFields": 1000}):
+        explained = plan(JOBS["timeline"](monologue))
+    assert "concat_ws(:, action, " in explained.partition("posexplode(markers")[2]
+    # Only generated code hands the lists from one generator to the next without a copy for every marker.
+    of_markers, of_seats = re.findall(r"\) Generate(.*)", explained)[-2:]
+    assert of_markers == of_seats and "codegen id" in of_seats
+
+
 def test_the_copies_of_one_action_are_merged_before_any_shuffle(spark, tmp_path):
     copies = [action(1, 0, 0, "Ada", "ChatAction", message="hi")] * STEPS
     data = DataFolder(spark, export(tmp_path, game_actions=copies))

@@ -10,7 +10,7 @@ from moonledger.plans.gold_refresh import publish_timeline
 from moonledger.session import overridden_conf
 from moonledger.sources.tables import DataFolder
 from moonledger.timeline.assembly import TIMELINE, episode_timeline, game_timeline, timeline_view
-from tests.support.tables import action, event, frame, player
+from tests.support.tables import action, arrow_table, event, frame, player
 
 SEAT = {"Fen": 0, "Gia": 1, "Hal": 2, "Ivo": 3}
 LONG_THOUGHT = "hmm " * 50_000
@@ -138,6 +138,28 @@ def test_acceptance_passes_and_notices_a_doubled_marker(timeline, tables):
     assert verdicts(timeline.union(timeline.where("marker_id = 'action:1:1:1'"))) == (False, False, False)
 
 
+def test_acceptance_counts_no_null_as_an_id_a_group_or_a_spot(spark):
+    drawn = {"marker_id": "a", "marker_kind": "action", "group_id": "g", "display_player_id": "Fen"}
+    markers = [
+        {**drawn, "episode_id": 1},
+        {**drawn, "episode_id": 1, "marker_id": "b", "marker_kind": "roster"},
+        {**drawn, "episode_id": 1, "marker_id": "c", "marker_kind": None, "display_player_id": "Gia"},
+        {**drawn, "episode_id": 2, "marker_id": None},
+        {**drawn, "episode_id": 3, "group_id": None},
+        {**drawn, "episode_id": 4, "display_player_id": None},
+        {**drawn, "episode_id": None},
+    ]
+    actions = frame(spark, "game_actions", [action(game, 0, 0, "Fen", "BidAction") for game in (1, 1, 2, 3, 5, None)])
+    checked = timeline_acceptance(spark.createDataFrame(arrow_table(TIMELINE, markers)), actions)
+    assert {row.episode_id: (row.marker_groups, *row[-3:]) for row in checked.collect()} == {
+        1: (1, True, True, True),
+        2: (1, True, False, True),
+        3: (0, True, True, False),
+        4: (1, False, True, False),
+        None: (1, False, True, True),
+    }
+
+
 def test_the_view_binds_its_parameters_and_never_renumbers(timeline):
     assert {row.group_order for row in timeline_view(timeline, 1, "Day 1").collect()} == {5, 6, 7}
     assert timeline_view(timeline, 1, "x' OR '1' = '1").isEmpty()
