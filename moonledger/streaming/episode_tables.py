Work out a batch's sources once in stream_silver_merge

Symptom: Every batch of stream_silver_merge scanned the whole ledger twice and its bundles four times before it wrote a row.
Evidence: The sources of the touched games are joined to their own totals per game. Column pruning made the two sides differ, so Spark ran the scans, the semi-join and the aggregation for each.
Fix: Compute those sources once, one narrow row per touched game and content, and take both sides of the join from them. The live timeline shares this code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 403 -> 355 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 20.10 -> 9.11 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 68 -> 42 MB; at 6 GB of input CPU 850 -> 677 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 81.43 -> 54.37 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 93 -> 93 MB; with hot keys, at 1 GB of input CPU 443 -> 395 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 19.85 -> 9.11 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 68 -> 42 MB.

@@ -18,7 +18,7 @@ from moonledger.operators.rows import aggregate, stack
 from moonledger.session import run_together
 from moonledger.silver.tables import silver_tables
 from moonledger.sources.lakehouse import Lakehouse
-from moonledger.sources.storage import NumberedWrites
+from moonledger.sources.storage import NumberedWrites, cut_lineage
 from moonledger.streaming.runner import drain
 from moonledger.timeline.assembly import TIMELINE, clustered_by_game, game_timeline
 
@@ -117,7 +117,8 @@ class EpisodeTables:
         arrived = bundles.selectExpr(*content, "source_path")
         known = self._ledger.read(_LEDGER, before=batch_id).selectExpr(*content, "source_path AS known_path")
         touched = known.join(arrived.select("episode_id").distinct(), "episode_id", "left_semi")
-        sources = aggregate(stack([arrived, touched]), content, source_path="min(source_path)", known="min(known_path)")
+        smallest = {"source_path": "min(source_path)", "known": "min(known_path)"}
+        sources = cut_lineage(aggregate(stack([arrived, touched]), content, **smallest))
         games = aggregate(sources, ["episode_id"], publishes="count(*) = 1", withdraws="count(known) = 1")
         return sources.where("known IS NULL OR source_path < known").drop("known").join(games, "episode_id")
 

@@ -16,6 +16,7 @@ from moonledger.streaming.summaries import update_event_activity, update_model_s
 from moonledger.streaming.telemetry import update_action_telemetry
 from moonledger.timeline.assembly import game_timeline
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.event_log import recorded
 from tests.support.tables import EXPORTS, MONDAY, action, arrow_table, bundle, event, frame, messy_tables, player
 
 
@@ -77,6 +78,31 @@ def test_a_batch_that_failed_halfway_or_is_replayed_changes_nothing_twice(spark,
         assert (paths("episodes"), paths("actions")) == (["a"], ["a"])
 
 
+def test_a_batch_scans_the_earlier_ledger_once(spark, lakehouse, tmp_path):
+    silver = live_silver(lakehouse)
+    silver.merge(frame(spark, "episode_bundles", [game("b", 1)]), 0)
+    with recorded(spark, tmp_path) as log:
+        silver.merge(frame(spark, "episode_bundles", [game("a", 1)]), 1)
+    assert log.plans().count("ReadSchema: struct<episode_id:bigint,source_sha256:string,source_path:string>") == 1
+
+
+def test_bundles_that_repeat_or_lack_a_key_and_an_empty_batch(spark, lakehouse):
+    def unhashed(path):
+        return {**game(path, 2), "source_sha256": None}
+
+    # These broken bundles are made up for the test; ingestion gives each a hash, a game and a path of its own.
+    broken = [game("m1", 1), game("m1", 1), unhashed("m2"), game(None, 3), game("m4", None)]
+    silver = live_silver(lakehouse)
+    for batch_id, bundles in enumerate([broken, [], [unhashed("a2"), game("m3", 3)]]):
+        silver.merge(frame(spark, "episode_bundles", bundles), batch_id)
+    assert sorted(row.source_path for row in silver.read("actions").collect()) == ["a2", "m1", "m1", "m3"]
+    assert sorted(map(tuple, silver.status().collect())) == [
+        (1, "published", 1, "m1"),
+        (2, "conflict", 0, None),
+        (3, "published", 1, "m3"),
+    ]
+
+
 def test_maintained_tables_equal_a_rebuild_in_every_column(spark, lakehouse):
     bundles = frame(spark, "episode_bundles", messy_tables(seed=2)["episode_bundles"]).checkpoint()
     rebuilt = silver_tables(kept_bundles(bundles))
