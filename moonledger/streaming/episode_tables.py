@@ -116,7 +116,8 @@ class EpisodeTables:
         content = ["episode_id", "source_sha256"]
         arrived = bundles.selectExpr(*content, "source_path")
         known = self._ledger.read(_LEDGER, before=batch_id).selectExpr(*content, "source_path AS known_path")
-        touched = known.join(arrived.select("episode_id").distinct(), "episode_id", "left_semi")
+        # One reader fills the batch's cache. Two in one plan start together, and each may read the source in full.
+        touched = cut_lineage(known.join(arrived.select("episode_id").distinct(), "episode_id", "left_semi"))
         smallest = {"source_path": "min(source_path)", "known": "min(known_path)"}
         sources = cut_lineage(aggregate(stack([arrived, touched]), content, **smallest))
         games = aggregate(sources, ["episode_id"], publishes="count(*) = 1", withdraws="count(known) = 1")

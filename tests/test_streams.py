@@ -86,6 +86,16 @@ def test_a_batch_scans_the_earlier_ledger_once(spark, lakehouse, tmp_path):
     assert log.plans().count("ReadSchema: struct<episode_id:bigint,source_sha256:string,source_path:string>") == 1
 
 
+def test_the_first_plan_that_needs_a_batch_reads_it_once(spark, lakehouse, tmp_path_factory):
+    timeline = live_timeline(lakehouse)
+    for batch_id, path in enumerate("ba"):
+        with recorded(spark, tmp_path_factory.mktemp("batch")) as log:
+            timeline.merge(frame(spark, "episode_bundles", [game(path, 1)]), batch_id)
+        readers = (plan.count(") InMemoryTableScan") for plan in log.plans().split("== Physical Plan =="))
+        assert next(filter(None, readers)) == 1
+    assert sorted(row.marker_kind for row in timeline.read("game_timeline").collect()) == ["action", "roster", "roster"]
+
+
 def test_bundles_that_repeat_or_lack_a_key_and_an_empty_batch(spark, lakehouse):
     def unhashed(path):
         return {**game(path, 2), "source_sha256": None}
